@@ -1,0 +1,56 @@
+"""Totals per connected component of a graph, by randomised contraction.
+
+In each step every node merges into whichever of itself and its neighbours comes first in a fresh
+pseudo-random order. The graph shrinks by a constant factor per step whatever its shape, so even a long
+chain takes logarithmically many steps (Bögeholz, Brand and Todor, "In-database connected component
+analysis", 2020). No component is ever gathered in one place.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from beatbook.storage.scratch import materialize
+
+
+def component_totals(nodes: DataFrame, edges: DataFrame, totals: Sequence[Column]) -> DataFrame:
+    """One row per component, nodes without edges included.
+
+    ``nodes`` has a unique ``node`` and the columns to add up; ``edges`` joins a ``node`` to a different
+    ``neighbour``, in either direction. Each of ``totals`` must be named after the column it aggregates
+    and be applicable to its own results, like a sum or a minimum.
+    """
+    finished = []
+    edges = materialize(edges, "edges")
+    for step in count():
+        if edges.isEmpty():
+            break
+        leaders = materialize(_leaders(edges, step), "leaders")
+        finished.append(nodes.join(leaders, "node", "left_anti"))
+        nodes = materialize(nodes.join(leaders, "node").groupBy(F.col("leader").alias("node")).agg(*totals), "nodes")
+        edges = materialize(_contracted(edges, leaders), "edges")
+    return reduce(DataFrame.unionByName, finished, nodes).drop("node")
+
+
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """The node that each node with an edge merges into."""
+    ranked = [F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns]
+    offers = edges.select(F.explode(F.array("node", "neighbour")).alias("node"), F.least(*ranked).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges that remain between different leaders."""
+    return (
+        edges.join(leaders, "node")
+        .join(leaders.toDF("neighbour", "other_leader"), "neighbour")
+        .filter(F.col("leader") != F.col("other_leader"))
+        .select(
+            F.least("leader", "other_leader").alias("node"),
+            F.greatest("leader", "other_leader").alias("neighbour"),
+        )
+        .distinct()
+    )
