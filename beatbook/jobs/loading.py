@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.outcomes import total
 from beatbook.quality.export_checks import ACCEPTED, NOT_RECORDS, with_verdicts
-from beatbook.sources.csv_export import read_export, write_export_files
+from beatbook.sources.csv_export import write_export_files
+from beatbook.sources.fallback import READERS
 from beatbook.sources.model_rows import with_derived_columns
 from beatbook.storage.scratch import materialize
 from beatbook.storage.table import StoredTable
@@ -24,13 +25,13 @@ class Validation:
     counts: DataFrame
 
 
-def load_export(spark: SparkSession, source: str, table_path: str) -> DataFrame:
-    """Store the typed records of the CSV files at ``source``, with the derived columns, and read them back.
+def load_export(spark: SparkSession, source: str, table_path: str, file_format: str = "csv") -> DataFrame:
+    """Store the typed records of the files at ``source``, with the derived columns, and read them back.
 
     A rerun replaces the table; until it has finished, readers see the earlier content.
     """
     table = StoredTable(spark, table_path)
-    table.replace(with_derived_columns(read_export(spark, source)), source=source)
+    table.replace(with_derived_columns(READERS[file_format](spark, source)), source=source)
     return table.read()
 
 

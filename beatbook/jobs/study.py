@@ -52,14 +52,15 @@ class StudySettings:
     seed: int = DEFAULT_SEED
 
 
+@dataclass(frozen=True)
 class Study:
     """The stages of one study and the tables they leave in its output folder."""
 
-    def __init__(self, spark: SparkSession, source: str, output_dir: str, settings: StudySettings = StudySettings()):
-        self.spark = spark
-        self.source = source
-        self.output_dir = output_dir
-        self.settings = settings
+    spark: SparkSession
+    source: str
+    output_dir: str
+    file_format: str = "csv"
+    settings: StudySettings = field(default_factory=StudySettings)
 
     def table(self, name: str) -> StoredTable:
         """One of the study's tables."""
@@ -87,7 +88,7 @@ class Study:
     def _load(self) -> DataFrame:
         table = self.table("records")
         if not table.exists():
-            return load_export(self.spark, self.source, table.location.path)
+            return load_export(self.spark, self.source, table.location.path, self.file_format)
         loaded_from = table.head().note["source"]
         if loaded_from != self.source:
             raise ValueError(f"{self.output_dir} holds a study of {loaded_from}; choose another output folder")

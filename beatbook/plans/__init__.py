@@ -3,3 +3,21 @@
 The functions only connect the folder's tables to the library. Where SQL can state a result, a constant
 ``<QUERY>_SQL`` beside the query does so independently, in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by name."""
+    modules = (importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and "data_dir" in inspect.signature(function).parameters
+    }

@@ -15,8 +15,8 @@ Result = TypeVar("Result")
 
 
 def open_session(job_name: str) -> SparkSession:
-    """The session for a command-line job. Master, sizes and settings are left to ``spark-submit``."""
-    spark = SparkSession.builder.appName(f"beatbook {job_name}").getOrCreate()
+    """The session for a command-line job, without the web UI. Master and sizes are left to ``spark-submit``."""
+    spark = SparkSession.builder.appName(f"beatbook {job_name}").config("spark.ui.enabled", "false").getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark
 
