@@ -1,18 +1,20 @@
 """Street blocks where incidents gather. One block may hold a large share of all incidents."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.analytics.counts import TOP_SIZE
 from beatbook.functions import clock
 from beatbook.functions.outcomes import arrests, known_outcomes, total
 from beatbook.functions.sums import sums
-from beatbook.operators.keys import without_copies
 from beatbook.operators.ranking import highest_first, top_within
+from beatbook.operators.skew import large_keys
 from beatbook.storage.scratch import materialize
 
 REPEAT_DAYS = 30
 
+_HISTORY_COLUMNS = ("incident_id", "prior_incidents", "prior_arrests", "seconds_since_previous")
+
 
 def busiest_blocks(incidents: DataFrame, limit: int = TOP_SIZE) -> DataFrame:
     """Each district's busiest blocks with their share of the district, arrest rate and commonest type."""
@@ -44,61 +46,61 @@ def busiest_blocks(incidents: DataFrame, limit: int = TOP_SIZE) -> DataFrame:
 def repeat_history(incidents: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
     """Per incident: incidents and arrests on its block in the days before, and the time since the last one.
 
-    Incidents at the same second do not count for each other. Time is cut into periods as long as the
-    look-back and incidents are tallied per second, so no window holds more rows than two periods have
-    seconds, however busy the block is.
+    Incidents at the same second do not count for each other. Ordinary blocks take one shuffle, which
+    serves both to drop copies and to look back. Blocks too large for a task are divided by time.
     """
-    period_seconds = days * clock.SECONDS_PER_DAY
-    timed = incidents.filter(F.col("block_address").isNotNull() & clock.is_valid_time())
-    second = clock.epoch_seconds(clock.time_of()).alias("second")
-    events = materialize(without_copies(timed, "incident_id", "block_address", second, "arrest"), "events")
-    in_periods = events.withColumn("period", F.floor(F.col("second") / period_seconds))
-
-    ticks = in_periods.groupBy("block_address", "period", "second").agg(total(), arrests())
-    history = _look_back(ticks, _last_second_before_period(in_periods), period_seconds)
-    return events.join(history, ["block_address", "second"]).select(
-        "incident_id", "prior_incidents", "prior_arrests", "seconds_since_previous"
+    span = days * clock.SECONDS_PER_DAY
+    on_blocks = incidents.dropna(subset=["block_address"])
+    events = on_blocks.filter(clock.is_valid_time()).select(
+        "incident_id", "block_address", clock.epoch_seconds(clock.time_of()).alias("second"), "arrest"
     )
+    crowded = materialize(large_keys(on_blocks, ["block_address"]), "crowded-blocks")
+    if crowded.isEmpty():
+        return _history_by_block(events, span)
+    ordinary, divided = (events.join(crowded, "block_address", how) for how in ("left_anti", "left_semi"))
+    return _history_by_block(ordinary, span).union(_history_by_period(divided, span))
 
 
-def _last_second_before_period(events: DataFrame) -> DataFrame:
-    """For each period in which a block has incidents, the time of its last incident in any earlier one."""
-    ends = events.groupBy("block_address", "period").agg(F.max("second").alias("last_second"))
-    previous_end = F.lag("last_second").over(Window.partitionBy("block_address").orderBy("period"))
-    return ends.select("block_address", "period", previous_end.alias("previous_end"))
+def _history_by_block(events: DataFrame, span: int) -> DataFrame:
+    once = events.repartition("block_address").distinct()
+    counted = once.withColumns({"total": F.lit(1), "arrests": F.col("arrest").cast("int")})
+    return _look_back(counted, ["block_address"], span).select(*_HISTORY_COLUMNS)
 
 
-def _look_back(ticks: DataFrame, previous_ends: DataFrame, period_seconds: int) -> DataFrame:
-    """Count what lies within one period's length before each tick.
+def _history_by_period(events: DataFrame, span: int) -> DataFrame:
+    """Cut time into periods as long as the look-back, and let each also see the block's last period before it.
 
-    Every tick is also handed to the next period, where it counts from the start until it expires. The
-    count at a tick is then: all that was handed over, minus what has expired, plus the period's own
-    earlier ticks. These are running sums, which unlike a sliding frame take linear time.
+    Incidents are tallied per second first, so no window holds more rows than two periods have seconds.
     """
-    handed_over = F.col("handed_over")
-    entries = ticks.withColumn("handed_over", F.explode(F.array(F.lit(False), F.lit(True)))).withColumns(
+    once = materialize(events.distinct(), "events").withColumn("period", F.floor(F.col("second") / span))
+    following = F.lead("period").over(Window.partitionBy("block_address").orderBy("period"))
+    periods = once.select("block_address", "period").distinct().withColumn("next_period", following)
+    ticks = (
+        once.groupBy("block_address", "period", "second")
+        .agg(total(), arrests())
+        .join(periods, ["block_address", "period"])
+        .withColumn("seen_from", F.explode(F.array("period", "next_period")))
+    )
+    history = _look_back(ticks, ["block_address", "seen_from"], span).filter(F.col("seen_from") == F.col("period"))
+    return once.join(history, ["block_address", "second"]).select(*_HISTORY_COLUMNS)
+
+
+def _look_back(ticks: DataFrame, by: list[str], span: int) -> DataFrame:
+    """Sum the ``span`` seconds before each row.
+
+    It is the difference of two running sums, because Spark would add up a sliding frame anew for each row.
+    """
+    in_order = Window.partitionBy(by).orderBy("second")
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    expired = in_order.rangeBetween(Window.unboundedPreceding, -1 - span)
+
+    def recent(count: str) -> Column:
+        return F.zeroifnull(F.sum(count).over(earlier)) - F.zeroifnull(F.sum(count).over(expired))
+
+    return ticks.withColumns(
         {
-            "period": F.col("period") + handed_over.cast("int"),
-            "second": F.col("second") + handed_over.cast("int") * period_seconds,
+            "prior_incidents": recent("total"),
+            "prior_arrests": recent("arrests"),
+            "seconds_since_previous": F.col("second") - F.max("second").over(earlier),
         }
     )
-    period = Window.partitionBy("block_address", "period")
-    earlier = period.orderBy("second", "handed_over").rowsBetween(Window.unboundedPreceding, -1)
-
-    def prior(name: str):
-        opening = F.sum(F.when(handed_over, F.col(name)).otherwise(0)).over(period)
-        movement = F.sum(F.when(handed_over, -F.col(name)).otherwise(F.col(name))).over(earlier)
-        return opening + F.coalesce(movement, F.lit(0))
-
-    previous = F.coalesce(F.max(F.when(~handed_over, F.col("second"))).over(earlier), "previous_end")
-    return (
-        entries.join(previous_ends, ["block_address", "period"])
-        .withColumns(
-            {
-                "prior_incidents": prior("total"),
-                "prior_arrests": prior("arrests"),
-                "seconds_since_previous": F.col("second") - previous,
-            }
-        )
-        .filter(~handed_over)
-    )

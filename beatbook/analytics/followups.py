@@ -1,11 +1,16 @@
-"""How long a report filed without an arrest waits until an update records one."""
+"""How long a report filed without an arrest waits until an update records one.
 
-from pyspark.sql import DataFrame
+Reports are never joined with all updates of their incident, which for one much-edited incident would
+make a number of pairs that grows with the square of the feed.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions import clock
 from beatbook.operators.keys import without_copies
-from beatbook.operators.running import Running, has_large_group, with_running
+from beatbook.operators.running import Running, with_running
+from beatbook.operators.skew import has_large_group
 from beatbook.sources.changes import is_insert, is_update
 from beatbook.storage.scratch import materialize
 
@@ -13,28 +18,26 @@ FOLLOW_UP_DAYS = 30
 
 FOLLOW_UP_SCHEMA = "change_id bigint, incident_id bigint, arrest_change_id bigint, wait_seconds bigint"
 
+_REPORT_COLUMNS = ("change_id", "incident_id", "changed_at")
+
 
 def outcome_events(changes: DataFrame) -> DataFrame:
     """The changes that matter here, each once: reports without an arrest (``is_report``) and updates with one."""
     relevant = changes.filter((is_insert() & ~F.col("arrest")) | (is_update() & F.col("arrest")))
-    return without_copies(relevant, "change_id", "incident_id", "changed_at", is_insert().alias("is_report"))
+    return without_copies(relevant, *_REPORT_COLUMNS, is_insert().alias("is_report"))
 
 
 def match_follow_ups(events: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame:
     """Per report among the `outcome_events`: the first later arrest update made within ``days``, and the wait.
 
-    "First" and "later" go by change id. Reports are not joined with all updates of their incident:
-    one ordered pass finds each report's next update, and the earliest and latest time of all later ones.
-    That settles every report of a feed whose times rise with its ids. Only a report with later updates
-    out of time order is searched for by a join.
+    "First" and "later" go by change id. One ordered pass finds each report's next update, and the earliest
+    and latest time of all later ones. That settles every report of a feed whose times rise with its ids;
+    only a report with later updates out of time order has to be searched for.
     """
-    def of_updates(value):
-        return F.when(~F.col("is_report"), value)
-
     later_updates = {
-        "next": Running("min", of_updates(F.struct("change_id", "changed_at")), "after"),
-        "earliest": Running("min", of_updates(F.col("changed_at")), "after"),
-        "latest": Running("max", of_updates(F.col("changed_at")), "after"),
+        "next": _next_update(),
+        "earliest": Running("min", _of_updates(F.col("changed_at")), "after"),
+        "latest": Running("max", _of_updates(F.col("changed_at")), "after"),
     }
     large = has_large_group(events, ["incident_id"])
     reports = materialize(
@@ -45,12 +48,13 @@ def match_follow_ups(events: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame
     )
     next_in_time = F.col("next.changed_at").between(F.col("changed_at"), F.col("deadline"))
     may_have_other = (F.col("earliest") <= F.col("deadline")) & (F.col("latest") >= F.col("changed_at"))
-    unsettled = F.coalesce(~next_in_time & may_have_other, F.lit(False))
+    is_unsettled = F.coalesce(~next_in_time & may_have_other, F.lit(False))
 
-    settled = reports.filter(~unsettled).select(
-        "change_id", "incident_id", "changed_at", F.when(next_in_time, F.col("next")).alias("follow_up")
-    )
-    return settled.unionByName(_search(reports.filter(unsettled), events)).select(
+    follow_up = F.when(next_in_time, F.col("next")).alias("follow_up")
+    matches, unsettled = reports.filter(~is_unsettled).select(*_REPORT_COLUMNS, follow_up), reports.filter(is_unsettled)
+    if not unsettled.isEmpty():
+        matches = matches.union(_search(unsettled, events.filter(~F.col("is_report")), days, large))
+    return matches.select(
         "change_id",
         "incident_id",
         F.col("follow_up.change_id").alias("arrest_change_id"),
@@ -58,17 +62,46 @@ def match_follow_ups(events: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame
     )
 
 
-def _search(reports: DataFrame, events: DataFrame) -> DataFrame:
-    updates = events.filter(~F.col("is_report")).select(
-        F.col("incident_id").alias("updated_id"), F.struct("change_id", "changed_at").alias("update")
+def _of_updates(value: Column) -> Column:
+    return F.when(~F.col("is_report"), value)
+
+
+def _next_update() -> Running:
+    return Running("min", _of_updates(F.struct("change_id", "changed_at")), "after")
+
+
+def _search(reports: DataFrame, updates: DataFrame, days: int, large: bool) -> DataFrame:
+    """Find the ``follow_up`` of each report, whatever the order of the times.
+
+    At each ``level``, time is divided into spans of 2**level microseconds. An update lies in one span per
+    level, and a report's waiting time is made up exactly of at most two spans per level. Within a span
+    time no longer matters, so the next update by id is the candidate there.
+    """
+    n_levels = (days * clock.SECONDS_PER_DAY * clock.MICROSECONDS_PER_SECOND + 1).bit_length()
+    level = F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1)))
+
+    def span_of(moment: str, shift: int = 0) -> Column:
+        return F.call_function("shiftright", clock.epoch_microseconds(F.col(moment)) + shift, F.col("level"))
+
+    # Of the spans that lie wholly inside, only one at either end can lack the sibling to merge with.
+    first, last = F.col("first"), F.col("last")
+    unmerged = F.array(F.when(first.bitwiseAND(1) == 1, first), F.when(last.bitwiseAND(1) == 0, last))
+    waiting = (
+        reports.withColumn("level", level)
+        .withColumns({"first": span_of("changed_at", -1) + 1, "last": span_of("deadline", 1) - 1})
+        .select(*updates.columns, "level", F.explode(F.when(first <= last, unmerged)).alias("span"))
+        .dropna(subset=["span"])
     )
-    qualifies = (
-        (F.col("incident_id") == F.col("updated_id"))
-        & (F.col("update.change_id") > F.col("change_id"))
-        & F.col("update.changed_at").between(F.col("changed_at"), F.col("deadline"))
+    offered = (
+        updates.join(reports.select("incident_id").distinct(), "incident_id", "left_semi")
+        .withColumn("level", level)
+        .withColumn("span", span_of("changed_at"))
     )
-    return (
-        reports.join(updates, qualifies, "left")
-        .groupBy("change_id", "incident_id", "changed_at")
-        .agg(F.min("update").alias("follow_up"))
+    candidates = with_running(
+        waiting.unionByName(offered),
+        ["incident_id", "level", "span"],
+        ["change_id"],
+        {"next": _next_update()},
+        large_groups=large,
     )
+    return candidates.filter("is_report").groupBy(*_REPORT_COLUMNS).agg(F.min("next").alias("follow_up"))

@@ -1,24 +1,19 @@
 """Where on the map incidents gather. Coordinates are metres; 0 means that a report was not located."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from beatbook.functions.outcomes import arrests, total
 from beatbook.functions.sums import sums
 from beatbook.operators.bounded import collect_at_most, small_table
-from beatbook.operators.components import component_totals
 from beatbook.operators.keys import without_copies
+from beatbook.operators.regions import with_regions
 from beatbook.storage.scratch import materialize
 
 CELL_METRES = 250
 KMEANS_STEPS = 10
 MAX_CENTRES = 10_000
 
-# A grid cell's number is x * _COLUMN + y, so the lowest number is the lowest x and then the lowest y.
-_COLUMN = 2**32
-# Half of the eight neighbours: each touching pair is found once, from its lower-numbered cell.
-_NEIGHBOUR_STEPS = (1, _COLUMN - 1, _COLUMN, _COLUMN + 1)
-
 Centres = dict[int, tuple[float, float]]
 
 
@@ -34,22 +29,13 @@ def hot_regions(incidents: DataFrame, cell_metres: int = CELL_METRES) -> DataFra
 
     A region is named by its cell with the lowest x and, among those, the lowest y.
     """
-    cell_no = F.floor(F.col("x") / cell_metres) * _COLUMN + F.floor(F.col("y") / cell_metres)
-    cells = materialize(located(incidents).groupBy(cell_no.alias("node")).agg(total(), arrests()), "cells")
+    cell = (F.floor(F.col(axis) / cell_metres).alias(axis) for axis in ("x", "y"))
+    cells = materialize(located(incidents).groupBy(*cell).agg(total(), arrests()), "cells")
     hot = cells.filter(F.col("total") > cells.agg(F.avg("total")).scalar())
-    around = F.explode(F.array(*(F.col("node") + step for step in _NEIGHBOUR_STEPS))).alias("neighbour")
-    touching = hot.select("node", around).join(hot.select(F.col("node").alias("neighbour")), "neighbour", "left_semi")
-    regions = component_totals(
-        hot.withColumns({"first_cell": F.col("node"), "n_cells": F.lit(1).cast("bigint")}),
-        touching,
-        [F.min("first_cell").alias("first_cell"), *sums("n_cells", "total", "arrests")],
-    )
-    return regions.select(
-        F.expr(f"first_cell div {_COLUMN}").cast("int").alias("cell_x"),
-        (F.col("first_cell") % _COLUMN).cast("int").alias("cell_y"),
-        "n_cells",
-        "total",
-        "arrests",
+    return (
+        with_regions(hot)
+        .groupBy(F.col("region_x").alias("cell_x"), F.col("region_y").alias("cell_y"))
+        .agg(F.count("*").alias("n_cells"), *sums("total", "arrests"))
     )
 
 
@@ -57,14 +43,15 @@ def activity_centres(incidents: DataFrame, steps: int = KMEANS_STEPS) -> DataFra
     """K-means over the located incidents, starting with one centre at the mean point of each district.
 
     ``cluster_no`` is the district a centre started from; ``total`` and ``arrests`` describe the incidents
-    assigned to it in the last step. Incidents at the same spot are tallied first, and each step is one
-    pass over those spots that shuffles a single row per centre and task.
+    assigned to it in the last step. MLlib's ``KMeans`` cannot start from given centres. Incidents at the
+    same spot are tallied first, and each step is one pass over the spots that shuffles a single row per
+    centre and task.
     """
     spots = materialize(located(incidents, "district").groupBy("district", "x", "y").agg(total(), arrests()), "spots")
-    clusters = _cluster_means(spots.filter(F.col("district").isNotNull()), F.col("district"))
+    clusters = _cluster_means(spots.dropna(subset=["district"]).withColumnRenamed("district", "cluster_no"))
     centres = {number: (row.x, row.y) for number, row in sorted(clusters.items())}
     for _ in range(steps if centres else 0):
-        clusters = _cluster_means(spots, _nearest(centres))
+        clusters = _cluster_means(_with_nearest(spots, centres))
         moved = centres | {number: (row.x, row.y) for number, row in clusters.items()}
         if moved == centres:
             break
@@ -77,16 +64,25 @@ def activity_centres(incidents: DataFrame, steps: int = KMEANS_STEPS) -> DataFra
     )
 
 
-def _cluster_means(spots: DataFrame, cluster_no: Column) -> dict:
+def _cluster_means(spots: DataFrame) -> dict[int, Row]:
     weight = F.col("total").cast("double")
     means = [(F.sum(F.col(axis) * weight) / F.sum(weight)).alias(axis) for axis in ("x", "y")]
-    clusters = spots.groupBy(cluster_no.alias("cluster_no")).agg(*means, *sums("total", "arrests"))
+    clusters = spots.groupBy("cluster_no").agg(*means, *sums("total", "arrests"))
     return {row.cluster_no: row for row in collect_at_most(clusters, MAX_CENTRES, "districts")}
 
 
-def _nearest(centres: Centres) -> Column:
-    """The number of the nearest centre; on a tie, the one listed first."""
-    squares = (f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y in centres.values())
-    distances = F.expr(f"array({', '.join(squares)})")
-    numbers = F.expr(f"array({', '.join(map(str, centres))})")
-    return F.element_at(numbers, F.array_position(distances, F.array_min(distances)).cast("int"))
+def _with_nearest(spots: DataFrame, centres: Centres) -> DataFrame:
+    """Add the ``cluster_no`` of the nearest centre; on a tie, of the one listed first.
+
+    The centres enter as data rather than as literals, so that all steps run the same compiled code.
+    """
+    coordinates = [axis for centre in centres.values() for axis in centre]
+    places = small_table(spots.sparkSession, [[coordinates]], "places array<double>")
+    offsets = ((f"(x - places[{at}])", f"(y - places[{at + 1}])") for at in range(0, len(coordinates), 2))
+    distances = F.array(*(F.expr(f"{dx} * {dx} + {dy} * {dy}") for dx, dy in offsets))
+    position = F.array_position("distances", F.array_min("distances")).cast("int")
+    return (
+        spots.withColumn("places", places.scalar())
+        .withColumn("distances", distances)
+        .withColumn("cluster_no", F.element_at(F.lit(list(centres)), position))
+    )

@@ -24,16 +24,18 @@ def score_levels(scores: DataFrame, by: Sequence[str], weight: str | None = None
     )
 
 
-def roc_area(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_area(levels: DataFrame, by: Sequence[str], *, large_groups: bool = True) -> DataFrame:
     """Per group of `score_levels`: the sums of its counts and the exact ``auc``, null if a label is absent.
 
-    The levels are cut into slices of neighbouring scores, so no task sorts a whole model. Pairs within
-    a slice are counted there; pairs across slices follow from the slices' totals alone.
+    Unless all groups are known to be small, the levels are cut into slices of neighbouring scores, so no
+    task sorts a whole model. Pairs within a slice are counted there; pairs across slices follow from the
+    slices' totals alone.
     """
     counts = [name for name in levels.columns if name not in (*by, "score")]
-    sliced = in_slices(_with_tied_pairs(levels), [*by, "score"])
-    slices = merge_ranges(sliced, [*by, SLICE], "score", counts)
-    return merge_ranges(slices, by, SLICE, counts).withColumn("auc", area()).drop("pairs_won")
+    ranges, order = _with_tied_pairs(levels), "score"
+    if large_groups:
+        ranges, order = merge_ranges(in_slices(ranges, [*by, "score"]), [*by, SLICE], "score", counts), SLICE
+    return merge_ranges(ranges, by, order, counts).withColumn("auc", area()).drop("pairs_won")
 
 
 def merge_ranges(

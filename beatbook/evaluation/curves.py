@@ -7,7 +7,8 @@ from beatbook.evaluation.auc import score_levels
 from beatbook.evaluation.confusion import f1
 from beatbook.evaluation.logged import valid_scores
 from beatbook.functions.outcomes import total
-from beatbook.operators.running import Running, has_large_group, with_running
+from beatbook.operators.running import Running, with_running
+from beatbook.operators.skew import has_large_group
 
 DEFAULT_CUT_OFF = 0.5
 

@@ -10,9 +10,12 @@ therefore filter on it and read two digits, which is several times cheaper than
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECONDS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 _UP_TO_28TH = r"(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])"
 _29TH_OR_30TH = r"(?:0[13-9]|1[0-2])/(?:29|30)"
 _31ST = r"(?:0[13578]|1[02])/31"
@@ -66,12 +69,21 @@ def hours(count: int) -> Column:
 
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Wall-clock seconds from one ``timestamp_ntz`` to another, rounded down also when negative."""
-    return F.floor((later - earlier).cast("decimal(18, 6)")).cast("bigint")
+    return F.floor(_exact_seconds(later - earlier)).cast("bigint")
 
 
 def epoch_seconds(moment: Column) -> Column:
     """Whole wall-clock seconds since the start of 1970."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
+    return seconds_between(F.expr(_EPOCH), moment)
+
+
+def epoch_microseconds(moment: Column) -> Column:
+    """Wall-clock microseconds since the start of 1970, which loses nothing of a ``timestamp_ntz``."""
+    return (_exact_seconds(moment - F.expr(_EPOCH)) * MICROSECONDS_PER_SECOND).cast("bigint")
+
+
+def _exact_seconds(interval: Column) -> Column:
+    return interval.cast("decimal(18, 6)")
 
 
 def _number_at(text: str, position: int, width: int = 2) -> Column:

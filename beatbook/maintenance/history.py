@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.keys import without_copies
-from beatbook.operators.running import Running, has_large_group, with_running
+from beatbook.operators.running import Running, with_running
+from beatbook.operators.skew import has_large_group
 from beatbook.sources.changes import is_delete
 
 TRACKED_COLUMNS = ("primary_type", "arrest")

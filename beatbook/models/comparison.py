@@ -35,7 +35,8 @@ class Comparison:
 
 def cell_areas(scored: Sequence[DataFrame], by: Sequence[str], *counts) -> DataFrame:
     """The exact ROC area per group over several sets of scored cells, with the sums of any further counts."""
-    return roc_area(score_levels(reduce(DataFrame.unionByName, scored), by, WEIGHT, *counts), by)
+    levels = score_levels(reduce(DataFrame.unionByName, scored), by, WEIGHT, *counts)
+    return roc_area(levels, by, large_groups=False)
 
 
 def compare_models(holdout: Holdout, learners: Mapping[str, Learner] = STANDARD_LEARNERS) -> Comparison:
@@ -45,17 +46,16 @@ def compare_models(holdout: Holdout, learners: Mapping[str, Learner] = STANDARD_
     Test rows with a category unseen in training are in ``n_test`` but in no confusion cell.
     """
     spark = holdout.cells.sparkSession
-    with TrainingSet(holdout.train) as training_set:
+    training_set = TrainingSet.of(holdout.train)
 
-        def timed_fit(name: str) -> tuple[ArrestModel, float]:
-            started = time.perf_counter()
-            model = training_set.fit(learners[name])
-            seconds = time.perf_counter() - started
-            logger.info("trained %s in %.1f s", name, seconds)
-            return model, seconds
-
-        fitted, seconds = zip(*side_by_side(spark, timed_fit, learners))
+    def timed_fit(name: str) -> tuple[ArrestModel, float]:
+        started = time.perf_counter()
+        model = training_set.fit(learners[name])
+        seconds = time.perf_counter() - started
+        logger.info("trained %s in %.1f s", name, seconds)
+        return model, seconds
 
+    fitted, seconds = zip(*side_by_side(spark, timed_fit, learners))
     models = dict(zip(learners, fitted))
     scored = [model.score_cells(holdout.test).withColumn("model", F.lit(name)) for name, model in models.items()]
     runs = small_table(spark, zip(range(len(models)), models, seconds), "place int, model string, train_seconds double")

@@ -14,7 +14,8 @@ from beatbook.models.model import ArrestModel
 from beatbook.models.split import DRAW_KEY, hold_out
 from beatbook.models.training import fit_model
 from beatbook.operators.bounded import small_table
-from beatbook.operators.running import Running, max_group_rows, with_running
+from beatbook.operators.running import Running, with_running
+from beatbook.operators.skew import max_group_rows
 from beatbook.schema import FEATURE_COLUMNS
 from beatbook.sources.model_rows import usable_rows
 
@@ -61,7 +62,7 @@ def shuffle_importances(incidents: DataFrame, learner: Learner = Forest(), seed:
     spark = incidents.sparkSession
     rows, holdout = hold_out(usable_rows(incidents), seed)
     model = fit_model(holdout.train, learner)
-    scorable = model.score_rows(rows.filter(F.col("side") == "test"), holdout.test).dropna(subset=["score"])
+    scorable = rows.filter((F.col("side") == "test") & model.knows_categories())
     paired = _with_donor(scorable, seed, large=holdout.n_test > max_group_rows(spark))
 
     variants = [_variant(_UNSHUFFLED, None), *map(_variant, FEATURE_NAMES, FEATURE_COLUMNS)]

@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from beatbook.functions.draws import DEFAULT_SEED
 from beatbook.models.cells import WEIGHT
@@ -33,6 +33,19 @@ class Logistic:
         return LogisticRegression(maxIter=self.max_iterations, regParam=self.l2, tol=self.tolerance, weightCol=WEIGHT)
 
 
+class _ForestModel(RandomForestRegressionModel):
+    """PySpark wraps every tree of a new model, at eighty JVM calls each, unless ``trees`` is a plain property."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ForestRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return _ForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A random forest whose score is the mean, over its trees, of the share of arrests in a row's leaf.
@@ -49,7 +62,7 @@ class Forest:
 
     def estimator(self, n_categories: int) -> Estimator:
         alone = self.trees == 1
-        return RandomForestRegressor(
+        return _ForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
             maxBins=max(TREE_BINS, n_categories),

@@ -1,6 +1,8 @@
 """A fitted arrest model: category indexes, feature assembly and the learned predictor."""
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import StringIndexerModel
@@ -49,6 +51,11 @@ class ArrestModel:
         indexers = (stage for stage in self.pipeline.stages if isinstance(stage, StringIndexerModel))
         return {indexer.getInputCol(): list(indexer.labels) for indexer in indexers}
 
+    def knows_categories(self) -> Column:
+        """Whether the model was trained on a row's type and on its domestic value."""
+        known = (F.col(name).isin(values) for name, values in self.categories().items())
+        return reduce(operator.and_, known, F.lit(not self.is_blank))
+
     def encode(self, cells: DataFrame) -> DataFrame:
         """Add the ``features`` vector to complete rows. Those with an unseen category are left out."""
         return PipelineModel(self.pipeline.stages[:-1]).transform(cells)

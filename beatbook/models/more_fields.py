@@ -2,60 +2,49 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.draws import DEFAULT_SEED
 from beatbook.models.cells import WEIGHT
-from beatbook.models.features import category_totals
 from beatbook.models.model import ArrestModel, prediction
-from beatbook.models.split import Holdout, hold_out
+from beatbook.models.split import hold_out
 from beatbook.models.training import SCORED_ROW_COLUMNS
-from beatbook.operators.ranking import highest_first, top_within
 from beatbook.schema import FEATURE_COLUMNS
 from beatbook.sources.model_rows import usable_rows
 
 EXTRA_FIELDS = ("location_description", "offense_code", "beat")
 FIELDS = FEATURE_COLUMNS + EXTRA_FIELDS
 
-# This many of a field's commonest values get a coefficient of their own; all others share one.
-OWN_COEFFICIENTS = 5_000
+# Room for fifty times as many terms as the fields have values, so that few have to share one.
+HASHED_TERMS = 2**16
 # The weight of the L2 penalty against the summed, not the mean, loss. It holds back the coefficients of
 # rare values and fades as a value gathers rows.
 PRIOR_STRENGTH = 8.0
+# Each iteration is a pass over the cells. Later ones mostly shift weight between fields that say the
+# same thing, such as a type and its offense codes, and leave the scores as they are.
+MAX_ITERATIONS = 30
 
 
 def train_and_score_with_more_fields(incidents: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit logistic regression with one term per value of each field, and score the usable rows of both sides.
 
-    Null, rare and unseen values share a term, so every row gets a score.
+    Values are hashed to their terms, so no list of them is gathered. A null or unseen value simply adds
+    nothing, and every row gets a score.
     """
-    as_text = {name: F.col(name).cast("string") for name in FIELDS}
-    rows, holdout = hold_out(usable_rows(incidents, *EXTRA_FIELDS).withColumns(as_text), seed, features=FIELDS)
+    rows, holdout = hold_out(usable_rows(incidents, *EXTRA_FIELDS), seed, features=FIELDS)
     if holdout.n_train:
-        scored = _fit(holdout).score_cells(rows)
+        scored = ArrestModel(_pipeline(holdout.n_train).fit(holdout.train)).score_cells(rows)
     else:
         scored = rows.withColumn("score", F.lit(0.5)).withColumn("prediction", prediction())
     return scored.select(*SCORED_ROW_COLUMNS)
 
 
-def _fit(holdout: Holdout) -> ArrestModel:
-    totals = category_totals(holdout.train, FIELDS, WEIGHT)
-    commonest = top_within(totals, ["feature"], highest_first("total", "category"), OWN_COEFFICIENTS).collect()
-    indexes, slots = [f"{name}_index" for name in FIELDS], [f"{name}_slots" for name in FIELDS]
-    indexers = [
-        StringIndexerModel.from_labels(
-            sorted(row.category for row in commonest if row.feature == name) or [""], name, index, handleInvalid="keep"
-        )
-        for name, index in zip(FIELDS, indexes)
-    ]
-    stages = [
-        *indexers,
-        OneHotEncoder(inputCols=indexes, outputCols=slots, dropLast=False),
-        VectorAssembler(inputCols=slots, outputCol="features"),
-        LogisticRegression(
-            regParam=PRIOR_STRENGTH / holdout.n_train, standardization=False, tol=1e-5, weightCol=WEIGHT
-        ),
-    ]
-    return ArrestModel(Pipeline(stages=stages).fit(holdout.train))
+def _pipeline(n_train: int) -> Pipeline:
+    fields = list(FIELDS)
+    hasher = FeatureHasher(inputCols=fields, categoricalCols=fields, numFeatures=HASHED_TERMS, outputCol="features")
+    regression = LogisticRegression(
+        maxIter=MAX_ITERATIONS, regParam=PRIOR_STRENGTH / n_train, standardization=False, weightCol=WEIGHT
+    )
+    return Pipeline(stages=[hasher, regression])

@@ -1,8 +1,9 @@
 """Fitting arrest models on cells."""
 
 import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
@@ -16,68 +17,53 @@ from beatbook.models.split import hold_out
 from beatbook.operators.bounded import collect_at_most
 from beatbook.schema import FEATURE_COLUMNS
 from beatbook.sources.model_rows import usable_rows
-from beatbook.storage.scratch import shared_folder
+from beatbook.storage.scratch import checkpointed
 
 # A model holds its categories in memory, and trees keep a bin for each.
 MAX_CATEGORIES = 100_000
+CELLS_PER_TASK = 6_000
 
 SCORED_ROW_COLUMNS = ("incident_id", "label", "side", "score", "prediction")
 
-_CELLS_PER_TASK = 6_000
-
 
+@dataclass(frozen=True)
 class TrainingSet:
-    """Cells with their own category indexes, encoded and cached for any number of fits.
+    """Cells with their own category indexes, encoded once for any number of fits."""
 
-    Use it in a ``with`` block, which releases the cache. The layout of the cached rows depends on the
-    cells alone, so the same rows and seed give the same model on any cluster, and a lost partition is
-    rebuilt exactly.
-    """
+    n_rows: int
+    n_categories: int
+    encoder: PipelineModel
+    encoded: DataFrame | None
 
-    def __init__(self, cells: DataFrame, one_hot: bool = False):
-        shared_folder(cells.sparkSession)
+    @classmethod
+    def of(cls, cells: DataFrame, one_hot: bool = False, cells_per_task: int = CELLS_PER_TASK) -> "TrainingSet":
+        """Index and encode the cells.
+
+        The layout of the encoded rows depends on their content alone and is checkpointed, so the same rows
+        and seed give the same model on any cluster, whether or not executors are lost on the way.
+        """
         index = collect_at_most(fit_index(cells, WEIGHT), MAX_CATEGORIES, "categories to train on")
-        self.n_rows = sum(entry.total for entry in index) // len(INDEX_COLUMNS)
+        if not index:
+            return cls(0, 0, PipelineModel([]), None)
+        n_rows = sum(entry.total for entry in index) // len(INDEX_COLUMNS)
         ordered = sorted(index, key=lambda entry: entry.index_no)
-        self._categories = {name: [e.category for e in ordered if e.feature == name] for name in INDEX_COLUMNS}
-        self._encoder = PipelineModel([])
-        self._encoded = None
-        if self.n_rows:
-            self._encoder = Pipeline(stages=self._encoding_stages(one_hot)).fit(cells)
-            encoded = self._encoder.transform(in_bundles(_in_fixed_layout(cells), self.n_rows))
-            self._encoded = encoded.select("features", "label", WEIGHT).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def __enter__(self) -> "TrainingSet":
-        return self
-
-    def __exit__(self, *error) -> None:
-        if self._encoded is not None:
-            self._encoded.unpersist()
+        categories = {name: [entry.category for entry in ordered if entry.feature == name] for name in INDEX_COLUMNS}
+        encoder = _encoding_pipeline(categories, one_hot).fit(cells)
+        encoded = encoder.transform(in_bundles(_in_fixed_layout(cells, cells_per_task), n_rows))
+        n_categories = max(map(len, categories.values()))
+        return cls(n_rows, n_categories, encoder, checkpointed(encoded.select("features", "label", WEIGHT)))
 
     def fit(self, learner: Learner) -> ArrestModel:
         """Train one model. It is safe to call from several threads."""
-        if self._encoded is None:
-            return ArrestModel(self._encoder)
-        estimator = learner.estimator(max(map(len, self._categories.values())))
-        return ArrestModel(PipelineModel([*self._encoder.stages, estimator.fit(self._encoded)]))
-
-    def _encoding_stages(self, one_hot: bool) -> list:
-        stages = [
-            StringIndexerModel.from_labels(self._categories[column], column, index_column, handleInvalid="skip")
-            for column, index_column in INDEX_COLUMNS.items()
-        ]
-        slots = list(VECTOR_COLUMNS)
-        if one_hot:
-            # "keep" adds a spare slot that dropLast takes away again, so every type gets a slot of its own.
-            stages.append(OneHotEncoder(inputCol="crime_index", outputCol="type_slots", handleInvalid="keep"))
-            slots[slots.index("crime_index")] = "type_slots"
-        return [*stages, VectorAssembler(inputCols=slots, outputCol="features")]
+        if self.encoded is None:
+            return ArrestModel(self.encoder)
+        predictor = learner.estimator(self.n_categories).fit(self.encoded)
+        return ArrestModel(PipelineModel([*self.encoder.stages, predictor]))
 
 
 def fit_model(cells: DataFrame, learner: Learner, one_hot: bool = False) -> ArrestModel:
     """Index the cells' categories and train one model on them."""
-    with TrainingSet(cells, one_hot) as training_set:
-        return training_set.fit(learner)
+    return TrainingSet.of(cells, one_hot).fit(learner)
 
 
 def fit_on_all(incidents: DataFrame, learner: Learner) -> ArrestModel:
@@ -97,8 +83,22 @@ def train_and_score(
     return model.score_rows(rows, holdout.cells).select(*SCORED_ROW_COLUMNS)
 
 
-def _in_fixed_layout(cells: DataFrame) -> DataFrame:
+def _encoding_pipeline(categories: Mapping[str, list[str]], one_hot: bool) -> Pipeline:
+    """The indexers are given their labels because ``StringIndexer`` cannot count weighted rows."""
+    stages = [
+        StringIndexerModel.from_labels(categories[column], column, index_column, handleInvalid="skip")
+        for column, index_column in INDEX_COLUMNS.items()
+    ]
+    slots = list(VECTOR_COLUMNS)
+    if one_hot:
+        # "keep" adds a spare slot that dropLast takes away again, so every type gets a slot of its own.
+        stages.append(OneHotEncoder(inputCol="crime_index", outputCol="type_slots", handleInvalid="keep"))
+        slots[slots.index("crime_index")] = "type_slots"
+    return Pipeline(stages=[*stages, VectorAssembler(inputCols=slots, outputCol="features")])
+
+
+def _in_fixed_layout(cells: DataFrame, cells_per_task: int) -> DataFrame:
     """One row per features and label, in partitions and an order that follow from the content alone."""
     key = [*FEATURE_COLUMNS, "label"]
     merged = cells.groupBy(key).sum(WEIGHT).toDF(*key, WEIGHT)
-    return merged.repartition(math.ceil(merged.count() / _CELLS_PER_TASK), *key).sortWithinPartitions(key)
+    return merged.repartition(math.ceil(merged.count() / cells_per_task), *key).sortWithinPartitions(key)

@@ -3,9 +3,8 @@
 import logging
 import time
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
-from itertools import product
+from itertools import pairwise, product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -19,13 +18,24 @@ from beatbook.models.model import ArrestModel
 from beatbook.models.split import DRAW_KEY, FOLDS, Holdout, fold_of, hold_out
 from beatbook.models.training import TrainingSet, fit_model
 from beatbook.operators.bounded import small_table
+from beatbook.schema import FEATURE_COLUMNS
 from beatbook.session import side_by_side
+from beatbook.storage.scratch import scratch_path
 
 logger = logging.getLogger(__name__)
 
 TREE_COUNTS = (50, 100, 200)
 DEPTHS = (3, 5, 10)
 
+# Every task of a fit sends statistics for all open nodes. With many deep fits running side by side,
+# fewer and larger tasks keep the cluster as busy and halve the work.
+_CELLS_PER_TASK = 25_000
+# MLlib adds the partition number to the seed, so the seeds of different groves must lie far apart.
+_SEED_STRIDE = 20_011
+# Decimals add up to the same number in any order, so equal scores stay tied.
+_EXACT_VOTES = "decimal(18, 15)"
+_CELL_COLUMNS = (*FEATURE_COLUMNS, "label", WEIGHT)
+
 _RESULT_SCHEMA = (
     "num_trees int, max_depth int, n_rows bigint, n_test bigint, "
     "fold_aucs array<double>, mean_auc double, is_best boolean, test_auc double"
@@ -59,7 +69,7 @@ def tune_forest(
     """
     started = time.perf_counter()
     settings = sorted(product(tree_counts, depths))
-    areas = _fold_areas(holdout.train, sorted(tree_counts), depths, seed)
+    areas = _fold_areas(holdout.train, tree_counts, depths, seed)
     fold_aucs = {setting: [areas.get((*setting, fold)) for fold in range(FOLDS)] for setting in settings}
     means = {setting: _mean_of_known(aucs) for setting, aucs in fold_aucs.items()}
     best = max(settings, key=lambda setting: means[setting] or 0.0)
@@ -77,55 +87,38 @@ def tune_forest(
     return Tuning(small_table(holdout.cells.sparkSession, rows, _RESULT_SCHEMA), model, seconds)
 
 
-def _fold_areas(cells: DataFrame, tree_counts: Sequence[int], depths: Sequence[int], seed: int) -> dict:
+def _fold_areas(
+    cells: DataFrame, tree_counts: Sequence[int], depths: Sequence[int], seed: int
+) -> dict[tuple[int, int, int], float | None]:
     """The ROC area by (trees, depth, fold).
 
     A forest is an average of independent trees, so a larger one is a smaller one plus a grove of further
-    trees. Only those groves are grown: 200 trees rather than 350 for the counts 50, 100 and 200.
+    trees. Each grove is grown once: 200 trees rather than 350 for the counts 50, 100 and 200.
     """
     spark = cells.sparkSession
-    grove_sizes = [larger - smaller for smaller, larger in zip([0, *tree_counts], tree_counts)]
-    slowest_first = sorted(product(depths, range(len(grove_sizes)), range(FOLDS)), reverse=True)
-    with ExitStack() as caches:
-
-        def training_set(fold: int) -> TrainingSet:
-            return caches.enter_context(TrainingSet(cells.filter(F.col("fold") != fold)))
-
-        def grow(task: tuple[int, int, int]) -> ArrestModel:
-            depth, grove_no, fold = task
-            return training_sets[fold].fit(Forest(grove_sizes[grove_no], depth, _grove_seed(seed, grove_no)))
-
-        training_sets = side_by_side(spark, training_set, range(FOLDS))
-        groves = dict(zip(slowest_first, side_by_side(spark, grow, slowest_first)))
-
-    def validate(task: tuple[int, int]) -> DataFrame:
-        depth, fold = task
-        models = [groves[depth, grove_no, fold] for grove_no in range(len(grove_sizes))]
-        scores = _growing_forest_scores(models, grove_sizes, cells.filter(F.col("fold") == fold))
-        return scores.withColumn("max_depth", F.lit(depth))
-
-    trained = [fold for fold in range(FOLDS) if training_sets[fold].n_rows]
-    if not trained:
-        return {}
-    areas = cell_areas(side_by_side(spark, validate, product(depths, trained)), ["num_trees", "max_depth", "fold"])
-    return {(row.num_trees, row.max_depth, row.fold): row.auc for row in areas.collect()}
-
-
-def _grove_seed(seed: int, grove_no: int) -> int:
-    """MLlib adds the partition number to the seed, so the seeds of different groves must lie far apart."""
-    return seed + grove_no * 1_000_003
-
-
-def _growing_forest_scores(groves: Sequence[ArrestModel], sizes: Sequence[int], cells: DataFrame) -> DataFrame:
-    """Each cell's ``score`` under the first grove, the first two together, and so on, by ``num_trees``."""
-    scored, forests = groves[0].encode(cells), []
-    trees, votes = 0, F.lit(0.0)
-    for grove, size in zip(groves, sizes):
-        trees += size
-        scored = grove.predictor.transform(scored).withColumnRenamed("prediction", f"grove_{trees}")
-        votes += F.col(f"grove_{trees}") * size
-        forests.append(F.struct(F.lit(trees).alias("num_trees"), (votes / trees).alias("score")))
-    return scored.select("fold", "label", WEIGHT, F.inline(F.array(*forests)))
+    votes_folder = scratch_path(spark, "votes")
+
+    def training_set(fold: int) -> TrainingSet:
+        return TrainingSet.of(cells.filter(F.col("fold") != fold), cells_per_task=_CELLS_PER_TASK)
+
+    training_sets = side_by_side(spark, training_set, range(FOLDS))
+
+    def grow_and_vote(task: tuple[int, tuple[int, int], int]) -> None:
+        depth, (start, end), fold = task
+        grove = training_sets[fold].fit(Forest(end - start, depth, seed + start * _SEED_STRIDE))
+        votes = (F.col("score") * (end - start)).cast(_EXACT_VOTES).alias("votes")
+        scored = grove.score_cells(cells.filter(F.col("fold") == fold)).select(*_CELL_COLUMNS, votes)
+        scored.write.parquet(f"{votes_folder}/max_depth={depth}/fold={fold}/last_tree={end}")
+
+    groves = pairwise([0, *sorted(tree_counts)])
+    slowest_first = sorted(product(depths, groves, range(FOLDS)), reverse=True)
+    side_by_side(spark, grow_and_vote, slowest_first)
+
+    by_size = (F.sum(F.when(F.col("last_tree") <= size, F.col("votes"))).alias(str(size)) for size in tree_counts)
+    cell = ["max_depth", "fold", *_CELL_COLUMNS]
+    forests = spark.read.parquet(votes_folder).groupBy(cell).agg(*by_size).unpivot(cell, None, "trees", "score")
+    areas = cell_areas([forests], ["trees", "max_depth", "fold"])
+    return {(int(row.trees), row.max_depth, row.fold): row.auc for row in areas.collect()}
 
 
 def _mean_of_known(values: Sequence[float | None]) -> float | None:

@@ -52,8 +52,8 @@ def backtest(incidents: DataFrame, learner: Learner = Forest(), years: int = BAC
 
     def score_year(year: int) -> tuple[int, DataFrame]:
         past = cells.filter(F.col("test_year") < year)
-        with TrainingSet(past) as training_set:
-            scored = training_set.fit(learner).score_cells(cells.filter(F.col("test_year") == year))
+        training_set = TrainingSet.of(past)
+        scored = training_set.fit(learner).score_cells(cells.filter(F.col("test_year") == year))
         type_rate = F.sum(F.col("label") * F.col(WEIGHT)) / F.sum(WEIGHT)
         both = scored.withColumnRenamed("score", "auc").join(
             past.groupBy("primary_type").agg(type_rate.alias("baseline_auc")), "primary_type"
@@ -83,8 +83,8 @@ def learning_curve(
     _, holdout = hold_out(usable_rows(incidents), seed, marks={"first_percent": first_percent})
 
     def score_share(percent: int) -> tuple[int, DataFrame]:
-        with TrainingSet(holdout.train.filter(F.col("first_percent") <= percent)) as training_set:
-            scored = training_set.fit(learner).score_cells(holdout.test)
+        training_set = TrainingSet.of(holdout.train.filter(F.col("first_percent") <= percent))
+        scored = training_set.fit(learner).score_cells(holdout.test)
         return training_set.n_rows, scored.withColumn("train_percent", F.lit(percent))
 
     sizes, scored = zip(*side_by_side(spark, score_share, percents))

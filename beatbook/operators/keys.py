@@ -1,7 +1,9 @@
 """Operators that reduce rows to one per key, or match them by key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ def without_copies(rows: DataFrame, key: str, *columns) -> DataFrame:
     a billion times does not end up in one task. A stream remembers just the keys, with no time limit.
     """
     narrow = rows.select(key, *columns)
-    return narrow.dropDuplicates([key]) if rows.isStreaming else narrow.distinct()
+    return _thinned_in_tasks(narrow, key).dropDuplicates([key]) if rows.isStreaming else narrow.distinct()
 
 
 def latest_per(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,3 +33,13 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) ->
     renamed = {name: f"_right_{name}" for name in key}
     condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _thinned_in_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """Drop copies that lie close together. On a stream, Spark would shuffle them all before it looks for any."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)

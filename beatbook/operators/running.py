@@ -9,18 +9,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatbook.operators.keys import join_on
 from beatbook.storage.scratch import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.beatbook.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
-
 SLICE = "_slice"
 
-_SAMPLED_ROWS_AT_LIMIT = 100
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
@@ -60,23 +56,6 @@ class Running:
         return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """How many rows of one group a single task should be asked to sort."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def has_large_group(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether some group has more rows than one task should sort, judged from a sample.
-
-    The answer picks a plan and never changes a result. Ask it of a plain scan rather than of rows that
-    are costly to compute.
-    """
-    limit = max_group_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(*by).sample(fraction, seed=0).groupBy(*by).count()
-    return not sizes.filter(F.col("count") > limit * fraction).isEmpty()
-
-
 def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut rows into slices of similar size, numbered in `SLICE` so that the numbers rise with ``order``.
 
@@ -96,7 +75,7 @@ def with_running(
     """Add one column per entry of ``aggregates``.
 
     ``order`` names ascending columns, nulls first, that tell the rows of a group apart. Pass
-    ``large_groups=False`` where `has_large_group` has shown that plain windows will do.
+    ``large_groups=False`` where `beatbook.operators.skew` has shown that plain windows will do.
     """
     if not large_groups:
         return rows.withColumns({name: run.windowed(run.value, by, order) for name, run in aggregates.items()})
