@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from beatbook.evaluation.auc import area, merge_ranges, score_levels
 from beatbook.evaluation.logged import valid_scores
 from beatbook.functions.draws import DEFAULT_SEED
+from beatbook.session import shuffle_partitions
 
 RESAMPLES = 200
 MIN_ROWS_PER_LABEL = 30
@@ -35,7 +36,7 @@ def auc_intervals(
     """
     levels = score_levels(valid_scores(log), ["model_name"])
     # The work per row is high, so the number of tasks is fixed instead of being sized by bytes.
-    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(log.sparkSession)
     ranges = (
         levels.repartitionByRange(tasks, "model_name", "score")
         .sortWithinPartitions("model_name", "score")

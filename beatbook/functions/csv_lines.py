@@ -9,21 +9,25 @@ from pyspark.sql import functions as F
 
 from beatbook.schema import INCIDENT_COLUMNS, INCIDENT_FIELDS
 
-WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-POINT_NUMBER = r"\A[+-]?[0-9]+\.[0-9]+\z"
-ANY_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
-FLAG = r"\A(?i:true|false)\z"
+# The options under which Spark's CSV reader follows RFC 4180 and lets no line stop it.
+RFC_4180 = {"escape": '"', "mode": "PERMISSIVE"}
 
-_SPELLING_BY_TYPE = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, "double": ANY_NUMBER, "boolean": FLAG}
+_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+_ANY_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+_NUMBER_SPELLINGS = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "double": _ANY_NUMBER}
 
 _HEADER_START = f"{INCIDENT_FIELDS[0].header},"
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in INCIDENT_COLUMNS)
-_RFC_4180 = {"escape": '"', "mode": "PERMISSIVE"}
+# The reader copies a line to this column if it has too few or too many fields.
+_MISFIT = "misfit_line"
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*INCIDENT_COLUMNS, _MISFIT))
+# The reader fails on a line with more fields than it was told to make room for.
+_MAX_FIELDS = 1_000
 
 # Possessive quantifiers keep these linear and off the stack however long a field is.
 _QUOTED_BODY = r'"(?:[^"]++|"")*+'
-_QUOTED_FIELD = rf'(?<![^,]){_QUOTED_BODY}"?'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_BODY}"|(?!"))[^,]*+,)*+{_QUOTED_BODY}\z'
+_FIELD_AND_COMMA = rf'(?:(?:{_QUOTED_BODY}"|(?!"))[^,]*+,)'
+_ENDS_INSIDE_QUOTES = rf"\A{_FIELD_AND_COMMA}*+{_QUOTED_BODY}\z"
+_RECORD_AND_SURPLUS = rf"(?s)\A({_FIELD_AND_COMMA}{{{len(INCIDENT_FIELDS)}}}).*+"
 
 
 def is_header(line: Column) -> Column:
@@ -37,11 +41,24 @@ def is_record(line: Column) -> Column:
 
 
 def text_fields(line: Column) -> Column:
-    """The line as a struct of the incident fields, all text.
+    """Select this to get the line's incident fields as text columns.
 
-    Empty and missing fields are null and surplus fields are ignored, so every line can be read.
+    Empty and missing fields are null and surplus fields are ignored, so every line can be read. The columns
+    come out of a generator because Spark would copy a plain ``from_csv`` into each later filter on them.
     """
-    return F.from_csv(_with_closing_quote(line), _TEXT_SCHEMA, _RFC_4180)
+    options = RFC_4180 | {"columnNameOfCorruptRecord": _MISFIT, "maxColumns": str(_MAX_FIELDS)}
+    return F.inline(F.array(F.from_csv(_readable(line), _TEXT_SCHEMA, options)))
+
+
+def has_all_fields() -> Column:
+    """Whether the line that `text_fields` came from has exactly the fields of an incident."""
+    return F.col(_MISFIT).isNull()
+
+
+def has_unpaired_quote(line: Column) -> Column:
+    """Whether the line holds an odd number of quote characters."""
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return quotes.bitwiseAND(1) == 1
 
 
 def as_type(text: Column, sql_type: str) -> Column:
@@ -51,24 +68,21 @@ def as_type(text: Column, sql_type: str) -> Column:
     """
     if sql_type == "string":
         return text
-    return F.when(text.rlike(_SPELLING_BY_TYPE[sql_type]), text.try_cast(sql_type))
-
+    if sql_type == "boolean":
+        return F.when(F.lower(text) == "false", False).when(F.lower(text) == "true", True)
+    return F.when(text.rlike(_NUMBER_SPELLINGS[sql_type]), text.try_cast(sql_type))
 
-def field_count(line: Column) -> Column:
-    """The number of fields on the line."""
-    return _occurrences(F.regexp_replace(line, _QUOTED_FIELD, ""), ",") + 1
 
+def _readable(line: Column) -> Column:
+    """Repair the two kinds of line that Spark's CSV reader cannot take; cheap tests rule both out for most lines.
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether the line holds an odd number of quote characters."""
-    return _occurrences(line, '"') % 2 == 1
-
-
-def _occurrences(text: Column, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
-
-
-def _with_closing_quote(line: Column) -> Column:
-    """Close a quoted field that is cut off right after a quote, which Spark's CSV reader would misread."""
-    suspect = (line == '"') | line.endswith(',"') | line.endswith('""')
-    return F.when(suspect & line.rlike(_ENDS_INSIDE_QUOTES), F.concat(line, F.lit('"'))).otherwise(line)
+    One has very many surplus fields, of which a single empty one is kept. In the other a quoted field is
+    cut off right after a quote.
+    """
+    overlong = (F.octet_length(line) >= _MAX_FIELDS) & line.rlike(_RECORD_AND_SURPLUS)
+    ends_in_quote = (line == '"') | line.endswith(',"') | line.endswith('""')
+    return (
+        F.when(overlong, F.regexp_extract(line, _RECORD_AND_SURPLUS, 1))
+        .when(ends_in_quote & line.rlike(_ENDS_INSIDE_QUOTES), F.concat(line, F.lit('"')))
+        .otherwise(line)
+    )

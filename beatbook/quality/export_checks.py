@@ -31,6 +31,8 @@ COMPARED_COLUMNS = (
     "primary_type",
 )
 
+_PLAIN_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
+
 
 def with_verdicts(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict``: the first thing wrong with it, or `ACCEPTED`. Only the id may not be empty."""
@@ -39,14 +41,14 @@ def with_verdicts(lines: DataFrame) -> DataFrame:
         F.when(line == "", "empty")
         .when(csv_lines.is_header(line), "header")
         .when(csv_lines.has_unpaired_quote(line), "open_quote")
-        .when(csv_lines.field_count(line) != len(INCIDENT_FIELDS), "field_count")
-        .when(F.col("fields.incident_id").isNull() | _is_mistyped("incident_id"), "bad_id")
-        .when(~clock.is_valid_time("fields.occurred_text"), "bad_date")
+        .when(~csv_lines.has_all_fields(), "field_count")
+        .when(F.col("incident_id").isNull() | _is_mistyped("incident_id"), "bad_id")
+        .when(~clock.is_valid_time(), "bad_date")
         .when(_is_mistyped("arrest") | _is_mistyped("domestic"), "bad_flag")
         .when(_is_mistyped("district") | _is_mistyped("incident_year"), "bad_number")
         .otherwise(ACCEPTED)
     )
-    return lines.withColumn("fields", csv_lines.text_fields(line)).withColumn("verdict", verdict).drop("fields")
+    return lines.select("*", csv_lines.text_fields(line)).select(*lines.columns, verdict.alias("verdict"))
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:
@@ -56,11 +58,12 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     first_header = lines.filter(csv_lines.is_header(line)).agg(F.min_by(line, "line_id").alias("line_text"))
-    names = _one_row_per_field(first_header).withColumnRenamed("value", "column_name")
+    fields = F.array(*INCIDENT_COLUMNS)
+    names = _one_row_per_field(first_header, fields).withColumnRenamed("value", "column_name")
 
-    complete = csv_lines.field_count(line) == len(INCIDENT_FIELDS)
-    well_formed = lines.filter(~csv_lines.is_header(line) & ~csv_lines.has_unpaired_quote(line) & complete)
-    kinds = _one_row_per_field(well_formed).groupBy("field_no", _kind_of(F.col("value")).alias("kind")).agg(total())
+    records = lines.filter(csv_lines.is_record(line) & ~csv_lines.has_unpaired_quote(line))
+    values = _one_row_per_field(records, F.when(csv_lines.has_all_fields(), fields))
+    kinds = values.groupBy("field_no", _kind_of(F.col("value")).alias("kind")).agg(total())
 
     def count_of(*wanted: str) -> Column:
         return sum_or_zero(F.when(F.col("kind").isin(*wanted), F.col("total")))
@@ -100,9 +103,8 @@ def compare_with_comma_split(lines: DataFrame) -> DataFrame:
     legacy = pieces.select(
         [F.get("pieces", INCIDENT_COLUMNS.index(column)).alias(name) for name, column in COUNTED_DIMENSIONS.items()]
     )
-    fields = records.select(csv_lines.text_fields(line).alias("fields"))
-    parsed = fields.select(
-        [F.coalesce(f"fields.{column}", F.lit("")).alias(name) for name, column in COUNTED_DIMENSIONS.items()]
+    parsed = records.select(csv_lines.text_fields(line)).select(
+        [F.coalesce(column, F.lit("")).alias(name) for name, column in COUNTED_DIMENSIONS.items()]
     )
     return reconcile_counts(
         _count_items(legacy, "legacy_count"),
@@ -116,7 +118,7 @@ def compare_with_comma_split(lines: DataFrame) -> DataFrame:
 def compare_with_table(lines: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per incident on either side: whether the export's last record of it agrees with the table, and where not."""
     records = parse_records(lines, keep=["line_id"]).select("incident_id", "line_id", *COMPARED_COLUMNS)
-    exported = latest_per(records, ["incident_id"], ["line_id"])
+    exported = latest_per(records.dropna(subset=["incident_id"]), ["incident_id"], ["line_id"])
     stored = without_copies(incidents, "incident_id", *COMPARED_COLUMNS)
     in_export, in_table = (
         side.select("incident_id", F.struct(*COMPARED_COLUMNS).alias(name))
@@ -133,33 +135,36 @@ def compare_with_table(lines: DataFrame, incidents: DataFrame) -> DataFrame:
     )
     return (
         in_export.join(in_table, "incident_id", "full")
-        .filter(F.col("incident_id").isNotNull())
         .withColumn("status", status)
         .select("incident_id", "status", F.when(F.col("status") == "changed", differing).alias("changed_fields"))
     )
 
 
 def _is_mistyped(name: str) -> Column:
-    text = F.col(f"fields.{name}")
+    text = F.col(name)
     sql_type = INCIDENT_FIELDS[INCIDENT_COLUMNS.index(name)].sql_type
     return text.isNotNull() & csv_lines.as_type(text, sql_type).isNull()
 
 
 def _kind_of(value: Column) -> Column:
-    number = value.try_cast("bigint")
-    whole_kind = F.when(number.between(-(2**31), 2**31 - 1), "int").when(number.isNotNull(), "bigint")
+    number_kind = (
+        F.when(value.contains("."), "decimal")
+        .when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), "int")
+        .when(value.try_cast("bigint").isNotNull(), "bigint")
+        .otherwise("text")
+    )
     return (
         F.when(value.isNull(), "empty")
-        .when(value.rlike(csv_lines.WHOLE_NUMBER), whole_kind.otherwise("text"))
-        .when(value.rlike(csv_lines.FLAG), "flag")
-        .when(value.rlike(csv_lines.POINT_NUMBER), "decimal")
+        .when(value.rlike(_PLAIN_NUMBER), number_kind)
+        .when((F.octet_length(value) <= len("false")) & F.lower(value).isin("true", "false"), "flag")
         .otherwise("text")
     )
 
 
-def _one_row_per_field(lines: DataFrame) -> DataFrame:
-    fields = lines.select(csv_lines.text_fields(F.col("line_text")).alias("fields"))
-    values = fields.select(F.posexplode(F.array("fields.*")).alias("position", "value"))
+def _one_row_per_field(lines: DataFrame, fields: Column) -> DataFrame:
+    """``field_no`` and ``value`` of each entry of ``fields``, an array made from a line's text fields."""
+    parsed = lines.select(csv_lines.text_fields(F.col("line_text")))
+    values = parsed.select(F.posexplode(fields).alias("position", "value"))
     return values.select((F.col("position") + 1).alias("field_no"), "value")
 
 

@@ -7,11 +7,13 @@ leading zeros of codes, and never lets a broken line affect another.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.csv_lines import as_type, is_record, text_fields
+from beatbook.functions.csv_lines import RFC_4180, as_type, is_record, text_fields
 from beatbook.schema import INCIDENT_FIELDS
+from beatbook.sources.folders import folder_reader
+from beatbook.storage.scratch import materialize
 from beatbook.storage.table import partition_folder
 
 
@@ -21,9 +23,8 @@ def parse_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Fields that are missing, empty or do not fit their type are null.
     """
     line = F.col("line_text")
-    parsed = lines.filter(is_record(line)).select(*keep, text_fields(line).alias("fields"))
-    typed = [as_type(F.col(f"fields.{field.name}"), field.sql_type).alias(field.name) for field in INCIDENT_FIELDS]
-    return parsed.select(*keep, *typed)
+    typed = (as_type(F.col(field.name), field.sql_type).alias(field.name) for field in INCIDENT_FIELDS)
+    return lines.filter(is_record(line)).select(*keep, text_fields(line)).select(*keep, *typed)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -31,14 +32,56 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return parse_records(spark.read.text(path, recursiveFileLookup=True).toDF("line_text"))
 
 
+def read_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """The typed records of CSV files that have the export's headers in another order, or only some of them.
+
+    Fields that the files lack are null, and columns with other headers are ignored. All files must have
+    the same header, in their first line only.
+    """
+    text = spark.read.options(**RFC_4180).csv(path, header=True, enforceSchema=False, recursiveFileLookup=True)
+    lacking = {field.header: F.lit(None).cast("string") for field in INCIDENT_FIELDS if field.header not in text.columns}
+    typed = (as_type(F.col(field.header), field.sql_type).alias(field.name) for field in INCIDENT_FIELDS)
+    return text.withColumns(lacking).select(*typed)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files at ``path`` as ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+
+    A large file is read in pieces by many tasks. Each numbers its own lines, and a table with one row per
+    piece says how many came before. ``line_id`` runs on from file to file in the order of their paths.
+    """
+    piece = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(path, recursiveFileLookup=True).select(
+            *(f"_metadata.{name}" for name in piece),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        ),
+        "lines",
+    )
+
+    def offset(*within: str) -> Column:
+        up_to_end = F.sum("n_lines").over(Window.partitionBy(*within).orderBy(piece))
+        return up_to_end - F.col("last_position")
+
+    pieces = (
+        lines.groupBy(piece)
+        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
+        .withColumn("file_name", _export_name(F.col("file_path")))
+        .withColumns({"id_offset": offset(), "line_offset": offset("file_name")})
+    )
+    return lines.join(materialize(pieces, "pieces"), piece).select(
+        (F.col("position") + F.col("id_offset")).alias("line_id"),
+        "file_name",
+        (F.col("position") + F.col("line_offset")).alias("line_no"),
+        "line_text",
+    )
+
+
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the typed records of the files that appear in a folder, with their export's ``file_name``."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(folder).select(
-        F.col("value").alias("line_text"), _export_name(F.col("_metadata.file_path")).alias("file_name")
-    )
+    text = folder_reader(spark, files_per_batch).text(folder)
+    lines = text.select("value", _export_name(F.col("_metadata.file_path"))).toDF("line_text", "file_name")
     return parse_records(lines, keep=["file_name"])
 
 

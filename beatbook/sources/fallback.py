@@ -8,13 +8,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.sources.csv_export import read_export
+from beatbook.sources.csv_export import read_by_header, read_export
 from beatbook.sources.practice import generate_incidents
 
 logger = logging.getLogger(__name__)
 
 READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "csv": read_export,
+    "csv-by-header": read_by_header,
     "parquet": lambda spark, path: spark.read.parquet(path),
 }
 

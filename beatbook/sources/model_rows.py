@@ -16,12 +16,6 @@ _MODEL_ROW_TYPES = {
 }
 
 
-def model_inputs(records: DataFrame) -> DataFrame:
-    """Just those columns of the records that `usable_rows` needs."""
-    needed = {*_MODEL_ROW_TYPES, "occurred_text", "domestic", "arrest"}
-    return records.select([name for name in records.columns if name in needed])
-
-
 def with_derived_columns(records: DataFrame) -> DataFrame:
     """Add ``occurred_at``, ``hour_of_day``, ``domestic_str`` and ``label``; null where the field is unusable.
 
@@ -39,6 +33,12 @@ def with_derived_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def model_inputs(records: DataFrame) -> DataFrame:
+    """All records, usable or not, reduced to the few narrow columns that `usable_rows` needs."""
+    derived = with_derived_columns(records)
+    return derived.select([name for name in _MODEL_ROW_TYPES if name in derived.columns])
+
+
 def has_features() -> Column:
     """Whether a row with derived columns can be put to a model."""
     district, primary_type, hour, domestic = (F.col(name).isNotNull() for name in FEATURE_COLUMNS)

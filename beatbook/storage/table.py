@@ -42,6 +42,7 @@ class StoredTable:
         self.spark = spark
         self.location = Location(spark, path)
         self._commits = self.location.child("_commits")
+        self._newest_seen = Commit()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -49,8 +50,16 @@ class StoredTable:
 
     def head(self) -> Commit:
         """The newest commit, or an empty one with number 0 before the first write."""
-        numbers = [int(name.removesuffix(".json")) for name in self._commits.names() if name[0].isdigit()]
-        return self.commit_numbered(max(numbers)) if numbers else Commit()
+        # Commits are numbered without gaps, so a few probes find the last however long a stream has run.
+        number, step = self._newest_seen.number, 1
+        while step:
+            if self._commit_file(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number != self._newest_seen.number:
+            self._newest_seen = self.commit_numbered(number)
+        return self._newest_seen
 
     def commit_numbered(self, number: int) -> Commit:
         """An earlier commit; they are numbered from 1."""

@@ -8,12 +8,11 @@ RocksDB, where it can outgrow the executors' memory.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from beatbook.session import SHUFFLE_PARTITIONS_SETTING, temporary_settings
 from beatbook.storage.keyed_table import KeyedTable
 from beatbook.storage.scratch import scratch_scope
 
@@ -36,11 +35,18 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as ``"5 minutes"``; without one, take what is there and stop."""
-        stream = self._prepare(feed)
-        writer = stream.writeStream.outputMode("update").foreachBatch(self._run_batch)
-        with _state_defaults(self.spark):
+    def start(self, feed: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run a batch every ``interval``, such as ``"5 minutes"``; without one, take what is there and stop.
+
+        The state is divided into ``partitions``, by default the session's shuffle partitions. Spark keeps
+        the number of the first start for good.
+        """
+        settings = {name: value for name, value in _STATE_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
+        if partitions:
+            settings[SHUFFLE_PARTITIONS_SETTING] = str(partitions)
+        writer = self._prepare(feed).writeStream.outputMode("update").foreachBatch(self._run_batch)
+        # A query copies the session's settings as it starts.
+        with temporary_settings(self.spark, settings):
             return writer.trigger(**trigger(interval)).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     @abstractmethod
@@ -89,16 +95,3 @@ class TallyJob(StreamJob):
 def trigger(interval: str | None) -> dict:
     """The arguments of ``DataStreamWriter.trigger`` for an interval, or for a single run over what is there."""
     return {"processingTime": interval} if interval else {"availableNow": True}
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state store settings that the session leaves open, just while a query copies them at its start."""
-    missing = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

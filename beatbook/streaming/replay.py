@@ -4,27 +4,28 @@ import math
 
 from pyspark.sql import DataFrame
 
+from beatbook.session import shuffle_partitions
+from beatbook.sources.folders import folder_reader
 from beatbook.storage.scratch import scratch_path
 from beatbook.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
 
+# Fewer rows than this are not worth a state store of their own.
+_MIN_ROWS_PER_PARTITION = 20_000
 
-def as_stream(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A file stream that delivers all the rows, in about ``batches`` batches."""
-    spark = rows.sparkSession
-    inbox = scratch_path(spark, "inbox")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
-    stored = spark.read.schema(rows.schema).parquet(inbox)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch(stored, batches)).parquet(inbox)
+
+def replay(job: StreamJob, rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Run the job over all the rows, in about ``batches`` batches, and return its final result."""
+    spark, n_rows = rows.sparkSession, rows.count()
+    needed, inbox = rows.select(*job.columns), scratch_path(spark, "inbox")
+    needed.write.option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(inbox)
+    reader = folder_reader(spark, files_per_batch(spark.read.schema(needed.schema).parquet(inbox), batches))
+    partitions = min(shuffle_partitions(spark), n_rows // _MIN_ROWS_PER_PARTITION + 1)
+    job.start(reader.schema(needed.schema).parquet(inbox), partitions=partitions).awaitTermination()
+    return job.result()
 
 
 def files_per_batch(stored: DataFrame, batches: int = REPLAY_BATCHES) -> int:
     """How many of a table's files to take at a time to get through them in about so many batches."""
     return max(1, math.ceil(len(stored.inputFiles()) / batches))
-
-
-def replay(job: StreamJob, rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Run the job over all the rows and return its final result."""
-    job.start(as_stream(rows.select(*job.columns), batches)).awaitTermination()
-    return job.result()
