@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from beatbook.analytics.counts import TOP_SIZE
 from beatbook.functions import clock
 from beatbook.functions.outcomes import arrests, known_outcomes, total
-from beatbook.functions.sums import sums
+from beatbook.functions.sums import sum_or_zero, sums
 from beatbook.operators.ranking import highest_first, top_within
 from beatbook.operators.skew import large_keys
 from beatbook.storage.scratch import materialize
 
 REPEAT_DAYS = 30
+WATCH_LIST_SIZE = 50
 
 _HISTORY_COLUMNS = ("incident_id", "prior_incidents", "prior_arrests", "seconds_since_previous")
 
@@ -43,6 +44,31 @@ def busiest_blocks(incidents: DataFrame, limit: int = TOP_SIZE) -> DataFrame:
     )
 
 
+def watch_list_hits(incidents: DataFrame, size: int = WATCH_LIST_SIZE) -> DataFrame:
+    """Per year that follows another: how well the earlier year's busiest blocks foretell its incidents.
+
+    ``hit_share`` is the share of the year's incidents on those blocks, ``best_share`` what the year's own
+    busiest blocks hold, and ``blocks_kept`` the number of blocks on both lists.
+    """
+    year, key = F.col("incident_year"), ["incident_year", "block_address"]
+    blocks = materialize(incidents.dropna(subset=key).groupBy(key).agg(total()), "block-years")
+    lists = materialize(top_within(blocks, ["incident_year"], highest_first("total", "block_address"), size), "lists")
+    watched = lists.select(F.try_add(year, F.lit(1)), "block_address", F.lit(True)).toDF(*key, "is_watched")
+    is_watched, is_listed = F.col("is_watched"), F.col("rank_no").isNotNull()
+    return (
+        blocks.join(lists.drop("total"), key, "left")
+        .join(watched, key, "left")
+        .groupBy("incident_year")
+        .agg(
+            *sums("total"),
+            (sum_or_zero(F.when(is_watched, F.col("total"))) / F.sum("total")).alias("hit_share"),
+            (sum_or_zero(F.when(is_listed, F.col("total"))) / F.sum("total")).alias("best_share"),
+            F.count_if(is_watched & is_listed).alias("blocks_kept"),
+        )
+        .join(watched.select("incident_year").distinct(), "incident_year", "left_semi")
+    )
+
+
 def repeat_history(incidents: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
     """Per incident: incidents and arrests on its block in the days before, and the time since the last one.
 

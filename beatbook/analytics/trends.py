@@ -54,6 +54,38 @@ def year_on_year(incidents: DataFrame) -> DataFrame:
     ).withColumn("growth", F.try_divide(F.col("total") - F.col("previous_total"), "previous_total"))
 
 
+def rate_change_causes(incidents: DataFrame) -> DataFrame:
+    """Split each year's change in the arrest rate into a ``mix_effect`` and a ``rate_effect`` (Kitagawa's method).
+
+    The first comes from types becoming more or less common, the second from their own rates changing.
+    A type that only one of the two years has counts wholly as a change in the mix.
+    """
+    known = incidents.dropna(subset=["primary_type", "incident_year", "arrest"])
+    share = F.col("total") / F.sum("total").over(Window.partitionBy("incident_year"))
+    types = known.groupBy("primary_type", "incident_year").agg(total(), arrest_rate()).withColumn("share", share)
+    paired = (
+        types.withColumn("years_ago", F.explode(F.lit([0, 1])))
+        .groupBy("primary_type", (F.col("incident_year").cast("bigint") + F.col("years_ago")).alias("year"))
+        .agg(
+            *(
+                F.max(F.when(F.col("years_ago") == years_ago, F.col(measure))).alias(f"{measure}_{when}")
+                for years_ago, when in enumerate(("now", "before"))
+                for measure in ("share", "arrest_rate")
+            )
+        )
+    )
+    share_now, share_before = F.zeroifnull("share_now"), F.zeroifnull("share_before")
+    rate_now = F.coalesce("arrest_rate_now", "arrest_rate_before")
+    rate_before = F.coalesce("arrest_rate_before", "arrest_rate_now")
+    years = paired.groupBy(F.col("year").try_cast("int").alias("incident_year")).agg(
+        F.sum(F.col("share_now") * rate_now).alias("arrest_rate"),
+        F.sum(F.col("share_before") * rate_before).alias("previous_rate"),
+        F.sum((share_now - share_before) * (rate_now + rate_before) / 2).alias("mix_effect"),
+        F.sum((rate_now - rate_before) * (share_now + share_before) / 2).alias("rate_effect"),
+    )
+    return years.dropna(subset=["arrest_rate", "previous_rate"])
+
+
 def district_months(incidents: DataFrame, trailing_months: int = TRAILING_MONTHS) -> DataFrame:
     """An unbroken monthly series per district, over the span of all incidents, with trailing figures."""
     counts = materialize(
@@ -62,11 +94,10 @@ def district_months(incidents: DataFrame, trailing_months: int = TRAILING_MONTHS
         .agg(total(), arrests(), known_outcomes()),
         "district-months",
     )
-    every_month = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("INTERVAL 1 MONTH"))
     series = (
         counts.select("district")
         .distinct()
-        .withColumn("calendar", counts.agg(every_month).scalar())
+        .withColumn("calendar", counts.agg(clock.months_spanning("month_start")).scalar())
         .select("district", F.explode("calendar").alias("month_start"))
         .join(counts, ["district", "month_start"], "left")
         .fillna(0, ["total", "arrests", "known_outcomes"])

@@ -13,12 +13,17 @@ from beatbook.jobs.scoring import ensure_model, score_reports
 from beatbook.jobs.study import Study
 from beatbook.jobs.training import run_training
 from beatbook.maintenance.current_table import CurrentIncidents
+from beatbook.maintenance.summary import ArrestSummary
 from beatbook.maintenance.yearly_table import YearlyTable
 from beatbook.plans import named_queries
+from beatbook.quality.export_checks import compare_with_table, infer_schema
 from beatbook.schema import CHANGE_SCHEMA, PREDICTION_SCHEMA
 from beatbook.session import open_session
-from beatbook.sources.fallback import READERS
+from beatbook.sources.csv_export import read_numbered_lines
+from beatbook.sources.folders import folder_reader
+from beatbook.sources.formats import READERS
 from beatbook.sources.practice import STANDARD_SIZE, generate_incidents
+from beatbook.storage.table import StoredTable
 from beatbook.streaming.ingest import ExportIngest
 from beatbook.streaming.models import ModelMonitor, ReportScores
 from beatbook.streaming.outcomes import ArrestFollowUps, TypeArrestRates
@@ -39,13 +44,25 @@ STREAMS = {
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Sort a table of archived export lines into accepted and quarantined ones."""
-    return validate_export(spark.read.parquet(args.lines), args.output).counts.orderBy("file_name", "verdict")
+    """Sort the lines of CSV exports into accepted and quarantined ones."""
+    return validate_export(read_numbered_lines(spark, args.source), args.output).counts.orderBy("file_name", "verdict")
+
+
+def infer(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the column types that the values in CSV exports suggest."""
+    return infer_schema(read_numbered_lines(spark, args.source)).orderBy("field_no")
+
+
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare CSV exports with an incident table and store the finding for each incident."""
+    table = StoredTable(spark, args.table)
+    table.replace(compare_with_table(read_numbered_lines(spark, args.source), spark.read.parquet(args.incidents)))
+    return table.read().groupBy("status", "changed_fields").count().orderBy("status", "changed_fields")
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load CSV exports into a typed table."""
-    stored = load_export(spark, args.source, args.table)
+    stored = load_export(spark, args.source, args.table, args.format)
     logger.info("%d rows with schema\n%s", stored.count(), stored.schema.treeString())
     return stored.select("incident_id", "occurred_at", "primary_type", "district", "label")
 
@@ -83,7 +100,7 @@ def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish incidents as a table stored by year, or reload one year of it."""
-    table, incidents = YearlyTable(spark, args.table), spark.read.parquet(args.incidents)
+    table, incidents = YearlyTable(spark, args.table), READERS[args.format](spark, args.source)
     if args.year is None:
         table.publish(incidents)
     else:
@@ -92,16 +109,24 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a batch of changes into the current table, which the first run fills from the incidents."""
+    """Merge a batch of changes into the current table, which the first run fills from the source."""
     table = CurrentIncidents(spark, args.table)
-    table.start_from(spark.read.parquet(args.incidents))
+    table.start_from(READERS[args.format](spark, args.source))
     table.merge(spark.read.parquet(args.changes))
 
 
+def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply a batch of changes to the stored arrest rates, which the first run counts from the source."""
+    summary = ArrestSummary(spark, args.output)
+    summary.start_from(READERS[args.format](spark, args.source))
+    summary.apply(spark.read.parquet(args.changes))
+    return summary.read()
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the CSV exports that appear in a folder to a table."""
     job = ExportIngest(spark, args.output)
-    job.start(args.inbox, args.interval).awaitTermination()
+    job.start(args.inbox, args.interval, args.files_per_batch).awaitTermination()
     return job.describe().orderBy("file_name")
 
 
@@ -111,7 +136,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if (job_class is ReportScores) != bool(args.model):
         raise SystemExit("--model is needed by the scores job, and by no other")
     job = ReportScores(spark, args.output, args.model) if args.model else job_class(spark, args.output)
-    job.start(spark.readStream.schema(schema).parquet(args.feed), args.interval).awaitTermination()
+    feed = folder_reader(spark, args.files_per_batch).schema(schema).parquet(args.feed)
+    job.start(feed, args.interval).awaitTermination()
     return job.result()
 
 
@@ -125,24 +151,26 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 _COMMANDS = {
-    validate: ("lines", "output"),
-    load: ("source", "table"),
+    validate: ("source", "output"),
+    infer: ("source",),
+    reconcile: ("source", "incidents", "table"),
+    load: ("source", "table", "--format"),
     generate: ("output", "--size", "--seed"),
     report: ("source", "--format"),
     train: ("source", "--format", "--stand-in", "--seed"),
     study: ("source", "output", "--format"),
     deploy: ("source", "model", "--format"),
     score: ("changes", "model", "table"),
-    publish: ("incidents", "table", "--year"),
-    merge: ("incidents", "changes", "table"),
-    ingest: ("inbox", "output", "--interval"),
-    stream: ("job", "feed", "output", "--interval", "--model"),
+    publish: ("source", "table", "--format", "--year"),
+    merge: ("source", "changes", "table", "--format"),
+    refresh: ("source", "changes", "output", "--format"),
+    ingest: ("inbox", "output", "--interval", "--files-per-batch"),
+    stream: ("job", "feed", "output", "--interval", "--files-per-batch", "--model"),
     query: ("name", "data_dir", "--save"),
 }
 
 _ARGUMENTS = {
     "source": {"help": "a file or folder of incident records"},
-    "lines": {"help": "a Parquet table of export lines"},
     "incidents": {"help": "a Parquet table of incidents"},
     "changes": {"help": "a Parquet table of changes"},
     "inbox": {"help": "the folder to watch for CSV files"},
@@ -159,6 +187,7 @@ _ARGUMENTS = {
     "--size": {"type": int, "default": STANDARD_SIZE, "help": "the number of incidents"},
     "--year": {"type": int, "help": "replace only this year"},
     "--interval": {"help": "keep running with this pause, e.g. '5 minutes' (default: catch up and stop)"},
+    "--files-per-batch": {"type": int, "help": "take at most this many new files at a time (default: all)"},
     "--model": {"help": "the folder of the saved model"},
     "--save": {"help": "also write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 100, "help": "the number of result rows to print (default: %(default)s)"},

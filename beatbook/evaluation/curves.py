@@ -29,6 +29,22 @@ def curve_points(log: DataFrame) -> DataFrame:
     )
 
 
+def average_precisions(log: DataFrame) -> DataFrame:
+    """Per model, the mean over its arrests of the precision at the arrest's score; null if it has none.
+
+    Unlike the ROC area it is decided at the top of the ranking. Guessing reaches ``base_rate``.
+    """
+    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    return (
+        _counts_at_cut_offs(log)
+        .groupBy("model_name")
+        .agg(
+            (F.max("tp") / (F.max("tp") + F.max("fp"))).alias("base_rate"),
+            F.try_divide(F.sum(F.col("positives") * precision), F.max("tp")).alias("average_precision"),
+        )
+    )
+
+
 def best_cut_offs(log: DataFrame) -> DataFrame:
     """The cut-off with the best F1 for arrests, the highest one on a tie, next to the F1 of the default."""
     points = (
@@ -101,6 +117,7 @@ def _counts_at_cut_offs(log: DataFrame) -> DataFrame:
     return levels.select(
         "model_name",
         F.col("score").alias("threshold"),
+        "positives",
         (positives + F.col("positives_above")).alias("tp"),
         (negatives + F.col("negatives_above")).alias("fp"),
         "all_positives",

@@ -62,6 +62,11 @@ def parse_hour(text: str = "occurred_text") -> Column:
     return F.when(is_valid_time(text), hour_of(text))
 
 
+def months_spanning(month_start: str) -> Column:
+    """An aggregate: the array of all first days of a month from the column's earliest to its latest."""
+    return F.sequence(F.min(month_start), F.max(month_start), F.expr("INTERVAL 1 MONTH"))
+
+
 def hours(count: int) -> Column:
     """An interval of so many hours, to compare with the difference of two times."""
     return F.make_dt_interval(hours=F.lit(count))

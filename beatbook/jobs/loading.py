@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.outcomes import total
 from beatbook.quality.export_checks import ACCEPTED, NOT_RECORDS, with_verdicts
 from beatbook.sources.csv_export import write_export_files
-from beatbook.sources.fallback import READERS
+from beatbook.sources.formats import READERS
 from beatbook.sources.model_rows import with_derived_columns
 from beatbook.storage.scratch import materialize
 from beatbook.storage.table import StoredTable

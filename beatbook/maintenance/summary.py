@@ -21,7 +21,7 @@ class ArrestSummary:
     taken in. After a stop between the two writes, the next call makes up the difference.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, by: Sequence[str] = ("primary_type", "incident_year")):
         self._by = list(by)
         self._tracked = [*by, "arrest"]
         self._ledger = KeyedTable(spark, f"{folder}/ledger", ["incident_id"])

@@ -40,6 +40,16 @@ YEARLY_TREND_SQL = """
     FROM incidents GROUP BY incident_year"""
 
 
+def outcome_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row each for arrests, non-arrests and unknown outcomes, commonest first."""
+    return counts.count_by(read_incidents(spark, data_dir), "arrest")
+
+
+OUTCOME_DISTRIBUTION_SQL = """
+    SELECT arrest, count(*) AS total, row_number() OVER (ORDER BY count(*) DESC, arrest NULLS LAST)::INT AS rank_no
+    FROM incidents GROUP BY arrest"""
+
+
 def overall_arrest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: how many incidents ended with an arrest, without one or unknown, and the share of arrests."""
     return counts.outcome_summary(read_incidents(spark, data_dir))

@@ -56,6 +56,17 @@ ROC_CURVE_SQL = f"""
     FROM {_CUT_OFFS}"""
 
 
+def average_precision_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's precision-recall curve in one number, next to the share of arrests that guessing would reach."""
+    return curves.average_precisions(read_predictions(spark, data_dir))
+
+
+AVERAGE_PRECISION_BY_MODEL_SQL = f"""
+    SELECT model_name, avg(label) AS base_rate, avg(so_far) FILTER (WHERE label = 1) AS average_precision
+    FROM (SELECT *, avg(label) OVER (PARTITION BY model_name ORDER BY score DESC) AS so_far FROM {VALID_SCORES})
+    GROUP BY model_name"""
+
+
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cut-off at which each model finds arrests best, and what that gains over cutting at one half."""
     return curves.best_cut_offs(read_predictions(spark, data_dir))

@@ -56,7 +56,7 @@ MERGE_INCIDENT_CHANGES_SQL = f"""
 
 def refresh_arrest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored counts and arrest rates by type and year, after the change feed was applied in two batches."""
-    summary = ArrestSummary(spark, scratch_path(spark, "arrest-summary"), ["primary_type", "incident_year"])
+    summary = ArrestSummary(spark, scratch_path(spark, "arrest-summary"))
     summary.start_from(read_incidents(spark, data_dir))
     for batch in in_batches(read_changes(spark, data_dir), 2):
         summary.apply(batch)

@@ -5,16 +5,34 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.jobs.scoring import ensure_model, score_reports
 from beatbook.jobs.study import run_study
 from beatbook.jobs.training import run_training
-from beatbook.models import explanation, importance, validation
+from beatbook.models import baselines, explanation, importance, validation
 from beatbook.models.learners import BoostedTrees, Forest, Logistic
 from beatbook.models.more_fields import train_and_score_with_more_fields
 from beatbook.models.training import train_and_score
 from beatbook.models.tuning import hold_out_with_folds, tune_forest
+from beatbook.plans.sql_parts import USABLE_INCIDENTS, roc_area
 from beatbook.sources.model_rows import usable_rows
 from beatbook.sources.tables import read_changes, read_incidents, restore_exports, table_path
 from beatbook.storage.scratch import scratch_path
 
 
+def lookup_baseline_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the models have to beat: the ROC area of a plain table of arrest rates per feature value."""
+    return baselines.lookup_areas(read_incidents(spark, data_dir))
+
+
+LOOKUP_BASELINE_AUC_SQL = f"""
+    WITH grouped AS (SELECT arrest::INT AS label,
+                            unnest(['district', 'primary_type', 'hour_of_day', 'domestic_str', 'all']) AS grouped_by,
+                            unnest([f[1:1], f[2:2], f[3:3], f[4:4], f]) AS value
+                     FROM (SELECT arrest, [district::TEXT, primary_type, hour(occurred_at)::TEXT, domestic::TEXT] AS f
+                           FROM {USABLE_INCIDENTS})),
+         scored AS (SELECT *, avg(label) OVER (PARTITION BY grouped_by, value) AS score FROM grouped)
+    SELECT grouped_by, n_groups, auc
+    FROM (SELECT grouped_by, count(DISTINCT value) AS n_groups FROM grouped GROUP BY 1)
+    JOIN {roc_area("scored", "grouped_by")} USING (grouped_by)"""
+
+
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable incident scored by the linear baseline, which takes the type's index for a number."""
     return train_and_score(read_incidents(spark, data_dir), Logistic())

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.analytics import comparisons, information, trends
-from beatbook.plans.sql_parts import ARREST_RATE, ARRESTS, NEW_REPORTS, TIMED_INCIDENTS
+from beatbook.analytics import comparisons, information, revisions, trends
+from beatbook.plans.sql_parts import ARREST_RATE, ARRESTS, DISTINCT_INCIDENTS, LAST_CHANGES, NEW_REPORTS, TIMED_INCIDENTS
 from beatbook.sources.tables import read_changes, read_incidents, read_practice_incidents
 
 
@@ -37,6 +37,24 @@ YEARLY_CHANGE_BY_TYPE_SQL = """
       ON earlier.primary_type = this.primary_type AND earlier.incident_year = this.incident_year::BIGINT - 1"""
 
 
+def arrest_rate_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the arrest rate moved from one year to the next: other kinds of incident, or other outcomes."""
+    return trends.rate_change_causes(read_incidents(spark, data_dir))
+
+
+ARREST_RATE_CHANGE_CAUSES_SQL = """
+    WITH types AS (SELECT primary_type, incident_year::BIGINT AS y, avg(arrest::INT) AS rate,
+                          count(*) / sum(count(*)) OVER (PARTITION BY incident_year) AS share
+                   FROM incidents WHERE primary_type IS NOT NULL AND incident_year IS NOT NULL AND arrest IS NOT NULL
+                   GROUP BY primary_type, incident_year),
+         years AS (SELECT y, sum(share * rate) AS rate FROM types GROUP BY y),
+         own AS (SELECT a.y, sum((a.rate - b.rate) * (a.share + b.share) / 2) AS effect
+                 FROM types a JOIN types b ON a.primary_type = b.primary_type AND a.y = b.y + 1 GROUP BY a.y)
+    SELECT a.y::INT AS incident_year, a.rate AS arrest_rate, b.rate AS previous_rate,
+           a.rate - b.rate - coalesce(effect, 0) AS mix_effect, coalesce(effect, 0) AS rate_effect
+    FROM years a JOIN years b ON a.y = b.y + 1 LEFT JOIN own ON own.y = a.y"""
+
+
 def monthly_district_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district month by month, with empty months filled in and figures for the last twelve."""
     return trends.district_months(read_incidents(spark, data_dir))
@@ -167,3 +185,16 @@ FEATURE_DRIFT_SQL = f"""
     SELECT feature, count(*) AS n_values, sum((q - p) * ln(q / p)) AS stability_index,
            sum(if(old_rows = 0, new_rows, 0))::BIGINT AS unseen_rows
     FROM shares GROUP BY feature"""
+
+
+def type_reclassifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which types lose incidents to which others when reports are corrected."""
+    return revisions.reclassifications(read_incidents(spark, data_dir), read_changes(spark, data_dir))
+
+
+TYPE_RECLASSIFICATIONS_SQL = f"""
+    SELECT i.primary_type AS old_type, c.primary_type AS new_type, count(*) AS total,
+           count(*) FILTER (WHERE c.arrest) AS arrests,
+           count(*) / sum(count(*)) OVER (PARTITION BY i.primary_type) AS revised_share
+    FROM {DISTINCT_INCIDENTS} i JOIN {LAST_CHANGES} c USING (incident_id)
+    WHERE change_kind <> 'delete' GROUP BY 1, 2 QUALIFY old_type IS DISTINCT FROM new_type"""

@@ -27,6 +27,25 @@ TOP_BLOCKS_PER_DISTRICT_SQL = f"""
     SELECT * FROM ranked LEFT JOIN types USING (district, block_address) WHERE rank_no <= 10"""
 
 
+def hot_block_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether hotspots stay put: how much of each year's incidents last year's fifty busiest blocks got."""
+    return blocks.watch_list_hits(read_incidents(spark, data_dir))
+
+
+HOT_BLOCK_PERSISTENCE_SQL = """
+    WITH blocks AS (SELECT incident_year, block_address, count(*) AS n,
+                           row_number() OVER (PARTITION BY incident_year ORDER BY count(*) DESC, block_address) <= 50
+                               AS listed
+                    FROM incidents WHERE incident_year IS NOT NULL AND block_address IS NOT NULL GROUP BY 1, 2)
+    SELECT this.incident_year, sum(this.n)::BIGINT AS total,
+           sum(if(earlier.listed, this.n, 0)) / total AS hit_share,
+           sum(if(this.listed, this.n, 0)) / total AS best_share,
+           count(*) FILTER (WHERE this.listed AND earlier.listed) AS blocks_kept
+    FROM blocks this LEFT JOIN blocks earlier
+      ON earlier.block_address = this.block_address AND earlier.incident_year = this.incident_year::BIGINT - 1
+    WHERE this.incident_year::BIGINT - 1 IN (SELECT incident_year FROM blocks) GROUP BY 1"""
+
+
 def block_repeat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every incident, what its block had seen in the thirty days before."""
     return blocks.repeat_history(read_incidents(spark, data_dir))

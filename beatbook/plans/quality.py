@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.plans.sql_parts import ARRESTS, DISTINCT_INCIDENTS, IS_USABLE, TIMED_INCIDENTS
-from beatbook.quality import table_checks
+from beatbook.quality import plausibility, table_checks
 from beatbook.schema import INCIDENT_FIELDS, Field
 from beatbook.sources.tables import read_incidents
 
@@ -66,3 +66,49 @@ MULTI_RECORD_CASES_SQL = f"""
            count(DISTINCT primary_type) AS n_types, {ARRESTS} AS arrests,
            count(DISTINCT arrest) = 2 AS mixed_outcome
     FROM {DISTINCT_INCIDENTS} WHERE case_number IS NOT NULL GROUP BY case_number HAVING count(*) > 1"""
+
+
+def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether trends can be believed: months that the table seems to lack, hold in part or hold twice."""
+    return plausibility.month_coverage(read_incidents(spark, data_dir))
+
+
+MONTHLY_COVERAGE_SQL = f"""
+    WITH counts AS (SELECT date_trunc('month', occurred_at)::DATE AS month_start, count(*) AS n,
+                           n / day(last_day(month_start)) AS per_day
+                    FROM {TIMED_INCIDENTS} WHERE occurred_at IS NOT NULL GROUP BY 1)
+    SELECT month_start, coalesce(n, 0) AS total, coalesce(per_day, 0) / median(per_day) OVER () AS relative_volume,
+           CASE WHEN total = 0 THEN 'missing' WHEN relative_volume < 0.5 THEN 'thin'
+                WHEN relative_volume > 2 THEN 'swollen' ELSE 'normal' END AS verdict
+    FROM (SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+          FROM counts)
+    LEFT JOIN counts USING (month_start)"""
+
+
+def placeholder_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each type's hour can be trusted: the shares of its times that fall exactly on midnight and the like."""
+    return plausibility.placeholder_times(read_incidents(spark, data_dir))
+
+
+PLACEHOLDER_TIME_AUDIT_SQL = f"""
+    SELECT primary_type, count(*) AS total,
+           avg((occurred_text LIKE '%:00:00 _M')::INT) AS full_hour_share,
+           avg((occurred_text LIKE '% 12:00:00 PM')::INT) AS noon_share,
+           avg((occurred_text LIKE '% 12:00:00 AM')::INT) AS midnight_share,
+           avg((occurred_text LIKE '__/01/____ 12:00:00 AM')::INT) AS month_start_share
+    FROM {TIMED_INCIDENTS} WHERE occurred_at IS NOT NULL GROUP BY primary_type"""
+
+
+def district_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents with no district or an unlikely one, and the district that their beat suggests."""
+    return plausibility.districts_from_beats(read_incidents(spark, data_dir))
+
+
+DISTRICT_CORRECTIONS_SQL = f"""
+    SELECT incident_id, beat, district, usual_district, agreement,
+           if(district IS NULL, 'missing', 'conflicting') AS finding
+    FROM {DISTINCT_INCIDENTS}
+    JOIN (SELECT beat, district AS usual_district, count(*) / sum(count(*)) OVER (PARTITION BY beat) AS agreement
+          FROM {DISTINCT_INCIDENTS} WHERE district IS NOT NULL GROUP BY 1, 2
+          QUALIFY row_number() OVER (PARTITION BY beat ORDER BY count(*) DESC, district) = 1) USING (beat)
+    WHERE district IS DISTINCT FROM usual_district"""

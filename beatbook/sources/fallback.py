@@ -1,24 +1,17 @@
 """Open the primary source of incidents, or go on with stand-in data if it cannot be read."""
 
 import logging
-from collections.abc import Callable
 from typing import Literal, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.sources.csv_export import read_by_header, read_export
+from beatbook.sources.formats import READERS
 from beatbook.sources.practice import generate_incidents
 
 logger = logging.getLogger(__name__)
 
-READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "csv": read_export,
-    "csv-by-header": read_by_header,
-    "parquet": lambda spark, path: spark.read.parquet(path),
-}
-
 
 class OpenedSource(NamedTuple):
     """Incident records and which source they came from."""
@@ -39,7 +32,7 @@ def open_with_fallback(
     try:
         records = read(spark, path)
         records.isEmpty()
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
         logger.warning("cannot read %s, using stand-in data instead: %s", path, _cause(error))
         stand_in = spark.read.parquet(stand_in_path) if stand_in_path else generate_incidents(spark)
         return OpenedSource(stand_in, "fallback")
