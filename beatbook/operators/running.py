@@ -42,7 +42,9 @@ class Running:
         return F.coalesce(result, F.lit(0)) if self.kind == "sum" else result
 
     def combined(self, own: Column, carried: Column) -> Column:
-        """Join the result within a slice with what other slices contribute, which may be null."""
+        """Join the result within a slice with the result over slices, which is null for a group in one slice."""
+        if self.over == "all":
+            return F.coalesce(carried, own)
         if self.kind == "sum":
             return own + F.coalesce(carried, F.lit(0))
         return F.least(own, carried) if self.kind == "min" else F.greatest(own, carried)

@@ -14,7 +14,8 @@ def profile_incident_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _column_profile_sql(field: Field) -> str:
-    number = "NULL::DOUBLE" if field.sql_type in ("string", "boolean") else f"nullif({field.name}::DOUBLE, 'NaN')"
+    is_number = field.sql_type not in ("string", "boolean")
+    number = f"if(isnan({field.name}), NULL, {field.name}::DOUBLE)" if is_number else "NULL::DOUBLE"
     length = f"length({field.name})" if field.sql_type == "string" else "NULL"
     return f"""
     SELECT '{field.name}' AS column_name, '{field.sql_type}' AS column_type, count(*) AS n_rows,
