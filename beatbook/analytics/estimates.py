@@ -76,7 +76,7 @@ def rates_from_sample(incidents: DataFrame, one_in: int = 10, seed: int = DEFAUL
     """Counts and arrest rates per type from a random sample of the rows, with the rate's 95% ``margin``."""
     known = incidents.select("primary_type", "arrest").dropna()
     drawn = (
-        known.sample(1 / one_in, seed=seed)
+        known.sample(fraction=1 / one_in, seed=seed)
         .groupBy("primary_type")
         .agg(F.count("*").alias("sample_rows"), F.count_if("arrest").alias("sample_arrests"))
     )

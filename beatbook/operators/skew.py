@@ -25,7 +25,7 @@ def large_keys(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The values of ``by`` that have more than `max_group_rows` rows."""
     limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(*by).sample(fraction, seed=0).groupBy(*by).count()
+    sizes = rows.select(*by).sample(fraction=fraction, seed=0).groupBy(*by).count()
     return sizes.filter(F.col("count") > limit * fraction).drop("count")
 
 

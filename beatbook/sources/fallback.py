@@ -40,5 +40,10 @@ def open_with_fallback(
 
 
 def _cause(error: Exception) -> str:
-    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return message.partition("\n")[0]
+    """The first line of the innermost message, since a failed task wraps it several times."""
+    if not isinstance(error, Py4JJavaError):
+        return str(error).partition("\n")[0]
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.toString().partition("\n")[0]

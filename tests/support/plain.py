@@ -47,6 +47,12 @@ def grouped(rows: Iterable[dict], key: Callable[[dict], object]) -> dict[object,
     return dict(groups)
 
 
+def valid_scores(predictions: Iterable[dict]) -> list[dict]:
+    """The logged predictions with a known label and a score from 0 to 1, each once."""
+    scored = (row for row in by_key(predictions, "prediction_id").values() if row["score"] is not None)
+    return [row for row in scored if row["label"] in (0, 1) and 0 <= row["score"] <= 1]
+
+
 def frequency_index(values: Iterable) -> dict:
     """Numbers from 0, for the commonest value first."""
     counts = Counter(values)
