@@ -91,8 +91,9 @@ def _range_resampler(resamples: int) -> Callable[[Iterator[pd.DataFrame]], Itera
         for batch in batches:
             for model, levels in batch.groupby("model_name", sort=False):
                 if model not in ranges:
-                    start = {"model_name": model, "resample": range(resamples + 1), "lowest_score": levels["score"].min()}
-                    ranges[model] = pd.DataFrame(start).assign(positives=0, negatives=0, pairs_won=0.0)
+                    ranges[model] = pd.DataFrame({"model_name": model, "resample": range(resamples + 1)}).assign(
+                        lowest_score=levels["score"].min(), positives=0, negatives=0, pairs_won=0.0
+                    )
                 so_far = ranges[model]
                 keys = levels["draw_key"].to_numpy().view(np.uint64)
                 positives = resampled(levels["positives"].to_numpy(), keys, 1)

@@ -51,8 +51,9 @@ def compare_pairs(log: DataFrame) -> DataFrame:
     Incidents are first counted by their pattern of which models got them right. Models are paired only
     within those few patterns, so there is no self-join of the log.
     """
+    is_right = F.col("label") == F.col("prediction")
     judged = log.filter(is_binary("label") & is_binary("prediction")).select(
-        "incident_id", "model_name", "scored_at", "prediction_id", (F.col("label") == F.col("prediction")).alias("right")
+        "incident_id", "model_name", "scored_at", "prediction_id", is_right.alias("right")
     )
     patterns = (
         latest_per(judged, ["incident_id", "model_name"], ["scored_at", "prediction_id"])

@@ -46,7 +46,7 @@ def validate_export(lines: DataFrame, output_dir: str) -> Validation:
     verdict = F.col("verdict")
     write_export_files(judged.filter(verdict == ACCEPTED), f"{output_dir}/accepted")
     judged.filter(~verdict.isin(ACCEPTED, *NOT_RECORDS)).write.parquet(f"{output_dir}/quarantine")
-    counts = judged.groupBy("file_name", "verdict").agg(total())
-    counts.write.parquet(f"{output_dir}/verdict_counts")
+    counts, counts_path = judged.groupBy("file_name", "verdict").agg(total()), f"{output_dir}/verdict_counts"
+    counts.write.parquet(counts_path)
     logger.info("wrote accepted lines, quarantined lines and verdict counts per file to %s", output_dir)
-    return Validation(judged.drop("line_text"), spark.read.schema(counts.schema).parquet(f"{output_dir}/verdict_counts"))
+    return Validation(judged.drop("line_text"), spark.read.schema(counts.schema).parquet(counts_path))

@@ -49,4 +49,5 @@ def _versions(incidents: DataFrame, changes: DataFrame) -> DataFrame:
     tracked = (F.when(~is_delete(), F.col(name)).alias(name) for name in TRACKED_COLUMNS)
     later = without_copies(changes, "change_id", "incident_id", "changed_at", is_delete().alias("is_deleted"), *tracked)
     state = F.struct("is_deleted", *TRACKED_COLUMNS).alias("state")
-    return later.unionByName(originals, allowMissingColumns=True).select("incident_id", "change_id", "changed_at", state)
+    versions = later.unionByName(originals, allowMissingColumns=True)
+    return versions.select("incident_id", "change_id", "changed_at", state)

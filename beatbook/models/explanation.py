@@ -1,7 +1,7 @@
 """Trees turned into something people can read: rules, and the reasons behind single scores."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +38,10 @@ def arrest_rules(incidents: DataFrame, depth: int = TREE_DEPTH) -> DataFrame:
     rules = [
         (
             leaf.leaf_no + 1,
-            _categories_reaching(_steps_on(leaf, "primary_type"), categories["primary_type"]),
-            [flag == "true" for flag in _categories_reaching(_steps_on(leaf, "domestic_str"), categories["domestic_str"])],
-            *_range_reaching(_steps_on(leaf, "district"), *districts),
-            *_range_reaching(_steps_on(leaf, "hour_of_day"), 0, 23),
+            _categories_reaching(leaf, "primary_type", categories),
+            [flag == "true" for flag in _categories_reaching(leaf, "domestic_str", categories)],
+            *_range_reaching(leaf, "district", *districts),
+            *_range_reaching(leaf, "hour_of_day", 0, 23),
         )
         for leaf in leaves_of(spark, tree)
     ]
@@ -92,15 +92,17 @@ def _credits(leaf: Leaf) -> list[float]:
     return [math.fsum(step.change for step in _steps_on(leaf, column)) for column in FEATURE_COLUMNS]
 
 
-def _categories_reaching(steps: Sequence[Step], categories: Sequence[str]) -> list[str]:
+def _categories_reaching(leaf: Leaf, column: str, categories: Mapping[str, list[str]]) -> list[str]:
+    steps = _steps_on(leaf, column)
     return sorted(
         category
-        for index, category in enumerate(categories)
+        for index, category in enumerate(categories[column])
         if all((index in step.test) == step.goes_left for step in steps)
     )
 
 
-def _range_reaching(steps: Sequence[Step], lowest: int, highest: int) -> tuple[int, int]:
+def _range_reaching(leaf: Leaf, column: str, lowest: int, highest: int) -> tuple[int, int]:
+    steps = _steps_on(leaf, column)
     lower_bounds = (math.floor(step.test[0]) + 1 for step in steps if not step.goes_left)
     upper_bounds = (math.floor(step.test[0]) for step in steps if step.goes_left)
     return max([lowest, *lower_bounds]), min([highest, *upper_bounds])

@@ -22,6 +22,7 @@ from beatbook.sources.model_rows import usable_rows
 # A feature with all the importance gets a bar of this many characters.
 BAR_WIDTH = 50
 
+_TERM_SCHEMA = "term string, n_rows bigint, feature_sd double, coefficient double"
 _UNSHUFFLED = "none"
 
 
@@ -53,8 +54,7 @@ def linear_terms(incidents: DataFrame, learner: Logistic = Logistic(tolerance=1e
         (term, n_rows, deviation, coefficient)
         for term, deviation, coefficient in zip([*FEATURE_NAMES, "intercept"], deviations, coefficients)
     ]
-    terms = small_table(incidents.sparkSession, rows, "term string, n_rows bigint, feature_sd double, coefficient double")
-    return terms.withColumn("odds_ratio", F.exp("coefficient"))
+    return small_table(incidents.sparkSession, rows, _TERM_SCHEMA).withColumn("odds_ratio", F.exp("coefficient"))
 
 
 def shuffle_importances(incidents: DataFrame, learner: Learner = Forest(), seed: int = DEFAULT_SEED) -> DataFrame:

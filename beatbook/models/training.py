@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
 from beatbook.functions.draws import DEFAULT_SEED
@@ -91,8 +91,9 @@ def _encoding_pipeline(categories: Mapping[str, list[str]], one_hot: bool) -> Pi
     ]
     slots = list(VECTOR_COLUMNS)
     if one_hot:
-        # "keep" adds a spare slot that dropLast takes away again, so every type gets a slot of its own.
-        stages.append(OneHotEncoder(inputCol="crime_index", outputCol="type_slots", handleInvalid="keep"))
+        # The encoder would name its slots after the types and fail on an empty one, so it gets bare numbers.
+        stages.append(SQLTransformer(statement="SELECT *, CAST(crime_index AS INT) AS type_no FROM __THIS__"))
+        stages.append(OneHotEncoder(inputCol="type_no", outputCol="type_slots", dropLast=False, handleInvalid="keep"))
         slots[slots.index("crime_index")] = "type_slots"
     return Pipeline(stages=[*stages, VectorAssembler(inputCols=slots, outputCol="features")])
 

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.analytics import comparisons, information, revisions, trends
-from beatbook.plans.sql_parts import ARREST_RATE, ARRESTS, DISTINCT_INCIDENTS, LAST_CHANGES, NEW_REPORTS, TIMED_INCIDENTS
+from beatbook.plans.sql_parts import (
+    ARREST_RATE,
+    ARRESTS,
+    DISTINCT_INCIDENTS,
+    LAST_CHANGES,
+    NEW_REPORTS,
+    TIMED_INCIDENTS,
+)
 from beatbook.sources.tables import read_changes, read_incidents, read_practice_incidents
 
 
@@ -110,7 +117,8 @@ DOMESTIC_ARREST_GAP_SQL = """
 
 def district_adjusted_arrest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair comparison of districts: their arrests against what their types and years predict."""
-    return comparisons.mix_adjusted_arrests(read_incidents(spark, data_dir), "district", "primary_type", "incident_year")
+    incidents = read_incidents(spark, data_dir)
+    return comparisons.mix_adjusted_arrests(incidents, "district", "primary_type", "incident_year")
 
 
 DISTRICT_ADJUSTED_ARREST_RATE_SQL = f"""

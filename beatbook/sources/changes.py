@@ -40,5 +40,5 @@ def in_batches(changes: DataFrame, count: int) -> list[DataFrame]:
     first, last = changes.agg(F.min("change_id"), F.max("change_id")).first()
     if first is None:
         return []
-    starts = [first + (last - first + 1) * number // count for number in range(count + 1)]
-    return [changes.filter(F.col("change_id").between(start, end - 1)) for start, end in pairwise(starts) if start < end]
+    starts = sorted({first + (last - first + 1) * number // count for number in range(count + 1)})
+    return [changes.filter(F.col("change_id").between(start, end - 1)) for start, end in pairwise(starts)]

@@ -39,9 +39,9 @@ def read_by_header(spark: SparkSession, path: str) -> DataFrame:
     the same header, in their first line only.
     """
     text = spark.read.options(**RFC_4180).csv(path, header=True, enforceSchema=False, recursiveFileLookup=True)
-    lacking = {field.header: F.lit(None).cast("string") for field in INCIDENT_FIELDS if field.header not in text.columns}
+    lacking = {field.header for field in INCIDENT_FIELDS} - set(text.columns)
     typed = (as_type(F.col(field.header), field.sql_type).alias(field.name) for field in INCIDENT_FIELDS)
-    return text.withColumns(lacking).select(*typed)
+    return text.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string"))).select(*typed)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

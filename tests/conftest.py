@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from beatbook.models.split import assign_sides
 from beatbook.operators.skew import MAX_GROUP_ROWS_SETTING
 from beatbook.session import temporary_settings
+from beatbook.sources.tables import read_incidents
+from tests.support import plain
 from tests.support.city import City, build_city
 
 
@@ -39,6 +42,14 @@ def city_dir(city, tmp_path_factory) -> str:
     return city.write(tmp_path_factory.mktemp("city"))
 
 
+@pytest.fixture(scope="session")
+def sides(spark, city, city_dir) -> tuple[list[dict], list[dict]]:
+    """The city's usable rows on the training side and on the test side of the standard split."""
+    side_of = dict(assign_sides(read_incidents(spark, city_dir)).select("incident_id", "side").collect())
+    rows = plain.grouped(plain.usable(city.incidents), lambda row: side_of[row["incident_id"]])
+    return rows["train"], rows["test"]
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return City().write(tmp_path_factory.mktemp("empty"))

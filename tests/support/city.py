@@ -203,7 +203,7 @@ def _lines(chance: random.Random, incidents: list[dict]) -> list[dict]:
 
 def _changes(chance: random.Random, incidents: list[dict]) -> list[dict]:
     inserts = [{**row, "change_kind": "insert"} for row in _incidents(chance, 600, first_id=100_000)]
-    inserts[0]["primary_type"] = "NEWLY OUTLAWED"
+    inserts[200]["primary_type"] = "NEWLY OUTLAWED"
     ids = [row["incident_id"] for row in incidents[:150] + inserts[:150]] + [777_777] * 60
     later = [
         {**_incident(chance, chance.choice(ids)), "change_kind": kind}
@@ -216,7 +216,8 @@ def _changes(chance: random.Random, incidents: list[dict]) -> list[dict]:
         clock_error = timedelta(days=chance.uniform(-40, 40)) if chance.random() < 0.1 else timedelta()
         change.update(change_id=number, changed_at=FEED_START + timedelta(hours=3 * (number // 2)) + clock_error)
     for change in chance.sample(inserts, 50):
-        change["occurred_text"] = (change["changed_at"] - timedelta(hours=chance.choice([-1, 5, 72]))).strftime(TIME_FORMAT)
+        delay = timedelta(hours=chance.choice([-1, 5, 72]))
+        change["occurred_text"] = (change["changed_at"] - delay).strftime(TIME_FORMAT)
     return [dict.fromkeys(INCIDENT_COLUMNS) | change for change in feed]
 
 
@@ -228,8 +229,8 @@ def _predictions(chance: random.Random, incidents: list[dict]) -> list[dict]:
             score = round(min(1.0, max(0.0, chance.gauss(0.3 + 0.3 * (label or 0), 0.2))), digits)
             score = score / 1_000 if model == "Timid" else score
             rows.append((incident["incident_id"], model, score, float(score > 0.5), label))
-    for score, prediction, label in [(None, None, 1), (-1.0, None, 0), (float("nan"), 0.5, 1), (1.5, 1.0, 0), (0.5, 0.0, 2)]:
-        rows.append((1, "fine", score, prediction, label))
+    faults = [(None, None, 1), (-1.0, None, 0), (float("nan"), 0.5, 1), (1.5, 1.0, 0), (0.5, 0.0, 2)]
+    rows += [(1, "fine", *fault) for fault in faults]
     rows += [(2, "no arrests", 0.2, 0.0, 0), (3, "only arrests", 0.5, 0.0, 1), (4, "always fails", None, None, 1)]
     names = ("incident_id", "model_name", "score", "prediction", "label")
     return [

@@ -34,6 +34,12 @@ def usable(incidents: Iterable[dict]) -> list[dict]:
     ]
 
 
+def seen_in(train: list[dict], rows: Iterable[dict]) -> list[dict]:
+    """The rows whose type and domestic value both occur in the training rows."""
+    types, flags = ({row[name] for row in train} for name in ("primary_type", "domestic"))
+    return [row for row in rows if row["primary_type"] in types and row["domestic"] in flags]
+
+
 def by_key(rows: Iterable[dict], key: str) -> dict:
     """One row per value of the key."""
     return {row[key]: row for row in rows}

@@ -59,7 +59,8 @@ def test_report_delays(spark, city, city_dir):
     found = plain.by_key(rows_of(estimates.approx_report_delay(spark, city_dir)), "primary_type")
     assert found.keys() == types.keys()
     for name, rows in types.items():
-        delays = np.floor([(row["changed_at"] - plain.parse_time(row["occurred_text"])).total_seconds() for row in rows])
+        waits = (row["changed_at"] - plain.parse_time(row["occurred_text"]) for row in rows)
+        delays = np.floor([wait.total_seconds() for wait in waits])
         assert found[name]["total"] == len(delays)
         for level in (50, 90, 99):
             value = found[name][f"p{level}_seconds"]

@@ -49,7 +49,8 @@ def test_area_equals_that_of_mllib(weighted_scores, large_groups):
 
 
 def test_area_survives_more_pairs_than_a_whole_number_holds(spark):
-    levels = [{"score": 0.1, "positives": 10**12, "negatives": 10**12}, {"score": 0.9, "positives": 10**12, "negatives": 0}]
+    many = 10**12
+    levels = [{"score": 0.1, "positives": many, "negatives": many}, {"score": 0.9, "positives": many, "negatives": 0}]
     assert roc_area(frame(spark, levels, "score double, positives bigint, negatives bigint"), []).first().auc == 0.75
 
 

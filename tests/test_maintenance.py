@@ -63,10 +63,8 @@ def test_summary_equals_a_recount_after_a_stop(spark, city_dir, tmp_path, failin
 @pytest.mark.parametrize("year", [2024, None])
 def test_reloading_a_year_leaves_the_files_of_the_others(spark, tmp_path, year):
     years = (2023, 2024, None)
-    old, new = (
-        frame(spark, [{"incident_id": no, "incident_year": y, "ward": ward} for no, y in enumerate(years)], INCIDENT_SCHEMA)
-        for ward in (1, 2)
-    )
+    rows = [{"incident_id": number, "incident_year": stored} for number, stored in enumerate(years)]
+    old, new = (frame(spark, [row | {"ward": ward} for row in rows], INCIDENT_SCHEMA) for ward in (1, 2))
     table = YearlyTable(spark, str(tmp_path))
     table.publish(old.union(old))
     assert len(list(tmp_path.glob("incident_year=*"))) == len(years)
