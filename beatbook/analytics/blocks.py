@@ -8,7 +8,7 @@ from beatbook.functions import clock
 from beatbook.functions.outcomes import arrests, known_outcomes, total
 from beatbook.functions.sums import sum_or_zero, sums
 from beatbook.operators.ranking import highest_first, top_within
-from beatbook.operators.skew import large_keys
+from beatbook.operators.skew import by_group_size
 from beatbook.storage.scratch import materialize
 
 REPEAT_DAYS = 30
@@ -76,15 +76,17 @@ def repeat_history(incidents: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
     serves both to drop copies and to look back. Blocks too large for a task are divided by time.
     """
     span = days * clock.SECONDS_PER_DAY
-    on_blocks = incidents.dropna(subset=["block_address"])
-    events = on_blocks.filter(clock.is_valid_time()).select(
-        "incident_id", "block_address", clock.epoch_seconds(clock.time_of()).alias("second"), "arrest"
+    return by_group_size(
+        incidents.dropna(subset=["block_address"]),
+        ["block_address"],
+        ordinary=lambda rows: _history_by_block(_timed_events(rows), span),
+        large=lambda rows: _history_by_period(_timed_events(rows), span),
     )
-    crowded = materialize(large_keys(on_blocks, ["block_address"]), "crowded-blocks")
-    if crowded.isEmpty():
-        return _history_by_block(events, span)
-    ordinary, divided = (events.join(crowded, "block_address", how) for how in ("left_anti", "left_semi"))
-    return _history_by_block(ordinary, span).union(_history_by_period(divided, span))
+
+
+def _timed_events(incidents: DataFrame) -> DataFrame:
+    second = clock.epoch_seconds(clock.time_of()).alias("second")
+    return incidents.filter(clock.is_valid_time()).select("incident_id", "block_address", second, "arrest")
 
 
 def _history_by_block(events: DataFrame, span: int) -> DataFrame:

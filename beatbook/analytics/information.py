@@ -22,7 +22,7 @@ def arrest_information(incidents: DataFrame, fields: Sequence[str] = MODEL_FIELD
     why ``n_values`` is given too.
     """
     known = incidents.filter(F.col("arrest").isNotNull()).withColumn("hour", clock.parse_hour())
-    values = _one_row_per_field(known, "arrest", fields).groupBy("feature", "value").agg(total(), arrests())
+    values = _one_row_per_field(known, ["arrest"], fields).groupBy("feature", "value").agg(total(), arrests())
     features = values.groupBy("feature").agg(
         F.count("*").alias("n_values"),
         F.sum(F.col("total") * _outcome_entropy()).alias("unexplained"),
@@ -46,11 +46,11 @@ def report_drift(incidents: DataFrame, changes: DataFrame) -> DataFrame:
     old = without_copies(incidents.withColumn("hour", clock.parse_hour()), "incident_id", *MODEL_FIELDS)
     new = new_reports(changes.withColumn("hour", clock.parse_hour()), *MODEL_FIELDS)
     sides = old.select(*MODEL_FIELDS, F.lit(False).alias("is_new")).union(new.select(*MODEL_FIELDS, F.lit(True)))
-    values = (
-        _one_row_per_field(sides, "is_new", MODEL_FIELDS)
-        .groupBy("feature", "value")
-        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
+    combinations = sides.groupBy(*MODEL_FIELDS).agg(
+        F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
     )
+    counts = ["old_rows", "new_rows"]
+    values = _one_row_per_field(combinations, counts, MODEL_FIELDS).groupBy("feature", "value").agg(*sums(*counts))
     # Shares add up to 1 on both sides, so the sizes of the sides cancel inside the logarithm and the
     # index is the difference of two weighted means. That spares a join with the totals.
     old_count, new_count = F.col("old_rows") + 1, F.col("new_rows") + 1
@@ -63,8 +63,8 @@ def report_drift(incidents: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_per_field(rows: DataFrame, kept: str, fields: Sequence[str]) -> DataFrame:
-    as_text = rows.select(kept, *(F.col(name).cast("string") for name in fields))
+def _one_row_per_field(rows: DataFrame, kept: list[str], fields: Sequence[str]) -> DataFrame:
+    as_text = rows.select(*kept, *(F.col(name).cast("string") for name in fields))
     return as_text.unpivot(kept, list(fields), "feature", "value")
 
 

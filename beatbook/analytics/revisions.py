@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.outcomes import arrests, total
-from beatbook.operators.keys import without_copies
+from beatbook.operators.keys import once_by_key
 from beatbook.sources.changes import deciding_changes
 
 
@@ -14,7 +14,7 @@ def reclassifications(incidents: DataFrame, changes: DataFrame) -> DataFrame:
     ``revised_share`` is their share of all revised incidents of the old type, and ``arrests`` is by the
     latest version. Deleted incidents play no part.
     """
-    before = without_copies(incidents, "incident_id", F.col("primary_type").alias("old_type"))
+    before = once_by_key(incidents, "incident_id", F.col("primary_type").alias("old_type"))
     after = deciding_changes(changes, ["primary_type", "arrest"]).filter(~F.col("is_deleted"))
     return (
         before.join(after.withColumnRenamed("primary_type", "new_type"), "incident_id")

@@ -15,6 +15,7 @@ from beatbook.jobs.training import run_training
 from beatbook.maintenance.current_table import CurrentIncidents
 from beatbook.maintenance.summary import ArrestSummary
 from beatbook.maintenance.yearly_table import YearlyTable
+from beatbook.models.learners import Forest
 from beatbook.plans import named_queries
 from beatbook.quality.export_checks import compare_with_table, infer_schema
 from beatbook.schema import CHANGE_SCHEMA, PREDICTION_SCHEMA
@@ -89,8 +90,8 @@ def study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def deploy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Train the forest on all usable incidents and save it."""
-    ensure_model(READERS[args.format](spark, args.source), args.model)
+    """Train the forest on all usable incidents and save it, unless the folder already holds a model."""
+    ensure_model(READERS[args.format](spark, args.source), args.model, Forest(args.trees, args.depth))
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -159,7 +160,7 @@ _COMMANDS = {
     report: ("source", "--format"),
     train: ("source", "--format", "--stand-in", "--seed"),
     study: ("source", "output", "--format"),
-    deploy: ("source", "model", "--format"),
+    deploy: ("source", "model", "--format", "--trees", "--depth"),
     score: ("changes", "model", "table"),
     publish: ("source", "table", "--format", "--year"),
     merge: ("source", "changes", "table", "--format"),
@@ -185,6 +186,8 @@ _ARGUMENTS = {
     "--stand-in": {"help": "a Parquet table to use if the source cannot be read (default: generated data)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of the random draws"},
     "--size": {"type": int, "default": STANDARD_SIZE, "help": "the number of incidents"},
+    "--trees": {"type": int, "default": Forest.trees, "help": "the number of trees (default: %(default)s)"},
+    "--depth": {"type": int, "default": Forest.depth, "help": "the depth of the trees (default: %(default)s)"},
     "--year": {"type": int, "help": "replace only this year"},
     "--interval": {"help": "keep running with this pause, e.g. '5 minutes' (default: catch up and stop)"},
     "--files-per-batch": {"type": int, "help": "take at most this many new files at a time (default: all)"},

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.sums import sum_or_zero, sums
-from beatbook.operators.running import SLICE, in_slices
+from beatbook.operators.running import SLICE, in_slices, slice_per_task
 
 # Describing both labels' scores by this many quantiles, each off by at most 1 / accuracy in rank,
 # moves the area by at most 1 / quantiles + 2 / accuracy, which is 0.003.
@@ -24,36 +24,43 @@ def score_levels(scores: DataFrame, by: Sequence[str], weight: str | None = None
     )
 
 
-def roc_area(levels: DataFrame, by: Sequence[str], *, large_groups: bool = True) -> DataFrame:
+def in_score_slices(levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cut each group's levels into slices of neighbouring scores, so that no task has to sort a whole model."""
+    return slice_per_task(in_slices(levels, [*by, "score"]))
+
+
+def roc_area(levels: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of `score_levels`: the sums of its counts and the exact ``auc``, null if a label is absent.
 
-    Unless all groups are known to be small, the levels are cut into slices of neighbouring scores, so no
-    task sorts a whole model. Pairs within a slice are counted there; pairs across slices follow from the
-    slices' totals alone.
+    A score may have several levels. Levels that grow with the data must come `in_score_slices`: pairs
+    within a slice are then counted there, and pairs across slices follow from the slices' totals alone.
     """
-    counts = [name for name in levels.columns if name not in (*by, "score")]
-    ranges, order = _with_tied_pairs(levels), "score"
-    if large_groups:
-        ranges, order = merge_ranges(in_slices(ranges, [*by, "score"]), [*by, SLICE], "score", counts), SLICE
-    return merge_ranges(ranges, by, order, counts).withColumn("auc", area()).drop("pairs_won")
+    counts = [name for name in levels.columns if name not in (*by, SLICE, "score")]
+    ranges, order = levels.withColumn("net_wins", F.lit(0.0)), "score"
+    if SLICE in levels.columns:
+        ranges, order = merge_ranges(ranges, [*by, SLICE], "score", counts), SLICE
+    return merge_ranges(ranges, by, order, counts).withColumn("auc", area()).drop("net_wins")
 
 
 def merge_ranges(
     ranges: DataFrame, by: Sequence[str], order: str, counts: Sequence[str] = ("positives", "negatives")
 ) -> DataFrame:
-    """Merge each group's disjoint score ranges, which rise with ``order``, into one.
+    """Merge each group's score ranges, which rise with ``order``, into one.
 
-    A range has ``positives``, ``negatives`` and ``pairs_won``: the pairs in it that the positive wins.
+    A range has ``positives``, ``negatives`` and ``net_wins``: the pairs in it that the positive wins, less
+    those it loses. Pairs at the same place in the order are counted as both, and so cancel.
     """
-    lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    negatives_below = F.coalesce(F.sum("negatives").over(lower), F.lit(0)).cast("double")
-    across = ranges.withColumn("pairs_won", F.col("pairs_won") + F.col("positives") * negatives_below)
-    return across.groupBy(*by).agg(*sums(*counts, "pairs_won"))
+    up_to_here = Window.partitionBy(*by).orderBy(order)
+    wins = F.col("positives").cast("double") * F.sum("negatives").over(up_to_here)
+    losses = F.col("negatives").cast("double") * F.sum("positives").over(up_to_here)
+    across = ranges.withColumn("net_wins", F.col("net_wins") + wins - losses)
+    return across.groupBy(*by).agg(*sums(*counts, "net_wins"))
 
 
 def area() -> Column:
     """The ROC area of a fully merged range."""
-    return F.try_divide("pairs_won", F.col("positives").cast("double") * F.col("negatives"))
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return F.try_divide(pairs + F.col("net_wins"), 2 * pairs)
 
 
 def approx_roc_area(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -71,14 +78,10 @@ def approx_roc_area(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     group = [*by, "exact"]
     stand_ins = sketched.select(*group, F.posexplode("quantiles").alias("label", "scores"))
     levels = score_levels(stand_ins.withColumn("score", F.explode("scores")), group)
-    return merge_ranges(_with_tied_pairs(levels), group, "score").select(*by, "exact.*", area().alias("approx_auc"))
+    return roc_area(levels, group).select(*by, "exact.*", F.col("auc").alias("approx_auc"))
 
 
 def with_best(results: DataFrame, measure: Column, *tie_breaks: Column | str) -> DataFrame:
     """Add ``is_best``, true for the one row with the highest known measure. Meant for a row per model."""
     place = F.row_number().over(Window.orderBy(measure.desc_nulls_last(), *tie_breaks))
     return results.withColumn("is_best", (place == 1) & measure.isNotNull())
-
-
-def _with_tied_pairs(levels: DataFrame) -> DataFrame:
-    return levels.withColumn("pairs_won", F.col("positives") * 0.5 * F.col("negatives"))

@@ -23,7 +23,7 @@ MIN_ROWS_PER_LABEL = 30
 # The number under which the rows as they are travel along with the resamples.
 _OBSERVED = 0
 _RANGE_SCHEMA = (
-    "model_name string, resample int, lowest_score double, positives bigint, negatives bigint, pairs_won double"
+    "model_name string, resample int, lowest_score double, positives bigint, negatives bigint, net_wins double"
 )
 
 
@@ -92,14 +92,15 @@ def _range_resampler(resamples: int) -> Callable[[Iterator[pd.DataFrame]], Itera
             for model, levels in batch.groupby("model_name", sort=False):
                 if model not in ranges:
                     ranges[model] = pd.DataFrame({"model_name": model, "resample": range(resamples + 1)}).assign(
-                        lowest_score=levels["score"].min(), positives=0, negatives=0, pairs_won=0.0
+                        lowest_score=levels["score"].min(), positives=0, negatives=0, net_wins=0.0
                     )
                 so_far = ranges[model]
                 keys = levels["draw_key"].to_numpy().view(np.uint64)
                 positives = resampled(levels["positives"].to_numpy(), keys, 1)
                 negatives = resampled(levels["negatives"].to_numpy(), keys, 1 + resamples)
-                beaten = so_far[["negatives"]].to_numpy() + negatives.cumsum(axis=1) - negatives / 2
-                so_far["pairs_won"] += (positives * beaten).sum(axis=1)
+                wins = positives * (so_far[["negatives"]].to_numpy(float) + negatives.cumsum(axis=1))
+                losses = negatives * (so_far[["positives"]].to_numpy(float) + positives.cumsum(axis=1))
+                so_far["net_wins"] += wins.sum(axis=1) - losses.sum(axis=1)
                 so_far["positives"] += positives.sum(axis=1)
                 so_far["negatives"] += negatives.sum(axis=1)
         yield from ranges.values()

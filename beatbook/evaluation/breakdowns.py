@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.evaluation.auc import approx_roc_area, roc_area, score_levels, with_best
+from beatbook.evaluation.auc import approx_roc_area, in_score_slices, roc_area, score_levels, with_best
 from beatbook.evaluation.confusion import CELLS, confusion_cells
 from beatbook.evaluation.logged import is_binary, valid_scores
 from beatbook.functions.outcomes import total
@@ -17,7 +17,8 @@ SEGMENTS = ("district", "primary_type", "domestic")
 
 def model_areas(log: DataFrame) -> DataFrame:
     """Each model's exact ROC area, and which is best."""
-    areas = roc_area(score_levels(valid_scores(log), ["model_name"]), ["model_name"])
+    model = ["model_name"]
+    areas = roc_area(in_score_slices(score_levels(valid_scores(log), model), model), model)
     return with_best(areas, F.col("auc"), "model_name")
 
 
@@ -31,18 +32,17 @@ def monthly_areas(log: DataFrame) -> DataFrame:
 def segment_metrics(log: DataFrame, incidents: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:
     """Confusion counts and ROC area per model and value of each segment column.
 
-    Predictions without a matching incident fall under the null ``item``.
+    Predictions without a matching incident fall under the null ``item``. The scores are sliced once for all
+    segments, and only then is each row counted under its several items, within its slice.
     """
     scores = valid_scores(log.filter(is_binary("prediction")), "incident_id", "prediction")
     attributes = without_copies(incidents, "incident_id", *segments)
-    as_text = {name: F.col(name).cast("string") for name in segments}
-    rows = (
-        scores.join(attributes, "incident_id", "left")
-        .withColumns(as_text)
-        .unpivot(["model_name", "score", "prediction", "label"], list(segments), "segment", "item")
-    )
+    matched = scores.join(attributes, "incident_id", "left")
+    finest = score_levels(matched, ["model_name", *segments], None, *confusion_cells())
+    items = (F.struct(F.lit(name).alias("segment"), F.col(name).cast("string").alias("item")) for name in segments)
+    levels = in_score_slices(finest, ["model_name"]).select("*", F.inline(F.array(*items))).drop(*segments)
     group = ["model_name", "segment", "item"]
-    return roc_area(score_levels(rows, group, None, *confusion_cells()), group).select(*group, *CELLS, "auc")
+    return roc_area(levels, group).select(*group, *CELLS, "auc")
 
 
 def compare_pairs(log: DataFrame) -> DataFrame:

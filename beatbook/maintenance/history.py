@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook.operators.keys import without_copies
 from beatbook.operators.running import Running, with_running
-from beatbook.operators.skew import has_large_group
+from beatbook.operators.skew import by_group_size
 from beatbook.sources.changes import is_delete
 
 TRACKED_COLUMNS = ("primary_type", "arrest")
@@ -17,12 +17,19 @@ def status_periods(incidents: DataFrame, changes: DataFrame) -> DataFrame:
     An incident's versions are its row in ``incidents``, if any, and then its changes by rising id.
     ``valid_from`` is null for a period that began with that row, and ``valid_to`` for the last one.
     """
-    group = (["incident_id"], ["change_id"])
-    large = has_large_group(changes, ["incident_id"])
+    return by_group_size(
+        changes,
+        ["incident_id"],
+        ordinary=lambda feed: _periods(_versions(incidents, feed), large=False),
+        large=lambda feed: _periods(_versions(incidents, feed), large=True),
+    )
 
+
+def _periods(versions: DataFrame, large: bool) -> DataFrame:
+    group = (["incident_id"], ["change_id"])
     previous = {"previous": Running("max", F.struct("change_id", "state"), "before")}
     starts = (
-        with_running(_versions(incidents, changes), *group, previous, large_groups=large)
+        with_running(versions, *group, previous, large_groups=large)
         .filter(~F.col("previous.state").eqNullSafe(F.col("state")))
         .drop("previous")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.outcomes import arrests, total
-from beatbook.operators.keys import without_copies
+from beatbook.operators.keys import once_by_key
 from beatbook.schema import INCIDENT_COLUMNS
 from beatbook.storage.table import StoredTable, partition_folder
 
@@ -42,4 +42,4 @@ class YearlyTable:
 
 def _ready_to_write(incidents: DataFrame) -> DataFrame:
     """Drop copies, and gather each year into files of even size, however large or small the year is."""
-    return without_copies(incidents, *INCIDENT_COLUMNS).hint("rebalance", _YEAR)
+    return once_by_key(incidents, *INCIDENT_COLUMNS).hint("rebalance", _YEAR)

@@ -28,4 +28,4 @@ def lookup_areas(incidents: DataFrame) -> DataFrame:
     levels = groups.groupBy("grouped_by", rate.alias("score")).agg(
         F.count("*").alias("n_groups"), *sums("positives", "negatives")
     )
-    return roc_area(levels, ["grouped_by"], large_groups=False).select("grouped_by", "n_groups", "auc")
+    return roc_area(levels, ["grouped_by"]).select("grouped_by", "n_groups", "auc")

@@ -36,7 +36,7 @@ class Comparison:
 def cell_areas(scored: Sequence[DataFrame], by: Sequence[str], *counts) -> DataFrame:
     """The exact ROC area per group over several sets of scored cells, with the sums of any further counts."""
     levels = score_levels(reduce(DataFrame.unionByName, scored), by, WEIGHT, *counts)
-    return roc_area(levels, by, large_groups=False)
+    return roc_area(levels, by)
 
 
 def compare_models(holdout: Holdout, learners: Mapping[str, Learner] = STANDARD_LEARNERS) -> Comparison:

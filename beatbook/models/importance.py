@@ -43,7 +43,7 @@ def rank_forest_features(incidents: DataFrame, learner: Forest = Forest(), seed:
     return importances.select("feature", n_rows, "importance", "rank_no", "bar")
 
 
-def linear_terms(incidents: DataFrame, learner: Logistic = Logistic(tolerance=1e-12)) -> DataFrame:
+def linear_terms(incidents: DataFrame, learner: Logistic = Logistic()) -> DataFrame:
     """The coefficients, in the features' own units, and odds ratios of the linear model on all usable rows."""
     cells = tally(usable_rows(incidents))
     model = fit_model(cells, learner)

@@ -27,10 +27,9 @@ class Logistic:
 
     max_iterations: int = 100
     l2: float = 0.01
-    tolerance: float = 1e-8
 
     def estimator(self, n_categories: int) -> Estimator:
-        return LogisticRegression(maxIter=self.max_iterations, regParam=self.l2, tol=self.tolerance, weightCol=WEIGHT)
+        return LogisticRegression(maxIter=self.max_iterations, regParam=self.l2, weightCol=WEIGHT)
 
 
 class _ForestModel(RandomForestRegressionModel):

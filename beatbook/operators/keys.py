@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,15 @@ def without_copies(rows: DataFrame, key: str, *columns) -> DataFrame:
     return _thinned_in_tasks(narrow, key).dropDuplicates([key]) if rows.isStreaming else narrow.distinct()
 
 
+def once_by_key(rows: DataFrame, key: str, *columns) -> DataFrame:
+    """Like `without_copies`, but by sorting, which is faster for wide rows and serves a later join on the key too.
+
+    Spark applies the limit of one row per key before the shuffle as well, so copies still collapse early.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.select(key, *columns).withColumn("_copy_no", copy_no).filter(F.col("_copy_no") == 1).drop("_copy_no")
+
+
 def latest_per(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row with the highest values in ``order``.
 

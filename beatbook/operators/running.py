@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatbook.operators.keys import join_on
+from beatbook.session import shuffle_partitions
 from beatbook.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -66,6 +67,11 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Give each slice its own task for all windows and aggregates by `SLICE`. Hashing would let slices collide."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+
+
 def with_running(
     rows: DataFrame,
     by: Sequence[str],
@@ -84,7 +90,9 @@ def with_running(
 
     sliced = materialize(in_slices(rows, [*by, *order]), "slices")
     piece = [*by, SLICE]
-    within = sliced.withColumns({name: run.windowed(run.value, piece, order) for name, run in aggregates.items()})
+    within = slice_per_task(sliced).withColumns(
+        {name: run.windowed(run.value, piece, order) for name, run in aggregates.items()}
+    )
     piece_totals = _in_edge_groups(sliced, by).groupBy(*piece).agg(
         *(run.aggregate(run.value).alias(name) for name, run in aggregates.items())
     )

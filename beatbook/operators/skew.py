@@ -1,20 +1,25 @@
-"""Finding the groups that are too large for one task.
+"""Finding the groups that are too large for one task, and giving them a plan of their own.
 
 Sizes are judged from a sample. The answer only picks a plan and never changes a result, so ask it of a
 plain scan rather than of rows that are costly to compute.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.operators.keys import join_on
+from beatbook.storage.scratch import materialize
+
 MAX_GROUP_ROWS_SETTING = "spark.beatbook.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
 # A group at the limit is expected to have this many rows in the sample, which measures it to about 10%.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
+Plan = Callable[[DataFrame], DataFrame]
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a single task should be asked to sort."""
@@ -32,3 +37,14 @@ def large_keys(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def has_large_group(rows: DataFrame, by: Sequence[str]) -> bool:
     """Whether there are any `large_keys`."""
     return not large_keys(rows, by).isEmpty()
+
+
+def by_group_size(rows: DataFrame, by: Sequence[str], *, ordinary: Plan, large: Plan) -> DataFrame:
+    """Apply one plan to the rows of ordinary groups and another to those of large ones, and unite the results.
+
+    The first may send each group to a single task; only the few large groups pay for being divided.
+    """
+    keys = materialize(large_keys(rows, by), "large-keys")
+    if keys.isEmpty():
+        return ordinary(rows)
+    return ordinary(join_on(rows, keys, by, "left_anti")).unionByName(large(join_on(rows, keys, by, "left_semi")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from beatbook.functions import clock, csv_lines
 from beatbook.functions.outcomes import total
 from beatbook.functions.sums import sum_or_zero
-from beatbook.operators.keys import latest_per, without_copies
+from beatbook.operators.keys import latest_per, once_by_key
 from beatbook.operators.reconcile import reconcile_counts
 from beatbook.schema import INCIDENT_COLUMNS, INCIDENT_FIELDS
 from beatbook.sources.csv_export import parse_records
@@ -119,7 +119,7 @@ def compare_with_table(lines: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per incident on either side: whether the export's last record of it agrees with the table, and where not."""
     records = parse_records(lines, keep=["line_id"]).select("incident_id", "line_id", *COMPARED_COLUMNS)
     exported = latest_per(records.dropna(subset=["incident_id"]), ["incident_id"], ["line_id"])
-    stored = without_copies(incidents, "incident_id", *COMPARED_COLUMNS)
+    stored = once_by_key(incidents, "incident_id", *COMPARED_COLUMNS)
     in_export, in_table = (
         side.select("incident_id", F.struct(*COMPARED_COLUMNS).alias(name))
         for name, side in (("exported", exported), ("stored", stored))

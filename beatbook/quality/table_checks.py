@@ -1,6 +1,6 @@
 """What a typed incident table holds, and what in it distorts counts and models."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, FractionalType, IntegralType, NumericType, StringType, StructField
 
@@ -10,6 +10,7 @@ from beatbook.functions.spelling import match_key
 from beatbook.functions.sums import sum_or_zero, sums
 from beatbook.operators.bounded import small_table
 from beatbook.operators.keys import without_copies
+from beatbook.operators.skew import by_group_size
 from beatbook.storage.scratch import materialize
 
 
@@ -86,8 +87,22 @@ def spelling_variants(incidents: DataFrame, column: str) -> DataFrame:
 
 def cases_with_several_records(incidents: DataFrame) -> DataFrame:
     """Cases that have two or more distinct incidents, and whether those disagree on type or outcome."""
-    numbered = incidents.dropna(subset=["case_number"])
-    records = without_copies(numbered, "incident_id", "case_number", "primary_type", "arrest")
+    return by_group_size(
+        incidents.dropna(subset=["case_number"]),
+        ["case_number"],
+        ordinary=lambda rows: _case_facts(_without_lone_rows(rows)),
+        large=_case_facts,
+    )
+
+
+def _without_lone_rows(incidents: DataFrame) -> DataFrame:
+    """Nearly all cases have one row. This drops them, and its shuffle by case serves all later steps."""
+    n_rows = F.count("*").over(Window.partitionBy("case_number"))
+    return incidents.withColumn("n_rows", n_rows).filter(F.col("n_rows") > 1)
+
+
+def _case_facts(incidents: DataFrame) -> DataFrame:
+    records = without_copies(incidents, "incident_id", "case_number", "primary_type", "arrest")
     cases = records.groupBy("case_number").agg(
         F.count("*").alias("n_records"),
         F.min("incident_id").alias("first_incident_id"),

@@ -59,6 +59,7 @@ ODD_VALUES = {
     "primary_type": ("", "pilfering", "PILFERING ", "null", "Ａ", "\U0001d400"),
     "location_description": ("", "--", " lane", "SCHOOL/PUBLIC  HALL", "CAFÉ", "Café", "CAFE", "A\\B"),
     "offense_detail": ('said "no", left', '"', "word, " * 2_000),
+    "case_number": ("MANY VICTIMS",) * 20,
     "block_address": ("", "7:7"),
     "district": (0, -3, 31),
     "incident_year": (0, 1999, 2**31 - 1),

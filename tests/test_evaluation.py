@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
-from beatbook.evaluation.auc import roc_area, score_levels
+from beatbook.evaluation.auc import in_score_slices, roc_area, score_levels
 from beatbook.evaluation.confusion import CELLS, classification_metrics, with_metrics
 from beatbook.plans.evaluation import bootstrap_auc_interval
 from beatbook.session import temporary_settings
@@ -41,9 +41,10 @@ def test_metrics_equal_those_of_mllib(weighted_scores):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("large_groups", [True, False])
-def test_area_equals_that_of_mllib(weighted_scores, large_groups):
-    found = roc_area(score_levels(weighted_scores, [], "n"), [], large_groups=large_groups).first()
+@pytest.mark.parametrize("sliced", [True, False])
+def test_area_equals_that_of_mllib(weighted_scores, sliced):
+    levels = score_levels(weighted_scores, [], "n")
+    found = roc_area(in_score_slices(levels, []) if sliced else levels, []).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="n", numBins=0)
     assert found.auc == pytest.approx(evaluator.evaluate(weighted_scores), rel=1e-12)
 

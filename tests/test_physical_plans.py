@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from beatbook.analytics.blocks import repeat_history
 from beatbook.maintenance.yearly_table import YearlyTable
-from beatbook.plans import counts, estimates, features, maintenance, patterns, places
+from beatbook.operators.keys import once_by_key
+from beatbook.plans import counts, estimates, exports, features, maintenance, patterns, places, quality
+from beatbook.schema import INCIDENT_COLUMNS
 from beatbook.sources.csv_export import parse_records
 from beatbook.sources.model_rows import usable_rows
 from beatbook.sources.tables import read_export_lines, read_incidents
@@ -63,8 +64,18 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, city_dir, plan_of):
     assert steps(plan_of(places.top_blocks_per_district(spark, city_dir))).count("WindowGroupLimit") == 2
 
 
-def test_history_of_ordinary_blocks_takes_one_shuffle(spark, city_dir, plan_of):
-    assert steps(plan_of(repeat_history(read_incidents(spark, city_dir)))).count("Exchange") == 1
+def test_copies_collapse_before_they_are_shuffled(spark, city_dir, plan_of):
+    found = steps(plan_of(once_by_key(read_incidents(spark, city_dir), *INCIDENT_COLUMNS)))
+    assert found[found.index("Exchange") - 1] == "WindowGroupLimit"
+
+
+def test_reconciling_records_shuffles_each_side_once(spark, city_dir, plan_of):
+    assert steps(plan_of(exports.reconcile_export_records(spark, city_dir))).count("Exchange") == 2
+
+
+@pytest.mark.parametrize("query", [places.block_repeat_history, quality.multi_record_cases])
+def test_ordinary_groups_take_one_shuffle(spark, city_dir, plan_of, query):
+    assert steps(plan_of(query(spark, city_dir))).count("Exchange") == 1
 
 
 def test_reading_a_merged_table_does_not_shuffle_its_base(spark, city_dir, plan_of):

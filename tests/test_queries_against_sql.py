@@ -23,6 +23,7 @@ DIVIDING = (
     "gains_by_decile",
     "incident_status_history",
     "metrics_by_segment",
+    "multi_record_cases",
     "roc_curve",
 )
 
