@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from beatbook.schema import INCIDENT_COLUMNS, INCIDENT_FIELDS
 
 # The options under which Spark's CSV reader follows RFC 4180 and lets no line stop it.
-RFC_4180 = {"escape": '"', "mode": "PERMISSIVE"}
+RFC_4180 = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _ANY_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"

@@ -2,22 +2,27 @@
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.draws import DEFAULT_SEED, uniform, uniform_int
-from beatbook.functions.sums import sum_or_zero
+from beatbook.functions.draws import DEFAULT_SEED, uniform, weighted_choice
 from beatbook.models.cells import WEIGHT, tally
 from beatbook.schema import FEATURE_COLUMNS
 from beatbook.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-TEST_SHARE = 0.2
+# The chance of each value of a draw.
+Shares = Mapping[object, float]
+
+SIDE_SHARES = {"test": 0.2, "train": 0.8}
 FOLDS = 3
+FOLD_SHARES = dict.fromkeys(range(FOLDS), 1 / FOLDS)
 
 # The column of `hold_out` that all of a row's draws are hashed from.
 DRAW_KEY = "draw_key"
@@ -25,20 +30,15 @@ DRAW_KEY = "draw_key"
 _LOPSIDED_STANDARD_ERRORS = 5
 
 
-def side_of(key: str, seed: int = DEFAULT_SEED) -> Column:
-    """``test`` with chance `TEST_SHARE`, else ``train``."""
-    return F.when(uniform(key, "side", seed) < TEST_SHARE, "test").otherwise("train")
-
-
-def fold_of(key: str, seed: int = DEFAULT_SEED) -> Column:
-    """One of `FOLDS` equally likely folds, numbered from 0 and independent of the side."""
-    return uniform_int(uniform(key, "fold", seed), FOLDS)
+def with_draws(rows: DataFrame, key: str, draws: Mapping[str, Shares], seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add a column per draw. The draws are independent of each other and the same for rows with the same key."""
+    return rows.withColumns({name: weighted_choice(uniform(key, name, seed), shares) for name, shares in draws.items()})
 
 
 def assign_sides(incidents: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per incident: how many copies of it there are and the side they all share."""
     copies = incidents.groupBy("incident_id").agg(F.count("*").alias("n_copies"))
-    return copies.withColumn("side", side_of("incident_id", seed))
+    return with_draws(copies, "incident_id", {"side": SIDE_SHARES}, seed)
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,8 @@ class Holdout:
     @classmethod
     def of(cls, cells: DataFrame) -> "Holdout":
         """Count the sides of stored cells."""
-        sides = (sum_or_zero(F.when(F.col("side") == side, F.col(WEIGHT))) for side in ("train", "test"))
-        return cls(cells, *cells.agg(*sides).first())
+        sizes = _sizes(cells, ["side"])
+        return cls(cells, sizes[("train",)], sizes[("test",)])
 
     @property
     def train(self) -> DataFrame:
@@ -74,35 +74,48 @@ class Holdout:
         """``n_rows`` and ``n_test`` as constant columns, for result tables."""
         return [F.lit(self.n_rows).cast("bigint").alias("n_rows"), F.lit(self.n_test).cast("bigint").alias("n_test")]
 
-    def is_lopsided(self) -> bool:
-        """Whether the test side is further from its share than chance can explain."""
-        standard_error = math.sqrt(self.n_rows * TEST_SHARE * (1 - TEST_SHARE))
-        return abs(self.n_test - self.n_rows * TEST_SHARE) > _LOPSIDED_STANDARD_ERRORS * standard_error
-
 
 def hold_out(
     rows: DataFrame,
     seed: int = DEFAULT_SEED,
-    marks: Mapping[str, Column] | None = None,
+    marks: Mapping[str, Shares] | None = None,
     features: Sequence[str] = FEATURE_COLUMNS,
 ) -> tuple[DataFrame, Holdout]:
     """Split usable rows, before anything is fitted. Returns the rows with their ``side``, and their cells.
 
-    Sides are those of `assign_sides`, so an incident's copies stay together. Only if that makes the split
+    ``marks`` are further draws, such as folds, by which the cells are kept apart.
+
+    Sides are those of `assign_sides`, so an incident's copies stay together. Only if that makes the draws
     lopsided, as a flood of copies of one incident does, is each row drawn on its own; those draws are
     stored so that a retried task cannot change them.
-
-    ``marks`` are further draws from `DRAW_KEY`, such as folds, by which the cells are kept apart.
     """
-    draws = {"side": side_of(DRAW_KEY, seed), **(marks or {})}
+    draws = {"side": SIDE_SHARES, **(marks or {})}
 
-    def split(keyed: DataFrame) -> tuple[DataFrame, Holdout]:
-        drawn = keyed.withColumns(draws)
-        return drawn, Holdout.of(tally(drawn, *draws, features=features))
+    def split(keyed: DataFrame) -> tuple[DataFrame, DataFrame, Counter]:
+        drawn = with_draws(keyed, DRAW_KEY, draws, seed)
+        cells = tally(drawn, *draws, features=features)
+        return drawn, cells, _sizes(cells, list(draws))
 
-    drawn, holdout = split(rows.withColumn(DRAW_KEY, F.coalesce("incident_id", F.xxhash64(*features, "label"))))
-    if holdout.is_lopsided():
+    drawn, cells, sizes = split(rows.withColumn(DRAW_KEY, F.coalesce("incident_id", F.xxhash64(*features, "label"))))
+    if _is_lopsided(sizes, list(draws.values())):
         logger.warning("repeated rows make the split lopsided; drawing each row on its own")
-        drawn, holdout = split(materialize(rows.withColumn(DRAW_KEY, F.monotonically_increasing_id()), "rows"))
+        drawn, cells, sizes = split(materialize(rows.withColumn(DRAW_KEY, F.monotonically_increasing_id()), "rows"))
+    n_test = sum(size for (side, *_), size in sizes.items() if side == "test")
+    holdout = Holdout(cells, sizes.total() - n_test, n_test)
     logger.info("%d training rows, %d test rows", holdout.n_train, holdout.n_test)
     return drawn, holdout
+
+
+def _sizes(cells: DataFrame, draws: list[str]) -> Counter:
+    """The number of rows for each of the few combinations of drawn values."""
+    return Counter({tuple(values): size for *values, size in cells.groupBy(draws).sum(WEIGHT).collect()})
+
+
+def _is_lopsided(sizes: Counter, draws: Sequence[Shares]) -> bool:
+    """Whether some combination of drawn values is further from its share than chance can explain."""
+    for values in product(*draws):
+        share = math.prod(shares[value] for shares, value in zip(draws, values))
+        expected = sizes.total() * share
+        if abs(sizes[values] - expected) > _LOPSIDED_STANDARD_ERRORS * math.sqrt(expected * (1 - share)):
+            return True
+    return False

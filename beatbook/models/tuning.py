@@ -15,7 +15,7 @@ from beatbook.models.cells import WEIGHT
 from beatbook.models.comparison import cell_areas
 from beatbook.models.learners import Forest
 from beatbook.models.model import ArrestModel
-from beatbook.models.split import DRAW_KEY, FOLDS, Holdout, fold_of, hold_out
+from beatbook.models.split import FOLD_SHARES, FOLDS, Holdout, hold_out
 from beatbook.models.training import TrainingSet, fit_model
 from beatbook.operators.bounded import small_table
 from beatbook.schema import FEATURE_COLUMNS
@@ -53,7 +53,7 @@ class Tuning:
 
 def hold_out_with_folds(rows: DataFrame, seed: int = DEFAULT_SEED) -> Holdout:
     """A split whose cells also have a ``fold``, as `tune_forest` needs."""
-    return hold_out(rows, seed, marks={"fold": fold_of(DRAW_KEY, seed)})[1]
+    return hold_out(rows, seed, marks={"fold": FOLD_SHARES})[1]
 
 
 def tune_forest(

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.evaluation.auc import with_best
 from beatbook.functions import clock
-from beatbook.functions.draws import DEFAULT_SEED, uniform
+from beatbook.functions.draws import DEFAULT_SEED
 from beatbook.models.cells import WEIGHT, tally
 from beatbook.models.comparison import cell_areas
 from beatbook.models.learners import BoostedTrees, Forest, Learner
-from beatbook.models.split import DRAW_KEY, FOLDS, fold_of, hold_out
+from beatbook.models.split import FOLD_SHARES, FOLDS, hold_out, with_draws
 from beatbook.models.training import TrainingSet, fit_model
 from beatbook.operators.bounded import small_table
 from beatbook.operators.keys import without_copies
@@ -27,7 +28,7 @@ TRAIN_PERCENTS = (5, 20, 50, 100)
 
 def cross_validated_scores(incidents: DataFrame, learner: Learner = Forest(), seed: int = DEFAULT_SEED) -> DataFrame:
     """Each usable incident's ``score`` from a model, indexes included, fitted only on the other folds."""
-    rows = usable_rows(incidents).withColumn("fold", fold_of("incident_id", seed))
+    rows = with_draws(usable_rows(incidents), "incident_id", {"fold": FOLD_SHARES}, seed)
     cells = tally(rows, "fold")
     key = ["fold", *FEATURE_COLUMNS]
 
@@ -78,9 +79,8 @@ def learning_curve(
 ) -> DataFrame:
     """The held-out ROC area of models trained on growing shares of the training side, each within the next."""
     spark = incidents.sparkSession
-    draw = uniform(DRAW_KEY, "share", seed) * 100
-    first_percent = F.coalesce(*(F.when(draw < percent, percent) for percent in sorted(percents)))
-    _, holdout = hold_out(usable_rows(incidents), seed, marks={"first_percent": first_percent})
+    steps = {percent: (percent - below) / 100 for below, percent in pairwise(sorted({0, *percents, 100}))}
+    _, holdout = hold_out(usable_rows(incidents), seed, marks={"first_percent": steps})
 
     def score_share(percent: int) -> tuple[int, DataFrame]:
         training_set = TrainingSet.of(holdout.train.filter(F.col("first_percent") <= percent))

@@ -16,6 +16,9 @@ from beatbook.sources.folders import folder_reader
 from beatbook.storage.scratch import materialize
 from beatbook.storage.table import partition_folder
 
+# Only a line feed ends a line; a carriage return on its own may well be part of a pasted text.
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 
 def parse_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed record per ``line_text`` that is neither empty nor a header, after the columns in ``keep``.
@@ -29,7 +32,7 @@ def parse_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The typed records of one CSV file, or of all files in and below a folder."""
-    return parse_records(spark.read.text(path, recursiveFileLookup=True).toDF("line_text"))
+    return parse_records(spark.read.text(path, **_TEXT_OPTIONS).select(_line_text()))
 
 
 def read_by_header(spark: SparkSession, path: str) -> DataFrame:
@@ -52,10 +55,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     piece = ["file_path", "file_block_start"]
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        spark.read.text(path, **_TEXT_OPTIONS).select(
             *(f"_metadata.{name}" for name in piece),
             F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
+            _line_text(),
         ),
         "lines",
     )
@@ -80,8 +83,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_exports(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the typed records of the files that appear in a folder, with their export's ``file_name``."""
-    text = folder_reader(spark, files_per_batch).text(folder)
-    lines = text.select("value", _export_name(F.col("_metadata.file_path"))).toDF("line_text", "file_name")
+    text = folder_reader(spark, files_per_batch).text(folder, **_TEXT_OPTIONS)
+    lines = text.select(_line_text(), _export_name(F.col("_metadata.file_path")).alias("file_name"))
     return parse_records(lines, keep=["file_name"])
 
 
@@ -94,6 +97,11 @@ def write_export_files(lines: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("file_name").text(folder)
 
 
+def _line_text() -> Column:
+    line = F.col("value")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text")
+
+
 def _export_name(file_uri: Column) -> Column:
     """The name of the folder of parts that the file lies in, if it does, and else the file's own name."""
     folder = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)

@@ -7,6 +7,7 @@ No job has a watermark: changes arrive weeks late and must still count. State is
 RocksDB, where it can outgrow the executors' memory.
 """
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A query copies the session's settings as it starts, so jobs take turns at changing them for it.
+_starting = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -45,8 +48,7 @@ class StreamJob(ABC):
         if partitions:
             settings[SHUFFLE_PARTITIONS_SETTING] = str(partitions)
         writer = self._prepare(feed).writeStream.outputMode("update").foreachBatch(self._run_batch)
-        # A query copies the session's settings as it starts.
-        with temporary_settings(self.spark, settings):
+        with _starting, temporary_settings(self.spark, settings):
             return writer.trigger(**trigger(interval)).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     @abstractmethod

@@ -41,7 +41,7 @@ def test_random_lines_cut_anywhere_are_split_as_python_does(spark):
     texts = []
     for _ in range(5_000):
         n_fields = chance.choice([2, 21, 22, 22, 23])
-        line = csv_line("".join(chance.choices('a1 ,""\\#é\t', k=chance.randrange(4))) for _ in range(n_fields))
+        line = csv_line("".join(chance.choices('a1 ,""\\#é\t\r\0', k=chance.randrange(4))) for _ in range(n_fields))
         texts += [line, line[: chance.randint(1, len(line))]]
     assert_split_like_python(spark, texts)
 
@@ -72,10 +72,10 @@ def test_fields_that_do_not_fit_their_type_are_null(spark, column, readings):
 
 
 def test_files_may_be_compressed_or_have_a_byte_order_mark_and_carriage_returns(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(f"\ufeff{HEADER}\r\n1,A\r\n\r\n{HEADER}\r\n2,B".encode())
+    (tmp_path / "a.csv").write_bytes(f"\ufeff{HEADER}\r\n1,A\r\n\r\n{HEADER}\r\n2,B\rb".encode())
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n3,C\n".encode()))
     records = read_export(spark, str(tmp_path)).select("incident_id", "case_number")
-    assert sorted(records.collect()) == [(1, "A"), (2, "B"), (3, "C")]
+    assert sorted(records.collect()) == [(1, "A"), (2, "B\rb"), (3, "C")]
 
 
 def test_reading_by_header_takes_any_order_and_subset(spark, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 
 from beatbook.models.features import INDEX_COLUMNS, VECTOR_COLUMNS, feature_table
 from beatbook.models.learners import Logistic
-from beatbook.models.split import assign_sides, hold_out
+from beatbook.models.split import FOLD_SHARES, assign_sides, hold_out
 from beatbook.models.training import fit_on_all
 from beatbook.plans.features import build_feature_table, train_test_split
 from beatbook.schema import INCIDENT_SCHEMA
@@ -48,6 +48,13 @@ def test_flood_of_copies_does_not_unbalance_the_split(spark, city):
     assert_a_fifth_is_held_out(sides)
 
 
+def test_copies_too_few_to_unbalance_the_sides_do_not_unbalance_the_folds(spark, city, sides):
+    flooded = frame(spark, city.incidents + [sides[0][0]] * 350, INCIDENT_SCHEMA)
+    rows, holdout = hold_out(usable_rows(flooded), marks={"fold": FOLD_SHARES})
+    for _, size in rows.groupBy("fold").count().collect():
+        assert size == pytest.approx(holdout.n_rows / 3, abs=2 * math.sqrt(holdout.n_rows))
+
+
 def test_feature_table_is_indexed_by_the_training_side(spark, city, city_dir, sides, caplog):
     caplog.set_level(logging.INFO, "beatbook")
     train, test = sides
