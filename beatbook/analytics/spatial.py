@@ -79,10 +79,10 @@ def _with_nearest(spots: DataFrame, centres: Centres) -> DataFrame:
     coordinates = [axis for centre in centres.values() for axis in centre]
     places = small_table(spots.sparkSession, [[coordinates]], "places array<double>")
     offsets = ((f"(x - places[{at}])", f"(y - places[{at + 1}])") for at in range(0, len(coordinates), 2))
-    distances = F.array(*(F.expr(f"{dx} * {dx} + {dy} * {dy}") for dx, dy in offsets))
+    squares = ", ".join(f"{dx} * {dx} + {dy} * {dy}" for dx, dy in offsets)
     position = F.array_position("distances", F.array_min("distances")).cast("int")
     return (
         spots.withColumn("places", places.scalar())
-        .withColumn("distances", distances)
+        .withColumn("distances", F.expr(f"array({squares})"))
         .withColumn("cluster_no", F.element_at(F.lit(list(centres)), position))
     )

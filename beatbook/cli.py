@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.analytics.counts import INCIDENT_VIEW
 from beatbook.functions.draws import DEFAULT_SEED
 from beatbook.jobs.loading import load_export, validate_export
 from beatbook.jobs.report import report_on
@@ -23,6 +24,7 @@ from beatbook.session import open_session
 from beatbook.sources.csv_export import read_numbered_lines
 from beatbook.sources.folders import folder_reader
 from beatbook.sources.formats import READERS
+from beatbook.sources.model_rows import with_derived_columns
 from beatbook.sources.practice import STANDARD_SIZE, generate_incidents
 from beatbook.storage.table import StoredTable
 from beatbook.streaming.ingest import ExportIngest
@@ -79,6 +81,12 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report_on(READERS[args.format](spark, args.source))
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer a Spark SQL statement over the records, which it knows as incident_reports."""
+    with_derived_columns(READERS[args.format](spark, args.source)).createOrReplaceTempView(INCIDENT_VIEW)
+    return spark.sql(args.statement)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and compare logistic regression, a random forest and boosted trees."""
     return run_training(spark, args.source, args.format, args.stand_in, seed=args.seed).comparison.results
@@ -158,6 +166,7 @@ _COMMANDS = {
     load: ("source", "table", "--format"),
     generate: ("output", "--size", "--seed"),
     report: ("source", "--format"),
+    sql: ("source", "statement", "--format"),
     train: ("source", "--format", "--stand-in", "--seed"),
     study: ("source", "output", "--format"),
     deploy: ("source", "model", "--format", "--trees", "--depth"),
@@ -180,6 +189,7 @@ _ARGUMENTS = {
     "table": {"help": "the folder of the stored table"},
     "model": {"help": "the folder of the saved model"},
     "output": {"help": "the folder to write to"},
+    "statement": {"help": f"for example 'SELECT count(*) FROM {INCIDENT_VIEW}'"},
     "job": {"choices": STREAMS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "--format": {"choices": READERS, "default": "csv", "help": "the source's format (default: %(default)s)"},

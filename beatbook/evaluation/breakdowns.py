@@ -37,6 +37,7 @@ def segment_metrics(log: DataFrame, incidents: DataFrame, segments: Sequence[str
     """
     scores = valid_scores(log.filter(is_binary("prediction")), "incident_id", "prediction")
     attributes = without_copies(incidents, "incident_id", *segments)
+    # Both sides are shuffled just for this join, which lets Spark split up an incident with very many predictions.
     matched = scores.join(attributes, "incident_id", "left")
     finest = score_levels(matched, ["model_name", *segments], None, *confusion_cells())
     items = (F.struct(F.lit(name).alias("segment"), F.col(name).cast("string").alias("item")) for name in segments)

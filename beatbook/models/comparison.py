@@ -18,12 +18,13 @@ from beatbook.models.split import Holdout
 from beatbook.models.training import TrainingSet
 from beatbook.operators.bounded import small_table
 from beatbook.session import side_by_side
-from beatbook.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 METRICS = ("auc", "accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
 
+_TRIAL_SCHEMA = "place int, model string, tn bigint, fp bigint, fn bigint, tp bigint, auc double, train_seconds double"
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -40,7 +41,7 @@ def cell_areas(scored: Sequence[DataFrame], by: Sequence[str], *counts) -> DataF
 
 
 def compare_models(holdout: Holdout, learners: Mapping[str, Learner] = STANDARD_LEARNERS) -> Comparison:
-    """Train the learners side by side on shared features, and evaluate them all in one pass over the test cells.
+    """Train the learners side by side on shared features, and evaluate each in one pass over the test cells.
 
     The results hold the confusion counts, `METRICS`, ``is_best`` by ROC area and ``train_seconds``.
     Test rows with a category unseen in training are in ``n_test`` but in no confusion cell.
@@ -48,19 +49,19 @@ def compare_models(holdout: Holdout, learners: Mapping[str, Learner] = STANDARD_
     spark = holdout.cells.sparkSession
     training_set = TrainingSet.of(holdout.train)
 
-    def timed_fit(name: str) -> tuple[ArrestModel, float]:
+    def train_and_test(name: str) -> tuple[ArrestModel, tuple]:
         started = time.perf_counter()
         model = training_set.fit(learners[name])
         seconds = time.perf_counter() - started
         logger.info("trained %s in %.1f s", name, seconds)
-        return model, seconds
-
-    fitted, seconds = zip(*side_by_side(spark, timed_fit, learners))
-    models = dict(zip(learners, fitted))
-    scored = [model.score_cells(holdout.test).withColumn("model", F.lit(name)) for name, model in models.items()]
-    runs = small_table(spark, zip(range(len(models)), models, seconds), "place int, model string, train_seconds double")
-    tested = runs.join(cell_areas(scored, ["model"], *confusion_cells(WEIGHT)), "model", "left").fillna(0, list(CELLS))
-    results = with_best(with_metrics(tested), F.col("auc"), "place").select(
-        "model", *holdout.size_columns(), *CELLS, *METRICS, "is_best", "train_seconds"
+        tested = cell_areas([model.score_cells(holdout.test)], [], *confusion_cells(WEIGHT))
+        return model, (name, *tested.select(*CELLS, "auc").first(), seconds)
+
+    models, trials = zip(*side_by_side(spark, train_and_test, learners))
+    table = small_table(spark, [(place, *trial) for place, trial in enumerate(trials)], _TRIAL_SCHEMA)
+    results = (
+        with_best(with_metrics(table), F.col("auc"), "place")
+        .orderBy("place")
+        .select("model", *holdout.size_columns(), *CELLS, *METRICS, "is_best", "train_seconds")
     )
-    return Comparison(models, materialize(results, "comparison"))
+    return Comparison(dict(zip(learners, models)), results)

@@ -18,10 +18,10 @@ _MIN_ROWS_PER_PARTITION = 20_000
 def replay(job: StreamJob, rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Run the job over all the rows, in about ``batches`` batches, and return its final result."""
     spark, n_rows = rows.sparkSession, rows.count()
+    partitions = min(shuffle_partitions(spark), n_rows // _MIN_ROWS_PER_PARTITION + 1)
     needed, inbox = rows.select(*job.columns), scratch_path(spark, "inbox")
-    needed.write.option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(inbox)
+    needed.write.option("maxRecordsPerFile", math.ceil(n_rows / (batches * partitions))).parquet(inbox)
     reader = folder_reader(spark, files_per_batch(spark.read.schema(needed.schema).parquet(inbox), batches))
-    partitions = min(shuffle_partitions(spark), n_rows // _MIN_ROWS_PER_PARTITION + 1)
     job.start(reader.schema(needed.schema).parquet(inbox), partitions=partitions).awaitTermination()
     return job.result()
 

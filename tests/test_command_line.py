@@ -40,6 +40,11 @@ def test_loaded_table_gives_the_same_report_as_the_export(run, export, city, tmp
     assert run("ingest", export, tmp_path / "ingest")[0][:2] == ["city.csv", str(len(city.incidents) + 1)]
 
 
+def test_sql_sees_the_derived_columns(run, export, city):
+    n_arrests = sum(bool(row["arrest"]) for row in city.incidents)
+    assert run("sql", export, "SELECT sum(label) FROM incident_reports") == [[str(n_arrests)]]
+
+
 def test_merged_table_can_be_published_and_agrees_with_the_summary(spark, run, export, city_dir, tmp_path):
     changes = table_path(city_dir, "incident_changes")
     run("merge", export, changes, tmp_path / "current")

@@ -6,11 +6,14 @@ import pytest
 
 from beatbook.maintenance.yearly_table import YearlyTable
 from beatbook.operators.keys import once_by_key
-from beatbook.plans import counts, estimates, exports, features, maintenance, patterns, places, quality
+from beatbook.plans import counts, estimates, evaluation, exports, features, maintenance, patterns, places, quality
 from beatbook.schema import INCIDENT_COLUMNS
+from beatbook.session import temporary_settings
 from beatbook.sources.csv_export import parse_records
 from beatbook.sources.model_rows import usable_rows
 from beatbook.sources.tables import read_export_lines, read_incidents
+from tests.support import plain
+from tests.support.city import City
 
 
 @pytest.fixture
@@ -78,6 +81,23 @@ def test_ordinary_groups_take_one_shuffle(spark, city_dir, plan_of, query):
     assert steps(plan_of(query(spark, city_dir))).count("Exchange") == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", [evaluation.metrics_by_segment, places.block_repeat_history])
+def test_spark_can_split_the_hot_key_of_a_join(spark, city, tmp_path, plan_of, query):
+    incident, prediction = plain.usable(city.incidents)[0], plain.valid_scores(city.predictions)[0]
+    hot_ids = range(10**6, 10**6 + 20_000)
+    incidents = city.incidents + [incident | {"incident_id": number} for number in hot_ids]
+    predictions = city.predictions + [prediction | {"prediction_id": number, "score": 1 / number} for number in hot_ids]
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with temporary_settings(spark, small_limits):
+        result = query(spark, City(incidents, predictions=predictions).write(tmp_path))
+        result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_reading_a_merged_table_does_not_shuffle_its_base(spark, city_dir, plan_of):
     assert "SortMergeJoin" not in steps(plan_of(maintenance.merge_incident_changes(spark, city_dir)))
 
