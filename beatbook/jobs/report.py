@@ -2,48 +2,45 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.analytics import counts
+from beatbook.analytics.counts import INCIDENT_VIEW, MIN_CASES, TOP_SIZE
+from beatbook.functions.outcomes import arrests, known_outcomes, total
+from beatbook.functions.sums import sums
+from beatbook.operators.ranking import highest_first
 from beatbook.sources.csv_export import read_export
 from beatbook.sources.model_rows import with_derived_columns
 from beatbook.storage.scratch import materialize
 
 TOP_RATES_SIZE = 15
 
-# The sections of the report and the column that each is about.
-SECTION_ITEMS = {
-    "type": "primary_type",
-    "location": "location_description",
-    "year": "incident_year",
-    "outcome": "arrest",
-    "type_rate": "primary_type",
-    "overall": None,
-}
-
-
-def report_tables(records: DataFrame) -> dict[str, DataFrame]:
-    """The table behind each section of the report."""
-    return {
-        "type": counts.rates_of_commonest(records, "primary_type"),
-        "location": counts.top_locations(records),
-        "year": counts.yearly_series(records),
-        "outcome": counts.count_by(records, "arrest"),
-        "type_rate": counts.rank_by_rate(records, "primary_type", limit=TOP_RATES_SIZE),
-        "overall": counts.outcome_summary(records),
-    }
+_REPORTED_COLUMNS = ("primary_type", "location_description", "incident_year", "arrest")
 
 
 def report_on(records: DataFrame) -> DataFrame:
     """All sections in one table of ``report_section``, ``item``, ``total`` and ``arrest_rate``.
 
-    The records are read once. Afterwards they are available to SQL, with all their columns, under the
-    name `beatbook.analytics.counts.INCIDENT_VIEW`.
+    The records are read once and tallied by all reported columns together; every section is a sum over
+    that tally. They also become available to SQL under the name `INCIDENT_VIEW`.
     """
-    loaded = materialize(records.select(*dict.fromkeys(filter(None, SECTION_ITEMS.values()))), "records")
-    sections = [_as_section(name, table) for name, table in report_tables(loaded).items()]
-    with_derived_columns(records).createOrReplaceTempView(counts.INCIDENT_VIEW)
+    with_derived_columns(records).createOrReplaceTempView(INCIDENT_VIEW)
+    tally = materialize(records.groupBy(*_REPORTED_COLUMNS).agg(total(), arrests(), known_outcomes()), "report")
+    counts = sums("total", "arrests", "known_outcomes")
+    types, locations, years, outcomes = (
+        tally.groupBy(F.col(name).cast("string").alias("item")).agg(*counts) for name in _REPORTED_COLUMNS
+    )
+    rated = types.withColumn("rate", F.try_divide("arrests", "known_outcomes"))
+    commonest = highest_first("total", "item")
+    likeliest = rated.filter(F.col("total") >= MIN_CASES).orderBy(highest_first("rate", "item"))
+    sections = [
+        _section("type", rated.orderBy(commonest).limit(TOP_SIZE), F.col("rate")),
+        _section("location", locations.orderBy(commonest).limit(TOP_SIZE)),
+        _section("year", years.orderBy("item")),
+        _section("outcome", outcomes),
+        _section("type_rate", likeliest.limit(TOP_RATES_SIZE), F.col("rate")),
+        _section("overall", tally.agg(F.lit(None).alias("item"), *counts), F.try_divide("arrests", "total")),
+    ]
     return reduce(DataFrame.union, sections)
 
 
@@ -52,12 +49,10 @@ def run_report(spark: SparkSession, source: str) -> DataFrame:
     return report_on(read_export(spark, source))
 
 
-def _as_section(name: str, table: DataFrame) -> DataFrame:
-    item = F.col(SECTION_ITEMS[name]) if SECTION_ITEMS[name] else F.lit(None)
-    rate = F.col("arrest_rate") if "arrest_rate" in table.columns else F.lit(None)
-    return table.select(
+def _section(name: str, groups: DataFrame, rate: Column | None = None) -> DataFrame:
+    return groups.select(
         F.lit(name).alias("report_section"),
-        item.cast("string").alias("item"),
+        F.col("item").cast("string"),
         "total",
-        rate.cast("double").alias("arrest_rate"),
+        F.lit(rate).cast("double").alias("arrest_rate"),
     )

@@ -41,6 +41,7 @@ class ArrestSummary:
 
     def apply(self, changes: DataFrame) -> None:
         """Take in a batch of changes. Batches may overlap, repeat and come in any order."""
+        self._catch_up()
         self._ledger.upsert(newer_versions(self._ledger, changes, self._tracked, remembered=self._tracked))
         self._catch_up()
 

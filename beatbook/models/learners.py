@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from beatbook.functions.draws import DEFAULT_SEED
@@ -63,16 +63,25 @@ class Forest:
         alone = self.trees == 1
         return _ForestRegressor(
             numTrees=self.trees,
-            maxDepth=self.depth,
-            maxBins=max(TREE_BINS, n_categories),
             featureSubsetStrategy="all" if alone else "sqrt",
             bootstrap=not alone,
             cacheNodeIds=self.depth > TREE_DEPTH,
-            seed=self.seed,
-            weightCol=WEIGHT,
+            **_tree_settings(self.depth, self.seed, n_categories),
         )
 
 
+@dataclass(frozen=True)
+class PrunedForest:
+    """MLlib's classification forest. Merging leaves makes it smaller than `Forest`, but worse at ranking."""
+
+    trees: int = 100
+    depth: int = TREE_DEPTH
+    seed: int = DEFAULT_SEED
+
+    def estimator(self, n_categories: int) -> Estimator:
+        return RandomForestClassifier(numTrees=self.trees, **_tree_settings(self.depth, self.seed, n_categories))
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Gradient-boosted trees with the logistic loss."""
@@ -83,14 +92,12 @@ class BoostedTrees:
     seed: int = DEFAULT_SEED
 
     def estimator(self, n_categories: int) -> Estimator:
-        return GBTClassifier(
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            maxBins=max(TREE_BINS, n_categories),
-            stepSize=self.step,
-            seed=self.seed,
-            weightCol=WEIGHT,
-        )
+        settings = _tree_settings(self.depth, self.seed, n_categories)
+        return GBTClassifier(maxIter=self.trees, stepSize=self.step, **settings)
+
+
+def _tree_settings(depth: int, seed: int, n_categories: int) -> dict:
+    return {"maxDepth": depth, "maxBins": max(TREE_BINS, n_categories), "seed": seed, "weightCol": WEIGHT}
 
 
 # The models that a comparison includes, in the order that breaks ties.

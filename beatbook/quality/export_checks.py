@@ -10,6 +10,7 @@ from beatbook.operators.keys import latest_per, once_by_key
 from beatbook.operators.reconcile import reconcile_counts
 from beatbook.schema import INCIDENT_COLUMNS, INCIDENT_FIELDS
 from beatbook.sources.csv_export import parse_records
+from beatbook.storage.scratch import materialize
 
 ACCEPTED = "ok"
 # Verdicts of lines that are no records, and so neither accepted nor faulty.
@@ -99,20 +100,26 @@ def compare_with_comma_split(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     records = lines.filter(csv_lines.is_record(line))
-    pieces = records.select(F.split(line, ",").alias("pieces"))
-    legacy = pieces.select(
-        [F.get("pieces", INCIDENT_COLUMNS.index(column)).alias(name) for name, column in COUNTED_DIMENSIONS.items()]
+    readings = (
+        F.struct(
+            F.lit(name).alias("dimension"),
+            F.get("pieces", INCIDENT_COLUMNS.index(column)).alias("legacy"),
+            F.coalesce(column, F.lit("")).alias("parsed"),
+        )
+        for name, column in COUNTED_DIMENSIONS.items()
     )
-    parsed = records.select(csv_lines.text_fields(line)).select(
-        [F.coalesce(column, F.lit("")).alias(name) for name, column in COUNTED_DIMENSIONS.items()]
+    read_both_ways = materialize(
+        records.select(F.split(line, ",").alias("pieces"), csv_lines.text_fields(line))
+        .select(F.inline(F.array(*readings)))
+        .groupBy("dimension", "legacy", "parsed")
+        .agg(total()),
+        "readings",
     )
-    return reconcile_counts(
-        _count_items(legacy, "legacy_count"),
-        _count_items(parsed, "parsed_count"),
-        ["dimension", "item"],
-        "legacy_count",
-        "parsed_count",
+    legacy, parsed = (
+        read_both_ways.select("dimension", side, "total").toDF("dimension", "item", f"{side}_count").dropna()
+        for side in ("legacy", "parsed")
     )
+    return reconcile_counts(legacy, parsed, ["dimension", "item"], "legacy_count", "parsed_count")
 
 
 def compare_with_table(lines: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -166,8 +173,3 @@ def _one_row_per_field(lines: DataFrame, fields: Column) -> DataFrame:
     parsed = lines.select(csv_lines.text_fields(F.col("line_text")))
     values = parsed.select(F.posexplode(fields).alias("position", "value"))
     return values.select((F.col("position") + 1).alias("field_no"), "value")
-
-
-def _count_items(dimensions: DataFrame, count_name: str) -> DataFrame:
-    items = dimensions.unpivot([], dimensions.columns, "dimension", "item").dropna()
-    return items.groupBy("dimension", "item").agg(F.count("*").alias(count_name))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -50,11 +50,15 @@ class KeyedTable:
         """The rows in force. While the upserts are small enough to broadcast, the base is not shuffled."""
         return self._in_force(self.files.head()).drop(_COMMIT_NO)
 
-    def lookup(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The key and the named columns of the rows in force that match ``keys``, which may hold part of the key."""
+    def lookup(self, keys: DataFrame, columns: Sequence[str], among: Column | None = None) -> DataFrame:
+        """The key and the named columns of the rows in force that match ``keys``, which may hold part of the key.
+
+        ``among`` lets the scan skip rows. Once it holds for a key, it must hold for all its later versions.
+        """
         given = [name for name in self.key if name in keys.columns]
         head = self.files.head()
-        versions = self.files.read_folders(head, head.folders).select(*self.key, *columns, _COMMIT_NO)
+        stored = self.files.read_folders(head, head.folders)
+        versions = (stored if among is None else stored.filter(among)).select(*self.key, *columns, _COMMIT_NO)
         wanted = join_on(versions, keys.select(given).distinct(), given, "left_semi")
         if len(head.folders) > 1:
             wanted = latest_per(wanted, self.key, [_COMMIT_NO])

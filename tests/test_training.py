@@ -6,11 +6,12 @@ from operator import itemgetter
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from beatbook.models.comparison import compare_models
-from beatbook.models.learners import BoostedTrees, Forest, Logistic
+from beatbook.models.learners import BoostedTrees, Forest, Logistic, PrunedForest
 from beatbook.models.split import hold_out
-from beatbook.models.training import train_and_score
+from beatbook.models.training import fit_on_all, train_and_score
 from beatbook.plans import models
 from beatbook.schema import INCIDENT_SCHEMA
 from beatbook.sources.model_rows import usable_rows
@@ -80,6 +81,22 @@ def test_forest_depends_neither_on_test_labels_nor_on_the_layout(spark, sides):
     assert scores(changed) == scores(frame(spark, train + test, INCIDENT_SCHEMA))
 
 
+def test_forest_ranks_better_than_one_with_merged_leaves(spark, city_dir):
+    _, holdout = hold_out(usable_rows(read_incidents(spark, city_dir)))
+    whole, pruned = compare_models(holdout, {"whole": Forest(), "pruned": PrunedForest()}).results.collect()
+    assert whole.auc > pruned.auc
+    assert whole.accuracy >= pruned.accuracy
+
+
+def test_boosting_on_cells_gives_the_scores_of_boosting_on_rows(spark, city_dir):
+    rows = usable_rows(read_incidents(spark, city_dir))
+    model = fit_on_all(rows, BoostedTrees(trees=3, depth=3))
+    encoded = model.encode(rows)
+    on_rows = GBTClassifier(maxIter=3, maxDepth=3, maxBins=64).fit(encoded).transform(encoded)
+    expected = [row.probability[1] for row in on_rows.collect()]
+    assert [row.score for row in model.score_cells(rows).collect()] == pytest.approx(expected)
+
+
 def test_trees_get_a_bin_for_each_of_many_types(spark, sides):
     rows = [{**row, "primary_type": f"TYPE {no % 90}", "arrest": no % 3 == 0} for no, row in enumerate(sum(sides, []))]
     scored = train_and_score(frame(spark, rows, INCIDENT_SCHEMA), Forest(trees=1))
