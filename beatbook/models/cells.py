@@ -18,6 +18,8 @@ WEIGHT = "weight"
 
 # No bundle stands for more than this fraction of the training rows, unless it is a single row.
 _MAX_BUNDLE_SHARE = 1e-4
+# Spark sizes tasks by bytes and would put all combinations through a forest in a single one.
+_SCORING_TASKS = 8
 
 
 def tally(rows: DataFrame, *by: str, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -25,6 +27,11 @@ def tally(rows: DataFrame, *by: str, features: Sequence[str] = FEATURE_COLUMNS)
     return materialize(rows.groupBy(*by, *features, "label").agg(F.count("*").alias(WEIGHT)), "cells")
 
 
+def combinations(rows: DataFrame) -> DataFrame:
+    """The distinct, complete combinations of feature values among rows or cells, ready to be scored."""
+    return rows.select(*FEATURE_COLUMNS).dropna().distinct().repartition(_SCORING_TASKS, *FEATURE_COLUMNS)
+
+
 def count_rows(cells: DataFrame) -> int:
     """How many rows the cells stand for."""
     return cells.agg(sum_or_zero(WEIGHT)).first()[0]

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.models.cells import WEIGHT, tally
+from beatbook.models.cells import WEIGHT, combinations, tally
 from beatbook.models.learners import TREE_DEPTH, Forest
 from beatbook.models.training import fit_model
 from beatbook.models.tree_paths import Leaf, Step, leaves_of, with_leaves
@@ -18,9 +18,6 @@ from beatbook.storage.scratch import materialize
 
 CONTRIBUTIONS = ("district_contribution", "type_contribution", "hour_contribution", "domestic_contribution")
 
-# Each combination of features turns into a row per tree, which Spark cannot know when it sizes the tasks.
-_EXPLAINING_TASKS = 8
-
 _RULE_SCHEMA = (
     "rule_no int, primary_types array<string>, domestic_values array<boolean>, "
     "district_min int, district_max int, hour_min int, hour_max int"
@@ -74,7 +71,7 @@ def score_contributions(incidents: DataFrame, learner: Forest = Forest()) -> Dat
         ", ".join(["tree_no int", "leaf_no int", *(f"{name} double" for name in parts)]),
     )
     explained = (
-        with_leaves(forest, cells.repartition(_EXPLAINING_TASKS, *FEATURE_COLUMNS).select(*FEATURE_COLUMNS).distinct())
+        with_leaves(forest, combinations(cells))
         .select(*FEATURE_COLUMNS, "score", F.posexplode("leaves").alias("tree_no", "leaf_no"))
         .join(credits, ["tree_no", "leaf_no"])
         .groupBy(*FEATURE_COLUMNS, "score")

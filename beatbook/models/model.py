@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.evaluation.curves import DEFAULT_CUT_OFF
+from beatbook.models.cells import combinations
 from beatbook.schema import FEATURE_COLUMNS
 from beatbook.sources.model_rows import has_features
 from beatbook.storage.files import Location, OwnFolder
@@ -75,8 +76,8 @@ class ArrestModel:
         The model runs once per combination of features, and the rows look their score up by a join.
         ``cells`` may name a cheaper place than the rows to find those combinations in.
         """
-        combinations = (rows if cells is None else cells).select(*FEATURE_COLUMNS).dropna().distinct()
-        return rows.join(materialize(self.score_cells(combinations), "scores"), list(FEATURE_COLUMNS), "left")
+        scores = self.score_cells(combinations(rows if cells is None else cells))
+        return rows.join(materialize(scores, "scores"), list(FEATURE_COLUMNS), "left")
 
     def score_reports(self, reports: DataFrame, cells: DataFrame | None = None) -> DataFrame:
         """Like `score_rows`, with a ``status`` that says why a report has no score."""

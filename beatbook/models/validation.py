@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from beatbook.evaluation.auc import with_best
 from beatbook.functions import clock
 from beatbook.functions.draws import DEFAULT_SEED
-from beatbook.models.cells import WEIGHT, tally
+from beatbook.models.cells import WEIGHT, combinations, tally
 from beatbook.models.comparison import cell_areas
 from beatbook.models.learners import BoostedTrees, Forest, Learner
 from beatbook.models.split import FOLD_SHARES, FOLDS, hold_out, with_draws
@@ -30,14 +30,13 @@ def cross_validated_scores(incidents: DataFrame, learner: Learner = Forest(), se
     """Each usable incident's ``score`` from a model, indexes included, fitted only on the other folds."""
     rows = with_draws(usable_rows(incidents), "incident_id", {"fold": FOLD_SHARES}, seed)
     cells = tally(rows, "fold")
-    key = ["fold", *FEATURE_COLUMNS]
 
     def score_fold(fold: int) -> DataFrame:
         model = fit_model(cells.filter(F.col("fold") != fold), learner)
-        return model.score_cells(cells.filter(F.col("fold") == fold).select(key).distinct())
+        return model.score_cells(combinations(cells.filter(F.col("fold") == fold))).withColumn("fold", F.lit(fold))
 
     scores = reduce(DataFrame.union, side_by_side(incidents.sparkSession, score_fold, range(FOLDS)))
-    scored = rows.join(materialize(scores, "scores"), key, "left")
+    scored = rows.join(materialize(scores, "scores"), ["fold", *FEATURE_COLUMNS], "left")
     return without_copies(scored, "incident_id", "label", "fold", "score")
 
 
