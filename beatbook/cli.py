@@ -17,6 +17,7 @@ from beatbook.maintenance.current_table import CurrentIncidents
 from beatbook.maintenance.summary import ArrestSummary
 from beatbook.maintenance.yearly_table import YearlyTable
 from beatbook.models.learners import Forest
+from beatbook.operators.bounded import small_table
 from beatbook.plans import named_queries
 from beatbook.quality.export_checks import compare_with_table, infer_schema
 from beatbook.schema import CHANGE_SCHEMA, PREDICTION_SCHEMA
@@ -159,6 +160,12 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.save)
 
 
+def queries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the named queries and what each answers."""
+    purposes = sorted((name, function.__doc__) for name, function in named_queries().items())
+    return small_table(spark, purposes, "name string, purpose string")
+
+
 _COMMANDS = {
     validate: ("source", "output"),
     infer: ("source",),
@@ -177,6 +184,7 @@ _COMMANDS = {
     ingest: ("inbox", "output", "--interval", "--files-per-batch"),
     stream: ("job", "feed", "output", "--interval", "--files-per-batch", "--model"),
     query: ("name", "data_dir", "--save"),
+    queries: (),
 }
 
 _ARGUMENTS = {
@@ -191,7 +199,7 @@ _ARGUMENTS = {
     "output": {"help": "the folder to write to"},
     "statement": {"help": f"for example 'SELECT count(*) FROM {INCIDENT_VIEW}'"},
     "job": {"choices": STREAMS},
-    "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "one of those that the queries command lists"},
     "--format": {"choices": READERS, "default": "csv", "help": "the source's format (default: %(default)s)"},
     "--stand-in": {"help": "a Parquet table to use if the source cannot be read (default: generated data)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of the random draws"},

@@ -11,6 +11,7 @@ from beatbook.quality.export_checks import ACCEPTED, NOT_RECORDS, with_verdicts
 from beatbook.sources.csv_export import write_export_files
 from beatbook.sources.formats import READERS
 from beatbook.sources.model_rows import with_derived_columns
+from beatbook.storage.files import Location
 from beatbook.storage.scratch import materialize
 from beatbook.storage.table import StoredTable
 
@@ -31,17 +32,19 @@ def load_export(spark: SparkSession, source: str, table_path: str, file_format:
     A rerun replaces the table; until it has finished, readers see the earlier content.
     """
     table = StoredTable(spark, table_path)
-    table.replace(with_derived_columns(READERS[file_format](spark, source)), source=source)
+    table.replace(with_derived_columns(READERS[file_format](spark, source)))
     return table.read()
 
 
 def validate_export(lines: DataFrame, output_dir: str) -> Validation:
-    """Sort archived export lines into good and faulty ones, under a new output folder.
+    """Sort numbered export lines into good and faulty ones, under a new output folder.
 
     ``accepted`` gets the good lines as CSV files that `load_export` can read. ``quarantine`` gets the faulty
     lines unchanged, with file, line number and verdict, and ``verdict_counts`` the counts, both as Parquet.
     """
     spark = lines.sparkSession
+    if Location(spark, output_dir).names():
+        raise FileExistsError(f"{output_dir} is not empty; choose another output folder")
     judged = materialize(with_verdicts(lines), "verdicts")
     verdict = F.col("verdict")
     write_export_files(judged.filter(verdict == ACCEPTED), f"{output_dir}/accepted")

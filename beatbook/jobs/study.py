@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from beatbook.analytics import counts
 from beatbook.functions.draws import DEFAULT_SEED
-from beatbook.jobs.loading import load_export
 from beatbook.models.comparison import compare_models
 from beatbook.models.importance import impurity_importances
 from beatbook.models.learners import STANDARD_LEARNERS, Learner
@@ -22,7 +21,9 @@ from beatbook.models.tuning import DEPTHS, TREE_COUNTS, hold_out_with_folds, tun
 from beatbook.operators.bounded import small_table
 from beatbook.operators.ranking import highest_first
 from beatbook.session import side_by_side
-from beatbook.sources.model_rows import usable_rows
+from beatbook.sources.formats import READERS
+from beatbook.sources.model_rows import usable_rows, with_derived_columns
+from beatbook.storage.resume import pin_settings
 from beatbook.storage.table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -68,7 +69,8 @@ class Study:
 
     def run(self) -> DataFrame:
         """Run the unfinished stages and return the one row that sums up the study."""
-        records = self._load()
+        records = self._stage("records", self._load)
+        pin_settings(self.spark, self.output_dir, f"{self.file_format} at {self.source} and {self.settings}")
         side_by_side(self.spark, lambda name: self._stage(name, lambda: _ANALYSES[name](records)), _ANALYSES)
         cells = self._stage("cells", lambda: hold_out_with_folds(usable_rows(records), self.settings.seed).cells)
         holdout = Holdout.of(cells)
@@ -86,13 +88,7 @@ class Study:
         return table.read()
 
     def _load(self) -> DataFrame:
-        table = self.table("records")
-        if not table.exists():
-            return load_export(self.spark, self.source, table.location.path, self.file_format)
-        loaded_from = table.head().note["source"]
-        if loaded_from != self.source:
-            raise ValueError(f"{self.output_dir} holds a study of {loaded_from}; choose another output folder")
-        return table.read()
+        return with_derived_columns(READERS[self.file_format](self.spark, self.source))
 
     def _compare(self, holdout: Holdout) -> DataFrame:
         comparison = compare_models(holdout, self.settings.learners)

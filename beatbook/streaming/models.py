@@ -13,6 +13,7 @@ from beatbook.schema import FEATURE_COLUMNS
 from beatbook.sources.changes import deciding_changes
 from beatbook.sources.model_rows import with_derived_columns
 from beatbook.storage.keyed_table import KeyedTable
+from beatbook.storage.resume import pin_settings
 from beatbook.storage.scratch import materialize
 from beatbook.streaming.job import StreamJob, TallyJob
 
@@ -22,7 +23,7 @@ _SCORE_SCHEMA = "incident_id bigint, change_id bigint, status string, score doub
 class ReportScores(StreamJob):
     """The arrest score of every incident in the feed, renewed when it is corrected and gone when it is deleted.
 
-    A saved model is never replaced, so a restart with the same ``model_path`` scores the same way.
+    A restart must name the same ``model_path``, and a saved model is never replaced, so one model scores all.
     """
 
     columns = ("change_id", "change_kind", "incident_id", "occurred_text", "district", "primary_type", "domestic")
@@ -30,6 +31,7 @@ class ReportScores(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
         self._model = ArrestModel.load(spark, model_path)
+        pin_settings(spark, folder, f"the model at {model_path}")
         self._schema = StructType.fromDDL(_SCORE_SCHEMA)
         self._scores = KeyedTable(spark, f"{folder}/table", ["incident_id"])
 

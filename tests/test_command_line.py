@@ -68,6 +68,7 @@ def test_stream_of_an_empty_folder_has_an_empty_result(run, tmp_path):
         run("stream", "scores", tmp_path / "feed", tmp_path / "job")
 
 
-def test_named_query_can_be_saved(spark, run, city, city_dir, tmp_path):
+def test_named_query_is_listed_and_can_be_saved(spark, run, city, city_dir, tmp_path):
+    assert "share of arrests" in dict(run("queries"))["overall_arrest_rate"]
     run("query", "overall_arrest_rate", city_dir, "--save", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).first().total == len(city.incidents)

@@ -121,3 +121,5 @@ def test_validation_accounts_for_every_line(spark, city, city_dir, tmp_path):
     assert quarantined == [line for line in judged if line["verdict"] in faults]
     counts = {(row.file_name, row.verdict): row.total for row in validation.counts.collect()}
     assert counts == Counter((line["file_name"], line["verdict"]) for line in judged)
+    with pytest.raises(FileExistsError):
+        validate_export(read_export_lines(spark, city_dir), str(tmp_path))

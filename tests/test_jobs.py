@@ -2,6 +2,8 @@
 
 import logging
 import math
+import shutil
+from dataclasses import replace
 
 import pytest
 
@@ -101,13 +103,15 @@ def test_restarted_study_keeps_finished_stages_and_runs_the_rest(spark, city_dir
     finished = ("records", "types", "locations", "years", "outcomes", "arrest_rates", "cells", "models", "importances")
     with stopped_at(study, "tune_forest"):
         job.run()
-    assert {path.name for path in tmp_path.iterdir()} == set(finished)
+    assert {path.name for path in tmp_path.iterdir() if path.is_dir()} == set(finished)
 
     assert job.run().count() == 1
     assert [job.table(name).head().number for name in finished] == [1] * len(finished)
     assert job.table("tuning").read().count() == 2
     with pytest.raises(ValueError, match="choose another output folder"):
-        study.run_study(spark, "another source", str(tmp_path))
+        replace(job, source="another source").run()
+    with pytest.raises(ValueError, match="choose another output folder"):
+        replace(job, settings=replace(settings, seed=1)).run()
 
 
 def test_saved_model_scores_like_the_original_and_is_never_replaced(spark, city_dir, tmp_path):
@@ -146,3 +150,7 @@ def test_restarted_scoring_stream_ends_like_an_undisturbed_one(spark, city, city
     write_rows(city.changes[700:], CHANGE_SCHEMA, inbox / "2.parquet")
     undisturbed = replay(ReportScores(spark, str(tmp_path / "whole"), model_path), read_changes(spark, city_dir), 1)
     assert sorted(catch_up().collect()) == sorted(undisturbed.collect())
+
+    other_model = shutil.copytree(model_path, tmp_path / "other model")
+    with pytest.raises(ValueError, match="was begun with"):
+        ReportScores(spark, str(tmp_path / "stopped"), str(other_model))
