@@ -46,6 +46,26 @@ def domestic_gap(incidents: DataFrame, min_cases: int = MIN_CASES) -> DataFrame:
     return sides.withColumn("z_score", z_score).drop("arrest_rate")
 
 
+def two_rate_groups(incidents: DataFrame, min_cases: int = MIN_CASES) -> DataFrame:
+    """Divide the types with enough known outcomes into a ``high`` and a ``low`` ``rate_group``.
+
+    Some offenses are recorded mostly because someone was arrested, and others mostly go unsolved. The cut
+    is where the two groups' rates, weighted by their sizes, lie furthest apart (Otsu's method).
+    """
+    known = incidents.dropna(subset=["primary_type", "arrest"])
+    types = known.groupBy("primary_type").agg(total(), arrests(), arrest_rate()).filter(F.col("total") >= min_cases)
+    everything, up_to_here = Window.partitionBy(), Window.orderBy("arrest_rate")
+    low_total, low_arrests = (F.sum(name).over(up_to_here) for name in ("total", "arrests"))
+    high_total = F.sum("total").over(everything) - low_total
+    gap = F.try_divide(F.sum("arrests").over(everything) - low_arrests, high_total) - low_arrests / low_total
+    cut = F.max(F.struct("separation", "arrest_rate")).over(everything)["arrest_rate"]
+    return (
+        types.withColumn("separation", gap * gap * low_total * high_total)
+        .withColumn("rate_group", F.when(F.col("arrest_rate") > cut, "high").otherwise("low"))
+        .drop("arrests", "separation")
+    )
+
+
 def mix_adjusted_arrests(incidents: DataFrame, unit: str, *strata: str) -> DataFrame:
     """Each unit's arrests against those expected if it had the overall rate within every stratum."""
     cells = incidents.dropna(subset=[unit, *strata, "arrest"]).groupBy(unit, *strata).agg(total(), arrests())

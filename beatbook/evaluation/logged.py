@@ -1,9 +1,11 @@
-"""The rows of the prediction log that can be evaluated, each once."""
+"""The rows of the prediction log that can be evaluated, each once, and whether their labels can be trusted."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.operators.keys import without_copies
+from beatbook.functions.outcomes import total
+from beatbook.functions.sums import sums
+from beatbook.operators.keys import once_by_key, without_copies
 
 
 def is_binary(name: str) -> Column:
@@ -21,3 +23,22 @@ def valid_predictions(log: DataFrame) -> DataFrame:
     """Rows with a known label and a chosen class: id, model, prediction and label."""
     valid = log.filter(is_binary("label") & is_binary("prediction"))
     return without_copies(valid, "prediction_id", "model_name", "prediction", "label")
+
+
+def audit_labels(log: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per model, its predictions counted by ``finding``: how their label compares with the incident's outcome.
+
+    Predictions are tallied per incident before the join, so a much-scored incident brings only a few rows.
+    """
+    key = ["incident_id", "model_name", "label"]
+    labels = without_copies(log, "prediction_id", *key).groupBy(key).agg(total())
+    outcomes = once_by_key(incidents, "incident_id", "arrest").withColumn("is_matched", F.lit(True))
+    finding = (
+        F.when(F.col("is_matched").isNull(), "no_incident")
+        .when(F.col("arrest").isNull(), "no_outcome")
+        .when(F.col("label").isNull(), "no_label")
+        .when(F.col("label") == F.col("arrest").cast("int"), "agrees")
+        .otherwise("contradicts")
+    )
+    matched = labels.join(outcomes, "incident_id", "left")
+    return matched.groupBy("model_name", finding.alias("finding")).agg(*sums("total"))

@@ -5,11 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.evaluation import breakdowns, curves
 from beatbook.evaluation.bootstrap import auc_intervals
 from beatbook.evaluation.confusion import classification_metrics
-from beatbook.evaluation.logged import valid_predictions
+from beatbook.evaluation.logged import audit_labels, valid_predictions
 from beatbook.plans.sql_parts import CONFUSION, DISTINCT_INCIDENTS, VALID_SCORES, roc_area
 from beatbook.sources.tables import read_incidents, read_predictions
 
 
+def logged_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the log is fit to judge models by: its labels against the outcomes in the incident table."""
+    return audit_labels(read_predictions(spark, data_dir), read_incidents(spark, data_dir))
+
+
+LOGGED_LABEL_AUDIT_SQL = f"""
+    SELECT model_name,
+           CASE WHEN i.incident_id IS NULL THEN 'no_incident' WHEN arrest IS NULL THEN 'no_outcome'
+                WHEN label IS NULL THEN 'no_label' WHEN label = arrest::INT THEN 'agrees' ELSE 'contradicts'
+           END AS finding,
+           count(*) AS total
+    FROM (SELECT DISTINCT * FROM prediction_log) p LEFT JOIN {DISTINCT_INCIDENTS} i ON i.incident_id = p.incident_id
+    GROUP BY 1, 2"""
+
+
 def confusion_and_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion matrix, accuracy, and precision, recall and F1 weighted by class."""
     return classification_metrics(valid_predictions(read_predictions(spark, data_dir)), ["model_name"])

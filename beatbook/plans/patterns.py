@@ -115,6 +115,21 @@ DOMESTIC_ARREST_GAP_SQL = """
           GROUP BY primary_type HAVING count(*) >= 100)"""
 
 
+def arrest_rate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which types come to light through an arrest and which are reported afterwards, judged by their rates."""
+    return comparisons.two_rate_groups(read_incidents(spark, data_dir))
+
+
+ARREST_RATE_GROUPS_SQL = """
+    WITH types AS (SELECT primary_type, count(*) AS total, avg(arrest::INT) AS arrest_rate FROM incidents
+                   WHERE primary_type IS NOT NULL AND arrest IS NOT NULL GROUP BY 1 HAVING count(*) >= 100),
+         sides AS (SELECT cut, sum(total) AS n, sum(total * arrest_rate) / n AS rate
+                   FROM (SELECT *, unnest((SELECT list(DISTINCT arrest_rate) FROM types)) AS cut FROM types)
+                   GROUP BY cut, arrest_rate > cut),
+         purest AS (SELECT cut FROM sides GROUP BY cut ORDER BY sum(n * rate * (1 - rate)), cut DESC LIMIT 1)
+    SELECT *, if(arrest_rate > (FROM purest), 'high', 'low') AS rate_group FROM types"""
+
+
 def district_adjusted_arrest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair comparison of districts: their arrests against what their types and years predict."""
     incidents = read_incidents(spark, data_dir)
