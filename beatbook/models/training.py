@@ -40,7 +40,7 @@ class TrainingSet:
         """Index and encode the cells.
 
         The layout of the encoded rows depends on their content alone and is checkpointed, so the same rows
-        and seed give the same model on any cluster, whether or not executors are lost on the way.
+        and seed give the same random draws on any cluster, whether or not executors are lost on the way.
         """
         index = collect_at_most(fit_index(cells, WEIGHT), MAX_CATEGORIES, "categories to train on")
         if not index:

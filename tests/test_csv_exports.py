@@ -5,6 +5,7 @@ import gzip
 import random
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -56,6 +57,12 @@ def test_very_long_lines_are_read_whole(spark):
     assert_split_like_python(spark, texts)
 
 
+def test_no_jumble_of_quotes_and_commas_stops_the_reader(spark):
+    starts = ("".join(start) for length in range(7) for start in product('a ,"', repeat=length))
+    lines = lines_of(spark, starts).select(F.concat("line_text", F.repeat(F.lit(","), 2_000)).alias("line_text"))
+    assert len(rows_of(parse_records(lines).select("incident_id"))) == lines.count()
+
+
 @pytest.mark.parametrize(
     ("column", "readings"),
     [

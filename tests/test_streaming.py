@@ -12,9 +12,11 @@ from beatbook.schema import CHANGE_SCHEMA, PREDICTION_SCHEMA
 from beatbook.session import shuffle_partitions
 from beatbook.sources.folders import folder_reader
 from beatbook.sources.tables import read_changes
+from beatbook.storage.table import StoredTable
 from beatbook.streaming.ingest import ExportIngest
 from beatbook.streaming.models import ModelMonitor
 from beatbook.streaming.outcomes import ArrestFollowUps, TypeArrestRates
+from beatbook.streaming.replay import replay
 from beatbook.streaming.reports import BlockBursts, DailyDistrictCounts, WeeklyLocationHotspots
 from tests.support.city import FEED_START, HEADER, City, write_rows
 from tests.support.compare import assert_matches_sql
@@ -50,6 +52,12 @@ def test_restart_loses_nothing_and_counts_nothing_twice(spark, city, city_dir, t
     assert shuffle_partitions(spark) == 8
 
 
+def test_long_stream_stays_right_while_its_tables_are_compacted(spark, city_dir, tmp_path):
+    result = replay(TypeArrestRates(spark, str(tmp_path)), read_changes(spark, city_dir), batches=20)
+    assert_matches_sql(result, STATEMENTS[TypeArrestRates], city_dir)
+    assert StoredTable(spark, f"{tmp_path}/ledger").unused_folders()
+
+
 def test_late_report_joins_two_bursts(spark, tmp_path):
     def deliver(name, hours):
         report = {"change_kind": "insert", "block_address": "1 QUIET WALK"}
