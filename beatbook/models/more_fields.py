@@ -1,18 +1,20 @@
 """An arrest model that also uses location, offense code and beat, which have hundreds of values each."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.draws import DEFAULT_SEED
 from beatbook.models.cells import WEIGHT
-from beatbook.models.model import ArrestModel, prediction
+from beatbook.models.model import prediction
 from beatbook.models.split import hold_out
 from beatbook.models.training import SCORED_ROW_COLUMNS
 from beatbook.schema import FEATURE_COLUMNS
 from beatbook.sources.model_rows import usable_rows
+from beatbook.storage.scratch import materialize
 
 EXTRA_FIELDS = ("location_description", "offense_code", "beat")
 FIELDS = FEATURE_COLUMNS + EXTRA_FIELDS
@@ -35,10 +37,11 @@ def train_and_score_with_more_fields(incidents: DataFrame, seed: int = DEFAULT_S
     """
     rows, holdout = hold_out(usable_rows(incidents, *EXTRA_FIELDS), seed, features=FIELDS)
     if holdout.n_train:
-        scored = ArrestModel(_pipeline(holdout.n_train).fit(holdout.train)).score_cells(rows)
+        rows = _with_log_odds(rows, _pipeline(holdout.n_train).fit(holdout.train), holdout.train)
     else:
-        scored = rows.withColumn("score", F.lit(0.5)).withColumn("prediction", prediction())
-    return scored.select(*SCORED_ROW_COLUMNS)
+        rows = rows.withColumn("log_odds", F.lit(0.0))
+    scored = rows.withColumn("score", 1 / (1 + F.exp(-F.col("log_odds"))))
+    return scored.withColumn("prediction", prediction()).select(*SCORED_ROW_COLUMNS)
 
 
 def _pipeline(n_train: int) -> Pipeline:
@@ -48,3 +51,14 @@ def _pipeline(n_train: int) -> Pipeline:
         maxIter=MAX_ITERATIONS, regParam=PRIOR_STRENGTH / n_train, standardization=False, weightCol=WEIGHT
     )
     return Pipeline(stages=[hasher, regression])
+
+
+def _with_log_odds(rows: DataFrame, model: PipelineModel, cells: DataFrame) -> DataFrame:
+    """Put each value of the cells to the model on its own, and let the rows look their terms up by joins."""
+    intercept = model.stages[-1].intercept
+    values = cells.groupingSets([[name] for name in FIELDS], *FIELDS).count()
+    term = vector_to_array("rawPrediction")[1] - intercept
+    terms = materialize(model.transform(values).select(*FIELDS, term.alias("term")), "terms")
+    for name in FIELDS:
+        rows = rows.join(terms.select(name, F.col("term").alias(f"{name}_term")), name, "left")
+    return rows.withColumn("log_odds", sum((F.zeroifnull(f"{name}_term") for name in FIELDS), F.lit(intercept)))
