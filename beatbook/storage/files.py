@@ -32,6 +32,11 @@ class Location:
         """The bytes stored at and below the path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def make_folder(self) -> str:
+        """Create the folder if it is missing, and return its full address, with the file system's scheme."""
+        self._file_system.mkdirs(self._hadoop_path)
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path)
@@ -69,5 +74,5 @@ class OwnFolder(Location):
 
     def remove_at_exit(self) -> None:
         """Create the folder and have it removed when the application ends."""
-        self._file_system.mkdirs(self._hadoop_path)
+        self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
