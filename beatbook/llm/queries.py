@@ -7,7 +7,7 @@ compare. Where SQL can state a result, a constant beside the query does so in Du
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.llm import bpe, mixing, quality, warc
+from beatbook.llm import bpe, mixing, quality, toxicity, warc
 from beatbook.llm.documents import read_table, row_key
 from beatbook.llm.embeddings import embedding_groups
 from beatbook.llm.labels import training_labels, verdicts
@@ -100,3 +100,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its group of fingerprints at most three bits apart."""
     return simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learnt from the labels that are not held out."""
+    model = trained_toxicity_model(spark, data_dir)
+    return verdicts(read_table(spark, data_dir, "documents"), model.score(), toxicity.THRESHOLD)
+
+
+def trained_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The standard model, trained on the folder's documents whose labels are not held out."""
+    labels = training_labels(read_table(spark, data_dir, "labels"), "toxic")
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
