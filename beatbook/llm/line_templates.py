@@ -44,8 +44,10 @@ class TemplateRules:
             raise ValueError("need min_documents >= 2, leading_tokens >= 0 and 0 < similarity <= 1")
 
 
-def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Remove from ``text`` every line that follows a recurring template, and add their number, ``n_dropped_lines``.
+def drop_template_lines(
+    docs: DataFrame, rules: TemplateRules = TemplateRules(), count_as: str | None = "n_dropped_lines"
+) -> DataFrame:
+    """Remove from ``text`` every line that follows a recurring template, and add their number unless that is unnamed.
 
     Lines end at ``\\n``, and the others stay byte for byte. Blank lines always stay, and a line of nothing but fields
     is not masked, so a table of numbers is no template. Copies of a text count once, which leaves them to document
@@ -57,11 +59,9 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    return unpacked(
-        rows,
-        text=F.when(F.col("dropped").isNull(), F.col("text")).otherwise(_once(F.split("text", "\n"), remaining)),
-        n_dropped_lines=F.coalesce(F.array_size("dropped"), F.lit(0)),
-    )
+    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(_once(F.split("text", "\n"), remaining))
+    count = {count_as: F.zeroifnull(F.array_size("dropped"))} if count_as else {}
+    return unpacked(rows, text=text, **count)
 
 
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
