@@ -46,8 +46,10 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     """The `packed` rows again. A given column takes the place of an own one with its name, or else comes last."""
+    # Computed in the same step as the own columns, a value could take one of them for a working column of that name.
+    computed = rows.select("row", F.struct(*(value.alias(name) for name, value in columns.items())).alias("given"))
     own = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    return rows.select(*(own | {name: value.alias(name) for name, value in columns.items()}).values())
+    return computed.select(*(own | {name.lower(): F.col("given")[name].alias(name) for name in columns}).values())
 
 
 def one_per_key(rows: DataFrame, tie_break: Column | str = "key") -> DataFrame:
