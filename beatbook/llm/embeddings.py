@@ -125,10 +125,14 @@ def _verified_links(tiles: pa.RecordBatch, min_cosine: float, hashing: CrossPoly
         hosts = np.flatnonzero(at_home[start:end])
         host, guest = np.nonzero(units[hosts] @ units.T >= min_cosine)
         host, guest = start + hosts[host], start + guest
-        in_tile = block[host] + block[guest] == low[start] + high[start]
-        pairs = np.stack([host, guest])[:, in_tile & (~at_home[guest] | (node[host] < node[guest]))]
-        for earlier in range(table[start] if pairs.size else 0):
-            pairs = pairs[:, ~_meet(*codes[pairs, earlier])]
+        pairs = np.stack([host, guest])[:, (host != guest) & (block[host] + block[guest] == low[start] + high[start])]
+        if not pairs.size:
+            continue
+        # Two vectors that visit each other meet in both homes, and the lower node's home counts.
+        pairs = pairs[:, np.less(*node[pairs]) | ~_visits(*codes[pairs, table[start]])]
+        for earlier in range(table[start]):
+            of_host, of_guest = codes[pairs, earlier]
+            pairs = pairs[:, ~(_visits(of_host, of_guest) | _visits(of_guest, of_host))]
         found.append(pairs)
 
     pairs = np.hstack(found)
@@ -139,9 +143,9 @@ def _verified_links(tiles: pa.RecordBatch, min_cosine: float, hashing: CrossPoly
     return pa.record_batch([linked, others, gained], ["node", "other", "gained"])
 
 
-def _meet(probes: np.ndarray, other_probes: np.ndarray) -> np.ndarray:
-    """Whether one vector of each pair visits the other's home."""
-    return ((probes == other_probes[:, :1]) | (other_probes == probes[:, :1])).any(axis=1)
+def _visits(probes: np.ndarray, other_probes: np.ndarray) -> np.ndarray:
+    """Whether the first vector of each pair visits the other's home."""
+    return (probes == other_probes[:, :1]).any(axis=1)
 
 
 def _unit_vectors(vectors: np.ndarray) -> np.ndarray:
