@@ -57,7 +57,7 @@ class Tokenizer:
             "merged_ids": [ids[left + right] for left, right in merges],
             "added": added,
         }
-        spelled = {token_id: bytes(map(byte_of.get, token)) for token, token_id in ids.items() if byte_of.keys() >= {*token}}
+        spelled = {ids[token]: bytes(map(byte_of.get, token)) for token in ids if token.encode() not in added}
         spelled |= {token_id: content for content, token_id in added.items()}
         token_bytes = pa.array([spelled.get(token_id, b"") for token_id in range(max(spelled) + 2)], pa.binary())
         return cls(spark.sparkContext.broadcast(rules), spark.sparkContext.broadcast(token_bytes))
@@ -119,10 +119,11 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids per text."""
         data, offsets = byte_layout(texts)
-        matches = (match.span() for bounds in pairwise(offsets) for match in self._added_pattern.finditer(data, *bounds))
-        word_offsets = _word_offsets(data, offsets, list(matches))
+        added = [match.span() for bounds in pairwise(offsets) for match in self._added_pattern.finditer(data, *bounds)]
+        word_offsets = _word_offsets(data, offsets, added)
         words = binary_array(data, word_offsets).dictionary_encode()
-        ids, id_offsets = byte_layout(pa.array(map(self._word_ids, words.dictionary.to_pylist()), pa.binary()).take(words.indices))
+        merged = pa.array(map(self._word_ids, words.dictionary.to_pylist()), pa.binary())
+        ids, id_offsets = byte_layout(merged.take(words.indices))
         return pa.ListArray.from_arrays(id_offsets[np.searchsorted(word_offsets, offsets)] // 4, ids.view(np.int32))
 
     def _word_ids(self, word: bytes) -> bytes:
@@ -131,7 +132,7 @@ class _Encoder:
         return self._short_word_ids(word) if len(word) <= _SHORT_WORD_BYTES else self._merge_by_heap(word)
 
     def _merge_by_scanning(self, word: bytes) -> bytes:
-        """``ranks[i]`` is the rank of the boundary after part i. The lowest goes, and its neighbours are ranked anew."""
+        """``ranks[i]`` ranks the boundary after part i. The lowest goes, and its neighbours are ranked anew."""
         rank, merged_ids = self._rank, self._merged_ids
         parts = [self._byte_ids[byte] for byte in word]
         ranks = [rank(left << 32 | right, _NO_MERGE) for left, right in pairwise(parts)]

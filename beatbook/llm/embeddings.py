@@ -74,7 +74,8 @@ def _vector_groups(rows: DataFrame, min_cosine: float, hashing: CrossPolytope, b
     def verify(tiles: pa.RecordBatch) -> pa.RecordBatch:
         return _verified_links(tiles, min_cosine, hashing)
 
-    members = _members_of_shared_buckets(nodes, hashing).join(nodes.select("node", "copies", "embedding", "codes"), "node")
+    payloads = nodes.select("node", "copies", "embedding", "codes")
+    members = _members_of_shared_buckets(nodes, hashing).join(payloads, "node")
     links = stored(map_tiles(members, _BUCKET, verify, "node bigint, other bigint, gained bigint", block_rows), "links")
     gained = links.groupBy("node").agg(F.sum("gained").alias("gained"))
     n_links = F.col("copies") - 1 + F.coalesce("gained", F.lit(0))

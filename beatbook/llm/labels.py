@@ -17,9 +17,10 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
 
     Rows without an id or with a label other than 0 or 1 are ignored, and so are ids whose labels disagree.
     """
-    usable = labels.filter(F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", F.col(column).cast("int").alias("given"))
-    votes = usable.filter(F.col("given").isin(0, 1)).groupBy("doc_id")
-    return votes.agg(F.min("given").alias("label"), F.max("given").alias("highest")).filter("label = highest").drop("highest")
+    given = F.col(column).cast("int")
+    usable = labels.filter(F.col("doc_id").isNotNull() & ~held_out() & given.isin(0, 1))
+    votes = usable.groupBy("doc_id").agg(F.min(given).alias("label"), F.max(given).alias("highest"))
+    return votes.filter(F.col("label") == F.col("highest")).drop("highest")
 
 
 def verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:

@@ -31,7 +31,7 @@ _LEAST_QUALITY = 0.01
 
 @dataclass(frozen=True)
 class Recipe:
-    """The sources share ``total`` times the corpus's size by their ``weights``, each up to ``max_epochs`` times its own.
+    """Sources share ``total`` times the corpus's size by ``weights``, each up to ``max_epochs`` times its own size.
 
     Weights are given by source, with 0 for those not named, or as a pattern that repeats over the sources in code
     point order. Null is a source of its own and comes last.
@@ -118,8 +118,7 @@ def _allocated(
     planned = join_on(rows, F.broadcast(sources), ["source"], "inner")
 
     def with_copies(rows: DataFrame, tied_before: Column) -> DataFrame:
-        place = F.struct("key", "size", tied_before.cast("bigint").alias("tied"))
-        cut = F.struct(F.col("cut_key").alias("key"), F.col("cut_size").alias("size"), F.col("tied_taken").alias("tied"))
+        place, cut = F.struct("key", "size", tied_before.cast("bigint")), F.struct("cut_key", "cut_size", "tied_taken")
         copies = F.col("epochs") + (place < cut).cast("int")
         return rows.select("row", "size", "source_size", "target", copies.alias("copies"))
 

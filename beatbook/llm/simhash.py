@@ -69,7 +69,7 @@ class Ring:
         ]
 
     def chain_checks(self) -> list[tuple[np.ndarray, int]]:
-        """For each budget short of the full one: the longest chain's mask for each of the `patterns`, and the budget."""
+        """Each budget short of the full one, after the mask of its longest chain for each of the `patterns`."""
         starts = [start for start, _ in self.patterns()]
         return [
             (np.array([self.mask(start, self.longest_chain(budget)) for start in starts], np.uint64), budget)

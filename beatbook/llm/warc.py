@@ -182,7 +182,8 @@ def _record_row(record: Record) -> dict:
         digest = hashlib.sha256(record.payload).hexdigest()
         return row | {"payload": record.payload, "payload_bytes": len(record.payload), "payload_digest": digest}
     stated = re.fullmatch("sha256:([0-9a-f]{64})", fields.get("warc-payload-digest", "").lower())
-    return row | {"payload_bytes": _number(record.http_fields.get("content-length")), "payload_digest": stated and stated[1]}
+    size = _number(record.http_fields.get("content-length"))
+    return row | {"payload_bytes": size, "payload_digest": stated and stated[1]}
 
 
 def _number(text: str | None) -> int | None:

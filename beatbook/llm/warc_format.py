@@ -124,5 +124,5 @@ def _verify(content: bytes, labelled_digest: str | None, what: str) -> None:
         digest = hashlib.new(algorithm.replace("-", ""), content).digest()
     except (ValueError, TypeError) as error:
         raise DamagedRecord(f"unknown digest algorithm {algorithm!r}") from error
-    if stated.rstrip("=") != digest.hex() and stated.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
+    if stated != digest.hex() and stated.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
         raise DamagedRecord(f"the {what} does not match its digest")

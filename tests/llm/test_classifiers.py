@@ -68,7 +68,8 @@ def test_junk_of_several_kinds_is_told_from_prose(spark):
     rows = [(no, text, 1) if no % 5 else (no, chance.choice(JUNK)(text), 0) for no, text in enumerate(texts)]
     rows = with_odd_rows([*rows, (-99, prose(chance, 100_000), None)])
     docs = with_clashing_columns(documents(spark, rows, SCHEMA))
-    examples = docs.select("doc_id", text_statistics().alias("statistics")).join(training_labels(docs, "label"), "doc_id")
+    examples = training_labels(docs, "label").join(docs.drop("label"), "doc_id")
+    examples = examples.withColumn("statistics", text_statistics())
     assert_held_out_rows_are_right(rows_of(verdicts(docs, fit_quality(examples).score(), 0.3)), rows)
 
 
@@ -84,7 +85,8 @@ def test_quality_score_is_the_posterior_of_two_shrunken_gaussians(spark):
 
     def density(own):
         trust = 0.8 * len(own) / (len(own) + width)
-        covariance = 0.9 * (trust * np.cov(own.T, bias=True) + (1 - trust) * pooled) + np.diag(0.1 * np.diag(pooled) + 1e-4)
+        blended = trust * np.cov(own.T, bias=True) + (1 - trust) * pooled
+        covariance = 0.9 * blended + np.diag(0.1 * np.diag(pooled) + 1e-4)
         gaps = np.array(points) - own.mean(axis=0)
         distances = (gaps @ np.linalg.inv(covariance) * gaps).sum(axis=1)
         return (len(own) + 1) * np.exp(-distances / 2) / math.sqrt(np.linalg.det(covariance))

@@ -6,7 +6,6 @@ from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from beatbook.llm.batches import portions, whole_groups
 from beatbook.llm.components import components
@@ -30,7 +29,7 @@ def test_chain_hub_and_scattered_links_in_one_task_or_many(spark, links_per_task
 
 
 def test_tiles_are_small_and_hold_every_pair_of_a_bucket_once(spark):
-    members = spark.range(100).select(F.lit(0).alias("bucket"), F.col("id").alias("node"), F.lit(100).alias("bucket_size"))
+    members = spark.range(100).selectExpr("0 AS bucket", "id AS node", "100 AS bucket_size")
     schema = "bucket int, node bigint, block int, low_block int, high_block int"
     tiled = rows_of(map_tiles(members, ["bucket"], lambda tiles: tiles, schema, block_rows=10))
     tiles = plain.grouped(tiled, lambda row: tuple(row[name] for name in TILE))

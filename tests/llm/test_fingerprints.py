@@ -17,7 +17,8 @@ from tests.support.compare import rows_of
 
 def levels(texts, number):
     """Per level, the start, length and name of each phrase of one of the texts."""
-    own = ([values[level.text == number].tolist() for values in level[1:]] for level in parse(pa.array(texts, pa.string())))
+    parsed = parse(pa.array(texts, pa.string()))
+    own = ([values[level.text == number].tolist() for values in level[1:]] for level in parsed)
     return [phrases for columns in own if (phrases := list(zip(*columns)))]
 
 

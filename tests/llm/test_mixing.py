@@ -27,7 +27,8 @@ def assert_near_targets(found):
 def test_excess_is_shared_again_until_no_source_is_above_its_limit():
     # Of 1,500 words, B can take 20 and the null source 380; b then reaches 600, and the 500 left go to a.
     assert RECIPE.targets({"a": 500, None: 190, "b": 300, "B": 10}) == {"B": 20, "a": 500, "b": 600, None: 380}
-    assert Recipe({"a": 1, "b": 3}, total=9, max_epochs=1.5).targets({"a": 10, "b": 0, "c": 5}) == {"a": 15, "b": 0, "c": 0}
+    greedy = Recipe({"a": 1, "b": 3}, total=9, max_epochs=1.5)
+    assert greedy.targets({"a": 10, "b": 0, "c": 5}) == {"a": 15, "b": 0, "c": 0}
     assert list(RECIPE.targets(dict.fromkeys(["\U0001d400", None, "Ａ", ""], 1))) == ["", "Ａ", "\U0001d400", None]
 
 

@@ -33,7 +33,8 @@ def write_corpus(folder, docs):
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "accuracy"), [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.93)]
+    ("query", "column", "accuracy"),
+    [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.93)],
 )
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir, query, column, accuracy):
     found = plain.by_key(rows_of(query(spark, sample_dir)), "doc_id")

@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -23,7 +24,7 @@ def assert_sorted_with_prefixes(content):
     expected = sorted(range(len(content)), key=lambda start: content[start:])
     order = suffix_array(data)
     assert order.tolist() == expected
-    shared = [len(os.path.commonprefix([content[a:], content[b:]])) for a, b in zip([len(content), *expected], expected)]
+    shared = [len(os.path.commonprefix([content[a:], content[b:]])) for a, b in pairwise([len(content), *expected])]
     assert permuted_common_prefixes(data, order)[order].tolist() == shared
 
 

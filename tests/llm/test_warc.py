@@ -52,8 +52,8 @@ def test_payloads_come_back_and_each_record_is_a_gzip_member(spark, tmp_path):
     assert sum(row["records"] for row in written) == len(records)
     assert sum(row["bytes"] for row in written) == sum(path.stat().st_size for path in folder.iterdir())
 
-    originals = {row["page_id"]: row["payload"] for row in records}
-    payloads = ((row["page_id"], row["payload"] if row["refers_to"] is None else originals[row["refers_to"]]) for row in records)
+    originals = {row["page_id"]: row["payload"] for row in records if row["page_id"] is not None}
+    payloads = ((row["page_id"], originals.get(row["refers_to"], row["payload"])) for row in records)
     assert Counter(payloads) == Counter((page_id, (html or "").encode()) for page_id, _, html in PAGES)
     for row in records:
         archive = (folder / row["archive"].rpartition("/")[2]).read_bytes()
