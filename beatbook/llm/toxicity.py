@@ -133,7 +133,9 @@ def _telling_grams(examples: DataFrame, settings: ToxicitySettings) -> list[Row]
         for batch in batches:
             yield from _grams_of_words(batch, settings.gram_sizes)
 
-    grams = counted.mapInArrow(cut_up, "gram string, clean bigint, toxic bigint")
+    # Spark sizes tasks by their input, and a word gives some thirty n-grams.
+    spread = counted.repartition(examples.sparkSession.sparkContext.defaultParallelism)
+    grams = spread.mapInArrow(cut_up, "gram string, clean bigint, toxic bigint")
     counts = stored(grams.groupBy("gram").agg(*sums("clean", "toxic")), "grams")
     totals = counts.agg(*sums("clean", "toxic")).first().asDict()
     if not all(totals.values()):
