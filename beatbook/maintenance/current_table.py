@@ -32,10 +32,7 @@ def newer_versions(
     ``replaced`` is the stored version that each one displaces, with the ``remembered`` columns, or null.
     """
     stored_columns = ["last_change_id", "is_deleted", *remembered]
-    # Any change displaces a first version, so those are read only if something of them is to be remembered.
-    among = None if remembered else F.col("last_change_id").isNotNull()
-    found = table.lookup(changes, stored_columns, among)
-    stored = found.select("incident_id", F.struct(*stored_columns).alias("replaced"))
+    stored = table.lookup(changes, stored_columns).select("incident_id", F.struct(*stored_columns).alias("replaced"))
     stored_id = F.col("replaced.last_change_id")
     return (
         deciding_changes(changes, columns)
@@ -53,13 +50,12 @@ class CurrentIncidents:
 
     def start_from(self, incidents: DataFrame) -> None:
         """Store the incidents that the feed starts from, unless an earlier run has."""
-        if self._table.is_blank():
-            self._table.upsert(first_versions(incidents, _RECORD_COLUMNS))
+        self._table.create_from(first_versions(incidents, _RECORD_COLUMNS))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes in one step. Batches may overlap, repeat and come in any order.
 
-        Only the changed incidents are written, and only three narrow columns of those changed before are read.
+        Only the id ranges that hold a changed incident are read and written.
         """
         self._table.upsert(newer_versions(self._table, changes, _RECORD_COLUMNS).drop("replaced"))
 

@@ -29,15 +29,14 @@ class ArrestSummary:
 
     def start_from(self, incidents: DataFrame) -> None:
         """Count the incidents that the feed starts from, unless an earlier run has."""
-        if self._ledger.is_blank():
-            self._ledger.upsert(self._first_entries(incidents))
+        self._ledger.create_from(self._first_entries(incidents))
         self._catch_up()
 
     def start_empty(self, like: DataFrame) -> None:
         """Begin with no incidents, unless an earlier run has begun. ``like`` only lends its column types."""
         entries = self._first_entries(like)
         self._ledger.create(entries.schema)
-        self._summary.create(self._added_up(self._adjustments(entries)).schema)
+        self._summary.create(self._added_up(self._adjustments(entries)).schema, ledger_version=1)
 
     def apply(self, changes: DataFrame) -> None:
         """Take in a batch of changes. Batches may overlap, repeat and come in any order."""
@@ -56,10 +55,9 @@ class ArrestSummary:
 
     def _catch_up(self) -> None:
         head, ledger_version = self._summary.head(), self._ledger.version()
-        taken_in = head.note.get("ledger_version", 0)
-        if taken_in == ledger_version:
+        if head.note.get("ledger_version", 0) == ledger_version:
             return
-        counts = self._adjustments(self._ledger.upserted_between(taken_in, ledger_version))
+        counts = self._adjustments(self._ledger.last_upserted())
         if head.folders:
             counts = counts.unionByName(self._summary.read())
         self._summary.replace(self._added_up(counts), ledger_version=ledger_version)

@@ -86,9 +86,9 @@ class ArrestModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model with its indexes at a path that holds none yet. It appears whole or not at all."""
-        folder = OwnFolder(spark, path, "pipeline")
+        folder = OwnFolder.within(spark, path, "pipeline")
         self.pipeline.save(folder.path)
-        Location(spark, path).child(_POINTER).create_text(folder.path.rpartition("/")[2])
+        Location(spark, path).child(_POINTER).create_text(folder.name)
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:

@@ -28,6 +28,17 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
 
+    def first_line(self, max_bytes: int = 4096) -> str:
+        """The start of a text file, up to its first line break. A compressed file is unpacked."""
+        hadoop = self._spark._jvm.org.apache.hadoop
+        codec = hadoop.io.compress.CompressionCodecFactory(self._file_system.getConf()).getCodec(self._hadoop_path)
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(max_bytes)).decode("utf-8-sig", "replace").partition("\n")[0].rstrip("\r")
+        finally:
+            stream.close()
+
     def size(self) -> int:
         """The bytes stored at and below the path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -63,16 +74,28 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A new folder with a unique name. It is the only kind of path that the library ever removes."""
+    """A folder that this run has made. It is the only kind of path that the library ever removes."""
+
+    @classmethod
+    def within(cls, spark: SparkSession, parent: str, purpose: str) -> "OwnFolder":
+        """A new folder with a unique name."""
+        return cls(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
 
-    def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+    def child(self, name: str) -> "OwnFolder":
+        """A folder that this run has written inside this one."""
+        return OwnFolder(self._spark, f"{self.path}/{name}")
 
     def remove(self) -> None:
         """Remove the folder and what this run wrote into it."""
         self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
     def remove_at_exit(self) -> None:
-        """Create the folder and have it removed when the application ends."""
+        """Create the folder if it is missing, and have it removed when the application ends."""
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)

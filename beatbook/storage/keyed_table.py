@@ -1,89 +1,112 @@
-"""A stored table with one row per key that takes upserts without being rewritten."""
+"""A stored table with one row per key, partitioned into ranges so that a batch costs only the ranges it touches."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from beatbook.operators.keys import join_on, latest_per
+from beatbook.functions.search import place_among, whole_numbers
+from beatbook.operators.keys import join_on
+from beatbook.storage.scratch import materialize, scratch_scope
 from beatbook.storage.table import Commit, StoredTable
 
+ROWS_PER_RANGE_SETTING = "spark.beatbook.rowsPerRange"
+DEFAULT_ROWS_PER_RANGE = 2_000_000
+
 _COMMIT_NO = "_commit_no"
+_RANGE = "range_start"
+_LOWEST = -(2**63)
 
 
 class KeyedTable:
-    """A base folder plus one folder per upsert; for each key the row written last is in force.
+    """One folder per range of ``position``, a whole number that follows from the key; by default its first column.
 
-    An upsert costs what its own rows cost. After ``max_upserts`` of them the folders are folded together,
-    and into the base only when they have grown to its size, so a large table is rarely rewritten.
-    Nulls in a key equal each other.
+    An upsert rewrites the ranges that its rows fall into, so a read is a plain scan. One key in `rowsPerRange`, chosen
+    by its hash, starts a new range. Ranges thus keep their size as the table grows, however positions are spread.
+    Nulls in a key equal each other, and a null position lies in the first range.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_upserts: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], position: Column | None = None):
         self.files = StoredTable(spark, path)
         self.key = list(key)
-        self.max_upserts = max_upserts
+        self._position = (F.col(self.key[0]) if position is None else position).cast("bigint")
 
     def version(self) -> int:
         """A number that rises with every write; 0 before the table is created."""
         return self.files.head().number
 
-    def is_blank(self) -> bool:
-        """Whether no upsert has been completed yet."""
-        return not self.files.head().folders
-
     def create(self, schema: StructType) -> None:
         """Make the table readable, with no rows, unless it exists."""
         self.files.create(StructType([*schema.fields, StructField(_COMMIT_NO, LongType())]))
 
+    def create_from(self, rows: DataFrame) -> None:
+        """Make the table from rows with distinct keys, unless it exists. The keys are read once beforehand."""
+        if not self.files.exists():
+            self._merge(rows)
+
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows, of which there must be at most one per key. Repeating it changes nothing."""
-        head = self.files.head()
-        if len(head.folders) > self.max_upserts:
-            head = self._compact(head)
-        stamped = rows.withColumn(_COMMIT_NO, F.lit(head.number + 1).cast("bigint"))
-        folder = self.files.write_folder(stamped)
-        self.files.commit(head, stamped.schema, [*head.folders, folder], upserted=folder)
+        with scratch_scope():
+            self._merge(materialize(rows, "upsert"))
 
     def read(self) -> DataFrame:
-        """The rows in force. While the upserts are small enough to broadcast, the base is not shuffled."""
-        return self._in_force(self.files.head()).drop(_COMMIT_NO)
+        """The rows in force."""
+        return self.files.read().drop(_COMMIT_NO)
 
-    def lookup(self, keys: DataFrame, columns: Sequence[str], among: Column | None = None) -> DataFrame:
-        """The key and the named columns of the rows in force that match ``keys``, which may hold part of the key.
+    def read_between(self, lowest: int, highest: int) -> DataFrame:
+        """The rows of the ranges that can hold a position from ``lowest`` to ``highest``."""
+        head = self.files.head()
+        ranges = pairwise([*_bounds(head), 2**63])
+        return self._read(head, {start for start, end in ranges if start <= highest and lowest < end}).drop(_COMMIT_NO)
+
+    def lookup(self, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The key and the named columns of the rows with the given keys. Only their ranges are read."""
+        head = self.files.head()
+        starts = _bounds(head)
+        if len(starts) > 1:
+            starts = keys.agg(F.collect_set(self._range_among(starts))).first()[0]
+        stored = self._read(head, set(starts)).select(*self.key, *columns)
+        return join_on(stored, keys.select(self.key).distinct(), self.key, "left_semi")
+
+    def last_upserted(self) -> DataFrame:
+        """The rows that the newest write added or replaced."""
+        head = self.files.head()
+        written = self.files.read_folders(head, head.note.get("written", []))
+        return written.filter(F.col(_COMMIT_NO) == head.number).drop(_COMMIT_NO)
 
-        ``among`` lets the scan skip rows. Once it holds for a key, it must hold for all its later versions.
-        """
-        given = [name for name in self.key if name in keys.columns]
+    def _merge(self, rows: DataFrame) -> None:
         head = self.files.head()
-        stored = self.files.read_folders(head, head.folders)
-        versions = (stored if among is None else stored.filter(among)).select(*self.key, *columns, _COMMIT_NO)
-        wanted = join_on(versions, keys.select(given).distinct(), given, "left_semi")
-        if len(head.folders) > 1:
-            wanted = latest_per(wanted, self.key, [_COMMIT_NO])
-        return wanted.drop(_COMMIT_NO)
-
-    def upserted_between(self, after: int, up_to: int) -> DataFrame:
-        """All rows upserted after one version and up to another, including those replaced since."""
-        commits = [self.files.commit_numbered(number) for number in range(after + 1, up_to + 1)]
-        folders = [commit.note["upserted"] for commit in commits if "upserted" in commit.note]
-        return self.files.read_folders(self.files.commit_numbered(up_to), folders).drop(_COMMIT_NO)
-
-    def _in_force(self, head: Commit) -> DataFrame:
-        base = self.files.read_folders(head, head.folders[:1])
-        if len(head.folders) <= 1:
-            return base
-        upserts = self.files.read_folders(head, head.folders[1:])
-        untouched = join_on(base, upserts.select(self.key), self.key, "left_anti")
-        return untouched.unionByName(latest_per(upserts, self.key, [_COMMIT_NO]))
-
-    def _compact(self, head: Commit) -> Commit:
-        base_size, *upsert_sizes = (self.files.location.child(folder).size() for folder in head.folders)
-        if sum(upsert_sizes) >= base_size:
-            kept, rows = [], self._in_force(head)
-        else:
-            upserts = self.files.read_folders(head, head.folders[1:])
-            kept, rows = head.folders[:1], latest_per(upserts, self.key, [_COMMIT_NO])
-        self.files.commit(head, rows.schema, [*kept, self.files.write_folder(rows)])
-        return self.files.head()
+        rows_per_range = int(self.files.spark.conf.get(ROWS_PER_RANGE_SETTING, str(DEFAULT_ROWS_PER_RANGE)))
+        starts_range = F.xxhash64(*self.key) % rows_per_range == 0
+        found = rows.agg(
+            F.collect_set(self._range_among(_bounds(head))), F.collect_set(F.when(starts_range, self._position))
+        )
+        touched, new_starts = map(set, found.first())
+        if head.number and not touched:
+            return
+
+        merged = rows.withColumn(_COMMIT_NO, F.lit(head.number + 1).cast("bigint"))
+        untouched = [folder for folder in head.folders if _start_of(folder) not in touched]
+        if len(untouched) < len(head.folders):
+            unchanged = join_on(self._read(head, touched), rows.select(self.key), self.key, "left_anti")
+            merged = merged.unionByName(unchanged)
+        ranged = merged.withColumn(_RANGE, self._range_among(sorted(touched | new_starts) or [_LOWEST]))
+        gathered = ranged.hint("rebalance", _RANGE).sortWithinPartitions(_RANGE, *self.key)
+        written = self.files.write_folders(gathered, _RANGE)
+        self.files.commit(head, merged.schema, untouched + written, written=written)
+
+    def _range_among(self, starts: Sequence[int]) -> Column:
+        return whole_numbers(starts)[place_among(starts, self._position)]
+
+    def _read(self, head: Commit, starts: Collection[int]) -> DataFrame:
+        return self.files.read_folders(head, [folder for folder in head.folders if _start_of(folder) in starts])
+
+
+def _bounds(head: Commit) -> list[int]:
+    return sorted({_LOWEST, *map(_start_of, head.folders)})
+
+
+def _start_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

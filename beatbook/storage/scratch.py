@@ -24,7 +24,7 @@ _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope",
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. It also becomes MLlib's checkpoint folder if none is set.
 
-    Only a local session may do without the setting; it gets a temporary folder.
+    Only a local session may do without the setting; it gets a temporary folder, which is removed at exit.
     """
     context = spark.sparkContext
     with _lock:
@@ -32,17 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not named and not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(named or f"file://{tempfile.mkdtemp(prefix='beatbook-')}")
+            context.setCheckpointDir(named or _until_exit(spark, f"file://{tempfile.gettempdir()}"))
         return named or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh path that lasts until the enclosing `scratch_scope`, or else the application, ends."""
-    folder = OwnFolder(spark, _application_folder(spark), purpose)
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
-    return folder.path
+    return _in_scope(OwnFolder.within(spark, _application_folder(spark), purpose)).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -55,7 +51,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but through a Spark checkpoint, which keeps the partitions and their order as they are."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    # Spark has just made this folder, and by default would leave it behind for good.
+    folder = OwnFolder(rows.sparkSession, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    _in_scope(folder).remove_at_exit()
+    return saved
 
 
 @contextmanager
@@ -76,7 +76,17 @@ def _application_folder(spark: SparkSession) -> str:
         parent = shared_folder(spark)
         key = (spark.sparkContext.applicationId, parent)
         if key not in _application_folders:
-            folder = OwnFolder(spark, parent, "beatbook")
-            folder.remove_at_exit()
-            _application_folders[key] = folder.path
+            _application_folders[key] = _until_exit(spark, parent)
         return _application_folders[key]
+
+
+def _until_exit(spark: SparkSession, parent: str) -> str:
+    folder = OwnFolder.within(spark, parent, "beatbook")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def _in_scope(folder: OwnFolder) -> OwnFolder:
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder

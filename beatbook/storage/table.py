@@ -4,11 +4,12 @@ Spark's overwrite mode deletes the old files before the new ones are complete, s
 half way leaves nothing to read, and a job cannot read the table it replaces. Here every write goes to
 a new folder and then adds a small commit file that lists the folders in force::
 
-    table/write_id=w3f.../part-*.parquet
+    table/write_id=w-3f.../part-*.parquet
     table/_commits/0000000002.json
 
-Readers follow the newest commit. Nothing is deleted; `StoredTable.unused_folders` tells a retention
-job what may go. A table has one writer at a time.
+Readers follow the newest commit. A writer removes the folders that it wrote itself some commits after it has
+replaced them, so a long-running stream does not pile them up. What earlier runs left is never removed;
+`StoredTable.unused_folders` lists it for a retention job. A table has one writer at a time.
 """
 
 import json
@@ -20,7 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatbook.storage.files import Location
+from beatbook.storage.files import Location, OwnFolder
+
+KEPT_COMMITS_SETTING = "spark.beatbook.keptCommits"
+DEFAULT_KEPT_COMMITS = 10
 
 _WRITE_ID = "write_id"
 
@@ -43,6 +47,9 @@ class StoredTable:
         self.location = Location(spark, path)
         self._commits = self.location.child("_commits")
         self._newest_seen = Commit()
+        # The folders written through this object, and the last commit that listed each.
+        self._own: dict[str, OwnFolder] = {}
+        self._last_listed: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -66,14 +73,14 @@ class StoredTable:
         return Commit(**json.loads(self._commit_file(number).read_text()))
 
     def read(self) -> DataFrame:
-        """The rows in force. The DataFrame stays valid while later writes go on."""
+        """The rows in force. The DataFrame stays valid through as many later writes as commits are kept."""
         head = self.head()
         return self.read_folders(head, head.folders)
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, **note) -> None:
         """Make the table readable, with no rows, unless it exists."""
         if not self.exists():
-            self.commit(Commit(), schema, [])
+            self.commit(Commit(), schema, [], **note)
 
     def replace(self, rows: DataFrame, **note) -> None:
         """Make the rows the table's whole content."""
@@ -99,9 +106,17 @@ class StoredTable:
 
     def write_folder(self, rows: DataFrame) -> str:
         """Write rows to a new folder of the table. Readers see it only once a commit lists it."""
-        folder = f"{_WRITE_ID}={_new_write_id()}"
-        rows.write.parquet(f"{self.location.path}/{folder}")
-        return folder
+        folder = self._new_folder()
+        rows.write.parquet(folder.path)
+        return folder.name
+
+    def write_folders(self, rows: DataFrame, column: str) -> list[str]:
+        """Like `write_folder`, with an inner folder for each value of ``column``."""
+        outer = self._new_folder()
+        rows.write.partitionBy(column).parquet(outer.path)
+        inner = {f"{outer.name}/{name}": outer.child(name) for name in outer.names() if "=" in name}
+        self._own |= inner
+        return list(inner)
 
     def read_folders(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         """The rows of some of the table's folders, in the schema of ``commit``."""
@@ -109,12 +124,30 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written at {self.location.path}")
         schema = StructType.fromJson(commit.schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*(f"{self.location.path}/{folder}" for folder in folders)).select(schema.names)
+        quoted = [f"`{name.replace('`', '``')}`" for name in schema.names]
+        return reader.parquet(*(f"{self.location.path}/{folder}" for folder in folders)).select(quoted)
 
     def commit(self, after: Commit, schema: StructType, folders: Sequence[str], **note) -> None:
         """Put the folders in force. Fails if another writer has committed since ``after``."""
         commit = Commit(after.number + 1, schema.jsonValue(), list(folders), note)
         self._commit_file(commit.number).create_text(json.dumps(asdict(commit)))
+        self._expire(commit)
+
+    def _new_folder(self) -> OwnFolder:
+        folder = OwnFolder.within(self.spark, self.location.path, f"{_WRITE_ID}=w")
+        self._own[folder.name] = folder
+        return folder
+
+    def _expire(self, newest: Commit) -> None:
+        """Remove the own folders that none of the kept commits lists."""
+        kept = int(self.spark.conf.get(KEPT_COMMITS_SETTING, str(DEFAULT_KEPT_COMMITS)))
+        listed = {name for folder in newest.folders for name in (folder, folder.partition("/")[0])}
+        for name in list(self._own):
+            if name in listed:
+                self._last_listed[name] = newest.number
+            elif self._last_listed.setdefault(name, newest.number) <= newest.number - kept:
+                self._own.pop(name).remove()
+                del self._last_listed[name]
 
     def _commit_file(self, number: int) -> Location:
         return self._commits.child(f"{number:010d}.json")
@@ -122,10 +155,9 @@ class StoredTable:
     def _data_folders(self) -> list[str]:
         folders = []
         for name in self.location.names():
-            if name.startswith(f"{_WRITE_ID}="):
-                folders.append(name)
-            elif "=" in name:
-                folders.extend(f"{name}/{inner}" for inner in self.location.child(name).names())
+            if "=" in name:
+                inner = [f"{name}/{inner}" for inner in self.location.child(name).names() if "=" in inner]
+                folders.extend(inner or [name])
         return folders
 
 

@@ -10,7 +10,7 @@ RocksDB, where it can outgrow the executors' memory.
 import threading
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from beatbook.session import SHUFFLE_PARTITIONS_SETTING, temporary_settings
@@ -76,11 +76,15 @@ class TallyJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/table", self.key)
+        self._table = KeyedTable(spark, f"{folder}/table", self.key, self._period())
 
     def result(self) -> DataFrame:
         return self._table.read()
 
+    @abstractmethod
+    def _period(self) -> Column:
+        """The time in the key, as a whole number. The table is divided by it, since batches are mostly recent."""
+
     @abstractmethod
     def _tally(self, feed: DataFrame) -> DataFrame:
         """The streaming aggregate."""

@@ -1,6 +1,6 @@
 """Scoring the change feed with a saved model, and watching deployed models."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,9 @@ class ModelMonitor(TallyJob):
     columns = ("prediction_id", "model_name", "scored_at", "prediction", "label")
     key = ("model_name", "week_start")
 
+    def _period(self) -> Column:
+        return F.unix_date("week_start")
+
     def _tally(self, feed: DataFrame) -> DataFrame:
         week_start = F.trunc(F.col("scored_at").cast("date"), "week").alias("week_start")
         failed = F.count_if(F.col("prediction").isNull() | ~is_binary("prediction")).alias("failed")

@@ -1,6 +1,6 @@
 """Live counts of new reports. Each insert counts once, however late and however often it arrives."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.analytics.counts import TOP_SIZE
@@ -25,6 +25,9 @@ class DailyDistrictCounts(TallyJob):
     columns = (*_CHANGE_COLUMNS, "occurred_text", "district", "arrest")
     key = ("occurred_on", "district")
 
+    def _period(self) -> Column:
+        return F.unix_date("occurred_on")
+
     def _tally(self, feed: DataFrame) -> DataFrame:
         is_late = F.col("changed_at") - clock.time_of() > clock.hours(LATE_AFTER_HOURS)
         reports = new_reports(
@@ -47,6 +50,9 @@ class WeeklyLocationHotspots(TallyJob):
     columns = (*_CHANGE_COLUMNS, "location_description")
     key = ("day", "location_description")
 
+    def _period(self) -> Column:
+        return F.unix_date("day")
+
     def _tally(self, feed: DataFrame) -> DataFrame:
         reports = new_reports(feed, F.col("changed_at").cast("date").alias("day"), "location_description")
         return reports.groupBy(*self.key).agg(total())
@@ -74,6 +80,9 @@ class BlockBursts(TallyJob):
     columns = (*_CHANGE_COLUMNS, "block_address", "arrest")
     key = ("block_address", "slot")
 
+    def _period(self) -> Column:
+        return F.col("slot")
+
     def _tally(self, feed: DataFrame) -> DataFrame:
         reports = new_reports(feed.dropna(subset=["block_address"]), "block_address", "changed_at", "arrest")
         slot = F.floor(clock.epoch_seconds(F.col("changed_at")) / (BURST_PAUSE_HOURS * clock.SECONDS_PER_HOUR))

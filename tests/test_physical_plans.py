@@ -98,8 +98,9 @@ def test_spark_can_split_the_hot_key_of_a_join(spark, city, tmp_path, plan_of, q
     assert "skew=true" in plan_of(result)
 
 
-def test_reading_a_merged_table_does_not_shuffle_its_base(spark, city_dir, plan_of):
-    assert "SortMergeJoin" not in steps(plan_of(maintenance.merge_incident_changes(spark, city_dir)))
+@pytest.mark.usefixtures("as_if_large")
+def test_merged_table_is_read_by_a_plain_scan(spark, city_dir, plan_of):
+    assert not re.search("Exchange|Join", plan_of(maintenance.merge_incident_changes(spark, city_dir)))
 
 
 def test_filter_on_the_year_picks_its_folder(spark, city_dir, tmp_path, plan_of):

@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.storage.keyed_table import KeyedTable
-from beatbook.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
-from beatbook.storage.table import StoredTable
+from beatbook.session import temporary_settings
+from beatbook.storage.keyed_table import ROWS_PER_RANGE_SETTING, KeyedTable
+from beatbook.storage.scratch import SHARED_FOLDER_SETTING, checkpointed, materialize, scratch_scope, shared_folder
+from beatbook.storage.table import KEPT_COMMITS_SETTING, StoredTable
 from tests.support.compare import frame
 
 
@@ -17,6 +18,10 @@ def local_files(rows):
     return [Path(urlparse(name).path) for name in rows.inputFiles()]
 
 
+def keyed_rows(spark, keys, value):
+    return frame(spark, [{"key": key, "value": value} for key in keys], "key bigint, value int")
+
+
 def cluster_session(settings):
     """A made-up stand-in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None)
@@ -56,16 +61,49 @@ def test_newest_of_many_commits_is_found(spark, tmp_path):
         assert StoredTable(spark, str(tmp_path)).head().number == number
 
 
-@pytest.mark.parametrize("base_size", [1, 20_000])
-def test_upserts_stay_in_force_through_compaction(spark, tmp_path, base_size):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_upserts=2)
-    expected = {}
-    for value, keys in enumerate([range(base_size), [0, None], [1], [None, 2], [0], [-1]]):
-        table.upsert(frame(spark, [{"key": key, "value": value} for key in keys], "key int, value int"))
-        expected |= dict.fromkeys(keys, value)
+@pytest.mark.parametrize("rows_per_range", [30, 10_000])
+def test_upserts_stay_in_force_while_ranges_divide(spark, tmp_path, rows_per_range):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
+    with temporary_settings(spark, {ROWS_PER_RANGE_SETTING: rows_per_range}):
+        for value, keys in enumerate([range(0, 400, 2), [0, None], range(99, 300), [], [None, 2**63 - 1, -(2**63)]]):
+            table.upsert(keyed_rows(spark, keys, value))
+            expected |= dict.fromkeys(keys, value)
     assert sorted(table.read().collect(), key=str) == sorted(table.lookup(table.read(), ["value"]).collect(), key=str)
     assert table.read().count() == len(expected) and dict(table.read().collect()) == expected
-    assert len(table.files.head().folders) <= 3
+    assert dict(table.last_upserted().collect()) == dict.fromkeys(keys, value)
+    assert {row.key for row in table.read_between(150, 250).collect()} >= set(range(150, 251))
+
+
+def test_one_row_batch_reads_and_rewrites_one_range_however_sparse_the_keys(spark, tmp_path):
+    table, batch = KeyedTable(spark, str(tmp_path), ["key"]), keyed_rows(spark, [500**6], 1)
+    with temporary_settings(spark, {ROWS_PER_RANGE_SETTING: 100}):
+        table.create_from(keyed_rows(spark, [number**6 for number in range(1_000)], 0))
+        before, looked_up = set(local_files(table.read())), set(local_files(table.lookup(batch, ["value"])))
+        table.upsert(batch)
+    assert 5 <= len(before) <= 20 and len(looked_up) == 1
+    assert before - set(local_files(table.read())) == looked_up
+
+
+def test_writer_expires_the_folders_it_replaced_and_only_lists_those_of_others(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["key"]).upsert(keyed_rows(spark, [1], 0))
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    versions = [local_files(table.read())[0]]
+    with temporary_settings(spark, {KEPT_COMMITS_SETTING: 2}):
+        for value in range(1, 5):
+            table.upsert(keyed_rows(spark, [1], value))
+            versions += local_files(table.read())
+    assert [file.parents[1].exists() for file in versions] == [True, False, False, True, True]
+    assert set(map(Path, table.files.unused_folders())) == {versions[0].parent, versions[3].parent}
+
+
+def test_scope_releases_its_checkpoints(spark):
+    def checkpoints():
+        return set(Path(urlparse(shared_folder(spark)).path).rglob("rdd-*"))
+
+    before = checkpoints()
+    with scratch_scope():
+        assert checkpointed(spark.range(3)).count() == 3 and len(checkpoints() - before) == 1
+    assert checkpoints() == before
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
