@@ -16,8 +16,6 @@ from beatbook.storage.scratch import materialize
 
 FOLLOW_UP_DAYS = 30
 
-FOLLOW_UP_SCHEMA = "change_id bigint, incident_id bigint, arrest_change_id bigint, wait_seconds bigint"
-
 _REPORT_COLUMNS = ("change_id", "incident_id", "changed_at")
 
 
@@ -55,8 +53,7 @@ def match_follow_ups(events: DataFrame, days: int = FOLLOW_UP_DAYS) -> DataFrame
     if not unsettled.isEmpty():
         matches = matches.union(_search(unsettled, events.filter(~F.col("is_report")), days, large))
     return matches.select(
-        "change_id",
-        "incident_id",
+        *_REPORT_COLUMNS,
         F.col("follow_up.change_id").alias("arrest_change_id"),
         clock.seconds_between(F.col("changed_at"), F.col("follow_up.changed_at")).alias("wait_seconds"),
     )

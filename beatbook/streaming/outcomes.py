@@ -1,14 +1,20 @@
 """Live views of how incidents end, following corrections and deletions in the change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatbook.analytics.followups import FOLLOW_UP_SCHEMA, match_follow_ups, outcome_events
+from beatbook.analytics.followups import FOLLOW_UP_DAYS, match_follow_ups, outcome_events
+from beatbook.functions import clock
 from beatbook.maintenance.summary import ArrestSummary
 from beatbook.storage.keyed_table import KeyedTable
 from beatbook.storage.scratch import materialize
 from beatbook.streaming.job import StreamJob
 
+_EVENT_SCHEMA = "incident_id bigint, change_id bigint, changed_at timestamp_ntz"
+_EVENT = ["incident_id", "change_id", "changed_at"]
+_WAIT_MICROSECONDS = FOLLOW_UP_DAYS * clock.SECONDS_PER_DAY * clock.MICROSECONDS_PER_SECOND
+
 
 class TypeArrestRates(StreamJob):
     """Counts and arrest rates per type over the latest state of every incident in the feed."""
@@ -33,27 +39,57 @@ class TypeArrestRates(StreamJob):
 class ArrestFollowUps(StreamJob):
     """Each report filed without an arrest, matched to the update that first records one.
 
-    Either may arrive first, and a late update may displace the match found so far. So the events are
-    kept, and each batch matches anew just the incidents it touches.
+    Either may arrive first, and a late update may displace the match found so far, so both are kept, in ranges of
+    time. A batch fetches only the stored updates that could follow one of its reports, and the stored reports whose
+    match one of its updates could improve. Settled history is left alone, however long an incident's is.
     """
 
     columns = ("change_id", "changed_at", "change_kind", "incident_id", "arrest")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = KeyedTable(spark, f"{folder}/events", ["incident_id", "change_id"])
-        self._matches = KeyedTable(spark, f"{folder}/table", ["change_id"])
+        self._moment = clock.epoch_microseconds(F.col("changed_at"))
+        self._updates = KeyedTable(spark, f"{folder}/updates", _EVENT, self._moment)
+        self.matches = KeyedTable(spark, f"{folder}/table", _EVENT, self._moment)
 
     def result(self) -> DataFrame:
-        return self._matches.read()
+        return self.matches.read().select("change_id", "incident_id", "arrest_change_id", "wait_seconds")
 
     def _prepare(self, feed: DataFrame) -> DataFrame:
-        self._matches.create(StructType.fromDDL(FOLLOW_UP_SCHEMA))
+        self._updates.create(StructType.fromDDL(_EVENT_SCHEMA))
+        self.matches.create(StructType.fromDDL(f"{_EVENT_SCHEMA}, arrest_change_id bigint, wait_seconds bigint"))
         return feed.select(*self.columns)
 
     def _store(self, batch: DataFrame) -> None:
-        self._events.upsert(outcome_events(batch))
-        version = self._events.version()
-        touched = self._events.upserted_between(version - 1, version).select("incident_id")
-        events = materialize(self._events.lookup(touched, ["changed_at", "is_report"]), "events")
-        self._matches.upsert(match_follow_ups(events))
+        events = materialize(outcome_events(batch), "events")
+        first, last = events.agg(F.min(self._moment), F.max(self._moment)).first()
+        if first is None:
+            return
+        reports = self.matches.read_between(first - _WAIT_MICROSECONDS, last)
+        updates = self._updates.read_between(first, last + _WAIT_MICROSECONDS)
+        involved = materialize(events.unionByName(self._partners(events, reports, updates)).distinct(), "involved")
+
+        known = reports.select(F.col("change_id").alias("known_id"), F.col("arrest_change_id").alias("known_match"))
+        no_better = F.least("known_match", "arrest_change_id").eqNullSafe(F.col("known_match"))
+        is_known = (F.col("known_id") == F.col("change_id")) & no_better
+        self.matches.upsert(match_follow_ups(involved).join(known, is_known, "left_anti"))
+        self._updates.upsert(events.filter(~F.col("is_report")).select(_EVENT))
+
+    def _partners(self, events: DataFrame, reports: DataFrame, updates: DataFrame) -> DataFrame:
+        """The stored events that the ids and times of their incident's new events of the other kind leave possible."""
+        change_id, moment = F.col("change_id"), self._moment
+        spans = events.groupBy("incident_id", (~F.col("is_report")).alias("is_report")).agg(
+            F.min(change_id).alias("lowest"),
+            F.max(change_id).alias("highest"),
+            F.min(moment).alias("earliest"),
+            F.max(moment).alias("latest"),
+        )
+        lowest, highest, earliest, latest = map(F.col, ("lowest", "highest", "earliest", "latest"))
+        is_open = F.col("arrest_change_id").isNull() | (F.col("arrest_change_id") > lowest)
+        may_improve = is_open & (change_id < highest) & moment.between(earliest - _WAIT_MICROSECONDS, latest)
+        may_follow = (change_id > lowest) & moment.between(earliest, latest + _WAIT_MICROSECONDS)
+        stored = reports.withColumn("is_report", F.lit(True)).unionByName(
+            updates.withColumn("is_report", F.lit(False)), allowMissingColumns=True
+        )
+        possible = F.when(F.col("is_report"), may_improve).otherwise(may_follow)
+        return stored.join(spans, ["incident_id", "is_report"]).filter(possible).select(*_EVENT, "is_report")

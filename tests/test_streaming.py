@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,10 +10,11 @@ import pytest
 from beatbook.analytics.followups import match_follow_ups, outcome_events
 from beatbook.plans import streams
 from beatbook.schema import CHANGE_SCHEMA, PREDICTION_SCHEMA
-from beatbook.session import shuffle_partitions
+from beatbook.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions, temporary_settings
 from beatbook.sources.folders import folder_reader
 from beatbook.sources.tables import read_changes
-from beatbook.storage.table import StoredTable
+from beatbook.storage.keyed_table import ROWS_PER_RANGE_SETTING
+from beatbook.storage.table import KEPT_COMMITS_SETTING, StoredTable
 from beatbook.streaming.ingest import ExportIngest
 from beatbook.streaming.models import ModelMonitor
 from beatbook.streaming.outcomes import ArrestFollowUps, TypeArrestRates
@@ -52,10 +54,22 @@ def test_restart_loses_nothing_and_counts_nothing_twice(spark, city, city_dir, t
     assert shuffle_partitions(spark) == 8
 
 
-def test_long_stream_stays_right_while_its_tables_are_compacted(spark, city_dir, tmp_path):
-    result = replay(TypeArrestRates(spark, str(tmp_path)), read_changes(spark, city_dir), batches=20)
+def test_long_stream_stays_right_while_its_old_folders_expire(spark, city_dir, tmp_path):
+    with temporary_settings(spark, {KEPT_COMMITS_SETTING: 2}):
+        result = replay(TypeArrestRates(spark, str(tmp_path)), read_changes(spark, city_dir), batches=20)
     assert_matches_sql(result, STATEMENTS[TypeArrestRates], city_dir)
-    assert StoredTable(spark, f"{tmp_path}/ledger").unused_folders()
+    assert [len(StoredTable(spark, f"{tmp_path}/{name}").unused_folders()) for name in ("ledger", "summary")] == [1, 1]
+
+
+def test_batch_rewrites_only_the_matches_it_changes_even_of_a_hot_incident(spark, city, tmp_path, monkeypatch):
+    changes = [row | {"incident_id": 1} if row["change_id"] % 3 == 0 else row for row in city.changes]
+    data_dir, job = City(changes=changes).write(tmp_path), ArrestFollowUps(spark, str(tmp_path / "job"))
+    written, upsert = Counter(), job.matches.upsert
+    monkeypatch.setattr(job.matches, "upsert", lambda rows: (written.update(rows.collect()), upsert(rows)))
+    with temporary_settings(spark, {ROWS_PER_RANGE_SETTING: 200, SHUFFLE_PARTITIONS_SETTING: 1}):
+        result = replay(job, read_changes(spark, data_dir), batches=20)
+    assert_matches_sql(result, STATEMENTS[ArrestFollowUps], data_dir)
+    assert set(written.values()) == {1} and len(written) < 2 * result.count()
 
 
 def test_late_report_joins_two_bursts(spark, tmp_path):
