@@ -1,19 +1,17 @@
 """Repeatable random splits into training and test sides, and into folds."""
 
 import logging
-import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.draws import DEFAULT_SEED, uniform, weighted_choice
 from beatbook.models.cells import WEIGHT, tally
+from beatbook.operators.copies import with_copy_numbers
 from beatbook.schema import FEATURE_COLUMNS
-from beatbook.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -27,8 +25,6 @@ FOLD_SHARES = dict.fromkeys(range(FOLDS), 1 / FOLDS)
 # The column of `hold_out` that all of a row's draws are hashed from.
 DRAW_KEY = "draw_key"
 
-_LOPSIDED_STANDARD_ERRORS = 5
-
 
 def with_draws(rows: DataFrame, key: str, draws: Mapping[str, Shares], seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a column per draw. The draws are independent of each other and the same for rows with the same key."""
@@ -52,8 +48,8 @@ class Holdout:
     @classmethod
     def of(cls, cells: DataFrame) -> "Holdout":
         """Count the sides of stored cells."""
-        sizes = _sizes(cells, ["side"])
-        return cls(cells, sizes[("train",)], sizes[("test",)])
+        sizes = Counter(dict(cells.groupBy("side").sum(WEIGHT).collect()))
+        return cls(cells, sizes["train"], sizes["test"])
 
     @property
     def train(self) -> DataFrame:
@@ -85,37 +81,15 @@ def hold_out(
 
     ``marks`` are further draws, such as folds, by which the cells are kept apart.
 
-    Sides are those of `assign_sides`, so an incident's copies stay together. Only if that makes the draws
-    lopsided, as a flood of copies of one incident does, is each row drawn on its own; those draws are
-    stored so that a retried task cannot change them.
+    Every row is drawn on its own, from the seed, its incident's id and its number among the rows with that id. So
+    the sides are the same however the rows are stored, and a flood of copies divides like any other rows. An
+    incident's first row gets the side of `assign_sides`. For a row without an id, its values stand in for one.
     """
     draws = {"side": SIDE_SHARES, **(marks or {})}
-
-    def split(keyed: DataFrame) -> tuple[DataFrame, DataFrame, Counter]:
-        drawn = with_draws(keyed, DRAW_KEY, draws, seed)
-        cells = tally(drawn, *draws, features=features)
-        return drawn, cells, _sizes(cells, list(draws))
-
-    drawn, cells, sizes = split(rows.withColumn(DRAW_KEY, F.coalesce("incident_id", F.xxhash64(*features, "label"))))
-    if _is_lopsided(sizes, list(draws.values())):
-        logger.warning("repeated rows make the split lopsided; drawing each row on its own")
-        drawn, cells, sizes = split(materialize(rows.withColumn(DRAW_KEY, F.monotonically_increasing_id()), "rows"))
-    n_test = sum(size for (side, *_), size in sizes.items() if side == "test")
-    holdout = Holdout(cells, sizes.total() - n_test, n_test)
+    incident = F.coalesce("incident_id", F.xxhash64(*FEATURE_COLUMNS, "label"))
+    key = F.when(F.col("copy_no") == 0, incident).otherwise(F.xxhash64(incident, "copy_no"))
+    keyed = with_copy_numbers(rows, incident).withColumn(DRAW_KEY, key).drop("copy_no")
+    drawn = with_draws(keyed, DRAW_KEY, draws, seed)
+    holdout = Holdout.of(tally(drawn, *draws, features=features))
     logger.info("%d training rows, %d test rows", holdout.n_train, holdout.n_test)
     return drawn, holdout
-
-
-def _sizes(cells: DataFrame, draws: list[str]) -> Counter:
-    """The number of rows for each of the few combinations of drawn values."""
-    return Counter({tuple(values): size for *values, size in cells.groupBy(draws).sum(WEIGHT).collect()})
-
-
-def _is_lopsided(sizes: Counter, draws: Sequence[Shares]) -> bool:
-    """Whether some combination of drawn values is further from its share than chance can explain."""
-    for values in product(*draws):
-        share = math.prod(shares[value] for shares, value in zip(draws, values))
-        expected = sizes.total() * share
-        if abs(sizes[values] - expected) > _LOPSIDED_STANDARD_ERRORS * math.sqrt(expected * (1 - share)):
-            return True
-    return False

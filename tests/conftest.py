@@ -1,15 +1,18 @@
 """One Spark session and a few data folders for all tests."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from beatbook.models.split import assign_sides
+from beatbook.models.split import hold_out
 from beatbook.operators.skew import MAX_GROUP_ROWS_SETTING
 from beatbook.session import temporary_settings
+from beatbook.sources.model_rows import usable_rows
 from beatbook.sources.tables import read_incidents
+from beatbook.storage.keyed_table import ROWS_PER_RANGE_SETTING
 from tests.support import plain
 from tests.support.city import City, build_city
 
@@ -25,6 +28,8 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
+        # Generated code runs on too few rows here to repay the optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -45,11 +50,19 @@ def city_dir(city, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def sides(spark, city, city_dir) -> tuple[list[dict], list[dict]]:
     """The city's usable rows on the training side and on the test side of the standard split."""
-    side_of = dict(assign_sides(read_incidents(spark, city_dir)).select("incident_id", "side").collect())
-    rows = plain.grouped(plain.usable(city.incidents), lambda row: side_of[row["incident_id"]])
+    drawn = hold_out(usable_rows(read_incidents(spark, city_dir)))[0].select("incident_id", "side").collect()
+    sides_of = plain.grouped(drawn, lambda row: row.incident_id)
+    rows = plain.grouped(plain.usable(city.incidents), lambda row: sides_of[row["incident_id"]].pop().side)
     return rows["train"], rows["test"]
 
 
+@pytest.fixture(scope="session")
+def sides_without_copies(sides) -> list[list[dict]]:
+    """Those of the `sides` whose incident has one row, and so keeps its side whatever is done to its values."""
+    n_rows = Counter(row["incident_id"] for rows in sides for row in rows)
+    return [[row for row in rows if n_rows[row["incident_id"]] == 1] for rows in sides]
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return City().write(tmp_path_factory.mktemp("empty"))
@@ -57,14 +70,17 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the plans of large data: many partitions, no broadcasts, every group too big."""
+    """Make small data take the plans of large data: many partitions and ranges, no broadcasts, every group too big."""
     settings = {
         MAX_GROUP_ROWS_SETTING: 5,
+        ROWS_PER_RANGE_SETTING: 800,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }

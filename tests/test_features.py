@@ -7,16 +7,19 @@ from collections import Counter
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.sql import functions as F
 
 from beatbook.models.features import INDEX_COLUMNS, VECTOR_COLUMNS, feature_table
 from beatbook.models.learners import Logistic
 from beatbook.models.split import FOLD_SHARES, assign_sides, hold_out
 from beatbook.models.training import fit_on_all
+from beatbook.operators.copies import with_copy_numbers
 from beatbook.plans.features import build_feature_table, train_test_split
 from beatbook.schema import INCIDENT_SCHEMA
 from beatbook.sources.model_rows import usable_rows
 from beatbook.sources.tables import read_incidents
 from tests.support import plain
+from tests.support.city import PRACTICE_SCHEMA
 from tests.support.compare import frame, rows_of
 
 
@@ -40,12 +43,35 @@ def test_split_depends_on_the_seed_and_not_on_the_layout(spark, city_dir):
     assert sorted(assign_sides(incidents, seed=1).collect()) != sides
 
 
-def test_flood_of_copies_does_not_unbalance_the_split(spark, city):
-    flooded = city.incidents + [plain.usable(city.incidents)[0]] * 1_500
-    rows, holdout = hold_out(usable_rows(frame(spark, flooded, INCIDENT_SCHEMA)))
-    sides = [row["side"] for row in rows_of(rows)]
-    assert (holdout.n_rows, holdout.n_test) == (len(plain.usable(flooded)), sides.count("test"))
-    assert_a_fifth_is_held_out(sides)
+@pytest.mark.parametrize("n_copies", [0, 1_500])
+def test_sides_are_even_and_the_same_in_any_layout_with_or_without_a_flood(spark, city, sides, n_copies):
+    flood = plain.usable(city.incidents)[0]
+    incidents = city.incidents + [flood] * n_copies + [flood | {"district": no} for no in range(n_copies // 3)]
+    layouts = (frame(spark, incidents, INCIDENT_SCHEMA), frame(spark, incidents[::-1], INCIDENT_SCHEMA).repartition(5))
+    (rows, holdout), (other_rows, _) = (hold_out(usable_rows(layout)) for layout in layouts)
+    found = rows.collect()
+    assert Counter(found) == Counter(other_rows.collect())
+    assert (holdout.n_rows, holdout.n_test) == (len(plain.usable(incidents)), sum(row.side == "test" for row in found))
+    assert_a_fifth_is_held_out([row.side for row in found])
+    held_out = {row.incident_id for row in found if row.side == "test"}
+    assert held_out ^ {row["incident_id"] for row in sides[1]} <= {flood["incident_id"]}
+
+
+def test_equal_rows_without_ids_fall_on_both_sides(spark, city):
+    rows, _ = hold_out(usable_rows(frame(spark, [city.practice[0]] * 500, PRACTICE_SCHEMA)))
+    assert_a_fifth_is_held_out([row.side for row in rows.collect()])
+
+
+def test_incident_without_copies_is_on_the_side_of_its_id(spark, city_dir, sides_without_copies):
+    side_of = dict(assign_sides(read_incidents(spark, city_dir)).select("incident_id", "side").collect())
+    assert [{side_of[row["incident_id"]] for row in rows} for rows in sides_without_copies] == [{"train"}, {"test"}]
+
+
+def test_copies_are_numbered_through_chunks_and_differing_values(spark):
+    rows = [{"key": 1, "value": "b"}] * 10 + [{"key": 1, "value": "a"}] * 3 + [{"key": None}] * 2
+    numbered = with_copy_numbers(frame(spark, rows, "key int, value string"), F.col("key"), chunk=3)
+    expected = [(1, "a" if no < 3 else "b", no) for no in range(13)] + [(None, None, 0), (None, None, 1)]
+    assert Counter(numbered.collect()) == Counter(expected)
 
 
 def test_copies_too_few_to_unbalance_the_sides_do_not_unbalance_the_folds(spark, city, sides):
@@ -72,8 +98,8 @@ def test_feature_table_is_indexed_by_the_training_side(spark, city, city_dir, si
     assert caplog.text.count("training row:") == 5
 
 
-def test_type_that_only_the_test_side_has_gets_no_vector(spark, sides):
-    train, test = sides
+def test_type_that_only_the_test_side_has_gets_no_vector(spark, sides_without_copies):
+    train, test = sides_without_copies
     rows = train + [{**row, "primary_type": "HELD OUT"} for row in test]
     held_out = feature_table(frame(spark, rows, INCIDENT_SCHEMA)).filter("side = 'test'")
     assert held_out.select("crime_index", "features").collect() == [(None, None)] * len(test)
