@@ -16,10 +16,10 @@ from beatbook.storage.scratch import materialize
 
 WEIGHT = "weight"
 
-# No bundle stands for more than this fraction of the training rows, unless it is a single row.
-_MAX_BUNDLE_SHARE = 1e-4
 # Spark sizes tasks by bytes and would put all combinations through a forest in a single one.
-_SCORING_TASKS = 8
+_MAX_SCORING_TASKS = 64
+_BUNDLES_PER_CHUNK = 10_000
+_BUNDLES_PER_TASK = 1_000_000
 
 
 def tally(rows: DataFrame, *by: str, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -29,7 +29,8 @@ def tally(rows: DataFrame, *by: str, features: Sequence[str] = FEATURE_COLUMNS)
 
 def combinations(rows: DataFrame) -> DataFrame:
     """The distinct, complete combinations of feature values among rows or cells, ready to be scored."""
-    return rows.select(*FEATURE_COLUMNS).dropna().distinct().repartition(_SCORING_TASKS, *FEATURE_COLUMNS)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SCORING_TASKS)
+    return rows.select(*FEATURE_COLUMNS).dropna().distinct().repartition(tasks, *FEATURE_COLUMNS)
 
 
 def count_rows(cells: DataFrame) -> int:
@@ -37,11 +38,17 @@ def count_rows(cells: DataFrame) -> int:
     return cells.agg(sum_or_zero(WEIGHT)).first()[0]
 
 
-def in_bundles(cells: DataFrame, n_rows: int) -> DataFrame:
-    """Divide heavy cells into equal bundles, which adds at most ten thousand rows.
+def in_bundles(cells: DataFrame, n_rows: int, n_bundles: int) -> DataFrame:
+    """Divide each cell into equal bundles of at most ``n_rows / n_bundles`` rows. That adds under ``n_bundles`` rows.
 
-    MLlib draws a forest's bootstrap per input row, whatever its weight. Without bundles a cell with a
-    third of the incidents would be wholly absent from many trees, which no bootstrap of incidents does.
+    The cells must lie in a fixed order, and the bundles then do too. A heavy cell is divided in chunks, which are
+    dealt out to further tasks if the bundles are too many for those that hold the cells.
     """
-    bundles = F.ceil(F.col(WEIGHT) / max(1.0, n_rows * _MAX_BUNDLE_SHARE)).cast("int")
-    return cells.withColumn(WEIGHT, F.explode(F.array_repeat(F.col(WEIGHT) / bundles, bundles)))
+    count, first = F.col("_count"), F.col("_first")
+    chunks = cells.withColumns(
+        {"_cell": F.monotonically_increasing_id(), "_count": F.ceil(F.col(WEIGHT) / (n_rows / n_bundles))}
+    ).withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_BUNDLES_PER_CHUNK))))
+    if (tasks := n_bundles // _BUNDLES_PER_TASK) > 1:
+        chunks = chunks.repartition(tasks, "_cell", "_first").sortWithinPartitions("_cell", "_first")
+    in_chunk = F.least(count - first, F.lit(_BUNDLES_PER_CHUNK)).cast("int")
+    return chunks.withColumn(WEIGHT, F.explode(F.array_repeat(F.col(WEIGHT) / count, in_chunk))).select(cells.columns)

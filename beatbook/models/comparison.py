@@ -17,7 +17,6 @@ from beatbook.models.model import ArrestModel
 from beatbook.models.split import Holdout
 from beatbook.models.training import TrainingSet
 from beatbook.operators.bounded import small_table
-from beatbook.session import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +40,7 @@ def cell_areas(scored: Sequence[DataFrame], by: Sequence[str], *counts) -> DataF
 
 
 def compare_models(holdout: Holdout, learners: Mapping[str, Learner] = STANDARD_LEARNERS) -> Comparison:
-    """Train the learners side by side on shared features, and evaluate each in one pass over the test cells.
+    """Train the learners on shared features, in turn so that each is timed alone, and evaluate each on the test cells.
 
     The results hold the confusion counts, `METRICS`, ``is_best`` by ROC area and ``train_seconds``.
     Test rows with a category unseen in training are in ``n_test`` but in no confusion cell.
@@ -57,7 +56,7 @@ def compare_models(holdout: Holdout, learners: Mapping[str, Learner] = STANDARD_
         tested = cell_areas([model.score_cells(holdout.test)], [], *confusion_cells(WEIGHT))
         return model, (name, *tested.select(*CELLS, "auc").first(), seconds)
 
-    models, trials = zip(*side_by_side(spark, train_and_test, learners))
+    models, trials = zip(*map(train_and_test, learners))
     table = small_table(spark, [(place, *trial) for place, trial in enumerate(trials)], _TRIAL_SCHEMA)
     results = (
         with_best(with_metrics(table), F.col("auc"), "place")

@@ -1,6 +1,7 @@
 """Which features the arrest models rely on."""
 
 import math
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,12 @@ _UNSHUFFLED = "none"
 
 
 def impurity_importances(spark: SparkSession, forest: ArrestModel) -> DataFrame:
-    """Each feature's share of the forest's impurity decrease, largest first, with a bar for a text chart."""
-    shares = zip(FEATURE_NAMES, forest.predictor.featureImportances.toArray().tolist())
-    ranked = sorted(shares, key=lambda pair: pair[1], reverse=True)
+    """Each feature's share of the forest's impurity decrease, largest first, with a bar for a text chart.
+
+    The shares and bars of a forest that had no rows to learn from are null.
+    """
+    shares = [] if forest.is_blank else forest.predictor.featureImportances.toArray().tolist()
+    ranked = sorted(zip_longest(FEATURE_NAMES, shares), key=lambda pair: pair[1] or 0.0, reverse=True)
     rows = [(name, share, rank_no) for rank_no, (name, share) in enumerate(ranked, start=1)]
     bar = F.repeat(F.lit("#"), F.floor(F.col("importance") * BAR_WIDTH).cast("int"))
     return small_table(spark, rows, "feature string, importance double, rank_no int").withColumn("bar", bar)
@@ -44,15 +48,19 @@ def rank_forest_features(incidents: DataFrame, learner: Forest = Forest(), seed:
 
 
 def linear_terms(incidents: DataFrame, learner: Logistic = Logistic()) -> DataFrame:
-    """The coefficients, in the features' own units, and odds ratios of the linear model on all usable rows."""
+    """The coefficients, in the features' own units, and odds ratios of the linear model on all usable rows.
+
+    Without any such rows, the measures of every term are null.
+    """
     cells = tally(usable_rows(incidents))
     model = fit_model(cells, learner)
-    coefficients = [*model.predictor.coefficients.toArray().tolist(), model.predictor.intercept]
-    n_rows = count_rows(cells)
-    deviations = [*_standard_deviations(model.encode(cells), n_rows), None]
+    n_rows, coefficients, deviations = count_rows(cells), [], []
+    if not model.is_blank:
+        coefficients = [*model.predictor.coefficients.toArray().tolist(), model.predictor.intercept]
+        deviations = _standard_deviations(model.encode(cells), n_rows)
     rows = [
         (term, n_rows, deviation, coefficient)
-        for term, deviation, coefficient in zip([*FEATURE_NAMES, "intercept"], deviations, coefficients)
+        for term, deviation, coefficient in zip_longest([*FEATURE_NAMES, "intercept"], deviations, coefficients)
     ]
     return small_table(incidents.sparkSession, rows, _TERM_SCHEMA).withColumn("odds_ratio", F.exp("coefficient"))
 

@@ -6,12 +6,14 @@ from typing import Protocol
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
 
 from beatbook.functions.draws import DEFAULT_SEED
-from beatbook.models.cells import WEIGHT
+from beatbook.models.cells import WEIGHT, in_bundles
 
 TREE_DEPTH = 5
 TREE_BINS = 64
+BOOTSTRAP_ROWS = 10_000
 
 
 class Learner(Protocol):
@@ -20,9 +22,16 @@ class Learner(Protocol):
     def estimator(self, n_categories: int) -> Estimator:
         """The estimator for data whose largest categorical feature has ``n_categories`` values."""
 
+    def training_rows(self, cells: DataFrame, n_rows: int) -> DataFrame:
+        """What to fit on, given encoded cells that stand for ``n_rows`` incidents.
+
+        Without a bootstrap, weighted cells give the same model as the incidents would.
+        """
+        return cells
+
 
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(Learner):
     """Logistic regression with an L2 penalty on the coefficients of standardised features."""
 
     max_iterations: int = 100
@@ -46,18 +55,27 @@ class _ForestRegressor(RandomForestRegressor):
 
 
 @dataclass(frozen=True)
-class Forest:
+class Forest(Learner):
     """A random forest whose score is the mean, over its trees, of the share of arrests in a row's leaf.
 
     It is grown as regression trees on the 0/1 label. The variance of such a label is half its Gini
     impurity, so splits are chosen exactly as by a classifier. But MLlib's classifier then merges
     neighbouring leaves that vote for the same class, which gives a type with 5% arrests and one with
     30% the same score and ranks worse than the type alone.
+
+    ``bootstrap_rows`` bounds the rows that the fit is given, beyond one per cell. MLlib draws each tree's bootstrap
+    per given row, so with more incidents than this, equal ones are drawn together in bundles, each at most that
+    share of them all. Every incident still counts, and the trees differ as those of a smaller table would. With
+    None the fit gets one row per incident, and its cost grows with the table.
     """
 
     trees: int = 100
     depth: int = TREE_DEPTH
     seed: int = DEFAULT_SEED
+    bootstrap_rows: int | None = BOOTSTRAP_ROWS
+
+    def training_rows(self, cells: DataFrame, n_rows: int) -> DataFrame:
+        return cells if self.trees == 1 else in_bundles(cells, n_rows, min(n_rows, self.bootstrap_rows or n_rows))
 
     def estimator(self, n_categories: int) -> Estimator:
         alone = self.trees == 1
@@ -71,19 +89,16 @@ class Forest:
 
 
 @dataclass(frozen=True)
-class PrunedForest:
+class PrunedForest(Forest):
     """MLlib's classification forest. Merging leaves makes it smaller than `Forest`, but worse at ranking."""
 
-    trees: int = 100
-    depth: int = TREE_DEPTH
-    seed: int = DEFAULT_SEED
-
     def estimator(self, n_categories: int) -> Estimator:
-        return RandomForestClassifier(numTrees=self.trees, **_tree_settings(self.depth, self.seed, n_categories))
+        settings = _tree_settings(self.depth, self.seed, n_categories)
+        return RandomForestClassifier(numTrees=self.trees, bootstrap=self.trees > 1, **settings)
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
+class BoostedTrees(Learner):
     """Gradient-boosted trees with the logistic loss."""
 
     trees: int = 50

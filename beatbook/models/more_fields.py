@@ -1,5 +1,7 @@
 """An arrest model that also uses location, offense code and beat, which have hundreds of values each."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -10,12 +12,14 @@ from pyspark.sql import functions as F
 from beatbook.functions.draws import DEFAULT_SEED
 from beatbook.models.cells import WEIGHT
 from beatbook.models.model import prediction
-from beatbook.models.split import hold_out
+from beatbook.models.split import Holdout, hold_out
 from beatbook.models.training import SCORED_ROW_COLUMNS
 from beatbook.schema import FEATURE_COLUMNS
 from beatbook.sources.model_rows import usable_rows
 from beatbook.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 EXTRA_FIELDS = ("location_description", "offense_code", "beat")
 FIELDS = FEATURE_COLUMNS + EXTRA_FIELDS
 
@@ -24,33 +28,39 @@ HASHED_TERMS = 2**16
 # The weight of the L2 penalty against the summed, not the mean, loss. It holds back the coefficients of
 # rare values and fades as a value gathers rows.
 PRIOR_STRENGTH = 8.0
-# Each iteration is a pass over the cells. Later ones mostly shift weight between fields that say the
-# same thing, such as a type and its offense codes, and leave the scores as they are.
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 1_000
 
 
-def train_and_score_with_more_fields(incidents: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_and_score_with_more_fields(
+    incidents: DataFrame, seed: int = DEFAULT_SEED, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Fit logistic regression with one term per value of each field, and score the usable rows of both sides.
 
     Values are hashed to their terms, so no list of them is gathered. A null or unseen value simply adds
-    nothing, and every row gets a score.
+    nothing, and every row gets a score. The fit runs until it converges, and warns if ``max_iterations`` ends it first.
     """
     rows, holdout = hold_out(usable_rows(incidents, *EXTRA_FIELDS), seed, features=FIELDS)
     if holdout.n_train:
-        rows = _with_log_odds(rows, _pipeline(holdout.n_train).fit(holdout.train), holdout.train)
+        rows = _with_log_odds(rows, _fit(holdout, max_iterations), holdout.train)
     else:
         rows = rows.withColumn("log_odds", F.lit(0.0))
     scored = rows.withColumn("score", 1 / (1 + F.exp(-F.col("log_odds"))))
     return scored.withColumn("prediction", prediction()).select(*SCORED_ROW_COLUMNS)
 
 
-def _pipeline(n_train: int) -> Pipeline:
+def _fit(holdout: Holdout, max_iterations: int) -> PipelineModel:
     fields = list(FIELDS)
     hasher = FeatureHasher(inputCols=fields, categoricalCols=fields, numFeatures=HASHED_TERMS, outputCol="features")
     regression = LogisticRegression(
-        maxIter=MAX_ITERATIONS, regParam=PRIOR_STRENGTH / n_train, standardization=False, weightCol=WEIGHT
+        maxIter=max_iterations, regParam=PRIOR_STRENGTH / holdout.n_train, standardization=False, weightCol=WEIGHT
     )
-    return Pipeline(stages=[hasher, regression])
+    model = Pipeline(stages=[hasher, regression]).fit(holdout.train)
+    iterations = model.stages[-1].summary.totalIterations
+    if iterations < max_iterations:
+        logger.info("converged after %d iterations", iterations)
+    else:
+        logger.warning("stopped at the limit of %d iterations; the scores have not converged", max_iterations)
+    return model
 
 
 def _with_log_odds(rows: DataFrame, model: PipelineModel, cells: DataFrame) -> DataFrame:

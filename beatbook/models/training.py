@@ -9,7 +9,7 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame
 
 from beatbook.functions.draws import DEFAULT_SEED
-from beatbook.models.cells import WEIGHT, in_bundles, tally
+from beatbook.models.cells import WEIGHT, tally
 from beatbook.models.features import INDEX_COLUMNS, VECTOR_COLUMNS, fit_index
 from beatbook.models.learners import Learner
 from beatbook.models.model import ArrestModel
@@ -49,7 +49,7 @@ class TrainingSet:
         ordered = sorted(index, key=lambda entry: entry.index_no)
         categories = {name: [entry.category for entry in ordered if entry.feature == name] for name in INDEX_COLUMNS}
         encoder = _encoding_pipeline(categories, one_hot).fit(cells)
-        encoded = encoder.transform(in_bundles(_in_fixed_layout(cells, cells_per_task), n_rows))
+        encoded = encoder.transform(_in_fixed_layout(cells, cells_per_task))
         n_categories = max(map(len, categories.values()))
         return cls(n_rows, n_categories, encoder, checkpointed(encoded.select("features", "label", WEIGHT)))
 
@@ -57,7 +57,7 @@ class TrainingSet:
         """Train one model. It is safe to call from several threads."""
         if self.encoded is None:
             return ArrestModel(self.encoder)
-        predictor = learner.estimator(self.n_categories).fit(self.encoded)
+        predictor = learner.estimator(self.n_categories).fit(learner.training_rows(self.encoded, self.n_rows))
         return ArrestModel(PipelineModel([*self.encoder.stages, predictor]))
 
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from beatbook.models.model import ArrestModel
 from beatbook.operators.bounded import collect_at_most
@@ -39,6 +40,8 @@ class Leaf(NamedTuple):
 
 def with_leaves(forest: ArrestModel, cells: DataFrame) -> DataFrame:
     """Add ``score`` and ``leaves``, the number of the leaf that the cell reaches in each tree."""
+    if forest.is_blank:
+        return forest.score_cells(cells).drop("prediction").withColumn("leaves", F.lit(None).cast("array<int>"))
     reached = forest.predictor.transform(forest.encode(cells), {forest.predictor.leafCol: "leaves"})
     leaves = vector_to_array("leaves").cast("array<int>").alias("leaves")
     return reached.withColumnRenamed("prediction", "score").select(*cells.columns, "score", leaves)
@@ -46,6 +49,8 @@ def with_leaves(forest: ArrestModel, cells: DataFrame) -> DataFrame:
 
 def leaves_of(spark: SparkSession, forest: ArrestModel) -> list[Leaf]:
     """All leaves of all trees. PySpark does not expose tree nodes, so they are read from the saved model."""
+    if forest.is_blank:
+        return []
     with scratch_scope():
         path = scratch_path(spark, "forest")
         forest.predictor.save(path)

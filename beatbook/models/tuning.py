@@ -87,6 +87,11 @@ def tune_forest(
     return Tuning(small_table(holdout.cells.sparkSession, rows, _RESULT_SCHEMA), model, seconds)
 
 
+def grove(start: int, end: int, depth: int, seed: int = DEFAULT_SEED) -> Forest:
+    """The trees that extend a forest of ``start`` trees to one of ``end``."""
+    return Forest(end - start, depth, seed + start * _SEED_STRIDE)
+
+
 def _fold_areas(
     cells: DataFrame, tree_counts: Sequence[int], depths: Sequence[int], seed: int
 ) -> dict[tuple[int, int, int], float | None]:
@@ -105,9 +110,9 @@ def _fold_areas(
 
     def grow_and_vote(task: tuple[int, tuple[int, int], int]) -> None:
         depth, (start, end), fold = task
-        grove = training_sets[fold].fit(Forest(end - start, depth, seed + start * _SEED_STRIDE))
+        model = training_sets[fold].fit(grove(start, end, depth, seed))
         votes = (F.col("score") * (end - start)).cast(_EXACT_VOTES).alias("votes")
-        scored = grove.score_cells(cells.filter(F.col("fold") == fold)).select(*_CELL_COLUMNS, votes)
+        scored = model.score_cells(cells.filter(F.col("fold") == fold)).select(*_CELL_COLUMNS, votes)
         scored.write.parquet(f"{votes_folder}/max_depth={depth}/fold={fold}/last_tree={end}")
 
     groves = pairwise([0, *sorted(tree_counts)])

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 PARALLEL_JOBS_SETTING = "spark.beatbook.parallelJobs"
-DEFAULT_PARALLEL_JOBS = 8
+# By default a job per core, within these bounds.
+_FEWEST_PARALLEL_JOBS, _MOST_PARALLEL_JOBS = 4, 32
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -46,7 +47,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work`` to each item in its own thread, for jobs that are each too small to fill the cluster."""
-    width = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
-    with ThreadPoolExecutor(width) as pool:
+    width = min(max(spark.sparkContext.defaultParallelism, _FEWEST_PARALLEL_JOBS), _MOST_PARALLEL_JOBS)
+    with ThreadPoolExecutor(int(spark.conf.get(PARALLEL_JOBS_SETTING, str(width)))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

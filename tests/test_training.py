@@ -1,17 +1,22 @@
 """The arrest models, against exact optima and on held-out rows."""
 
+import logging
 import math
+import time
 from collections import Counter
 from operator import itemgetter
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
+from beatbook.models.cells import WEIGHT, in_bundles, tally
 from beatbook.models.comparison import compare_models
 from beatbook.models.learners import BoostedTrees, Forest, Logistic, PrunedForest
+from beatbook.models.more_fields import train_and_score_with_more_fields
 from beatbook.models.split import hold_out
-from beatbook.models.training import fit_on_all, train_and_score
+from beatbook.models.training import TrainingSet, fit_on_all, train_and_score
 from beatbook.plans import models
 from beatbook.schema import INCIDENT_SCHEMA
 from beatbook.sources.model_rows import usable_rows
@@ -65,17 +70,44 @@ def test_model_ranks_held_out_rows_as_well_as_the_type_does(spark, city_dir, sid
     assert all(len({row["score"] for row in rows}) == 1 for rows in alike.values())
 
 
-def test_more_fields_score_every_row_and_find_the_effect_of_the_place(spark, city_dir, sides):
+def test_more_fields_score_every_row_and_find_the_effect_of_the_place(spark, city_dir, sides, caplog):
+    caplog.set_level(logging.INFO, "beatbook")
     train, test = scored_sides(models.train_with_more_fields(spark, city_dir), sides)
     assert all(row["score"] is not None for row in train + test)
     assert plain.auc(test) > plain.type_auc(train, test) + 0.03
+    assert "converged after" in caplog.text and "not converged" not in caplog.text
 
 
-def test_forest_depends_neither_on_test_labels_nor_on_the_layout(spark, sides):
+def test_wide_model_warns_if_the_limit_ends_its_fit(spark, city_dir, caplog):
+    train_and_score_with_more_fields(read_incidents(spark, city_dir), max_iterations=2)
+    assert "have not converged" in caplog.text
+
+
+def test_forest_on_bundles_scores_like_one_on_single_incidents(spark):
+    cells = tally(usable_rows(generate_incidents(spark, 60_000).withColumn("district", F.col("district") % 2)))
+    training_set, bundled, single = TrainingSet.of(cells), Forest(), Forest(bootstrap_rows=None)
+
+    def given(learner):
+        return learner.training_rows(training_set.encoded, 60_000).agg(F.count("*"), F.sum(WEIGHT)).first()
+
+    assert given(single) == (60_000, 60_000)
+    assert 10_000 <= given(bundled)[0] < 10_000 + cells.count() and given(bundled)[1] == pytest.approx(60_000)
+    assert {given(learner) for learner in (Logistic(), BoostedTrees(), Forest(trees=1))} == {(cells.count(), 60_000)}
+    scores = [training_set.fit(forest).score_cells(cells).select("score").collect() for forest in (bundled, single)]
+    assert np.abs(np.subtract(*scores)).mean() < 0.015
+
+
+def test_many_bundles_of_one_cell_spread_over_tasks(spark):
+    bundles = in_bundles(spark.range(1).select(F.lit(3_000_001).alias(WEIGHT)), 3_000_001, 3_000_001)
+    sizes = [size for _, size in bundles.groupBy(F.spark_partition_id()).sum(WEIGHT).collect()]
+    assert sum(sizes) == 3_000_001 and max(sizes) < 1_500_000
+
+
+def test_forest_depends_neither_on_test_labels_nor_on_the_layout(spark, sides_without_copies):
     def scores(incidents):
         return sorted(train_and_score(incidents, Forest(trees=10)).select("incident_id", "score").collect(), key=str)
 
-    train, test = sides
+    train, test = sides_without_copies
     flipped = [{**row, "arrest": not row["arrest"]} for row in test]
     changed = frame(spark, flipped + train[::-1], INCIDENT_SCHEMA).repartition(5)
     assert scores(changed) == scores(frame(spark, train + test, INCIDENT_SCHEMA))
@@ -119,8 +151,10 @@ def test_forest_comes_close_to_the_best_possible_area_on_generated_data(spark):
 
 def test_comparison_counts_what_scoring_the_rows_gives(spark, city_dir):
     rows, holdout = hold_out(usable_rows(read_incidents(spark, city_dir)))
+    started = time.perf_counter()
     comparison = compare_models(holdout, QUICK_LEARNERS)
-    results = rows_of(comparison.results)
+    elapsed, results = time.perf_counter() - started, rows_of(comparison.results)
+    assert sum(result["train_seconds"] for result in results) < elapsed
     for result in results:
         scored = rows_of(comparison.models[result["model"]].score_cells(rows.filter("side = 'test'")))
         pairs = Counter((row["label"], row["prediction"]) for row in scored)
@@ -131,13 +165,20 @@ def test_comparison_counts_what_scoring_the_rows_gives(spark, city_dir):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [models.train_forest, models.train_with_more_fields, models.out_of_fold_scores, models.backtest_by_year],
+    ("query", "measure", "n_rows"),
+    [
+        (models.train_forest, "score", 0),
+        (models.train_with_more_fields, "score", 0),
+        (models.out_of_fold_scores, "score", 0),
+        (models.backtest_by_year, "auc", 0),
+        (models.arrest_rule_tree, "arrest_rate", 0),
+        (models.explain_arrest_scores, "score", 0),
+        (models.forest_feature_importances, "importance", 4),
+        (models.logistic_coefficients, "coefficient", 5),
+        (models.train_and_compare_models, "auc", 3),
+        (models.retrain_and_promote, "auc", 2),
+        (models.full_study_run, "best_auc", 1),
+    ],
 )
-def test_no_incidents_give_no_scores(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
-
-
-def test_a_model_of_no_incidents_cannot_be_described(spark, empty_dir):
-    with pytest.raises(ValueError, match="no usable rows"):
-        models.forest_feature_importances(spark, empty_dir)
+def test_no_incidents_give_no_rows_or_null_measures(spark, empty_dir, query, measure, n_rows):
+    assert query(spark, empty_dir).select(measure).collect() == [(None,)] * n_rows
