@@ -68,14 +68,19 @@ class Study:
         return StoredTable(self.spark, f"{self.output_dir}/{name}")
 
     def run(self) -> DataFrame:
-        """Run the unfinished stages and return the one row that sums up the study."""
-        records = self._stage("records", self._load)
+        """Run the unfinished stages and return the one row that sums up the study.
+
+        The source is pinned once it could be opened and before anything is stored, so a mistyped path does not spoil
+        the folder, and stored records are never taken for those of another source.
+        """
+        opened = None if self.table("records").exists() else self._open()
         pin_settings(self.spark, self.output_dir, f"{self.file_format} at {self.source} and {self.settings}")
+        records = self._stage("records", lambda: opened)
         side_by_side(self.spark, lambda name: self._stage(name, lambda: _ANALYSES[name](records)), _ANALYSES)
         cells = self._stage("cells", lambda: hold_out_with_folds(usable_rows(records), self.settings.seed).cells)
         holdout = Holdout.of(cells)
-        modelling = {"models": lambda: self._compare(holdout), "tuning": lambda: self._tune(holdout)}
-        side_by_side(self.spark, lambda name: self._stage(name, modelling[name]), modelling)
+        self._stage("models", lambda: self._compare(holdout))
+        self._stage("tuning", lambda: self._tune(holdout))
         return self._stage("summary", lambda: self._summarise(holdout))
 
     def _stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -87,7 +92,7 @@ class Study:
             logger.info("stage %s: done", name)
         return table.read()
 
-    def _load(self) -> DataFrame:
+    def _open(self) -> DataFrame:
         return with_derived_columns(READERS[self.file_format](self.spark, self.source))
 
     def _compare(self, holdout: Holdout) -> DataFrame:
