@@ -1,6 +1,6 @@
 """Arrest rates and counts set against what one would expect."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatbook.analytics.counts import MIN_CASES
@@ -47,22 +47,31 @@ def domestic_gap(incidents: DataFrame, min_cases: int = MIN_CASES) -> DataFrame:
 
 
 def two_rate_groups(incidents: DataFrame, min_cases: int = MIN_CASES) -> DataFrame:
-    """Divide the types with enough known outcomes into a ``high`` and a ``low`` ``rate_group``.
+    """Put every type with a known outcome into a ``high`` or a ``low`` ``rate_group``.
 
-    Some offenses are recorded mostly because someone was arrested, and others mostly go unsolved. The cut
-    is where the two groups' rates, weighted by their sizes, lie furthest apart (Otsu's method).
+    Some offenses are recorded mostly because someone was arrested, and others mostly go unsolved. The types with
+    ``min_cases`` known outcomes are parted where the two groups' rates, weighted by their sizes, lie furthest apart
+    (Otsu's method). The cut is midway between the two types on either side, and rarer types follow it too. If the
+    common types do not differ in rate, the cut is one half.
     """
-    known = incidents.dropna(subset=["primary_type", "arrest"])
-    types = known.groupBy("primary_type").agg(total(), arrests(), arrest_rate()).filter(F.col("total") >= min_cases)
-    everything, up_to_here = Window.partitionBy(), Window.orderBy("arrest_rate")
-    low_total, low_arrests = (F.sum(name).over(up_to_here) for name in ("total", "arrests"))
-    high_total = F.sum("total").over(everything) - low_total
-    gap = F.try_divide(F.sum("arrests").over(everything) - low_arrests, high_total) - low_arrests / low_total
-    cut = F.max(F.struct("separation", "arrest_rate")).over(everything)["arrest_rate"]
+    types = incidents.dropna(subset=["primary_type", "arrest"]).groupBy("primary_type")
+    is_common, rate = F.col("total") >= min_cases, F.col("arrest_rate")
+    everything, up_to_here = Window.partitionBy(), Window.orderBy(rate)
+
+    def common(name: str, window: WindowSpec) -> Column:
+        return F.sum(F.when(is_common, F.col(name))).over(window)
+
+    low_total, low_arrests = common("total", up_to_here), common("arrests", up_to_here)
+    high_total, high_arrests = common("total", everything) - low_total, common("arrests", everything) - low_arrests
+    gap = F.try_divide(high_arrests, high_total) - low_arrests / low_total
+    best = F.max(F.when(is_common, F.struct("separation", "arrest_rate"))).over(everything)
+    first_high = F.min(F.when(is_common & (rate > F.col("last_low")), rate)).over(everything)
+    cut = F.coalesce((F.col("last_low") + first_high) / 2, F.lit(0.5))
     return (
-        types.withColumn("separation", gap * gap * low_total * high_total)
-        .withColumn("rate_group", F.when(F.col("arrest_rate") > cut, "high").otherwise("low"))
-        .drop("arrests", "separation")
+        types.agg(total(), arrests(), arrest_rate())
+        .withColumn("separation", gap * gap * low_total * high_total)
+        .withColumn("last_low", best["arrest_rate"])
+        .select("primary_type", "total", rate, F.when(rate > cut, "high").otherwise("low").alias("rate_group"))
     )
 
 

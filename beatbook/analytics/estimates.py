@@ -1,10 +1,10 @@
 """Quick answers from sketches and samples, each with a known error."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions import clock
-from beatbook.functions.draws import DEFAULT_SEED
+from beatbook.functions.draws import DEFAULT_SEED, uniform
 from beatbook.functions.outcomes import total
 from beatbook.functions.sums import sums
 from beatbook.sources.changes import new_reports
@@ -72,11 +72,19 @@ def report_delays(changes: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99
     )
 
 
-def rates_from_sample(incidents: DataFrame, one_in: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Counts and arrest rates per type from a random sample of the rows, with the rate's 95% ``margin``."""
-    known = incidents.select("primary_type", "arrest").dropna()
+def rates_from_sample(
+    incidents: DataFrame, one_in: int = 10, seed: int = DEFAULT_SEED, row_key: Column | None = None
+) -> DataFrame:
+    """Counts and arrest rates per type from a random sample of the rows, with the rate's 95% ``margin``.
+
+    A row is drawn by its id and its place in its Parquet file, so copies are drawn separately, nothing is shuffled
+    first, and the number of tasks plays no part. Rows from elsewhere need a ``row_key`` that tells them apart.
+    """
+    if row_key is None:
+        row_key = F.struct("incident_id", "_metadata.file_name", "_metadata.row_index")
     drawn = (
-        known.sample(fraction=1 / one_in, seed=seed)
+        incidents.filter(uniform(row_key, "sample", seed) < 1 / one_in)
+        .dropna(subset=["primary_type", "arrest"])
         .groupBy("primary_type")
         .agg(F.count("*").alias("sample_rows"), F.count_if("arrest").alias("sample_arrests"))
     )

@@ -122,12 +122,14 @@ def arrest_rate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARREST_RATE_GROUPS_SQL = """
     WITH types AS (SELECT primary_type, count(*) AS total, avg(arrest::INT) AS arrest_rate FROM incidents
-                   WHERE primary_type IS NOT NULL AND arrest IS NOT NULL GROUP BY 1 HAVING count(*) >= 100),
+                   WHERE primary_type IS NOT NULL AND arrest IS NOT NULL GROUP BY 1),
+         common AS (FROM types WHERE total >= 100),
          sides AS (SELECT cut, sum(total) AS n, sum(total * arrest_rate) / n AS rate
-                   FROM (SELECT *, unnest((SELECT list(DISTINCT arrest_rate) FROM types)) AS cut FROM types)
+                   FROM (SELECT *, unnest((SELECT list(DISTINCT arrest_rate) FROM common)) AS cut FROM common)
                    GROUP BY cut, arrest_rate > cut),
-         purest AS (SELECT cut FROM sides GROUP BY cut ORDER BY sum(n * rate * (1 - rate)), cut DESC LIMIT 1)
-    SELECT *, if(arrest_rate > (FROM purest), 'high', 'low') AS rate_group FROM types"""
+         purest AS (SELECT cut FROM sides GROUP BY cut ORDER BY sum(n * rate * (1 - rate)), cut DESC LIMIT 1),
+         midway AS (SELECT ((FROM purest) + min(arrest_rate)) / 2 FROM common WHERE arrest_rate > (FROM purest))
+    SELECT *, if(arrest_rate > coalesce((FROM midway), 0.5), 'high', 'low') AS rate_group FROM types"""
 
 
 def district_adjusted_arrest_rate(spark: SparkSession, data_dir: str) -> DataFrame:

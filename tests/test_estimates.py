@@ -5,14 +5,19 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from beatbook.analytics.estimates import heavy_block_types
 from beatbook.analytics.spatial import activity_centres
 from beatbook.evaluation.auc import approx_roc_area
 from beatbook.plans import estimates, places
 from beatbook.schema import INCIDENT_SCHEMA
+from beatbook.session import temporary_settings
+from beatbook.sources.tables import read_incidents
 from tests.support import plain
+from tests.support.city import arrow_table
 from tests.support.compare import frame, rows_of
 
 
@@ -101,6 +106,14 @@ def test_sampled_rates(spark, city, city_dir):
             assert found[name]["margin"] == pytest.approx(1.96 * math.sqrt(rate * (1 - rate) / drawn))
 
 
+def test_sample_is_the_same_in_one_task_and_in_many(spark, city, tmp_path):
+    pq.write_table(arrow_table(city.incidents, INCIDENT_SCHEMA), tmp_path / "incidents.parquet", row_group_size=300)
+    in_one = sorted(estimates.sampled_arrest_rates(spark, str(tmp_path)).collect())
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        assert read_incidents(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() >= 8
+        assert sorted(estimates.sampled_arrest_rates(spark, str(tmp_path)).collect()) == in_one
+
+
 def test_activity_centres_are_those_of_plain_k_means(spark, city, city_dir):
     distinct = plain.by_key(city.incidents, "incident_id").values()
     rows = [row for row in distinct if (row["x_coordinate"] or 0) > 0 and (row["y_coordinate"] or 0) > 0]
