@@ -1,6 +1,7 @@
 """Open the primary source of incidents, or go on with stand-in data if it cannot be read."""
 
 import logging
+import re
 from typing import Literal, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -12,6 +13,13 @@ from beatbook.sources.practice import generate_incidents
 
 logger = logging.getLogger(__name__)
 
+# How Spark's error conditions and Java's exceptions say that files are missing, barred, out of reach or malformed.
+_UNREADABLE = re.compile(
+    r"\[(PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA|FAILED_READ_FILE\.CANNOT_READ_FILE_FOOTER|CANNOT_READ_FILE_FOOTER)\]"
+    r"|\b(FileNotFound|AccessControl|AccessDenied|UnknownHost|UnsupportedFileSystem|Zip)(Exception|Error)\b"
+    r"|ConnectException: Call From"
+)
+
 
 class OpenedSource(NamedTuple):
     """Incident records and which source they came from."""
@@ -26,24 +34,29 @@ def open_with_fallback(
     """The records at ``path``, or stand-in records with a warning that gives the cause.
 
     The stand-in is the Parquet table at ``stand_in_path``, or generated data if there is none. The choice
-    is made once, by reading the first record, so a job never mixes the two; a later failure is an error.
+    is made once, by reading the first record, so a job never mixes the two; a later failure is an error. So is
+    one that is not about the files, such as a lost executor.
     """
     read = READERS[file_format]
     try:
         records = read(spark, path)
         records.isEmpty()
     except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
-        logger.warning("cannot read %s, using stand-in data instead: %s", path, _cause(error))
+        causes = _causes(error)
+        if not any(map(_UNREADABLE.search, causes)):
+            raise
+        logger.warning("cannot read %s, using stand-in data instead: %s", path, causes[-1])
         stand_in = spark.read.parquet(stand_in_path) if stand_in_path else generate_incidents(spark)
         return OpenedSource(stand_in, "fallback")
     return OpenedSource(records, "primary")
 
 
-def _cause(error: Exception) -> str:
-    """The first line of the innermost message, since a failed task wraps it several times."""
+def _causes(error: Exception) -> list[str]:
+    """The first line of each message, outermost first, since a failed task wraps the real one several times."""
     if not isinstance(error, Py4JJavaError):
-        return str(error).partition("\n")[0]
-    cause = error.java_exception
-    while cause.getCause() is not None:
+        return [f"{type(error).__name__}: {error}".partition("\n")[0]]
+    causes, cause = [], error.java_exception
+    while cause is not None:
+        causes.append(cause.toString().partition("\n")[0])
         cause = cause.getCause()
-    return cause.toString().partition("\n")[0]
+    return causes

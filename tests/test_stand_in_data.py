@@ -69,6 +69,12 @@ def test_damaged_source_gives_the_stored_stand_in_with_the_same_schema(spark, ci
     assert usable_rows(fallback.records).dtypes == usable_rows(primary.records).dtypes
 
 
+def test_failure_that_is_not_about_the_files_is_not_papered_over(spark, monkeypatch):
+    monkeypatch.setitem(READERS, "csv", lambda spark, path: spark.range(3).filter("raise_error('lost') OR id > 9"))
+    with pytest.raises(Exception, match="lost"):
+        open_with_fallback(spark, "anywhere")
+
+
 def test_columns_are_derived_only_where_they_are_lacking(spark):
     given = {"domestic": True, "domestic_str": "yes", "arrest": False}
     records = frame(spark, [given], "domestic boolean, domestic_str string, arrest boolean")
