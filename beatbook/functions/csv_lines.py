@@ -4,6 +4,8 @@ A record is one RFC 4180 line. A quote that is never closed runs to the end of i
 an unquoted field is an ordinary character, and so is a backslash. Nothing is trimmed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,21 +15,20 @@ from beatbook.schema import INCIDENT_COLUMNS, INCIDENT_FIELDS
 RFC_4180 = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+_PLAIN_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
 _ANY_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _NUMBER_SPELLINGS = {"int": _WHOLE_NUMBER, "bigint": _WHOLE_NUMBER, "double": _ANY_NUMBER}
 
 _HEADER_START = f"{INCIDENT_FIELDS[0].header},"
 # The reader copies a line to this column if it has too few or too many fields.
 _MISFIT = "misfit_line"
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in (*INCIDENT_COLUMNS, _MISFIT))
 # The reader fails on a line with more fields than it was told to make room for.
-_MAX_FIELDS = 1_000
+_SPARE_FIELDS = 1_000
 
 # Possessive quantifiers keep these linear and off the stack however long a field is.
 _QUOTED_BODY = r'"(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf'(?:(?:{_QUOTED_BODY}"|(?!"))[^,]*+,)'
 _ENDS_INSIDE_QUOTES = rf"\A{_FIELD_AND_COMMA}*+{_QUOTED_BODY}\z"
-_RECORD_AND_SURPLUS = rf"(?s)\A({_FIELD_AND_COMMA}{{{len(INCIDENT_FIELDS)}}}).*+"
 
 
 def is_header(line: Column) -> Column:
@@ -40,14 +41,15 @@ def is_record(line: Column) -> Column:
     return (line != "") & ~is_header(line)
 
 
-def text_fields(line: Column) -> Column:
-    """Select this to get the line's incident fields as text columns.
+def text_fields(line: Column, names: Sequence[str] = INCIDENT_COLUMNS) -> Column:
+    """Select this to get the line's fields as text columns, by default those of an incident.
 
     Empty and missing fields are null and surplus fields are ignored, so every line can be read. The columns
     come out of a generator because Spark would copy a plain ``from_csv`` into each later filter on them.
     """
-    options = RFC_4180 | {"columnNameOfCorruptRecord": _MISFIT, "maxColumns": str(_MAX_FIELDS)}
-    return F.inline(F.array(F.from_csv(_readable(line), _TEXT_SCHEMA, options)))
+    options = RFC_4180 | {"columnNameOfCorruptRecord": _MISFIT, "maxColumns": str(len(names) + _SPARE_FIELDS)}
+    schema = ", ".join(f"{name} string" for name in (*names, _MISFIT))
+    return F.inline(F.array(F.from_csv(_readable(line, len(names)), schema, options)))
 
 
 def has_all_fields() -> Column:
@@ -73,16 +75,33 @@ def as_type(text: Column, sql_type: str) -> Column:
     return F.when(text.rlike(_NUMBER_SPELLINGS[sql_type]), text.try_cast(sql_type))
 
 
-def _readable(line: Column) -> Column:
+def kind_of(text: Column) -> Column:
+    """``empty``, ``flag``, ``decimal`` or ``text``, or by a whole number's size ``int``, ``bigint`` or ``huge``."""
+    number_kind = (
+        F.when(text.contains("."), "decimal")
+        .when(text.try_cast("bigint").between(-(2**31), 2**31 - 1), "int")
+        .when(text.try_cast("bigint").isNotNull(), "bigint")
+        .otherwise("huge")
+    )
+    return (
+        F.when(text.isNull(), "empty")
+        .when(text.rlike(_PLAIN_NUMBER), number_kind)
+        .when((F.octet_length(text) <= len("false")) & F.lower(text).isin("true", "false"), "flag")
+        .otherwise("text")
+    )
+
+
+def _readable(line: Column, n_fields: int) -> Column:
     """Repair the two kinds of line that Spark's CSV reader cannot take; cheap tests rule both out for most lines.
 
     One has very many surplus fields, of which a single empty one is kept. In the other a quoted field is
     cut off right after a quote.
     """
-    overlong = (F.octet_length(line) >= _MAX_FIELDS) & line.rlike(_RECORD_AND_SURPLUS)
+    record_and_surplus = rf"(?s)\A({_FIELD_AND_COMMA}{{{n_fields}}}+).*+"
+    overlong = (F.octet_length(line) >= n_fields + _SPARE_FIELDS) & line.rlike(record_and_surplus)
     ends_in_quote = (line == '"') | line.endswith(',"') | line.endswith('""')
     return (
-        F.when(overlong, F.regexp_extract(line, _RECORD_AND_SURPLUS, 1))
+        F.when(overlong, F.regexp_extract(line, record_and_surplus, 1))
         .when(ends_in_quote & line.rlike(_ENDS_INSIDE_QUOTES), F.concat(line, F.lit('"')))
         .otherwise(line)
     )

@@ -6,9 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.analytics.counts import INCIDENT_VIEW
 from beatbook.functions.outcomes import total
+from beatbook.operators.bounded import small_table
 from beatbook.quality.export_checks import ACCEPTED, NOT_RECORDS, with_verdicts
+from beatbook.quality.table_checks import value_counts
 from beatbook.sources.csv_export import write_export_files
+from beatbook.sources.csv_layouts import HeadedFiles
 from beatbook.sources.formats import READERS
 from beatbook.sources.model_rows import with_derived_columns
 from beatbook.storage.files import Location
@@ -36,6 +40,27 @@ def load_export(spark: SparkSession, source: str, table_path: str, file_format:
     return table.read()
 
 
+def load_behind_view(spark: SparkSession, source: str, table_path: str, file_format: str = "csv") -> None:
+    """Like `load_export`, and offer the table to SQL as `INCIDENT_VIEW`. No statement reads the source again."""
+    load_export(spark, source, table_path, file_format).createOrReplaceTempView(INCIDENT_VIEW)
+
+
+def load_any_layouts(spark: SparkSession, source: str, table_path: str) -> DataFrame:
+    """Store every column of CSV files of any layouts in its inferred type, and describe the columns as stored.
+
+    Each has its ``column_name``, the ``n_files`` that name it, its ``inferred_type`` and its `value_counts`.
+    """
+    files, table = HeadedFiles.at(spark, source), StoredTable(spark, table_path)
+    stored = files.typed()
+    if stored.columns:
+        table.replace(stored)
+        stored = table.read()
+    columns = [(place, *named, stored.dtypes[place][1]) for place, named in enumerate(files.n_files.items())]
+    names = small_table(spark, columns, "column_no int, column_name string, n_files bigint, inferred_type string")
+    described = names.join(value_counts(stored), "column_no", "left").orderBy("column_no").drop("column_no")
+    return described.fillna(0, ["n_rows", "n_values", "n_distinct"])
+
+
 def validate_export(lines: DataFrame, output_dir: str) -> Validation:
     """Sort numbered export lines into good and faulty ones, under a new output folder.
 

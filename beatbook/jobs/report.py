@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from beatbook.analytics.counts import INCIDENT_VIEW, MIN_CASES, TOP_SIZE
 from beatbook.functions.outcomes import arrests, known_outcomes, total
 from beatbook.functions.sums import sums
+from beatbook.jobs.loading import load_export
 from beatbook.operators.ranking import highest_first
-from beatbook.sources.csv_export import read_export
+from beatbook.sources.formats import READERS
 from beatbook.sources.model_rows import with_derived_columns
 from beatbook.storage.scratch import materialize
 
@@ -44,9 +45,14 @@ def report_on(records: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, sections)
 
 
-def run_report(spark: SparkSession, source: str) -> DataFrame:
-    """The report on the CSV files at ``source``."""
-    return report_on(read_export(spark, source))
+def run_report(spark: SparkSession, source: str, file_format: str = "csv", table_path: str | None = None) -> DataFrame:
+    """The report on the files at ``source``.
+
+    With a ``table_path`` the records are stored there first, so that statements on the view do not parse them again.
+    """
+    if table_path is None:
+        return report_on(READERS[file_format](spark, source))
+    return report_on(load_export(spark, source, table_path, file_format))
 
 
 def _section(name: str, groups: DataFrame, rate: Column | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.jobs.loading import load_export, validate_export
+from beatbook.analytics.yearbook import district_fact_sheets
+from beatbook.jobs.loading import load_behind_view, load_export, validate_export
 from beatbook.jobs.report import run_report
 from beatbook.plans.sql_parts import (
     ARREST_RATE,
@@ -61,6 +62,29 @@ ANALYTICS_REPORT_SQL = f"""
     UNION ALL SELECT 'overall', NULL, count(*), ({ARRESTS}) / nullif(count(*), 0) FROM records"""
 
 
+def sql_district_yearbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports once, leave them behind a view for any SQL, and draw each district's yearly facts from it."""
+    load_behind_view(spark, restore_exports(spark, data_dir), scratch_path(spark, "incidents"))
+    return district_fact_sheets(spark)
+
+
+def _commonest(column: str) -> str:
+    return f"""(SELECT {column} FROM records
+                WHERE district IS NOT DISTINCT FROM sheet.district AND {column} IS NOT NULL
+                  AND incident_year IS NOT DISTINCT FROM sheet.incident_year
+                GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
+
+
+SQL_DISTRICT_YEARBOOK_SQL = f"""
+    WITH records AS MATERIALIZED (SELECT *, hour(occurred_at)::INT AS hour_of_day FROM {EXPORT_RECORDS})
+    SELECT district, incident_year, total, total / sum(total) OVER (PARTITION BY incident_year) AS year_share,
+           row_number() OVER (PARTITION BY incident_year ORDER BY total DESC, district NULLS LAST)::INT AS rank_no,
+           arrest_rate, {_commonest("primary_type")} AS top_type, {_commonest("location_description")} AS top_location,
+           {_commonest("hour_of_day")} AS peak_hour
+    FROM (SELECT district, incident_year, count(*) AS total, {ARREST_RATE} AS arrest_rate
+          FROM records GROUP BY 1, 2) AS sheet"""
+
+
 def validate_incident_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or quarantine each export line, and return the verdict on every one."""
     return validate_export(read_export_lines(spark, data_dir), scratch_path(spark, "validation")).verdicts

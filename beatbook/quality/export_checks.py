@@ -32,8 +32,6 @@ COMPARED_COLUMNS = (
     "primary_type",
 )
 
-_PLAIN_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
-
 
 def with_verdicts(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict``: the first thing wrong with it, or `ACCEPTED`. Only the id may not be empty."""
@@ -64,7 +62,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
 
     records = lines.filter(csv_lines.is_record(line) & ~csv_lines.has_unpaired_quote(line))
     values = _one_row_per_field(records, F.when(csv_lines.has_all_fields(), fields))
-    kinds = values.groupBy("field_no", _kind_of(F.col("value")).alias("kind")).agg(total())
+    kinds = values.groupBy("field_no", csv_lines.kind_of(F.col("value")).alias("kind")).agg(total())
 
     def count_of(*wanted: str) -> Column:
         return sum_or_zero(F.when(F.col("kind").isin(*wanted), F.col("total")))
@@ -88,7 +86,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
             count_of("flag").alias("n_flag"),
             count_of("int", "bigint").alias("n_whole"),
             count_of("decimal").alias("n_decimal"),
-            count_of("text").alias("n_text"),
+            count_of("huge", "text").alias("n_text"),
         )
     )
 
@@ -153,21 +151,6 @@ def _is_mistyped(name: str) -> Column:
     return text.isNotNull() & csv_lines.as_type(text, sql_type).isNull()
 
 
-def _kind_of(value: Column) -> Column:
-    number_kind = (
-        F.when(value.contains("."), "decimal")
-        .when(value.try_cast("bigint").between(-(2**31), 2**31 - 1), "int")
-        .when(value.try_cast("bigint").isNotNull(), "bigint")
-        .otherwise("text")
-    )
-    return (
-        F.when(value.isNull(), "empty")
-        .when(value.rlike(_PLAIN_NUMBER), number_kind)
-        .when((F.octet_length(value) <= len("false")) & F.lower(value).isin("true", "false"), "flag")
-        .otherwise("text")
-    )
-
-
 def _one_row_per_field(lines: DataFrame, fields: Column) -> DataFrame:
     """``field_no`` and ``value`` of each entry of ``fields``, an array made from a line's text fields."""
     parsed = lines.select(csv_lines.text_fields(F.col("line_text")))

@@ -49,6 +49,28 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
+def value_counts(table: DataFrame) -> DataFrame:
+    """Per ``column_no`` of any table with rows: its rows, values and distinct values, and the extremes of numbers."""
+    plain = table.toDF(*(f"column_{place}" for place in range(len(table.columns))))
+    cells = [
+        F.struct(
+            # Adding zero turns -0.0 into 0.0.
+            (F.col(name) + 0.0 if sql_type == "double" else F.col(name)).cast("string").alias("text"),
+            (F.col(name) if sql_type in ("int", "bigint", "double") else F.lit(None)).cast("double").alias("number"),
+        )
+        for name, sql_type in plain.dtypes
+    ]
+    values = plain.select(F.posexplode(F.array(*cells).cast("array<struct<text string, number double>>")))
+    distinct = values.groupBy(F.col("pos").alias("column_no"), "col.text", "col.number").count()
+    return distinct.groupBy("column_no").agg(
+        F.sum("count").alias("n_rows"),
+        F.sum(F.nvl2("text", "count", F.lit(0))).alias("n_values"),
+        F.count("text").alias("n_distinct"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+    )
+
+
 def audit_dropped_rows(incidents: DataFrame) -> DataFrame:
     """Per recorded year: how many rows the models lose and why, plus wrong years and surplus copies."""
     valid_time = F.coalesce(clock.is_valid_time(), F.lit(False))

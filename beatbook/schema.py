@@ -39,6 +39,8 @@ INCIDENT_FIELDS = (
 
 INCIDENT_COLUMNS = tuple(field.name for field in INCIDENT_FIELDS)
 
+USUAL_HEADER = ",".join(field.header for field in INCIDENT_FIELDS)
+
 INCIDENT_SCHEMA = ", ".join(f"{field.name} {field.sql_type}" for field in INCIDENT_FIELDS)
 
 CHANGE_SCHEMA = f"change_id bigint, changed_at timestamp_ntz, change_kind string, {INCIDENT_SCHEMA}"

@@ -5,19 +5,26 @@ Files are read line by line and each line is parsed with the declared schema. Co
 leading zeros of codes, and never lets a broken line affect another.
 """
 
+import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.csv_lines import RFC_4180, as_type, is_record, text_fields
-from beatbook.schema import INCIDENT_FIELDS
+from beatbook.functions.csv_lines import as_type, is_record, text_fields
+from beatbook.schema import INCIDENT_FIELDS, USUAL_HEADER
 from beatbook.sources.folders import folder_reader
+from beatbook.storage.files import Location
 from beatbook.storage.scratch import materialize
 from beatbook.storage.table import partition_folder
 
+logger = logging.getLogger(__name__)
+
 # Only a line feed ends a line; a carriage return on its own may well be part of a pasted text.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_PARTS_FOLDER = "file_name="
+_FILES_TO_CHECK = 50
 
 
 def parse_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -31,20 +38,26 @@ def parse_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The typed records of one CSV file, or of all files in and below a folder."""
-    return parse_records(spark.read.text(path, **_TEXT_OPTIONS).select(_line_text()))
-
+    """The typed records of one CSV file, or of all files in and below a folder.
 
-def read_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """The typed records of CSV files that have the export's headers in another order, or only some of them.
-
-    Fields that the files lack are null, and columns with other headers are ignored. All files must have
-    the same header, in their first line only.
+    Fields are taken by their position. The start of some files is read at once, to warn of other headers.
     """
-    text = spark.read.options(**RFC_4180).csv(path, header=True, enforceSchema=False, recursiveFileLookup=True)
-    lacking = {field.header for field in INCIDENT_FIELDS} - set(text.columns)
-    typed = (as_type(F.col(field.header), field.sql_type).alias(field.name) for field in INCIDENT_FIELDS)
-    return text.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string"))).select(*typed)
+    text = spark.read.text(path, **_TEXT_OPTIONS)
+    whole_files = sorted(unquote(uri) for uri in text.inputFiles() if not uri.split("/")[-2].startswith(_PARTS_FOLDER))
+    for file in whole_files[:: len(whole_files) // _FILES_TO_CHECK + 1]:
+        if (header := Location(spark, file).first_line()) != USUAL_HEADER:
+            logger.warning("%s starts with %.200r, not the usual header; consider reading it by header", file, header)
+    return parse_records(text.select(_line_text()))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line_text`` with its ``export``, the path of its file or folder of parts, and a ``place`` that sorts."""
+    file = F.col("_metadata.file_path")
+    return spark.read.text(path, **_TEXT_OPTIONS).select(
+        F.regexp_replace(file, f"(/{_PARTS_FOLDER}[^/]*+)/[^/]*+$", "$1").alias("export"),
+        F.struct(file, "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        _line_text(),
+    )
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -107,7 +120,7 @@ def _export_name(file_uri: Column) -> Column:
     folder = F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1)
     return (
         F.when(folder == partition_folder("file_name", None), "")
-        .when(folder.startswith("file_name="), _unescaped(_unescaped(F.substring_index(folder, "=", -1))))
+        .when(folder.startswith(_PARTS_FOLDER), _unescaped(_unescaped(F.substring_index(folder, "=", -1))))
         .otherwise(_unescaped(F.substring_index(file_uri, "/", -1)))
     )
 

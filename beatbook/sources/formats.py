@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.maintenance.current_table import CurrentIncidents
-from beatbook.sources.csv_export import read_by_header, read_export
+from beatbook.sources.csv_export import read_export
+from beatbook.sources.csv_layouts import read_by_header
 from beatbook.storage.table import StoredTable
 
 # ``table`` is what loading or publishing has stored, and ``current`` a table that changes are merged into.

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from beatbook.functions import clock
 from beatbook.schema import FEATURE_COLUMNS
 
+DERIVED_COLUMNS = ("occurred_at", "hour_of_day", "domestic_str", "label")
+
 _MODEL_ROW_TYPES = {
     "incident_id": "bigint",
     "district": "int",
@@ -17,7 +19,7 @@ _MODEL_ROW_TYPES = {
 
 
 def with_derived_columns(records: DataFrame) -> DataFrame:
-    """Add ``occurred_at``, ``hour_of_day``, ``domestic_str`` and ``label``; null where the field is unusable.
+    """Add the `DERIVED_COLUMNS`, which are null where the field is unusable.
 
     A column is derived only where the records lack it and have the field it comes from.
     """

@@ -12,10 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from beatbook.functions.csv_lines import has_all_fields, text_fields
-from beatbook.jobs.loading import load_export, validate_export
+from beatbook.jobs.loading import load_any_layouts, load_export, validate_export
 from beatbook.schema import INCIDENT_COLUMNS
 from beatbook.session import temporary_settings
-from beatbook.sources.csv_export import parse_records, read_by_header, read_export, read_numbered_lines
+from beatbook.sources.csv_export import parse_records, read_export, read_numbered_lines
+from beatbook.sources.csv_layouts import read_by_header
 from beatbook.sources.tables import read_export_lines
 from beatbook.storage.table import StoredTable
 from tests.support.city import HEADER, csv_line, record_line
@@ -85,11 +86,42 @@ def test_files_may_be_compressed_or_have_a_byte_order_mark_and_carriage_returns(
     assert sorted(records.collect()) == [(1, "A"), (2, "B\rb"), (3, "C")]
 
 
-def test_reading_by_header_takes_any_order_and_subset(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Arrest,Remark,Location Description,District\nTRUE,x,"A, ""B""",007\nn/a,y\n')
-    first, second = rows_of(read_by_header(spark, str(tmp_path)))
-    assert first == dict.fromkeys(INCIDENT_COLUMNS) | {"arrest": True, "location_description": 'A, "B"', "district": 7}
-    assert second == dict.fromkeys(INCIDENT_COLUMNS)
+def test_reading_by_position_warns_of_another_header(spark, tmp_path, caplog):
+    (tmp_path / "usual.csv.gz").write_bytes(gzip.compress(f"\ufeff{HEADER}\r\n1,A".encode()))
+    (tmp_path / "6% columns.csv").write_text("District,Date,Arrest,Domestic,Primary Type,Year\n")
+    read_export(spark, str(tmp_path))
+    assert len(caplog.records) == 1 and "6% columns.csv" in caplog.text
+
+
+def test_reading_by_header_takes_any_order_keeps_other_columns_and_skips_repeated_headers(spark, tmp_path):
+    header = "Arrest,Remark,Location Description,District,Label"
+    (tmp_path / "a.csv").write_text(f'{header}\nTRUE,x,"A, ""B""",007,1\n{header}\n\nn/a,y\n')
+    first, second = rows_of(read_by_header(spark, str(tmp_path)).orderBy("Remark"))
+    known = {"arrest": True, "location_description": 'A, "B"', "district": 7}
+    assert first == dict.fromkeys(INCIDENT_COLUMNS) | known | {"Remark": "x", "Label_": 1}
+    assert second == dict.fromkeys(INCIDENT_COLUMNS) | {"Remark": "y", "Label_": None}
+
+
+def test_files_of_differing_layouts_are_matched_by_name_and_typed_by_their_values(spark, tmp_path, caplog):
+    files = {
+        "a/1.csv": f'n,flag,big,x.y,N\n007,TRUE,1,-0.0,1 \n7,true,{2**31},0,"open, quote\n',
+        "b/1.csv": f"x.y,n,never,n\n{2**63},-3,,ignored,surplus\n1.5\n",
+        "c/usual.csv": HEADER,
+    }
+    for name, text in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True)
+        (tmp_path / "in" / name).write_text(text)
+    found = load_any_layouts(spark, str(tmp_path / "in"), str(tmp_path / "table")).collect()
+    assert found == [
+        *((name, 1, "string", 4, 0, 0, None, None) for name in HEADER.split(",")),
+        ("n", 2, "int", 4, 3, 2, -3, 7),
+        ("flag", 1, "boolean", 4, 2, 1, None, None),
+        ("big", 1, "bigint", 4, 2, 2, 1, 2**31),
+        ("x.y", 2, "double", 4, 4, 3, 0, 2**63),
+        ("N", 1, "string", 4, 2, 2, None, None),
+        ("never", 1, "string", 4, 0, 0, None, None),
+    ]
+    assert [name in caplog.text for name in files] == [True, True, False]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path):
