@@ -5,11 +5,14 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatbook.analytics.counts import INCIDENT_VIEW
+from beatbook.evaluation import recalibration
 from beatbook.functions.draws import DEFAULT_SEED
-from beatbook.jobs.loading import load_export, validate_export
-from beatbook.jobs.report import report_on
+from beatbook.jobs import promotion
+from beatbook.jobs.loading import load_any_layouts, load_export, validate_export
+from beatbook.jobs.report import run_report
 from beatbook.jobs.scoring import ensure_model, score_reports
 from beatbook.jobs.study import Study
 from beatbook.jobs.training import run_training
@@ -17,6 +20,7 @@ from beatbook.maintenance.current_table import CurrentIncidents
 from beatbook.maintenance.summary import ArrestSummary
 from beatbook.maintenance.yearly_table import YearlyTable
 from beatbook.models.learners import Forest
+from beatbook.models.versions import live_model_path
 from beatbook.operators.bounded import small_table
 from beatbook.plans import named_queries
 from beatbook.quality.export_checks import compare_with_table, infer_schema
@@ -71,6 +75,11 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stored.select("incident_id", "occurred_at", "primary_type", "district", "label")
 
 
+def gather(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load CSV files of any layouts into one table by their headers, with inferred types."""
+    return load_any_layouts(spark, args.source, args.table)
+
+
 def generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write stand-in incidents to a new Parquet folder."""
     generate_incidents(spark, args.size, seed=args.seed).write.parquet(args.output)
@@ -79,7 +88,7 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the commonest types and places, the yearly trend and the arrest rates."""
-    return report_on(READERS[args.format](spark, args.source))
+    return run_report(spark, args.source, args.format, args.keep)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -90,7 +99,8 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and compare logistic regression, a random forest and boosted trees."""
-    return run_training(spark, args.source, args.format, args.stand_in, seed=args.seed).comparison.results
+    trained = run_training(spark, args.source, args.format, args.stand_in, seed=args.seed)
+    return trained.comparison.results.select(F.lit(trained.source_used).alias("source_used"), "*")
 
 
 def study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -104,8 +114,19 @@ def deploy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Score the new reports in a table of changes with a saved model."""
-    return score_reports(spark.read.parquet(args.changes), args.model, args.table)
+    """Score the new reports in a table of changes with a saved model, or with the live one of a folder of versions."""
+    return score_reports(spark.read.parquet(args.changes), live_model_path(spark, args.model), args.table)
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train a new version on the corrected incidents, and make it live if it beats the one in use."""
+    incidents, changes = READERS[args.format](spark, args.source), spark.read.parquet(args.changes)
+    return promotion.retrain(incidents, changes, args.model, Forest(args.trees, args.depth))
+
+
+def recalibrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Learn and save what each model's logged scores really mean, and store the calibrated scores."""
+    return recalibration.recalibrate(spark.read.parquet(args.predictions), args.output)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -145,7 +166,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job_class, schema = STREAMS[args.job]
     if (job_class is ReportScores) != bool(args.model):
         raise SystemExit("--model is needed by the scores job, and by no other")
-    job = ReportScores(spark, args.output, args.model) if args.model else job_class(spark, args.output)
+    job = job_class(spark, args.output, *([live_model_path(spark, args.model)] if args.model else []))
     feed = folder_reader(spark, args.files_per_batch).schema(schema).parquet(args.feed)
     job.start(feed, args.interval).awaitTermination()
     return job.result()
@@ -171,13 +192,16 @@ _COMMANDS = {
     infer: ("source",),
     reconcile: ("source", "incidents", "table"),
     load: ("source", "table", "--format"),
+    gather: ("source", "table"),
     generate: ("output", "--size", "--seed"),
-    report: ("source", "--format"),
+    report: ("source", "--format", "--keep"),
     sql: ("source", "statement", "--format"),
     train: ("source", "--format", "--stand-in", "--seed"),
     study: ("source", "output", "--format"),
     deploy: ("source", "model", "--format", "--trees", "--depth"),
     score: ("changes", "model", "table"),
+    retrain: ("source", "changes", "model", "--format", "--trees", "--depth"),
+    recalibrate: ("predictions", "output"),
     publish: ("source", "table", "--format", "--year"),
     merge: ("source", "changes", "table", "--format"),
     refresh: ("source", "changes", "output", "--format"),
@@ -191,6 +215,7 @@ _ARGUMENTS = {
     "source": {"help": "a file or folder of incident records"},
     "incidents": {"help": "a Parquet table of incidents"},
     "changes": {"help": "a Parquet table of changes"},
+    "predictions": {"help": "a Parquet log of predictions"},
     "inbox": {"help": "the folder to watch for CSV files"},
     "feed": {"help": "the folder to watch for Parquet files"},
     "data_dir": {"help": "the folder that holds incidents.parquet and the other tables"},
@@ -201,6 +226,7 @@ _ARGUMENTS = {
     "job": {"choices": STREAMS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of those that the queries command lists"},
     "--format": {"choices": READERS, "default": "csv", "help": "the source's format (default: %(default)s)"},
+    "--keep": {"help": "also store the records as a table in this folder, for later use with --format table"},
     "--stand-in": {"help": "a Parquet table to use if the source cannot be read (default: generated data)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of the random draws"},
     "--size": {"type": int, "default": STANDARD_SIZE, "help": "the number of incidents"},

@@ -1,5 +1,7 @@
 """Deploying the arrest forest: one step trains and saves it, another loads it and scores new reports."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from beatbook.models.learners import Forest, Learner
@@ -10,11 +12,15 @@ from beatbook.sources.changes import is_insert, new_reports
 from beatbook.sources.model_rows import with_derived_columns
 from beatbook.storage.table import StoredTable
 
+logger = logging.getLogger(__name__)
+
 
 def ensure_model(incidents: DataFrame, model_path: str, learner: Learner = Forest()) -> None:
-    """Train on all usable incidents and save the model, unless the path already holds one."""
+    """Train on all usable incidents and save the model. If the path already holds one, warn and keep that."""
     spark = incidents.sparkSession
-    if not ArrestModel.is_saved(spark, model_path):
+    if ArrestModel.is_saved(spark, model_path):
+        logger.warning("kept the model already saved at %s; choose another folder to train %s", model_path, learner)
+    else:
         fit_on_all(incidents, learner).save(spark, model_path)
 
 

@@ -6,8 +6,10 @@ from beatbook.evaluation import breakdowns, curves
 from beatbook.evaluation.bootstrap import auc_intervals
 from beatbook.evaluation.confusion import classification_metrics
 from beatbook.evaluation.logged import audit_labels, valid_predictions
+from beatbook.evaluation.recalibration import recalibrate
 from beatbook.plans.sql_parts import CONFUSION, DISTINCT_INCIDENTS, VALID_SCORES, roc_area
 from beatbook.sources.tables import read_incidents, read_predictions
+from beatbook.storage.scratch import scratch_path
 
 
 def logged_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,3 +166,8 @@ PAIRED_MODEL_COMPARISON_SQL = """
 def bootstrap_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a lead in ROC area is more than luck: a 95% interval around each model's."""
     return auc_intervals(read_predictions(spark, data_dir))
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged score beside the arrest chance that its model's outcomes show it really stands for."""
+    return recalibrate(read_predictions(spark, data_dir), scratch_path(spark, "recalibration"))

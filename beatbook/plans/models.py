@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.jobs.promotion import retrain
 from beatbook.jobs.scoring import ensure_model, score_reports
 from beatbook.jobs.study import run_study
 from beatbook.jobs.training import run_training
@@ -82,6 +83,12 @@ def score_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_reports(read_changes(spark, data_dir), model_path, scratch_path(spark, "scored-reports"))
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed forest against one retrained on the corrected incidents; the better on new reports goes live."""
+    incidents, changes = read_incidents(spark, data_dir), read_changes(spark, data_dir)
+    return retrain(incidents, changes, scratch_path(spark, "models")).drop("version")
+
+
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four features ranked by how much the forest's splits gain from them."""
     return importance.rank_forest_features(read_incidents(spark, data_dir))

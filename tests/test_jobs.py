@@ -9,6 +9,7 @@ import pytest
 
 from beatbook.analytics.counts import INCIDENT_VIEW
 from beatbook.jobs import study
+from beatbook.jobs.report import run_report
 from beatbook.jobs.scoring import ensure_model
 from beatbook.jobs.training import run_training
 from beatbook.models.learners import Forest, Logistic
@@ -20,6 +21,7 @@ from beatbook.schema import CHANGE_SCHEMA
 from beatbook.sources.folders import folder_reader
 from beatbook.sources.model_rows import usable_rows
 from beatbook.sources.tables import read_changes, read_incidents, restore_exports, table_path
+from beatbook.storage.table import StoredTable
 from beatbook.streaming.models import ReportScores
 from beatbook.streaming.replay import replay
 from tests.support import plain
@@ -58,6 +60,17 @@ def test_report_leaves_its_records_to_sql(spark, city_dir, records):
     assert answer == (len(records), sum(bool(row["arrest"]) for row in records))
 
 
+def test_views_can_rest_on_stored_records(spark, city_dir, records, tmp_path):
+    for load in (
+        lambda: run_report(spark, restore_exports(spark, city_dir), table_path=str(tmp_path)),
+        lambda: exports.sql_district_yearbook(spark, city_dir),
+    ):
+        spark.catalog.dropTempView(INCIDENT_VIEW)
+        load()
+        view = spark.table(INCIDENT_VIEW)
+        assert view.count() == len(records) and {name.rpartition(".")[2] for name in view.inputFiles()} == {"parquet"}
+
+
 def test_training_job_compares_three_models_and_reports_on_the_way(spark, city_dir, records, caplog):
     caplog.set_level(logging.INFO, "beatbook")
     rows = plain.usable(records)
@@ -114,11 +127,23 @@ def test_restarted_study_keeps_finished_stages_and_runs_the_rest(spark, city_dir
         replace(job, settings=replace(settings, seed=1)).run()
 
 
-def test_saved_model_scores_like_the_original_and_is_never_replaced(spark, city_dir, tmp_path):
+def test_study_pins_its_source_once_it_opens_and_before_records_are_stored(spark, city_dir, empty_dir, tmp_path):
+    job = study.Study(spark, table_path(city_dir, "incidents"), str(tmp_path), "parquet")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        replace(job, source=f"{city_dir}/mistyped").run()
+    with stopped_at(StoredTable, "commit", after=True):
+        job.run()
+    assert job.table("records").exists()
+    with pytest.raises(ValueError, match="choose another output folder"):
+        replace(job, source=table_path(empty_dir, "incidents")).run()
+
+
+def test_saved_model_scores_like_the_original_and_is_never_replaced(spark, city_dir, tmp_path, caplog):
     incidents = read_incidents(spark, city_dir)
     rows, model = usable_rows(incidents), fit_on_all(incidents, SMALL_FOREST)
     model.save(spark, str(tmp_path))
     ensure_model(incidents, str(tmp_path), Logistic())
+    assert "kept the model" in caplog.text
     loaded = ArrestModel.load(spark, str(tmp_path))
     assert loaded.categories() == model.categories()
     assert loaded.score_cells(rows).collect() == model.score_cells(rows).collect()
