@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = table_path(data_dir, name)
     rows = spark.read.parquet(path)
-    if len(rows.inputFiles()) != 1 or (size := Location(spark, path).size()) > _ROW_GROUP_BYTES:
+    if (size := Location(spark, path).size()) > _ROW_GROUP_BYTES or len(rows.inputFiles()) > 1:
         return rows
     tasks = min(size // _SMALL_TASK_BYTES, spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks) if tasks > 1 else rows
