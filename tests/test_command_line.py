@@ -61,6 +61,15 @@ def test_model_deployed_from_generated_data_knows_none_of_the_citys_types(run, c
     assert "unseen" in {row[2] for row in scores} <= {"unseen", "incomplete"}
 
 
+def test_gathering_lists_the_columns_of_all_layouts(run, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("Year,Note\n2024,x")
+    assert [row[:3] for row in run("gather", tmp_path / "in", tmp_path / "table")] == [
+        ["Year", "1", "int"],
+        ["Note", "1", "string"],
+    ]
+
+
 def test_stream_of_an_empty_folder_has_an_empty_result(run, tmp_path):
     (tmp_path / "feed").mkdir()
     assert run("stream", "bursts", tmp_path / "feed", tmp_path / "job") == []

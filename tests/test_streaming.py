@@ -98,7 +98,7 @@ def test_follow_ups_of_a_much_edited_incident_with_times_out_of_order(spark, tmp
     ]
     data_dir = City(changes=changes).write(tmp_path)
     matches = match_follow_ups(outcome_events(read_changes(spark, data_dir)))
-    assert_matches_sql(matches, streams.STREAM_ARREST_FOLLOWUPS_SQL, data_dir)
+    assert_matches_sql(matches.drop("changed_at"), streams.STREAM_ARREST_FOLLOWUPS_SQL, data_dir)
 
 
 def test_ingest_loads_each_file_once_however_old_it_is(spark, tmp_path):
