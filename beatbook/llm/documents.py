@@ -1,5 +1,7 @@
 """Reading a corpus, and carrying results back to its rows without disturbing their other columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value for use in a loop over an array, where Spark would compute or copy it again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def row_key() -> Column:
     """What tells documents apart even if ids are null or recur. It is never null, and sorts by id, nulls last."""
     return F.struct(

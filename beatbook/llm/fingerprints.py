@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.batches import code_points, portions, run_starts
-from beatbook.llm.documents import packed, unpacked, whole_text
+from beatbook.llm.documents import once, packed, unpacked, whole_text
 from beatbook.llm.hashing import scramble
 
 SLOTS = 128
@@ -68,21 +68,20 @@ def likeness(first: Column, second: Column) -> Column:
     starts = F.lit(list(range(_ROOT_DIGITS + 1, _ROOT_DIGITS + SLOTS * _SLOT_DIGITS, _SLOT_DIGITS)))
     unused = F.lit(b"0" * _SLOT_DIGITS)
 
-    def share(pair: Column) -> Column:
-        def slot(side: str, start: Column) -> Column:
-            return F.substring(pair[side], start, _SLOT_DIGITS)
+    def slots(fingerprint: Column) -> Column:
+        def cut(digits: Column) -> Column:
+            return F.transform(starts, lambda start: F.substring(digits, start, _SLOT_DIGITS))
 
-        equal = F.filter(starts, lambda start: slot("first", start) == slot("second", start))
+        return once(fingerprint.cast("binary"), cut)
 
-        def of_used(equal: Column) -> Column:
-            matches = F.size(F.filter(equal, lambda start: slot("first", start) != unused))
-            return F.try_divide(matches, SLOTS - F.size(equal) + matches)
+    def agree(own: Column, other: Column) -> Column:
+        return F.when(own != other, False).when(own != unused, True)
 
-        return F.transform(F.array(equal), of_used)[0]
+    def share_true(votes: Column) -> Column:
+        return F.try_divide(F.size(F.array_remove(votes, False)), F.size(votes))
 
-    # Binding the values in one-element arrays has Spark compute them once rather than once per slot.
-    pair = F.struct(first.cast("binary").alias("first"), second.cast("binary").alias("second"))
-    return F.when(first == second, 1.0).when(first != second, F.transform(F.array(pair), share)[0])
+    in_used_slots = F.array_compact(F.zip_with(slots(first), slots(second), agree))
+    return F.when(first == second, 1.0).otherwise(once(in_used_slots, share_true))
 
 
 def phrase_signatures(docs: DataFrame, min_length: int = 64) -> DataFrame:

@@ -4,9 +4,9 @@ Shards are formed by content, so that no repeat is lost between them. The *ancho
 hash among its substrings of a fixed shorter length, and a *piece* is a stretch of text whose windows share an anchor.
 Equal windows have equal anchors, so a shard that holds all pieces of an anchor sees all their occurrences.
 
-Pieces first travel as positions only. Bytes are fetched just for anchors that recur, and once for equal pieces,
-which enter their shard with a count. An anchor with too many pieces for a shard, such as one inside a common
-footer, has them cut again around longer substrings.
+Pieces first travel as positions only. Bytes are fetched just for anchors that recur, and once for pieces with the
+same anchor and 64-bit digest, which enter their shard with a count. An anchor with too many pieces for a shard, such
+as one inside a common footer, has them cut again around longer substrings.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.llm.batches import byte_layout, run_starts, whole_groups
-from beatbook.llm.documents import one_per_key, packed, row_key, unpacked
+from beatbook.llm.documents import once, one_per_key, packed, row_key, unpacked
 from beatbook.llm.steps import stored, stored_step
 from beatbook.llm.suffix_array import permuted_common_prefixes, suffix_array
 
@@ -124,12 +124,11 @@ def _distinct_pieces(texts: DataFrame, places: DataFrame, cutting: _Cutting) ->
     piece = F.struct(*_PIECE, "copies", F.col("count").isNotNull().alias("crowded"), "offset", "length")
     wanted = distinct.join(crowded, "anchor", "left").groupBy(key).agg(F.collect_list(piece).alias("wanted"))
 
-    def fetched(place: Column) -> Column:
-        content = F.substring("content", place["offset"] + 1, place["length"])
-        return place.withField("content", content).dropFields("offset", "length")
+    def cut_from(content: Column) -> Column:
+        return F.transform("wanted", lambda at: at.withField("content", F.substring(content, at.offset + 1, at.length)))
 
-    sources = one_per_key(texts.select("key", "content"))
-    return sources.join(wanted, "key").select(F.inline(F.transform("wanted", fetched)))
+    sources = one_per_key(texts.select("key", "content")).join(wanted, "key")
+    return sources.select(F.inline(once(F.col("content"), cut_from))).drop("offset", "length")
 
 
 def _cut_into_pieces(texts: pa.RecordBatch, cutting: _Cutting) -> pa.RecordBatch:
@@ -224,5 +223,8 @@ def _without(content: Column, spans: Column) -> Column:
     """The bytes outside the spans. Spark joins strings without decoding them, so a divided character is safe."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.octet_length(content)))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
-    return F.array_join(gaps, "").cast("binary")
+
+    def gaps_of(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+
+    return F.array_join(once(content, gaps_of), "").cast("binary")

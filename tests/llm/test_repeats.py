@@ -93,6 +93,16 @@ def test_anchors_too_crowded_for_a_shard_are_cut_again(spark):
     assert_removes_like_brute_force(spark, rows, 20, shard_bytes=200)
 
 
+def test_text_of_megabytes_with_thousands_of_repeats(spark):
+    chance = random.Random(4)
+    passages = [chance.randbytes(100).hex() for _ in range(10_000)]
+    found = remove_repeats(documents(spark, [(1, "<".join(passages)), (2, ">".join(passages))]))
+    assert sorted(found.selectExpr("kept_bytes", "size(removed_spans)").collect()) == [
+        (b"<" * 9_999, 10_000),
+        (b">" * 9_999, 10_000),
+    ]
+
+
 def test_single_bytes_can_be_the_window(spark):
     assert_removes_like_brute_force(spark, [(1, "abca"), (2, "xbby"), (3, "zz")], 1)
 
