@@ -6,10 +6,9 @@ from typing import Protocol
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
 
 from beatbook.functions.draws import DEFAULT_SEED
-from beatbook.models.cells import WEIGHT, in_bundles
+from beatbook.models.cells import WEIGHT
 
 TREE_DEPTH = 5
 TREE_BINS = 64
@@ -22,12 +21,12 @@ class Learner(Protocol):
     def estimator(self, n_categories: int) -> Estimator:
         """The estimator for data whose largest categorical feature has ``n_categories`` values."""
 
-    def training_rows(self, cells: DataFrame, n_rows: int) -> DataFrame:
-        """What to fit on, given encoded cells that stand for ``n_rows`` incidents.
+    def bundles(self, n_rows: int) -> int | None:
+        """Into how many bundles ``n_rows`` incidents are to be divided for a bootstrap.
 
-        Without a bootstrap, weighted cells give the same model as the incidents would.
+        None asks for plain cells, which without a bootstrap give the same model as the incidents would.
         """
-        return cells
+        return None
 
 
 @dataclass(frozen=True)
@@ -74,8 +73,8 @@ class Forest(Learner):
     seed: int = DEFAULT_SEED
     bootstrap_rows: int | None = BOOTSTRAP_ROWS
 
-    def training_rows(self, cells: DataFrame, n_rows: int) -> DataFrame:
-        return cells if self.trees == 1 else in_bundles(cells, n_rows, min(n_rows, self.bootstrap_rows or n_rows))
+    def bundles(self, n_rows: int) -> int | None:
+        return None if self.trees == 1 else min(n_rows, self.bootstrap_rows or n_rows)
 
     def estimator(self, n_categories: int) -> Estimator:
         alone = self.trees == 1

@@ -1,15 +1,16 @@
 """Fitting arrest models on cells."""
 
 import math
+import threading
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 
 from beatbook.functions.draws import DEFAULT_SEED
-from beatbook.models.cells import WEIGHT, tally
+from beatbook.models.cells import WEIGHT, in_bundles, tally
 from beatbook.models.features import INDEX_COLUMNS, VECTOR_COLUMNS, fit_index
 from beatbook.models.learners import Learner
 from beatbook.models.model import ArrestModel
@@ -34,14 +35,12 @@ class TrainingSet:
     n_categories: int
     encoder: PipelineModel
     encoded: DataFrame | None
+    _by_bundles: dict[int | None, DataFrame] = field(default_factory=dict, init=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, init=False)
 
     @classmethod
     def of(cls, cells: DataFrame, one_hot: bool = False, cells_per_task: int = CELLS_PER_TASK) -> "TrainingSet":
-        """Index and encode the cells.
-
-        The layout of the encoded rows depends on their content alone and is checkpointed, so the same rows
-        and seed give the same random draws on any cluster, whether or not executors are lost on the way.
-        """
+        """Index and encode the cells."""
         index = collect_at_most(fit_index(cells, WEIGHT), MAX_CATEGORIES, "categories to train on")
         if not index:
             return cls(0, 0, PipelineModel([]), None)
@@ -51,13 +50,26 @@ class TrainingSet:
         encoder = _encoding_pipeline(categories, one_hot).fit(cells)
         encoded = encoder.transform(_in_fixed_layout(cells, cells_per_task))
         n_categories = max(map(len, categories.values()))
-        return cls(n_rows, n_categories, encoder, checkpointed(encoded.select("features", "label", WEIGHT)))
+        return cls(n_rows, n_categories, encoder, encoded.select("features", "label", WEIGHT))
+
+    def rows_for(self, learner: Learner) -> DataFrame:
+        """The cells or bundles that the learner is fitted on, made once for all learners that ask for the same.
+
+        Their layout depends on their content alone and is checkpointed, so the same rows and seed give the
+        same random draws on any cluster, whether or not executors are lost on the way.
+        """
+        n_bundles = learner.bundles(self.n_rows)
+        with self._lock:
+            if n_bundles not in self._by_bundles:
+                rows = in_bundles(self.encoded, self.n_rows, n_bundles) if n_bundles else self.encoded
+                self._by_bundles[n_bundles] = checkpointed(rows)
+            return self._by_bundles[n_bundles]
 
     def fit(self, learner: Learner) -> ArrestModel:
         """Train one model. It is safe to call from several threads."""
         if self.encoded is None:
             return ArrestModel(self.encoder)
-        predictor = learner.estimator(self.n_categories).fit(learner.training_rows(self.encoded, self.n_rows))
+        predictor = learner.estimator(self.n_categories).fit(self.rows_for(learner))
         return ArrestModel(PipelineModel([*self.encoder.stages, predictor]))
 
 

@@ -18,11 +18,13 @@ def with_copy_numbers(rows: DataFrame, key: Column, chunk: int = COPIES_PER_CHUN
     counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
     end = F.sum("_copies").over(Window.partitionBy(key).orderBy(rows.columns))
     runs = materialize(counted.withColumns({"_first": end - F.col("_copies"), "_last": end - 1}), "copies")
-    chunks = (
-        runs.filter(F.col("_copies") > chunk)
-        .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(chunk))))
-        .withColumn("_last", F.least("_last", F.col("_first") + chunk - 1))
-        .repartition(shuffle_partitions(rows.sparkSession), key, "_first")
-    )
-    short_runs = runs.filter(F.col("_copies") <= chunk).unionByName(chunks)
-    return short_runs.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias("copy_no"))
+    is_long = F.col("_copies") > chunk
+    if not runs.filter(is_long).isEmpty():
+        chunks = (
+            runs.filter(is_long)
+            .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(chunk))))
+            .withColumn("_last", F.least("_last", F.col("_first") + chunk - 1))
+            .repartition(shuffle_partitions(rows.sparkSession), key, "_first")
+        )
+        runs = runs.filter(~is_long).unionByName(chunks)
+    return runs.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias("copy_no"))

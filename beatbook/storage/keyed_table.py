@@ -44,12 +44,17 @@ class KeyedTable:
     def create_from(self, rows: DataFrame) -> None:
         """Make the table from rows with distinct keys, unless it exists. The keys are read once beforehand."""
         if not self.files.exists():
-            self._merge(rows)
+            new_starts = rows.filter(self._starts_range()).agg(F.collect_set(self._position)).first()[0]
+            self._rewrite(Commit(), rows, {_LOWEST}, set(new_starts))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows, of which there must be at most one per key. Repeating it changes nothing."""
         with scratch_scope():
-            self._merge(materialize(rows, "upsert"))
+            rows, head = materialize(rows, "upsert"), self.files.head()
+            starts = (self._range_among(_bounds(head)), F.when(self._starts_range(), self._position))
+            touched, new_starts = map(set, rows.agg(*map(F.collect_set, starts)).first())
+            if touched or not head.number:
+                self._rewrite(head, rows, touched or {_LOWEST}, new_starts)
 
     def read(self) -> DataFrame:
         """The rows in force."""
@@ -76,23 +81,17 @@ class KeyedTable:
         written = self.files.read_folders(head, head.note.get("written", []))
         return written.filter(F.col(_COMMIT_NO) == head.number).drop(_COMMIT_NO)
 
-    def _merge(self, rows: DataFrame) -> None:
-        head = self.files.head()
+    def _starts_range(self) -> Column:
         rows_per_range = int(self.files.spark.conf.get(ROWS_PER_RANGE_SETTING, str(DEFAULT_ROWS_PER_RANGE)))
-        starts_range = F.xxhash64(*self.key) % rows_per_range == 0
-        found = rows.agg(
-            F.collect_set(self._range_among(_bounds(head))), F.collect_set(F.when(starts_range, self._position))
-        )
-        touched, new_starts = map(set, found.first())
-        if head.number and not touched:
-            return
+        return F.xxhash64(*self.key) % rows_per_range == 0
 
+    def _rewrite(self, head: Commit, rows: DataFrame, touched: set[int], new_starts: set[int]) -> None:
         merged = rows.withColumn(_COMMIT_NO, F.lit(head.number + 1).cast("bigint"))
         untouched = [folder for folder in head.folders if _start_of(folder) not in touched]
         if len(untouched) < len(head.folders):
             unchanged = join_on(self._read(head, touched), rows.select(self.key), self.key, "left_anti")
             merged = merged.unionByName(unchanged)
-        ranged = merged.withColumn(_RANGE, self._range_among(sorted(touched | new_starts) or [_LOWEST]))
+        ranged = merged.withColumn(_RANGE, self._range_among(sorted(touched | new_starts)))
         gathered = ranged.hint("rebalance", _RANGE).sortWithinPartitions(_RANGE, *self.key)
         written = self.files.write_folders(gathered, _RANGE)
         self.files.commit(head, merged.schema, untouched + written, written=written)

@@ -88,7 +88,7 @@ def test_forest_on_bundles_scores_like_one_on_single_incidents(spark):
     training_set, bundled, single = TrainingSet.of(cells), Forest(), Forest(bootstrap_rows=None)
 
     def given(learner):
-        return learner.training_rows(training_set.encoded, 60_000).agg(F.count("*"), F.sum(WEIGHT)).first()
+        return training_set.rows_for(learner).agg(F.count("*"), F.sum(WEIGHT)).first()
 
     assert given(single) == (60_000, 60_000)
     assert 10_000 <= given(bundled)[0] < 10_000 + cells.count() and given(bundled)[1] == pytest.approx(60_000)
