@@ -1,21 +1,20 @@
 """Byte-level BPE: texts to token ids and back, from a vocabulary in the ``tokenizer.json`` format.
 
-No step needs a shuffle. A task splits a portion of texts into words all at once, merges each distinct word, and
-gathers the ids with Arrow. The vocabulary is read from one file and broadcast.
+No step needs a shuffle. A task splits a portion of texts into words all at once, merges the distinct ones side by
+side, and gathers the ids with Arrow. The vocabulary is read from one file and broadcast.
 """
 
 import heapq
 import json
 import os
 import re
-from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from itertools import pairwise
-from typing import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -30,9 +29,11 @@ STANDARD_VOCABULARY = "byte_bpe_50k.json"
 
 # What may follow an apostrophe as a word of its own.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-_NO_MERGE = 2**31
+# The rank of a pair that does not merge, and a part that merges with nothing.
+_NO_MERGE, _EDGE = 2**32 - 1, -1
 _SHORT_WORD_BYTES = 128
-_CACHED_WORDS = 2**17
+# Words recur, so a larger portion has fewer distinct ones to merge per byte.
+_PORTION_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -52,9 +53,9 @@ class Tokenizer:
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
         added = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
         rules = {
-            "byte_ids": [ids[character] for character in byte_of],
-            "ranks": {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)},
-            "merged_ids": [ids[left + right] for left, right in merges],
+            "byte_ids": np.array([ids[character] for character in byte_of], np.int32),
+            "pairs": np.array([ids[left] << 32 | ids[right] for left, right in merges], np.int64),
+            "merged_ids": np.array([ids[left + right] for left, right in merges], np.int32),
             "added": added,
         }
         spelled = {ids[token]: bytes(map(byte_of.get, token)) for token in ids if token.encode() not in added}
@@ -68,7 +69,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(_Encoder(**rules.value).encode, portions(texts, 2**20))
+            return map(_Encoder(**rules.value).encode, portions(texts, _PORTION_BYTES))
 
         return encode(whole_text(text))
 
@@ -107,14 +108,12 @@ def packed_ids(token_ids: Column | str) -> Column:
 
 
 class _Encoder:
-    """The rules of a vocabulary within one task. ``ranks`` is keyed by two ids in one number."""
+    """The rules of a vocabulary within one task. ``pairs`` holds the two ids of each merge in one number, by rank."""
 
-    def __init__(
-        self, byte_ids: Sequence[int], ranks: Mapping[int, int], merged_ids: Sequence[int], added: Mapping[bytes, int]
-    ):
-        self._byte_ids, self._rank, self._merged_ids, self._added = byte_ids, ranks.get, merged_ids, added
+    def __init__(self, byte_ids: np.ndarray, pairs: np.ndarray, merged_ids: np.ndarray, added: Mapping[bytes, int]):
+        self._byte_ids, self._pairs, self._merged_ids = byte_ids, pd.Index(pairs), merged_ids
+        self._added, self._added_ids = pa.array(added.keys(), pa.binary()), np.array([*added.values()], np.int32)
         self._added_pattern = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True))) or b"(?!)")
-        self._short_word_ids = lru_cache(_CACHED_WORDS)(self._merge_by_scanning)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids per text."""
@@ -122,48 +121,83 @@ class _Encoder:
         added = [match.span() for bounds in pairwise(offsets) for match in self._added_pattern.finditer(data, *bounds)]
         word_offsets = _word_offsets(data, offsets, added)
         words = binary_array(data, word_offsets).dictionary_encode()
-        merged = pa.array(map(self._word_ids, words.dictionary.to_pylist()), pa.binary())
-        ids, id_offsets = byte_layout(merged.take(words.indices))
+        numbers, tables = zip(*self._merged(words.dictionary))
+        sizes = np.repeat([table.shape[1] * 4 for table in tables], list(map(len, tables)))
+        merged = binary_array(np.concatenate(tables, axis=None), np.concatenate([[0], np.cumsum(sizes)]))
+        ids, id_offsets = byte_layout(merged.take(np.argsort(np.concatenate(numbers))).take(words.indices))
         return pa.ListArray.from_arrays(id_offsets[np.searchsorted(word_offsets, offsets)] // 4, ids.view(np.int32))
 
-    def _word_ids(self, word: bytes) -> bytes:
-        if word in self._added:
-            return array("i", [self._added[word]]).tobytes()
-        return self._short_word_ids(word) if len(word) <= _SHORT_WORD_BYTES else self._merge_by_heap(word)
-
-    def _merge_by_scanning(self, word: bytes) -> bytes:
-        """``ranks[i]`` ranks the boundary after part i. The lowest goes, and its neighbours are ranked anew."""
-        rank, merged_ids = self._rank, self._merged_ids
-        parts = [self._byte_ids[byte] for byte in word]
-        ranks = [rank(left << 32 | right, _NO_MERGE) for left, right in pairwise(parts)]
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            at = ranks.index(lowest)
-            parts[at] = merged = merged_ids[lowest]
-            del parts[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank(parts[at - 1] << 32 | merged, _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank(merged << 32 | parts[at + 1], _NO_MERGE)
-        return array("i", parts).tobytes()
-
-    def _merge_by_heap(self, word: bytes) -> bytes:
+    def _merged(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All words in groups with equally many tokens: their numbers, and a row of ids for each."""
+        data, offsets = byte_layout(words)
+        byte_ids, lengths = self._byte_ids[data], np.diff(offsets)
+        added = pc.index_in(words, self._added).fill_null(-1).to_numpy()
+        lengths[added >= 0] = 0
+        yield np.flatnonzero(added >= 0), self._added_ids[added[added >= 0], None]
+        for word in np.flatnonzero(lengths > _SHORT_WORD_BYTES):
+            yield np.array([word]), self._merge_by_heap(byte_ids[offsets[word] : offsets[word + 1]])[None]
+            lengths[word] = 0
+        yield from self._merge_by_scanning(byte_ids, offsets, lengths)
+
+    def _merge_by_scanning(
+        self, byte_ids: np.ndarray, offsets: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each word has a row of its parts between two edges, and a row with the rank of every boundary in that.
+
+        A step scans each row for its lowest rank, deletes that boundary and ranks the two beside it anew. All rows
+        are then one shorter, and the words with that many bytes join them.
+        """
+        longest = lengths.max(initial=0)
+        words, parts = np.empty(0, np.int64), np.empty((0, longest + 2), np.int32)
+        ranks = np.empty((0, longest + 1), np.uint32)
+        for width in range(longest, 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            fresh = np.full((len(joining), width + 2), _EDGE, np.int32)
+            fresh[:, 1:-1] = byte_ids[offsets[joining, None] + np.arange(width)]
+            words, parts = np.concatenate([words, joining]), np.concatenate([parts, fresh])
+            ranks = np.concatenate([ranks, self._rank(fresh[:, :-1], fresh[:, 1:])])
+
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(at)), at]
+            merging = lowest != _NO_MERGE
+            yield words[~merging], parts[~merging, 1:-1]
+
+            words, parts, ranks, at, lowest = (rows.compress(merging, 0) for rows in (words, parts, ranks, at, lowest))
+            row, before = np.arange(len(at)), np.arange(width + 1) < at[:, None]
+            parts = np.where(before, parts[:, :-1], parts[:, 1:])
+            ranks = np.where(before[:, :-1], ranks[:, :-1], ranks[:, 1:])
+            parts[row, at] = merged = self._merged_ids[lowest]
+            ranks[row, at - 1] = self._rank(parts[row, at - 1], merged)
+            ranks[row, at] = self._rank(merged, parts[row, at + 1])
+
+    def _merge_by_heap(self, byte_ids: np.ndarray) -> np.ndarray:
         """The same merges for a long word, where scanning would take quadratic time. Stale entries are skipped."""
-        parts = [*(self._byte_ids[byte] for byte in word), -1]
-        before, after = list(range(-1, len(word))), list(range(1, len(parts)))
+        parts = [*byte_ids.tolist(), _EDGE]
+        before, after = list(range(-1, len(byte_ids))), list(range(1, len(parts)))
 
         def rank_at(at: int) -> int:
-            return self._rank(parts[at] << 32 | parts[after[at]], _NO_MERGE)
+            return self._rank_of_pair.get(parts[at] << 32 | parts[after[at]], _NO_MERGE)
 
-        heap = sorted(rank_at(at) << 32 | at for at in range(len(word)))
+        heap = sorted(rank_at(at) << 32 | at for at in range(len(byte_ids)))
         while heap[0] >> 32 != _NO_MERGE:
             lowest, at = divmod(heapq.heappop(heap), 2**32)
             if lowest == rank_at(at):
                 gone = after[at]
-                parts[at], parts[gone], after[at], before[after[gone]] = self._merged_ids[lowest], -1, after[gone], at
+                parts[at], parts[gone] = self._merged_ids.item(lowest), _EDGE
+                after[at], before[after[gone]] = after[gone], at
                 for changed in (before[at], at):
                     if (rank := rank_at(changed)) != _NO_MERGE:
                         heapq.heappush(heap, rank << 32 | changed)
-        return array("i", (part for part in parts if part >= 0)).tobytes()
+        return np.array([part for part in parts if part != _EDGE], np.int32)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """A pair that is not found has the place -1, which wraps round to `_NO_MERGE`."""
+        places = self._pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
+        return places.astype(np.uint32).reshape(left.shape)
+
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs)}
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray, added: Sequence[tuple[int, int]]) -> np.ndarray:
