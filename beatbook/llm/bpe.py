@@ -33,7 +33,7 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _NO_MERGE, _EDGE = 2**32 - 1, -1
 _SHORT_WORD_BYTES = 128
 # Words recur, so a larger portion has fewer distinct ones to merge per byte.
-_PORTION_BYTES = 2**21
+_PORTION_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -82,14 +82,25 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spellings = token_bytes.value
-            for lists in portions(batches):
-                ids, offsets = _id_layout(lists)
-                data, token_offsets = byte_layout(spellings.take(np.minimum(ids, len(spellings) - 1)))
-                yield binary_array(data, token_offsets[offsets])
+            return (_decoded(lists, token_bytes.value) for lists in portions(batches))
 
         return F.make_valid_utf8(decode(token_ids).cast("string"))
 
+    def round_trip(self, text: Column | str = "text", packed: bool = False) -> Column:
+        """A struct of the text's ``token_ids``, as a list or as `packed_ids`, and the text ``decoded`` from them.
+
+        It gives what `encode` and `decode` would, but the ids stay in one Python worker instead of passing two.
+        """
+        rules, token_bytes = self.rules, self.token_bytes
+
+        @F.arrow_udf(f"token_ids {'binary' if packed else 'array<int>'}, decoded string")
+        def round_trip(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in map(_Encoder(**rules.value).encode, portions(texts, _PORTION_BYTES)):
+                both = [_packed(lists) if packed else lists, _decoded(lists, token_bytes.value).cast(pa.string())]
+                yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
+
+        return round_trip(whole_text(text))
+
 
 def with_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``token_ids`` of each whole text and their number, ``n_tokens``. Null and empty texts have none."""
@@ -101,8 +112,7 @@ def packed_ids(token_ids: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids, offsets in map(_id_layout, portions(batches)):
-            yield binary_array(ids, offsets * ids.itemsize)
+        return map(_packed, portions(batches))
 
     return pack(token_ids)
 
@@ -228,6 +238,18 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray, added: Sequence[tu
     return places[starts[: len(places)]]
 
 
+def _decoded(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    """The last of the ``token_bytes`` is empty, and stands for all unknown ids."""
+    ids, offsets = _id_layout(lists)
+    data, token_offsets = byte_layout(token_bytes.take(np.minimum(ids, len(token_bytes) - 1)))
+    return binary_array(data, token_offsets[offsets])
+
+
+def _packed(lists: pa.Array) -> pa.Array:
+    ids, offsets = _id_layout(lists)
+    return binary_array(ids, offsets * ids.itemsize)
+
+
 def _id_layout(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All ids as unsigned numbers, null as the highest, and the offsets between the lists."""
     offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())])

@@ -45,12 +45,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the text they decode to."""
-    tokenizer = bpe.Tokenizer.load(spark)
-    return bpe.with_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).select(
+    trip = bpe.Tokenizer.load(spark).round_trip(packed=True)
+    return read_table(spark, data_dir, "documents").select(
         "doc_id",
-        "n_tokens",
-        F.sha2(bpe.packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        (F.octet_length(trip["token_ids"]) / 4).cast("bigint").alias("n_tokens"),
+        F.sha2(trip["token_ids"], 256).alias("ids_sha256"),
+        F.sha2(trip["decoded"], 256).alias("decoded_sha256"),
     )
 
 

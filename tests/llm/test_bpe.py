@@ -1,5 +1,6 @@
 """BPE against the tokenizers library."""
 
+import hashlib
 import os
 import random
 import struct
@@ -8,7 +9,9 @@ import pytest
 import tokenizers
 
 from beatbook.llm.bpe import FOLDER_VARIABLE, STANDARD_VOCABULARY, Tokenizer, packed_ids, with_tokens
+from beatbook.llm.queries import token_round_trip
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
+from tests.support.city import write_rows
 from tests.support.compare import rows_of
 
 # What the rules for splitting words turn on.
@@ -64,6 +67,19 @@ def test_any_ids_decode_alike_and_pack_as_little_endian(spark, tokenizer, librar
         assert known != (ids or []) or packed == struct.pack(f"<{len(known)}I", *known)
 
 
+def test_query_reports_the_digests_of_one_round_trip(spark, library, tmp_path, capsys):
+    texts = [*ODD_TEXTS, "it's<|endoftext|> over", prose(random.Random(4), 5_000)]
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    write_rows(rows, "doc_id bigint, text string", tmp_path / "documents.parquet")
+    result = token_round_trip(spark, str(tmp_path))
+    result.explain()
+    assert capsys.readouterr().out.count("round_trip(") == 1
+    for (_, *found), text in zip(sorted(result.collect()), texts, strict=True):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        contents = (struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode())
+        assert found == [len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)]
+
+
 def test_vocabulary_of_another_kind_is_refused(spark):
     with pytest.raises(ValueError, match="only byte-level BPE"):
         Tokenizer.load(spark, os.path.join(os.environ[FOLDER_VARIABLE], "word_bpe_49k.json"))
