@@ -17,18 +17,15 @@ from operator import itemgetter
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from beatbook.functions.draws import DEFAULT_SEED, uniform
 from beatbook.functions.sums import sums
 from beatbook.llm.batches import binary_array, byte_layout, portions
 from beatbook.llm.documents import whole_text
 from beatbook.llm.labels import chance
+from beatbook.llm.logistic import fit_logistic
 from beatbook.llm.steps import stored
 from beatbook.storage.scratch import scratch_scope
 
@@ -95,11 +92,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
             return ToxicityModel(math.log(sizes[1] / sizes[0]))
 
         grams, ratios = [row.gram for row in telling], np.array([row.ratio for row in telling])
-        vectors = stored(_feature_vectors(examples, grams, ratios), "vectors")
-        weighted = vectors.withColumn("weight", 1 / F.when(F.col("label") == 1, sizes[1]).otherwise(sizes[0]))
-        regression = LogisticRegression(regParam=settings.l2, standardization=False, weightCol="weight")
-        fitted = regression.fit(weighted.coalesce(math.ceil(sizes.total() / _EXAMPLES_PER_TASK)))
-    return ToxicityModel(fitted.intercept, grams, (fitted.coefficients.toArray() * ratios).tolist())
+        *coefficients, intercept = _fit_coefficients(examples, grams, ratios, settings.l2)
+    return ToxicityModel(intercept, grams, (coefficients * ratios).tolist())
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -160,19 +154,23 @@ def _grams_of_words(words: pa.RecordBatch, sizes: Sequence[int]) -> Iterator[pa.
             yield words.drop_columns("word").take(word[first[inside]]).add_column(0, "gram", grams)
 
 
-def _feature_vectors(examples: DataFrame, grams: Sequence[str], ratios: np.ndarray) -> DataFrame:
-    vector_type = VectorUDT()
+def _fit_coefficients(examples: DataFrame, grams: Sequence[str], ratios: np.ndarray, l2: float) -> list[float]:
+    """Many tasks reduce the texts to their few kept n-grams. What is left of the bounded sample is fitted in one."""
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = _frequency_counter(grams)
-        for batch in batches:
-            vectors = (
-                vector_type.serialize(SparseVector(len(grams), found, values * ratios[found]))
-                for found, values in (frequencies(text.as_py()) for text in batch["text"])
-            )
-            yield pa.record_batch({"label": batch["label"], "features": pa.array(vectors, to_arrow_type(vector_type))})
-
-    return examples.mapInArrow(vectorise, StructType([examples.schema["label"]]).add("features", vector_type))
+        for batch in filter(len, batches):
+            features, rates = zip(*(frequencies(text.as_py()) for text in batch["text"]))
+            values = [rate * ratios[found] for found, rate in zip(features, rates)]
+            columns = [batch["place"], batch["label"], pa.array(features), pa.array(values)]
+            yield pa.record_batch(columns, ["place", "label", "features", "values"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"fitted": [fit_logistic(pa.concat_batches(batches), len(grams), l2)]})
+
+    placed = examples.select(F.xxhash64("label", "text").alias("place"), F.col("label").cast("int"), "text")
+    vectors = placed.mapInArrow(vectorise, "place bigint, label int, features array<bigint>, values array<double>")
+    return vectors.repartition(1).sortWithinPartitions("place").mapInArrow(fit, "fitted array<double>").first().fitted
 
 
 def _frequency_counter(grams: Sequence[str]) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:

@@ -6,10 +6,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from beatbook.llm.labels import training_labels, verdicts
+from beatbook.llm.logistic import fit_logistic
 from beatbook.llm.quality import STATISTICS, fit_quality, text_statistics
 from beatbook.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_kept, documents, prose, with_clashing_columns
@@ -102,6 +104,16 @@ def test_quality_with_nothing_to_learn_is_the_prior(spark, labels, score):
     assert docs.select(model.score()).collect() == [(pytest.approx(score),)] * len(labels)
 
 
+def test_sparse_fit_ends_where_the_gradient_vanishes():
+    chance = np.random.default_rng(5)
+    dense = chance.exponential(3, (300, 40)) * (chance.random((300, 40)) < np.linspace(0.003, 0.3, 40))
+    label = (dense[:, -3:].sum(axis=1) + chance.normal(size=300) > 4).astype(int)
+    rows = {"label": label, "features": [row.nonzero()[0] for row in dense], "values": [row[row > 0] for row in dense]}
+    *coefficients, intercept = fit_logistic(pa.record_batch(rows), 40, l2=0.01)
+    error = (1 / (1 + np.exp(-dense @ coefficients - intercept)) - label) / (2 * np.bincount(label)[label])
+    assert [*(error @ dense + 0.01 * np.array(coefficients)), error.sum()] == pytest.approx([0] * 41, abs=1e-4)
+
+
 def test_toxic_texts_are_told_from_clean_ones(spark, toxic_rows, toxicity_model):
     docs = with_clashing_columns(documents(spark, toxic_rows, SCHEMA))
     found = rows_of(verdicts(docs, toxicity_model.score(), 0.5))
