@@ -15,7 +15,7 @@ from beatbook.models.cells import WEIGHT, in_bundles, tally
 from beatbook.models.comparison import compare_models
 from beatbook.models.learners import BoostedTrees, Forest, Logistic, PrunedForest
 from beatbook.models.more_fields import train_and_score_with_more_fields
-from beatbook.models.split import hold_out
+from beatbook.models.split import SIDE_SHARES, Holdout, hold_out, with_draws
 from beatbook.models.training import TrainingSet, fit_on_all, train_and_score
 from beatbook.plans import models
 from beatbook.schema import INCIDENT_SCHEMA
@@ -114,7 +114,8 @@ def test_forest_depends_neither_on_test_labels_nor_on_the_layout(spark, sides_wi
 
 
 def test_forest_ranks_better_than_one_with_merged_leaves(spark, city_dir):
-    _, holdout = hold_out(usable_rows(read_incidents(spark, city_dir)))
+    by_incident = with_draws(usable_rows(read_incidents(spark, city_dir)), "incident_id", {"side": SIDE_SHARES})
+    holdout = Holdout.of(tally(by_incident, "side"))
     whole, pruned = compare_models(holdout, {"whole": Forest(), "pruned": PrunedForest()}).results.collect()
     assert whole.auc > pruned.auc
     assert whole.accuracy >= pruned.accuracy
