@@ -9,22 +9,22 @@ A log parser learns what varies from the order in which lines arrive. Here it fo
 leaf, so the result is the same on any cluster, and even a leaf with a third of all lines is never held in one task.
 """
 
-from collections.abc import Callable
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.documents import packed, row_key, unpacked
+from beatbook.llm.documents import once, packed, row_key, unpacked
 from beatbook.llm.steps import stored, stored_step
 
 WILDCARD = "<*>"
 
-# White space other than a single blank.
-_ODD_SPACE = r"[\t-\r]\s*| \s+"
+# White space within a line, other than a single blank.
+_ODD_SPACES = ("  ", "\t", "\v", "\f", "\r")
 # A field is a token of visible ASCII characters with a digit, an at sign or a slash among them.
-_FIELD_MARK = "[0-9@/]"
-_FIELD = rf"(?<![^ ])[!-~&&[^0-9@/]]*+{_FIELD_MARK}[!-~]*+(?![^ ])"
+_FIELD = r"(?<![^ ])[!-~&&[^0-9@/]]*+[0-9@/][!-~]*+(?![^ ])"
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def drop_template_lines(
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(_once(F.split("text", "\n"), remaining))
+    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(once(F.split("text", "\n"), remaining))
     count = {count_as: F.zeroifnull(F.array_size("dropped"))} if count_as else {}
     return unpacked(rows, text=text, **count)
 
@@ -86,27 +86,31 @@ def _templated_lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     """The lines whose template could recur. The first pass shuffles only hashes, to find the leaves worth a look."""
     texts = docs.select(row_key().alias("key"), F.xxhash64("text").alias("text_hash"), "text")
     lines = texts.select("key", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.filter(F.col("line").rlike(r"\S")).withColumn("shape", _shape(F.col("line"))).drop("line")
-    blanks = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
-    lines = lines.withColumn("leaf", F.xxhash64(blanks + 1, F.substring_index("shape", " ", rules.leading_tokens)))
+    lines = lines.filter(F.col("line").rlike(r"\S")).withColumn("line", _single_spaced(F.col("line")))
+    blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    leading = F.regexp_replace(F.substring_index("line", " ", rules.leading_tokens), _FIELD, WILDCARD)
+    lines = lines.withColumn("leaf", F.xxhash64(blanks + 1, leading))
 
     texts_with_it = F.count_distinct("text_hash").alias("texts")
     leaves = lines.groupBy("leaf").agg(texts_with_it).filter(F.col("texts") >= rules.min_documents)
-    candidates = stored(lines.join(stored(leaves.select("leaf"), "leaves"), "leaf", "left_semi"), "candidates")
+    candidates = lines.join(stored(leaves.select("leaf"), "leaves"), "leaf", "left_semi")
+    candidates = stored(candidates.withColumn("shape", _shape(F.col("line"))).drop("line"), "candidates")
     candidates = candidates.withColumn("shape_hash", F.xxhash64("shape"))
     shapes = stored(candidates.groupBy("leaf", "shape_hash", "shape").agg(texts_with_it), "shapes")
     templates = stored(_generalised(shapes, rules), "templates")
     return candidates.join(templates, ["leaf", "shape_hash"]).select("key", "text_hash", "line_no", "template")
 
 
-def _shape(line: Column) -> Column:
-    """The line's tokens between single blanks, with fields masked unless no letter would be left."""
+def _single_spaced(line: Column) -> Column:
+    """Most lines already are, and searching for bytes is much cheaper than a regular expression."""
+    is_odd = reduce(operator.or_, map(line.contains, _ODD_SPACES))
+    return F.trim(F.when(is_odd, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
 
-    def masked(tokens: Column) -> Column:
-        if_worded = _once(F.regexp_replace(tokens, _FIELD, WILDCARD), lambda it: F.when(it.rlike(r"\p{L}"), it))
-        return F.coalesce(F.when(tokens.rlike(_FIELD_MARK), if_worded), tokens)
 
-    return _once(F.trim(F.regexp_replace(line, _ODD_SPACE, " ")), masked)
+def _shape(line: Column) -> Column:
+    """The line with its fields masked, unless no letter would be left."""
+    masked = F.regexp_replace(line, _FIELD, WILDCARD)
+    return once(masked, lambda shape: F.when(shape.rlike(r"\p{L}"), shape).otherwise(line))
 
 
 def _generalised(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -133,8 +137,3 @@ def _generalised(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
         .filter(F.col("weakest") > 0)
         .select("leaf", "shape_hash", F.array_join(F.transform("tokens", kept_or_wildcard), " ").alias("template"))
     )
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once per row, however often ``use`` refers to it, and even from inside a loop."""
-    return F.transform(F.array(value), use)[0]

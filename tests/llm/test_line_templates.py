@@ -15,10 +15,13 @@ from tests.support.compare import rows_of
 NAMES = ["Ann", "Bob", "Cy", "Di", "Eve"]
 
 
+def masked(tokens):
+    return tuple("<*>" if re.fullmatch("[!-~]*[0-9@/][!-~]*", token) else token for token in tokens)
+
+
 def plain_shape(line):
     tokens = re.findall(r"\S+", line, re.ASCII)
-    masked = ["<*>" if re.fullmatch("[!-~]*[0-9@/][!-~]*", token) else token for token in tokens]
-    return tuple(masked if any(map(str.isalpha, "".join(masked))) else tokens)
+    return masked(tokens) if any(map(str.isalpha, "".join(masked(tokens)))) else tuple(tokens)
 
 
 def plain_cleaned(texts, min_documents):
@@ -28,10 +31,10 @@ def plain_cleaned(texts, min_documents):
             holders[shape].add(text)
     support = Counter()
     for shape, holding in holders.items():
-        support.update({(len(shape), shape[:2], *slot): len(holding) for slot in enumerate(shape)})
+        support.update({(len(shape), masked(shape[:2]), *slot): len(holding) for slot in enumerate(shape)})
     templates, followers = {}, defaultdict(set)
     for shape, holding in holders.items():
-        counts = [support[len(shape), shape[:2], place, token] for place, token in enumerate(shape)]
+        counts = [support[len(shape), masked(shape[:2]), place, token] for place, token in enumerate(shape)]
         weakest = sorted(counts, reverse=True)[math.ceil(len(shape) * 7 / 10) - 1]
         if weakest >= min_documents:
             stays = (count >= min_documents and 2 * count > weakest for count in counts)
@@ -46,7 +49,7 @@ def plain_cleaned(texts, min_documents):
 
 def test_variable_fields_are_generalised_and_all_else_stays(spark):
     chance = random.Random(1)
-    bodies = [f"{prose(chance, 30)}\r\n\n{number} {number + 1}.5\n第{number}章很长\n  {prose(chance, 9)}" for number in range(5)]
+    bodies = [f"{prose(chance, 30)}\r\n\n{no} {no + 1}.5\n第{no}章很长\n  {prose(chance, 9)}" for no in range(5)]
     bodies[:4] = [f"{body}\nSeen in only four texts" for body in bodies[:4]]
     texts = [
         f"Posted by {name} on {day}/4/2024\n{body}\n All  rights\treserved.\r\nWrite to {name}@example.com"
@@ -65,7 +68,7 @@ def test_copies_and_repeats_within_a_text_make_no_template_and_odd_rows_pass(spa
     long_line = prose(random.Random(2), 50_000)
     untouched = [*ODD_TEXTS, *["A text copied\nmany times"] * 9, "chorus\n" * 9]
     footed = [*((name, 1) for name in NAMES), ("", 1), (long_line, 40_000)]
-    rows = [*enumerate(untouched), *((None, "\n".join(filter(None, [body, *["Share this"] * n]))) for body, n in footed)]
+    rows = [*enumerate(untouched), *((None, (body + "\nShare this" * times).lstrip()) for body, times in footed)]
     found = rows_of(drop_template_lines(with_clashing_columns(documents(spark, rows + rows[-3:]))))
     expected = [(text, 0) for text in untouched] + footed + footed[-3:]
     assert Counter((row["text"], row["n_dropped_lines"]) for row in found) == Counter(expected)
