@@ -37,9 +37,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``token_ids`` and ``n_tokens`` in place of each text; ``round_trips`` says that the ids decode to it again."""
-    tokenizer = bpe.Tokenizer.load(spark)
-    round_trips = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return bpe.with_tokens(docs, tokenizer).withColumn("round_trips", round_trips).drop("text")
+    trip = bpe.Tokenizer.load(spark).round_trip()
+    tokens = {
+        "token_ids": trip["token_ids"],
+        "n_tokens": F.size(trip["token_ids"]).cast("bigint"),
+        "round_trips": trip["decoded"] == F.coalesce("text", F.lit("")),
+    }
+    return docs.withColumns(tokens).drop("text")
 
 
 STAGES = [
