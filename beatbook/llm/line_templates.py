@@ -53,7 +53,8 @@ def drop_template_lines(
     is not masked, so a table of numbers is no template. Copies of a text count once, which leaves them to document
     deduplication. Every row is returned: a null text stays null, and one of only boilerplate becomes empty.
     """
-    rows = packed(docs, key=row_key(), text=F.col("text")).join(_lines_to_drop(docs, rules), "key", "left")
+    rows = packed(docs, key=row_key()).join(_lines_to_drop(docs, rules), "key", "left")
+    rows = rows.withColumn("text", F.col("row.text"))
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
