@@ -7,8 +7,6 @@ order, two scans induce the order of all others; their own order comes from a te
 
 import numpy as np
 
-from beatbook.llm.batches import run_starts
-
 _EMPTY = -1
 # Below this many suffixes, a plain loop is quicker than a round of NumPy calls.
 _FEW = 96
@@ -16,8 +14,9 @@ _FEW = 96
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The start of every suffix of the bytes, in sorted order."""
-    text = np.zeros(len(data) + 1, np.uint16)
-    np.add(data, 1, out=text[:-1], dtype=np.uint16)
+    # UTF-8 never uses the highest byte, so there is room for the end mark without a wider, slower type.
+    text = np.zeros(len(data) + 1, np.min_scalar_type(int(data.max(initial=0)) + 1))
+    np.add(data, 1, out=text[:-1], dtype=text.dtype)
     return _sort_suffixes(text)[1:] if len(data) else np.empty(0, np.int64)
 
 
@@ -45,8 +44,10 @@ def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     leftmost = np.flatnonzero(is_leftmost)
     buckets = _Buckets(text, smaller)
 
-    by_substring = buckets.induce(leftmost[np.argsort(text[leftmost], kind="stable")])
-    ranked = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[by_substring[is_leftmost[by_substring]]]
+    by_substring = buckets.induce(leftmost.take(text.take(leftmost).argsort(kind="stable")))
+    numbers = np.empty(len(text), np.int32)
+    numbers[leftmost] = np.arange(len(leftmost), dtype=np.int32)
+    ranked = numbers.take(by_substring.compress(is_leftmost.take(by_substring))).astype(np.intp)
     names = _name_substrings(text, leftmost, ranked)
     if names.max() < len(names) - 1:
         ranked = _sort_suffixes(names)
@@ -77,14 +78,18 @@ def _common_lengths(text: np.ndarray, first: np.ndarray, second: np.ndarray, lim
     per_word = 8 // text.itemsize
     padded = np.concatenate([text, np.zeros(per_word, text.dtype)])
     words = np.ndarray(len(text) + 1, "<u8", padded, strides=text.itemsize)
-    lengths = np.zeros(len(first), np.int64)
-    open_pairs, agreed = np.flatnonzero(limits), 0
+
+    def agreeing(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        differing = words[here] ^ words[there]
+        return np.bitwise_count(~differing & (differing - np.uint64(1))) // (8 * text.itemsize)
+
+    lengths, agreed = agreeing(first, second).astype(np.int64), per_word
+    open_pairs = np.flatnonzero((lengths == agreed) & (limits > agreed))
     while len(open_pairs):
-        differing = words[first[open_pairs] + agreed] ^ words[second[open_pairs] + agreed]
-        equal_bits = np.bitwise_count(~differing & (differing - np.uint64(1)))
-        lengths[open_pairs] += equal_bits // (8 * text.itemsize)
+        more = agreeing(first.take(open_pairs) + agreed, second.take(open_pairs) + agreed)
+        lengths[open_pairs] += more
         agreed += per_word
-        open_pairs = open_pairs[(differing == 0) & (limits[open_pairs] > agreed)]
+        open_pairs = open_pairs.compress((more == per_word) & (limits.take(open_pairs) > agreed))
     return np.minimum(lengths, limits)
 
 
@@ -109,8 +114,9 @@ class _Buckets:
         order[shift[symbols] + np.arange(len(leftmost))] = leftmost
         _scan(order, self._larger_before, self._starts.copy())
         np.putmask(order[1:], self._smaller_slots[1:], _EMPTY)
-        _scan(order[::-1], self._smaller_before, len(order) - self._ends)
-        return order
+        backwards = order[::-1].copy()
+        _scan(backwards, self._smaller_before, len(order) - self._ends)
+        return backwards[::-1].copy()
 
 
 def _scan(order: np.ndarray, bucket_before: np.ndarray, free: np.ndarray) -> None:
@@ -136,12 +142,17 @@ def _scan(order: np.ndarray, bucket_before: np.ndarray, free: np.ndarray) -> Non
 
 
 def _place(order: np.ndarray, suffixes: np.ndarray, bucket_before: np.ndarray, free: np.ndarray) -> None:
-    buckets = bucket_before[suffixes]
-    inducing = buckets.nonzero()[0]
-    inducing = inducing[buckets[inducing].argsort(kind="stable")]
-    buckets = buckets[inducing]
-    bounds = np.append(run_starts(buckets), True).nonzero()[0]
-    firsts, counts = bounds[:-1], bounds[1:] - bounds[:-1]
-    filled = buckets[firsts]
-    order[(free[filled] - firsts).repeat(counts) + np.arange(len(inducing))] = suffixes[inducing] - 1
-    free[filled] += counts
+    """Induce from many final slots at once. Sorted by bucket, the new suffixes fill runs of consecutive slots."""
+    buckets = bucket_before.take(suffixes)
+    inducing = (buckets != 0).nonzero()[0]
+    inducing = inducing.take(buckets.take(inducing).argsort(kind="stable"))
+    buckets = buckets.take(inducing)
+    is_bound = np.empty(len(buckets) + 1, bool)
+    is_bound[0] = is_bound[-1] = True
+    np.not_equal(buckets[1:], buckets[:-1], out=is_bound[1:-1])
+    bounds = is_bound.nonzero()[0]
+    firsts, ends = bounds[:-1], bounds[1:]
+    filled = buckets.take(firsts).astype(np.intp)
+    shifts = free.take(filled) - firsts
+    order[shifts.repeat(ends - firsts) + np.arange(len(inducing))] = suffixes.take(inducing) - 1
+    free[filled] = shifts + ends
