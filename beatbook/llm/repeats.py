@@ -53,11 +53,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = SHA
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    rows = packed(docs, key=row_key(), content=F.coalesce("text", F.lit("")).cast("binary"))
+    rows, content = packed(docs, key=row_key()), F.coalesce("row.text", F.lit("")).cast("binary")
+    texts = rows.select("key", content.alias("content"), F.lit(1).cast("bigint").alias("copies"))
     cutting = _Cutting(min_bytes, max(1, min_bytes // 4), max(1, shard_bytes // (2 * min_bytes)))
-    spans = _merged_spans(rows.select("key", "content", F.lit(1).cast("bigint").alias("copies")), cutting)
-    found = rows.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
-    return unpacked(found, removed_spans=F.col("spans"), kept_bytes=_without(F.col("content"), F.col("spans")))
+    found = rows.join(_merged_spans(texts, cutting), "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return unpacked(found, removed_spans=F.col("spans"), kept_bytes=_without(content, F.col("spans")))
 
 
 @stored_step

@@ -109,3 +109,10 @@ def test_single_bytes_can_be_the_window(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert_removes_like_brute_force(spark, [], 200)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_text_passes_the_last_shuffle_once(spark, capsys):
+    remove_repeats(documents(spark, [(1, "abab")]), 2).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(row#.*)\]", capsys.readouterr().out)
+    assert [re.findall(r"(\w+)#", columns) for columns in shuffled] == [["row", "key"]]
