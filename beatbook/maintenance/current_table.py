merge_incident_changes: shuffle each record once per write

Symptom: Storing the incidents and merging the feed shuffled 818 MB, written and read, for 66 MB of input.
Evidence: Four stages of 181 to 213 MB each carried whole records. Both writes shuffled them by id, to drop copies or replaced rows, and then again by range, to write them.
Fix: A keyed table sends each row straight to the task that writes its file and drops copies and replaced rows there. The number of files follows each range's row count, and an id with too many copies for one task is thinned first. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 1057 s, shuffle 6.29 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 2.01 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 3785 -> 4241 s, shuffle 50.41 -> 27.66 GB, spill 0.00 -> 0.00 GB, read 11.16 -> 12.08 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 1028 -> 1028 s, shuffle 6.21 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.98 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.operators.keys import once_by_key
 from beatbook.schema import INCIDENT_COLUMNS
 from beatbook.sources.changes import deciding_changes
 from beatbook.storage.keyed_table import KeyedTable
@@ -18,8 +17,8 @@ _RECORD_COLUMNS = INCIDENT_COLUMNS[1:]
 
 
 def first_versions(incidents: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The incidents as stored versions that no change has touched yet."""
-    return once_by_key(incidents, "incident_id", *columns).select(
+    """The incidents as versions that no change has touched yet. `KeyedTable.create_from` stores each once."""
+    return incidents.select(
         "incident_id", F.lit(None).cast("bigint").alias("last_change_id"), F.lit(False).alias("is_deleted"), *columns
     )
 

@@ -18,13 +18,14 @@ def without_copies(rows: DataFrame, key: str, *columns) -> DataFrame:
     return _thinned_in_tasks(narrow, key).dropDuplicates([key]) if rows.isStreaming else narrow.distinct()
 
 
-def once_by_key(rows: DataFrame, key: str, *columns) -> DataFrame:
+def once_by_key(rows: DataFrame, key: str | Sequence[str], *columns) -> DataFrame:
     """Like `without_copies`, but by sorting, which is faster for wide rows and serves a later join on the key too.
 
     Spark applies the limit of one row per key before the shuffle as well, so copies still collapse early.
     """
-    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return rows.select(key, *columns).withColumn("_copy_no", copy_no).filter(F.col("_copy_no") == 1).drop("_copy_no")
+    key = [key] if isinstance(key, str) else key
+    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    return rows.select(*key, *columns).withColumn("_copy_no", copy_no).filter(F.col("_copy_no") == 1).drop("_copy_no")
 
 
 def latest_per(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,10 +38,14 @@ def latest_per(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     return latest.select([name if name in key else F.col("_latest")[name].alias(name) for name in rows.columns])
 
 
-def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner or left-sided equi-join in which null keys match each other. The left key columns are kept."""
-    renamed = {name: f"_right_{name}" for name in key}
-    condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str, within: Sequence[str] = ()) -> DataFrame:
+    """An inner or left-sided equi-join in which null keys match each other. The left key columns are kept.
+
+    ``within`` names further key columns that are never null. Spark can only reuse a shuffle or a sort by those.
+    """
+    renamed = {name: f"_right_{name}" for name in (*within, *key)}
+    condition = [F.col(name) == F.col(renamed[name]) for name in within]
+    condition += [F.col(name).eqNullSafe(F.col(renamed[name])) for name in key]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+PARTITION_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PARALLEL_JOBS_SETTING = "spark.beatbook.parallelJobs"
 # By default a job per core, within these bounds.
 _FEWEST_PARALLEL_JOBS, _MOST_PARALLEL_JOBS = 4, 32
@@ -29,6 +30,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
+def rows_per_partition(rows: DataFrame) -> int:
+    """How many such rows fill a shuffle partition of the size that the session aims at, judging by their types."""
+    spark = rows.sparkSession
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(PARTITION_SIZE_SETTING))
+    return max(1, size // rows._jdf.schema().defaultSize())
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for the length of a ``with`` block."""

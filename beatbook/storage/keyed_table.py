@@ -1,14 +1,17 @@
 """A stored table with one row per key, partitioned into ranges so that a batch costs only the ranges it touches."""
 
-from collections.abc import Collection, Sequence
-from itertools import pairwise
+import math
+from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from beatbook.functions.search import place_among, whole_numbers
-from beatbook.operators.keys import join_on
+from beatbook.operators.keys import join_on, once_by_key
+from beatbook.operators.skew import by_group_size
+from beatbook.session import rows_per_partition, shuffle_partitions
 from beatbook.storage.scratch import materialize, scratch_scope
 from beatbook.storage.table import Commit, StoredTable
 
@@ -16,7 +19,10 @@ ROWS_PER_RANGE_SETTING = "spark.beatbook.rowsPerRange"
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 
 _COMMIT_NO = "_commit_no"
-_RANGE = "range_start"
+_NEWEST = "_newest_commit_no"
+_RANGE, _FILE_NO, _POSITION = "range_start", "_file_no", "_position"
+# Where a row is stored. All three follow from its key.
+_PLACE = (_RANGE, _FILE_NO, _POSITION)
 _LOWEST = -(2**63)
 
 
@@ -26,6 +32,8 @@ class KeyedTable:
     An upsert rewrites the ranges that its rows fall into, so a read is a plain scan. One key in `rowsPerRange`, chosen
     by its hash, starts a new range. Ranges thus keep their size as the table grows, however positions are spread.
     Nulls in a key equal each other, and a null position lies in the first range.
+
+    A write shuffles each row once, to the task that writes its file. Copies and replaced rows are dropped there.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], position: Column | None = None):
@@ -42,10 +50,22 @@ class KeyedTable:
         self.files.create(StructType([*schema.fields, StructField(_COMMIT_NO, LongType())]))
 
     def create_from(self, rows: DataFrame) -> None:
-        """Make the table from rows with distinct keys, unless it exists. The keys are read once beforehand."""
-        if not self.files.exists():
-            new_starts = rows.filter(self._starts_range()).agg(F.collect_set(self._position)).first()[0]
-            self._rewrite(Commit(), rows, {_LOWEST}, set(new_starts))
+        """Make the table, unless it exists. Rows that share a key must be copies, and are stored once.
+
+        The keys are read several times beforehand, so they should be cheap to compute.
+        """
+        if self.files.exists():
+            return
+        values = [name for name in rows.columns if name not in self.key]
+        new_starts = rows.filter(self._starts_range()).agg(F.collect_set(self._position)).first()[0]
+        with scratch_scope():
+            # A key with too many copies for one task loses them before the shuffle.
+            thinned = by_group_size(
+                rows, self.key, ordinary=lambda few: few, large=lambda many: once_by_key(many, self.key, *values)
+            )
+            placed = self._in_files(thinned, self._files_per_range(thinned, {_LOWEST, *new_starts}))
+            distinct = once_by_key(placed, [*_PLACE, *self.key], *values).select(*rows.columns, *_PLACE)
+            self._write(Commit(), _in_commit(distinct, 1), untouched=[])
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows, of which there must be at most one per key. Repeating it changes nothing."""
@@ -86,15 +106,48 @@ class KeyedTable:
         return F.xxhash64(*self.key) % rows_per_range == 0
 
     def _rewrite(self, head: Commit, rows: DataFrame, touched: set[int], new_starts: set[int]) -> None:
-        merged = rows.withColumn(_COMMIT_NO, F.lit(head.number + 1).cast("bigint"))
+        new, starts = _in_commit(rows, head.number + 1), touched | new_starts
         untouched = [folder for folder in head.folders if _start_of(folder) not in touched]
         if len(untouched) < len(head.folders):
-            unchanged = join_on(self._read(head, touched), rows.select(self.key), self.key, "left_anti")
-            merged = merged.unionByName(unchanged)
-        ranged = merged.withColumn(_RANGE, self._range_among(sorted(touched | new_starts)))
-        gathered = ranged.hint("rebalance", _RANGE).sortWithinPartitions(_RANGE, *self.key)
-        written = self.files.write_folders(gathered, _RANGE)
-        self.files.commit(head, merged.schema, untouched + written, written=written)
+            placed = self._merged(new, self._read(head, touched), starts)
+        else:
+            placed = self._in_files(new, self._files_per_range(new, starts))
+        self._write(head, placed, untouched)
+
+    def _merged(self, new: DataFrame, stored: DataFrame, starts: set[int]) -> DataFrame:
+        """The new rows and the stored ones that they do not replace, `_in_files`."""
+        versions = new.unionByName(stored)
+        # Equal keys have equal hashes only if they have the same types.
+        keys = new.to(versions.select(*self.key, _COMMIT_NO).schema).withColumnRenamed(_COMMIT_NO, _NEWEST)
+        n_files = self._files_per_range(versions, starts)
+        versions, keys = (self._in_files(side, n_files, for_join=True) for side in (versions, keys))
+        is_newest = F.isnull(_NEWEST) | (F.col(_COMMIT_NO) == F.col(_NEWEST))
+        return join_on(versions, keys, self.key, "left", within=_PLACE).filter(is_newest).drop(_NEWEST)
+
+    def _files_per_range(self, rows: DataFrame, starts: set[int]) -> dict[int, int]:
+        """By rising start, how many files the rows of each range fill; at most as many as a shuffle has partitions."""
+        starts = sorted(starts)
+        n_rows = dict(rows.groupBy(self._range_among(starts)).count().collect())
+        rows_per_file, most = rows_per_partition(rows), shuffle_partitions(rows.sparkSession)
+        return {start: min(math.ceil(n_rows.get(start, 1) / rows_per_file), most) for start in starts}
+
+    def _in_files(self, rows: DataFrame, n_files: Mapping[int, int], *, for_join: bool = False) -> DataFrame:
+        """The rows with their `_PLACE`, in one partition per file. A key's hash picks among the files of its range."""
+        starts, counts = list(n_files), list(n_files.values())
+        range_no = place_among(starts, self._position)
+        first_file = whole_numbers([0, *accumulate(counts)])[range_no]
+        file_no = (first_file + F.pmod(F.hash(*self.key), whole_numbers(counts)[range_no])).cast("int")
+        if for_join:
+            # A join makes use of the shuffle only if it is by a plain column.
+            rows, file_no = rows.withColumn(_FILE_NO, file_no), F.col(_FILE_NO)
+        start_of_file = whole_numbers([start for start in starts for _ in range(n_files[start])])
+        place = {_RANGE: start_of_file[file_no], _FILE_NO: file_no, _POSITION: F.ifnull(self._position, F.lit(_LOWEST))}
+        return rows.repartitionById(sum(counts), file_no).withColumns(place)
+
+    def _write(self, head: Commit, placed: DataFrame, untouched: list[str]) -> None:
+        rows = placed.sortWithinPartitions(*_PLACE).drop(_FILE_NO, _POSITION)
+        written = self.files.write_folders(rows, _RANGE)
+        self.files.commit(head, rows.drop(_RANGE).schema, untouched + written, written=written)
 
     def _range_among(self, starts: Sequence[int]) -> Column:
         return whole_numbers(starts)[place_among(starts, self._position)]
@@ -103,6 +156,10 @@ class KeyedTable:
         return self.files.read_folders(head, [folder for folder in head.folders if _start_of(folder) in starts])
 
 
+def _in_commit(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn(_COMMIT_NO, F.lit(number).cast("bigint"))
+
+
 def _bounds(head: Commit) -> list[int]:
     return sorted({_LOWEST, *map(_start_of, head.folders)})
 

@@ -8,10 +8,12 @@ from beatbook.maintenance.yearly_table import YearlyTable
 from beatbook.operators.keys import once_by_key
 from beatbook.plans import counts, estimates, evaluation, exports, features, maintenance, patterns, places, quality
 from beatbook.schema import INCIDENT_COLUMNS
-from beatbook.session import temporary_settings
+from beatbook.session import PARTITION_SIZE_SETTING, temporary_settings
 from beatbook.sources.csv_export import parse_records
 from beatbook.sources.model_rows import usable_rows
 from beatbook.sources.tables import read_export_lines, read_incidents
+from beatbook.storage.keyed_table import ROWS_PER_RANGE_SETTING
+from beatbook.storage.table import StoredTable
 from tests.support import plain
 from tests.support.city import City
 
@@ -25,6 +27,19 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def range_writes(monkeypatch, plan_of):
+    """The plans of all writes to keyed tables so far."""
+    plans, write_folders = [], StoredTable.write_folders
+
+    def noted(table, rows, column):
+        plans.append(plan_of(rows))
+        return write_folders(table, rows, column)
+
+    monkeypatch.setattr(StoredTable, "write_folders", noted)
+    return plans
+
+
 def steps(plan):
     """The names of the plan's operators, from the scan upwards."""
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
@@ -103,6 +118,20 @@ def test_merged_table_is_read_by_a_plain_scan(spark, city_dir, plan_of):
     assert not re.search("Exchange|Join", plan_of(maintenance.merge_incident_changes(spark, city_dir)))
 
 
+def test_storing_and_merging_each_shuffle_and_sort_the_records_once(spark, city_dir, range_writes):
+    settings = {ROWS_PER_RANGE_SETTING: 800, PARTITION_SIZE_SETTING: "64k", "spark.sql.autoBroadcastJoinThreshold": -1}
+    with temporary_settings(spark, settings):
+        maintenance.merge_incident_changes(spark, city_dir)
+    on_records = [re.findall(r"\) (Exchange|Sort)\nInput .*block_address", plan) for plan in range_writes]
+    assert on_records == [["Exchange", "Sort"]] * 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_much_repeated_incident_is_thinned_before_it_is_stored(spark, city, tmp_path, range_writes):
+    maintenance.merge_incident_changes(spark, City(city.incidents + city.incidents[:1] * 100).write(tmp_path))
+    assert re.search(r"row_number\(\), 1, Partial\s+\(\d+\) Exchange", range_writes[0])
+
+
 def test_filter_on_the_year_picks_its_folder(spark, city_dir, tmp_path, plan_of):
     table = YearlyTable(spark, str(tmp_path))
     table.publish(read_incidents(spark, city_dir))

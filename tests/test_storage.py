@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.session import temporary_settings
+from beatbook.session import PARTITION_SIZE_SETTING, temporary_settings
 from beatbook.storage.keyed_table import ROWS_PER_RANGE_SETTING, KeyedTable
 from beatbook.storage.scratch import SHARED_FOLDER_SETTING, checkpointed, materialize, scratch_scope, shared_folder
 from beatbook.storage.table import KEPT_COMMITS_SETTING, StoredTable
@@ -74,6 +74,32 @@ def test_upserts_stay_in_force_while_ranges_divide(spark, tmp_path, rows_per_ran
     assert {row.key for row in table.read_between(150, 250).collect()} >= set(range(150, 251))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "keys",
+    [[], [*range(3_000), 5, 5, None, None], [*range(3_000), *[5, None] * 100]],
+    ids=["no rows", "few copies", "many copies"],
+)
+def test_copies_and_replaced_rows_go_when_a_range_has_several_files(spark, tmp_path, keys):
+    table, changed = KeyedTable(spark, str(tmp_path), ["key"]), [None, *range(-40, 4_000, 3)]
+    with temporary_settings(spark, {PARTITION_SIZE_SETTING: "4k"}):
+        table.create_from(keyed_rows(spark, keys, 0))
+        assert sorted(table.read().collect(), key=str) == sorted(keyed_rows(spark, set(keys), 0).collect(), key=str)
+        table.upsert(keyed_rows(spark, changed, None).withColumn("key", F.col("key").cast("int")))
+    expected = dict.fromkeys(keys, 0) | dict.fromkeys(changed)
+    assert table.read().count() == len(expected) and dict(table.read().collect()) == expected
+
+
+def test_files_grow_in_number_and_not_in_size(spark, tmp_path):
+    largest = []
+    for n_rows in (2_000, 20_000):
+        table = KeyedTable(spark, str(tmp_path / str(n_rows)), ["id"])
+        with temporary_settings(spark, {PARTITION_SIZE_SETTING: "4k", ROWS_PER_RANGE_SETTING: 1_000}):
+            table.create_from(spark.range(n_rows))
+        largest.append(table.read().groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0])
+    assert max(largest) < 1.25 * 4096 / 8
+
+
 def test_one_row_batch_reads_and_rewrites_one_range_however_sparse_the_keys(spark, tmp_path):
     table, batch = KeyedTable(spark, str(tmp_path), ["key"]), keyed_rows(spark, [500**6], 1)
     with temporary_settings(spark, {ROWS_PER_RANGE_SETTING: 100}):
