@@ -6,6 +6,7 @@ leading zeros of codes, and never lets a broken line affect another.
 """
 
 import logging
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -13,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.csv_lines import as_type, is_record, text_fields
+from beatbook.operators.bounded import small_table
 from beatbook.schema import INCIDENT_FIELDS, USUAL_HEADER
 from beatbook.sources.folders import folder_reader
-from beatbook.storage.files import Location
+from beatbook.storage.files import Location, first_bytes
 from beatbook.storage.scratch import materialize
 from beatbook.storage.table import partition_folder
 
@@ -25,6 +27,8 @@ logger = logging.getLogger(__name__)
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _PARTS_FOLDER = "file_name="
 _FILES_TO_CHECK = 50
+# Up to these bounds, headers are read from the starts of the files and not by a Spark job.
+_FILES_TO_OPEN, _HEADER_BYTES = 10_000, 4_096
 
 
 def parse_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -60,6 +64,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_headers(lines: DataFrame) -> DataFrame:
+    """Each ``export`` of `read_lines` that has any lines, with the first of them as its ``header``.
+
+    A Spark scan cannot stop after the first line of each file, so it is used only where their starts will not do.
+    """
+    spark = lines.sparkSession
+    if (headers := _headers_from_starts(spark, lines.inputFiles())) is not None:
+        return small_table(spark, headers.items(), "export string, header string")
+    starts = lines.filter(F.col("place.file_block_start") == 0).groupBy("export")
+    return materialize(starts.agg(F.min_by("line_text", "place").alias("header")), "headers")
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files at ``path`` as ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
@@ -110,6 +126,23 @@ def write_export_files(lines: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("file_name").text(folder)
 
 
+def _headers_from_starts(spark: SparkSession, files: Sequence[str]) -> dict[str, str] | None:
+    """The first line of each export; None if there are too many files, or such a line is too long or not UTF-8."""
+    if len(files) > _FILES_TO_OPEN:
+        return None
+    # The paths are spelled as in ``_metadata.file_path``.
+    files, headers = sorted(file.replace(":///", ":/", 1) for file in files), {}
+    for file, start in zip(files, first_bytes(spark, files, _HEADER_BYTES)):
+        export = file.rpartition("/")[0] if file.split("/")[-2].startswith(_PARTS_FOLDER) else file
+        if export in headers or start in (b"", BOM_UTF8):
+            continue
+        line, line_feed, _ = start.decode("utf-8-sig", "replace").partition("\n")
+        if "\N{REPLACEMENT CHARACTER}" in line or (len(start) == _HEADER_BYTES and not line_feed):
+            return None
+        headers[export] = line.removesuffix("\r")
+    return headers
+
+
 def _line_text() -> Column:
     line = F.col("value")
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text")

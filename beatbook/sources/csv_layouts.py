@@ -1,6 +1,6 @@
 """CSV files of differing layouts, each read by its own header, with the types that their values suggest.
 
-``spark.read.csv`` applies one file's header to all. Here one pass finds each file's first line, the lines look
+``spark.read.csv`` applies one file's header to all. Here the headers are read beforehand, the lines look
 their file's layout up, and each column is picked from the place that this layout gives it.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.csv_lines import as_type, kind_of, text_fields
 from beatbook.operators.bounded import collect_at_most, small_table
 from beatbook.schema import INCIDENT_COLUMNS, INCIDENT_FIELDS
-from beatbook.sources.csv_export import read_lines
+from beatbook.sources.csv_export import read_headers, read_lines
 from beatbook.sources.model_rows import DERIVED_COLUMNS
 from beatbook.storage.scratch import materialize
 
@@ -48,10 +48,9 @@ class HeadedFiles:
         of a file's header are skipped. Empty and missing fields and the columns that a file lacks are null.
         """
         lines = read_lines(spark, path)
-        starts = lines.filter(F.col("place.file_block_start") == 0).groupBy("export")
-        headers = materialize(starts.agg(F.min_by("line_text", "place").alias("header")), "headers")
-        commonest_first = headers.groupBy("header").count().orderBy(F.desc("count"), "header")
-        counts = dict(collect_at_most(commonest_first, MAX_LAYOUTS, "different headers"))
+        headers = read_headers(lines)
+        counted = collect_at_most(headers.groupBy("header").count(), MAX_LAYOUTS, "different headers")
+        counts = dict(sorted(counted, key=lambda row: (-row["count"], row["header"])))
         layouts = {header: next(csv.reader([header.replace("\r", " ")])) for header in counts}
         _warn_of_unusual(headers, layouts)
 
@@ -59,10 +58,11 @@ class HeadedFiles:
         for header, names in layouts.items():
             n_files |= {name: n_files.get(name, 0) + counts[header] for name in names}
         numbers = small_table(spark, enumerate(layouts), "layout int, header string")
+        file_layouts = materialize(headers.join(numbers, "header").hint("rebalance"), "layouts")
         fields = [f"field_{place}" for place in range(max([1, *map(len, layouts.values())]))]
         line = F.col("line_text")
         records = (
-            lines.join(materialize(headers.join(numbers, "header"), "layouts"), "export")
+            lines.join(file_layouts, "export")
             .filter((line != "") & (line != F.col("header")))
             .select("layout", text_fields(line, fields))
         )

@@ -1,6 +1,8 @@
 """The few file operations the library needs, on whatever Hadoop file system a path names."""
 
 import uuid
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -99,3 +101,20 @@ class OwnFolder(Location):
         """Create the folder if it is missing, and have it removed when the application ends."""
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
+
+
+def first_bytes(spark: SparkSession, uris: Iterable[str], count: int) -> Iterator[bytes]:
+    """The first ``count`` bytes of each file, unpacked as by Spark's readers. The files are opened side by side."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    as_uri, as_path = jvm.java.net.URI, jvm.org.apache.hadoop.fs.Path
+    open_stream = jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+
+    def start_of(uri: str) -> bytes:
+        stream = open_stream(settings, as_path(as_uri(uri)))
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor() as pool:
+        yield from pool.map(start_of, uris)

@@ -1,5 +1,6 @@
 """Reading, checking and loading CSV exports. All broken lines here are made up for the tests."""
 
+import bz2
 import csv
 import gzip
 import random
@@ -15,8 +16,9 @@ from beatbook.functions.csv_lines import has_all_fields, text_fields
 from beatbook.jobs.loading import load_any_layouts, load_export, validate_export
 from beatbook.schema import INCIDENT_COLUMNS
 from beatbook.session import temporary_settings
-from beatbook.sources.csv_export import parse_records, read_export, read_numbered_lines
-from beatbook.sources.csv_layouts import read_by_header
+from beatbook.sources import csv_export
+from beatbook.sources.csv_export import parse_records, read_export, read_headers, read_lines, read_numbered_lines
+from beatbook.sources.csv_layouts import HeadedFiles, read_by_header
 from beatbook.sources.tables import read_export_lines
 from beatbook.storage.table import StoredTable
 from tests.support.city import HEADER, csv_line, record_line
@@ -29,6 +31,13 @@ def lines_of(spark, texts):
     return frame(spark, [{"line_text": text} for text in texts], "line_text string")
 
 
+def write_files(folder, contents):
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def assert_split_like_python(spark, texts):
     fields = lines_of(spark, texts).select(text_fields(F.col("line_text")))
     found = rows_of(fields.select(F.array(*INCIDENT_COLUMNS).alias("fields"), has_all_fields().alias("complete")))
@@ -124,6 +133,51 @@ def test_files_of_differing_layouts_are_matched_by_name_and_typed_by_their_value
     assert [name in caplog.text for name in files] == [True, True, False]
 
 
+def test_headers_are_found_without_a_scan_of_the_lines(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {"a.csv": b"x,y\n1,2\n", "b.csv": b"y\n3\n"})
+    failing = F.raise_error(F.concat(F.lit("scanned "), "value")).cast("string").alias("line_text")
+    monkeypatch.setattr(csv_export, "_line_text", lambda: failing)
+    assert HeadedFiles.at(spark, folder).n_files == {"x": 1, "y": 2}
+
+
+@pytest.mark.parametrize("files_to_open", [100, 1], ids=["opened", "scanned"])
+def test_odd_files_have_the_same_headers_and_records_however_many_there_are(
+    spark, tmp_path, monkeypatch, files_to_open
+):
+    contents = {
+        "6% é+#?.csv": "\ufeffé\r\n1\r\n1\r\né\r\n".encode(),
+        "empty.csv": b"",
+        "empty.csv.gz": gzip.compress(b""),
+        "only mark.csv": "\ufeff".encode(),
+        "only header.csv": b"a",
+        "blank start.csv": b"\nb\n",
+        "returns.csv": b"c\r\r\n2",
+        "packed.csv.bz2": bz2.compress(b"d\n3\n"),
+        "long.csv": ("ee\n" + "é" * 5_000).encode(),
+        "file_name=x%2F y/part-0": b"",
+        "file_name=x%2F y/part-1": b"f\n4\n\n",
+        "file_name=x%2F y/part-2": b"5\nf\n",
+    }
+    folder = write_files(tmp_path, contents)
+    monkeypatch.setattr(csv_export, "_FILES_TO_OPEN", files_to_open)
+    lines = read_lines(spark, folder)
+    headers = dict(read_headers(lines).collect())
+    assert headers.keys() == {line.export for line in lines.collect()}
+    assert sorted(headers.values()) == ["", "a", "c\r", "d", "ee", "f", "é"]
+    records = ["".join(filter(None, row)) for row in HeadedFiles.at(spark, folder).text.collect()]
+    assert sorted(records) == ["", "1", "1", "2", "3", "4", "5", "é" * 5_000]
+
+
+@pytest.mark.parametrize("header", [b"a," * 5_000, "é".encode("latin-1")], ids=["long", "not UTF-8"])
+def test_header_keeps_all_its_bytes(spark, tmp_path, header):
+    headers = read_headers(read_lines(spark, write_files(tmp_path, {"a.csv": header + b"\n1\n"})))
+    assert headers.select(F.col("header").cast("binary")).collect() == [(header,)]
+
+
+def test_folder_of_empty_files_has_no_columns(spark, tmp_path):
+    assert load_any_layouts(spark, write_files(tmp_path / "in", {"a.csv": b""}), str(tmp_path / "table")).isEmpty()
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path):
     files = {"a 1.csv": [f"a{number}" * (number % 3) for number in range(1, 900)], "b.csv": ["b1", "b2"]}
     for name, texts in files.items():
